@@ -1,0 +1,80 @@
+"""What the origins that visit domains reveal about those domains."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dnsferry.functions.verdicts import THREAT_HANDLINGS, is_threat
+from dnsferry.graphs.components import connected_components
+from dnsferry.operators.joins import skew_join
+from dnsferry.operators.names import with_hosts
+from dnsferry.storage.workspace import Workspace
+
+
+def campaigns(logs: DataFrame, workspace: Workspace) -> DataFrame:
+    """Group harmful domains that are connected by sharing at least two victims."""
+    threats = logs.where(F.col("handling").isin(*THREAT_HANDLINGS) & F.col("origin_id").isNotNull())
+    hits = workspace.save(with_hosts(threats).select("base_domain", "origin_id").distinct(), "hits")
+    alone = hits.select(F.col("base_domain").alias("a"), F.col("base_domain").alias("b"))
+    components = connected_components(alone.unionByName(_shared_victim_links(hits, workspace)), workspace)
+    members = workspace.save(components.toDF("base_domain", "campaign", "campaign_domains"), "campaigns")
+    victims = hits.join(members, "base_domain").groupBy("campaign")
+    victims = victims.agg(F.count_distinct("origin_id").alias("campaign_victims"))
+    return skew_join(members, victims, "campaign").select(*members.columns, "campaign_victims")
+
+
+def _shared_victim_links(hits: DataFrame, workspace: Workspace) -> DataFrame:
+    """Links (a, b) that connect exactly the domains which chains of two shared victims connect.
+
+    Two domains with two shared victims form a cycle of four nodes. Following Chiba and Nishizeki (1985), each
+    cycle is found from its busiest node only, by two-step paths over less busy nodes. A gateway that hits every
+    domain, or a domain that hits every origin, is then never the middle of a path, and so its neighbours are
+    never paired up. Two paths with the same ends close a cycle: either the ends are two linked domains, or
+    they are two victims and all domains between them are linked, for which a star is enough.
+    """
+    domains = hits.groupBy("base_domain").agg(F.count("*").alias("victims")).where(F.col("victims") > 1)
+    origins = hits.groupBy("origin_id").agg(F.count("*").alias("domains")).where(F.col("domains") > 1)
+    weighed = skew_join(skew_join(hits, domains, "base_domain"), origins, "origin_id")
+    domain = F.struct(F.col("victims").alias("degree"), F.lit(True).alias("is_domain"), F.col("base_domain").alias("id"))
+    origin = F.struct(
+        F.col("domains").alias("degree"), F.lit(False).alias("is_domain"), F.col("origin_id").cast("string").alias("id")
+    )
+    directions = [F.struct(one.alias("middle"), other.alias("end")) for one, other in ((domain, origin), (origin, domain))]
+    steps = workspace.save(weighed.select(F.inline(F.array(*directions))), "steps")
+
+    start, middle, end = F.col("start"), F.col("middle"), F.col("end")
+    descents = steps.where(end > middle).withColumnRenamed("end", "start")
+    paths = descents.join(steps, "middle").where(end < start)
+    cycles = (
+        paths.groupBy("start", "end")
+        .agg(F.count("*").alias("paths"), F.min(middle["id"]).alias("hub"))
+        .where(F.col("paths") > 1)
+    )
+    cycles = workspace.save(cycles, "cycles")
+    between_ends = cycles.where(start["is_domain"]).select(start["id"].alias("a"), end["id"].alias("b"))
+    between_middles = paths.where(~start["is_domain"]).join(cycles, ["start", "end"])
+    return between_ends.unionByName(between_middles.select(F.col("hub").alias("a"), middle["id"].alias("b")))
+
+
+def propagated_risk(logs: DataFrame, workspace: Workspace, passes: int = 10, damping: float = 0.85) -> DataFrame:
+    """Score each domain from 0 to 1 by how closely its visitors are tied to flagged domains.
+
+    Flagged domains keep the risk 1. In each pass every origin takes the mean risk of its domains, and then
+    every other domain takes `damping` times the mean of its origins.
+    """
+    lookups = with_hosts(logs.where(F.col("origin_id").isNotNull()))
+    visits = lookups.groupBy("base_domain", "origin_id").agg(F.bool_or(is_threat(F.col("handling"))).alias("threat"))
+    visits = workspace.save(visits, "visits")
+
+    def domain_risks(scored_visits: DataFrame) -> DataFrame:
+        flagged = F.bool_or("threat")
+        risk = F.when(flagged, 1.0).otherwise(damping * F.avg("exposure"))
+        totals = [flagged.alias("flagged"), F.count("*").alias("origins"), risk.alias("risk")]
+        return workspace.save(scored_visits.groupBy("base_domain").agg(*totals), "risks")
+
+    risks = domain_risks(visits.withColumn("exposure", F.lit(0.0)))
+    for _ in range(passes):
+        exposures = visits.join(risks, "base_domain").groupBy("origin_id").agg(F.avg("risk").alias("exposure"))
+        risks = domain_risks(skew_join(visits, exposures, "origin_id"))
+    return risks

@@ -1,0 +1,20 @@
+"""Joins that stay parallel when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def skew_join(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows that have hot keys to a summary that was just aggregated by the same key.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. A
+    fresh aggregate is already partitioned by the key and gets no shuffle, so the hot key would end up in one
+    task. Rebalancing the summary, which is the smaller side, restores the split. If the summary turns out
+    small enough, it is broadcast as usual.
+    """
+    return rows.join(summary.hint("rebalance"), on if isinstance(on, (str, Column)) else list(on), how)
