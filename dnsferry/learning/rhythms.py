@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsferry.functions.times import utc_hour_of_day
-from dnsferry.session import together
+from dnsferry.session import measured, together
 from dnsferry.storage.workspace import Workspace, save_table
 
 _HOURS = range(24)
@@ -32,8 +32,10 @@ def cluster_rhythms(
     The means are stored at `means_path`. K-means can settle on a poor split, so the best of several starts
     is kept; they run side by side.
     """
-    profiles, count = workspace.save_counted(profiles, "profiles")
-    if count:
+    digest = F.xxhash64("profile")
+    profiles, observation = measured(profiles, differ=F.min(digest) != F.max(digest))
+    profiles = workspace.save(profiles, "profiles")
+    if observation.get["differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id") for seed in range(starts)]
         models = together(profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))

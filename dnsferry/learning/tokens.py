@@ -1,4 +1,4 @@
-"""A naive Bayes classifier for items that are described by sets of tokens.
+"""A classifier in which the tokens that describe an item vote for its label.
 
 Items are (item, token) rows rather than vectors, and the model is a table rather than a matrix. So a gateway
 with millions of tokens is never gathered into one row, and the vocabulary needs neither hashing nor a limit.
@@ -6,13 +6,14 @@ with millions of tokens is never gathered into one row, and the vocabulary needs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dnsferry.operators.joins import skew_join
 
-# A token that every item has, and whose weight is therefore the prior of a label.
+# A token that every item has. Its faint vote for the common labels decides where no other token is known.
 _EVERY_ITEM = ""
+_FAINT = 0.001
 _HOLD_OUT_ONE_IN = 5
 
 
@@ -28,20 +29,20 @@ class TokenClassifier:
         self._spark = spark
         self._path = path
 
-    def fit(self, labels: DataFrame, tokens: DataFrame, caution: float = 20.0) -> None:
+    def fit(self, labels: DataFrame, tokens: DataFrame, caution: float = 5.0) -> None:
         """Learn from unique (item, label) and (item, token) rows, and store the model.
 
-        A token's share of a label is smoothed towards the label's prior as if by `caution` more items. That
-        gives every unseen pair of token and label the weight 0, so only the seen ones are stored.
+        A token votes for a label with the cube of the label's share among the token's items, counted as if
+        there were `caution` more of them. One token that is frequent and telling thus outweighs many that are
+        rare or spread evenly, and an item that has nearly every token doesn't pull all others to its label.
         """
-        prior = F.col("count") / labels.agg(F.count("*")).scalar()
-        priors = labels.groupBy("label").count().select("label", prior.alias("prior"))
+        count = F.col("count")
+        share = count / (F.sum(count).over(Window.partitionBy("token")) + caution)
         pairs = skew_join(tokens, labels, "item").groupBy("token", "label").count()
-        evidence = skew_join(pairs, priors, "label").select(
-            "token", "label", F.log1p(F.col("count") / (caution * F.col("prior"))).alias("weight")
-        )
-        base_rates = priors.select(F.lit(_EVERY_ITEM).alias("token"), "label", F.log("prior").alias("weight"))
-        evidence.unionByName(base_rates).write.parquet(self._path)
+        votes = pairs.select("token", "label", (share**3).alias("weight"))
+        prior = (_FAINT * count / labels.agg(F.count("*")).scalar()).alias("weight")
+        priors = labels.groupBy("label").count().select(F.lit(_EVERY_ITEM).alias("token"), "label", prior)
+        votes.unionByName(priors).write.parquet(self._path)
 
     def predict(self, items: DataFrame, tokens: DataFrame) -> DataFrame:
         """Add `predicted` to unique `items`: the likeliest label, or null if the model has learned none."""
@@ -49,6 +50,6 @@ class TokenClassifier:
         described = own_tokens.unionByName(items.select("item", F.lit(_EVERY_ITEM).alias("token")))
         weights = described.join(self._spark.read.parquet(self._path), "token")
         # Rounding keeps the order of summation from deciding ties.
-        scores = weights.groupBy("item", "label").agg(F.round(F.sum("weight"), 6).alias("score"))
+        scores = weights.groupBy("item", "label").agg(F.round(F.sum("weight"), 9).alias("score"))
         best = scores.groupBy("item").agg(F.max(F.struct("score", "label"))["label"].alias("predicted"))
         return items.join(best, "item", "left")

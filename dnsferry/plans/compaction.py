@@ -28,7 +28,7 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
     if not sources or sources == earlier[-1:]:
         return None
     run = Run(name, day, {DELIVERIES: sources})
-    lines = store.lines(sources)
+    lines = store.lines(sources).drop("run", "day")
 
     in_folder = Window.partitionBy(*ROUTE).orderBy("file")
     files = lines.groupBy(*ROUTE, "file").agg(F.count("*").alias("size"))
@@ -38,7 +38,8 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
     number = F.col("offset") + F.col("scan_id") % F.col("size")
 
     with Workspace(store.spark) as workspace, store.publishing([run]) as staging:
-        files = workspace.save(files, "files")
+        # The run travels in the stored table: given constant folder columns, Spark's writer drops the sort order.
+        files = workspace.save(run.claim(files), "files")
         tasks = store.spark.sparkContext.defaultParallelism + (observation.get["lines"] or 0) // lines_per_file
         regrouped = (
             lines.withColumn("scan_id", F.monotonically_increasing_id())
@@ -46,5 +47,5 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
             .withColumn("new_file", F.floor(number / lines_per_file))
             .repartition(tasks, *ROUTE, "new_file")
         )
-        staging.write_lines(run.claim(regrouped), lines_per_file, order=["new_file", "offset", "scan_id"])
+        staging.write_lines(regrouped, lines_per_file, order=["new_file", "offset", "scan_id"])
     return run

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsferry.functions.times import iso_instant
+from dnsferry.session import empty_frame
 from dnsferry.sources.logs import LOG_SCHEMA
+from dnsferry.storage.files import Folder
 
 _TEXT_SCHEMA = "value string, batch_hour timestamp"
 
@@ -28,6 +30,8 @@ def stream_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataF
 
 def read_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFrame:
     """The text logs that have arrived so far, as (line, batch_hour)."""
+    if not Folder(spark, inbox).glob("batch_hour=*"):
+        return empty_frame(spark, "line string, batch_hour timestamp")
     return spark.read.schema(_TEXT_SCHEMA).text(inbox, lineSep=line_end).withColumnRenamed("value", "line")
 
 
