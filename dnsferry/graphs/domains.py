@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.verdicts import THREAT_HANDLINGS, is_threat
 from dnsferry.graphs.components import connected_components
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.storage.workspace import Workspace
 

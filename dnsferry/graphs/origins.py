@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsferry.graphs.components import connected_components
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.operators.origins import type_rank
 from dnsferry.session import measured
 from dnsferry.storage.workspace import Workspace

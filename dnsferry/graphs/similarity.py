@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.session import measured
 from dnsferry.storage.workspace import Workspace

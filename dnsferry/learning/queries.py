@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dnsferry.learning import forecast, origin_types, related, rhythms, spelling, unusual
 from dnsferry.learning.tokens import is_held_out
-from dnsferry.operators.routing import origin_tenants
 from dnsferry.plans.backfill import delivery_days
 from dnsferry.session import together
 from dnsferry.sources.tables import Tables
@@ -59,9 +58,9 @@ def cluster_origin_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_tenant_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each tenant's hourly volume on the last day from the days before, beside what really came."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark)
-    logs, tenants = tables["dns_logs"], origin_tenants(tables["identities"], tables["org_tenants"])
-    save_volume = partial(workspace.save, forecast.hourly_volume(logs, tenants), "volume")
+    tables = Tables(spark, data_dir)
+    logs = tables["dns_logs"]
+    save_volume = partial(tables.workspace.save, forecast.hourly_volume(logs, tables.origin_tenants()), "volume")
     volume, days = together(spark, save_volume, partial(delivery_days, logs))
     return forecast.forecast_day(volume, days, max(days, default=date.today()))
 

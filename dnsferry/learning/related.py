@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsferry.functions.times import MICROS, MINUTE, micros_between, time_slot
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.reports.traffic import top_places
 from dnsferry.storage.workspace import Workspace

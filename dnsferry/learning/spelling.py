@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -16,11 +16,19 @@ from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators.names import with_hosts
 from dnsferry.storage.files import Folder
 
+# Vowels, consonants and digits, and the symbol that stands for each in the shape of a name.
+_SHAPES = ("aeiou" + "bcdfghjklmnpqrstvwxyz" + "0123456789", "V" * 5 + "C" * 21 + "D" * 10)
 
-def letter_groups(text: Column, sizes: Iterable[int]) -> Column:
+
+def letter_groups(text: Column, sizes: Sequence[int]) -> Column:
     """All runs of the given sizes in a text, with '^' and '$' marking its ends."""
-    marked = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}}))."), 1) for size in sizes))
+
+    def runs(marked: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(marked))
+        return F.flatten(F.transform(starts, lambda at: F.array(*(F.substring(marked, at, size) for size in sizes))))
+
+    # Passing the text through a one-element array computes it once, rather than once per run.
+    return F.transform(F.array(F.concat(F.lit("^"), text, F.lit("$"))), runs)[0]
 
 
 def threat_history(logs: DataFrame, new_after: int = 72 * HOUR) -> DataFrame:
@@ -64,9 +72,7 @@ class ThreatNameModel:
     def _with_features(self, domains: DataFrame) -> DataFrame:
         name = F.col("base_domain")
         # Generated names give themselves away by how consonants, vowels and digits alternate.
-        shape = name
-        for letters, symbol in (("[aeiou]", "V"), ("[a-z]", "C"), ("[0-9]", "D")):
-            shape = F.regexp_replace(shape, letters, symbol)
+        shape = F.translate(name, *_SHAPES)
         groups = F.concat(letter_groups(name, (1, 2, 3)), letter_groups(shape, (1, 2, 3, 4, 5)))
         hasher = HashingTF(inputCol="groups", outputCol="features", numFeatures=self._FEATURES, binary=True)
         return hasher.transform(domains.withColumn("groups", groups))

@@ -12,7 +12,7 @@ from dnsferry.functions.domains import delivered_domain, host_name
 from dnsferry.functions.ids import org_number, origin_number
 from dnsferry.functions.times import utc_day
 from dnsferry.functions.verdicts import is_threat
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.reports.threats import TXT_RECORD
 from dnsferry.storage.workspace import Workspace
 

@@ -85,5 +85,5 @@ def _directory_from_csv(landing: Landing) -> list[DataFrame]:
 
 
 def _enriched(landing: Landing, lookups: DataFrame, feed: Feed) -> DataFrame:
-    recipients = routing.recipients(*_directory_from_csv(landing))
+    recipients = landing.workspace.save(routing.recipients(*_directory_from_csv(landing)), "recipients")
     return events.enrich(events.collapse(lookups, feed), recipients).select(*feed.enriched_columns)

@@ -20,8 +20,8 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
     Compaction is a run that replaces the runs that it read, so readers see either the old files or the new
     ones, wherever it stops. Runs that finish meanwhile are left as they are.
 
-    Lines are numbered through a folder from the line counts of its files, and each new file is a shuffle
-    key of its own. A large tenant is thus written by many tasks, and never sorted or counted by one.
+    Lines are numbered through a folder from the line counts of its files, and its new files are dealt out
+    to the tasks in turn. A large tenant is thus written by many tasks, and never sorted or counted by one.
     """
     earlier, name = store.series(f"compaction-{day}")
     sources = store.live_runs(DELIVERIES, day)
@@ -45,7 +45,7 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
             lines.withColumn("scan_id", F.monotonically_increasing_id())
             .join(files, [*ROUTE, "file"])
             .withColumn("new_file", F.floor(number / lines_per_file))
-            .repartition(tasks, *ROUTE, "new_file")
+            .repartitionById(tasks, F.pmod(F.hash(*ROUTE) + F.col("new_file"), F.lit(tasks)).cast("int"))
         )
         staging.write_lines(regrouped, lines_per_file, order=["new_file", "offset", "scan_id"])
     return run

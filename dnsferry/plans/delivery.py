@@ -15,11 +15,15 @@ from dnsferry.functions.ids import org_number
 from dnsferry.functions.lines import MAX_LINES_PER_FILE, delivery_line, line_breaks
 from dnsferry.operators import events, metrics, routing
 from dnsferry.operators.feeds import TYPED
+from dnsferry.operators.skew import by_folder
 from dnsferry.plans.config import Arguments, RunConfig
 from dnsferry.session import measured, together, tune
 from dnsferry.sources import directory
 from dnsferry.sources.logs import read_log_lines, read_parquet_logs, split_log_lines
 from dnsferry.storage.deliveries import DeliveryStore, Run, Staging
+from dnsferry.storage.workspace import Workspace
+
+_FOLDER = ("run", *routing.ROUTE)
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +44,7 @@ class DeliveryJob:
         self.config = config
         self.store = store or DeliveryStore(spark, config.output)
         self._started = time.monotonic()
+        self._workspace: Workspace | None = None
 
     def run(self) -> Run:
         """Deliver the logs. Starting a stopped run again completes it, and a finished one is left alone."""
@@ -63,9 +68,18 @@ class DeliveryJob:
         return split_log_lines(read_log_lines(self.spark, self.config.logs, self.config.line_end))
 
     def recipients(self, identities_path: str | None = None) -> DataFrame:
-        """The routed identities of the configured export, or of another one."""
+        """The routed identities of the configured export, or of another one.
+
+        They are stored before they meet the logs. Spark would otherwise guess their size as the product of
+        its two inputs, and shuffle the logs a second time even where the identities could be broadcast.
+        """
         read_identities = partial(self._identities, identities_path or self.config.identities)
-        return routing.recipients(*together(self.spark, read_identities, self._tenant_map))
+        return self.save(routing.recipients(*together(self.spark, read_identities, self._tenant_map)), "recipients")
+
+    def save(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store an intermediate table, until the job's `with` block or else the application ends."""
+        self._workspace = self._workspace or Workspace(self.spark)
+        return self._workspace.save(rows, purpose)
 
     def style(self) -> events.LineStyle:
         """How events are written. A flag file beside the tenant map switches labels to origin ids."""
@@ -91,24 +105,25 @@ class DeliveryJob:
             most_breaks=F.max(line_breaks(F.col("label")) + line_breaks(F.col("domain"))),
         )
         with self.store.publishing(runs) as staging:
-            outcomes = staging.save_outcomes(outcomes, publish=self.config.keep_outcomes)
+            outcomes = staging.save_outcomes(outcomes, runs, publish=self.config.keep_outcomes)
             seen = observation.get
             writes = [
                 partial(_stage_lines, staging, outcomes, seen["lines"], seen["most_breaks"]),
                 partial(_stage_failures, staging, outcomes, seen["failures"]),
+                lambda: self._stage_metrics(staging, metrics.org_metrics(outcomes, within=["run", "day"])),
             ]
             if set_aside:
                 writes.append(partial(staging.write_set_aside, *set_aside))
             together(self.spark, *writes)
-            staging.write_metrics(self._metrics(outcomes, runs))
+            duration = metrics.service_metric(self.spark, metrics.DURATION, int(time.monotonic() - self._started))
+            self._stage_metrics(staging, reduce(DataFrame.unionByName, (run.claim(duration) for run in runs)))
 
     def report_failure(self) -> None:
         """Publish that a run failed, as far as the output location still allows."""
         run = Run(f"failure-{uuid4().hex}", self.config.processing_day)
         try:
             with self.store.publishing([run]) as staging:
-                failure = metrics.service_metric(self.spark, metrics.RUN_FAILURES, 1)
-                staging.write_metrics(run.claim(self.config.tags.apply(failure)))
+                self._stage_metrics(staging, run.claim(metrics.service_metric(self.spark, metrics.RUN_FAILURES, 1)))
         except Exception:
             _log.exception("The failure of the run could not be published")
 
@@ -118,6 +133,8 @@ class DeliveryJob:
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is not None and issubclass(error_type, Exception):
             self.report_failure()
+        if self._workspace:
+            self._workspace.remove()
 
     def _identities(self, path: str) -> DataFrame:
         excluded = directory.read_exclusions(self.spark, path) if self.config.honour_exclusions else None
@@ -129,10 +146,8 @@ class DeliveryJob:
             raise TenantMapError(f"line {bad.line_no} of the tenant map: {bad.org_id!r} is no 32-bit org id")
         return tenant_map
 
-    def _metrics(self, outcomes: DataFrame, runs: Sequence[Run]) -> DataFrame:
-        duration = metrics.service_metric(self.spark, metrics.DURATION, int(time.monotonic() - self._started))
-        parts = [metrics.org_metrics(outcomes, within=["run", "day"]), *(run.claim(duration) for run in runs)]
-        return self.config.tags.apply(reduce(DataFrame.unionByName, parts))
+    def _stage_metrics(self, staging: Staging, rows: DataFrame) -> None:
+        staging.write_metrics(self.config.tags.apply(rows))
 
 
 def deliver_from_arguments(spark: SparkSession, words: Iterable[str]) -> Run:
@@ -145,21 +160,9 @@ def _stage_lines(staging: Staging, outcomes: DataFrame, count: int, most_breaks:
     if count:
         lines = outcomes.where(F.col("reason").isNull()).withColumn("line", delivery_line())
         # A line break inside a value starts another line, which counts towards the limit of a file.
-        staging.write_lines(_by_folder(lines, count), max(1, MAX_LINES_PER_FILE // (1 + most_breaks)))
+        staging.write_lines(by_folder(lines, _FOLDER, count), max(1, MAX_LINES_PER_FILE // (1 + most_breaks)))
 
 
 def _stage_failures(staging: Staging, outcomes: DataFrame, count: int) -> None:
     if count:
-        staging.write_failures(_by_folder(events.failed(outcomes, before=["run", "day"]), count))
-
-
-def _by_folder(rows: DataFrame, count: int) -> DataFrame:
-    """Bring each folder's rows together, so that it gets few files, without giving any task a large tenant.
-
-    Rebalancing splits and merges partitions by size. Output that would fit one file needs no splitting, and
-    its cost lies in opening files, so that is spread over all cores instead.
-    """
-    folder = ["run", *routing.ROUTE]
-    if count > MAX_LINES_PER_FILE:
-        return rows.hint("rebalance", *folder)
-    return rows.repartition(min(count, rows.sparkSession.sparkContext.defaultParallelism), *folder)
+        staging.write_failures(by_folder(events.failed(outcomes, before=["run", "day"]), _FOLDER, count))

@@ -23,6 +23,7 @@ from dnsferry.session import together
 from dnsferry.sources import inbox
 from dnsferry.sources.directory import read_identities
 from dnsferry.sources.landing import Landing
+from dnsferry.sources.tables import Tables
 from dnsferry.storage.deliveries import Run
 
 
@@ -37,9 +38,9 @@ def convert_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_lookup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the standing table of collapsed lookups day by day. The last day is offered twice, to no effect."""
-    landing = Landing(spark, data_dir)
-    logs = landing.tables["dns_logs"]
-    totals = LookupTotals(spark, landing.workspace.path("totals"), landing.workspace.discard)
+    tables = Tables(spark, data_dir)
+    logs = tables["dns_logs"]
+    totals = LookupTotals(spark, tables.workspace.path("totals"), tables.workspace.discard)
     days = delivery_days(logs)
     for day in [*days, *days[-1:]]:
         totals.merge(day, logs.where(on_days(F.col("batch_hour"), [day])))
@@ -66,9 +67,8 @@ def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_excluded_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the enriched events, erase the excluded organisations, and account for what was removed."""
-    landing = Landing(spark, data_dir)
-    tables, workspace = landing.tables, landing.workspace
-    recipients = routing.recipients(tables["identities"], tables["org_tenants"])
+    tables = Tables(spark, data_dir)
+    workspace, recipients = tables.workspace, tables.recipients()
     archive = EventArchive(spark, workspace.path("archive"))
     archive.append(events.enrich(events.collapse(tables["dns_logs"]), recipients).select(*TYPED.enriched_columns))
     return archive.purge(tables["excluded_orgs"], workspace.discard, workspace)

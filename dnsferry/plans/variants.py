@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from dnsferry.functions.ids import origin_number
 from dnsferry.operators import events
 from dnsferry.operators.feeds import type_log_lines
-from dnsferry.operators.joins import skew_join
 from dnsferry.operators.origins import pick_origins
 from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.sources.logs import LOOKUP_COLUMNS, read_log_lines, read_parquet_logs
 from dnsferry.storage.deliveries import Run
-from dnsferry.storage.workspace import Workspace
 
 # The kinds of input that these runs set aside.
 UNRESOLVED_RECORDS = "unresolved_records"
@@ -73,14 +71,11 @@ def recover_unmatched(job: DeliveryJob, earlier_identities: str) -> Run:
         return run
     recipients = job.recipients()
     lookups = job.lookups().where(F.col("origin_id").isNotNull())
-    with Workspace(job.spark) as workspace:
-        dropped = workspace.save(_unmatched(lookups, job.recipients(earlier_identities)), "dropped")
-        outcomes = job.outcomes(dropped, recipients)
-        still_unmatched = run.claim(_unmatched(dropped, recipients))
-        job.publish(run.claim(outcomes), [run], set_aside=(UNMATCHED_LOOKUPS, still_unmatched))
+    dropped = job.save(_unmatched(lookups, job.recipients(earlier_identities)), "dropped")
+    still_unmatched = run.claim(_unmatched(dropped, recipients))
+    job.publish(run.claim(job.outcomes(dropped, recipients)), [run], set_aside=(UNMATCHED_LOOKUPS, still_unmatched))
     return run
 
 
 def _unmatched(lookups: DataFrame, recipients: DataFrame) -> DataFrame:
-    matched = recipients.select(F.col("origin_number").alias("origin_id")).distinct()
-    return skew_join(lookups, matched, "origin_id", "left_anti")
+    return lookups.join(recipients.select(F.col("origin_number").alias("origin_id")), "origin_id", "left_anti")

@@ -13,7 +13,7 @@ from dnsferry.functions.masks import highest_decoded_bit, is_hex, set_bits
 from dnsferry.functions.times import HOUR, MICROS, micros_between, utc_day
 from dnsferry.functions.verdicts import PROXY_BLOCKED_CATEGORY, is_blocked, is_proxied
 from dnsferry.operators.feeds import TEXT, TYPED
-from dnsferry.operators.joins import skew_join
+from dnsferry.operators.skew import skew_join
 from dnsferry.operators.origins import TYPES_BY_GRANULARITY
 from dnsferry.operators.routing import ROUTE, known_origins
 from dnsferry.sources.logs import split_log_lines

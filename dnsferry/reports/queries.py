@@ -64,7 +64,7 @@ def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tenant the hourly series that its collapsed deliveries can't show."""
     tables = Tables(spark, data_dir)
-    return traffic.hourly_traffic(tables["dns_logs"], _tenants(tables))
+    return traffic.hourly_traffic(tables["dns_logs"], tables.origin_tenants())
 
 
 def tenant_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def tenant_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_domains_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten sites and services that each tenant uses most."""
     tables = Tables(spark, data_dir)
-    return traffic.top_domains(tables["dns_logs"], _tenants(tables))
+    return traffic.top_domains(tables["dns_logs"], tables.origin_tenants())
 
 
 def top_blocked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def top_blocked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each tenant's traffic and blocks down by content and threat category."""
     tables = Tables(spark, data_dir)
-    return traffic.category_traffic(tables["dns_logs"], _tenants(tables))
+    return traffic.category_traffic(tables["dns_logs"], tables.origin_tenants())
 
 
 def exposure_before_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +111,9 @@ def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tenant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each tenant's distinct hosts and client addresses from stored daily sketches."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark)
-    # Raw logs meet the tenants here. Once those are stored, their size is known before the logs are shuffled.
-    tenants = workspace.save(_tenants(tables), "tenants")
-    return sketches.reach(workspace.save(sketches.daily_reach_summaries(tables["dns_logs"], tenants), "summaries"))
+    tables = Tables(spark, data_dir)
+    summaries = sketches.daily_reach_summaries(tables["dns_logs"], tables.origin_tenants())
+    return sketches.reach(tables.workspace.save(summaries, "summaries"))
 
 
 def approx_heavy_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +126,5 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delivery_lag(Tables(spark, data_dir)["dns_logs"])
 
 
-def _tenants(tables: Tables) -> DataFrame:
-    return routing.origin_tenants(tables["identities"], tables["org_tenants"])
-
-
 def _outcomes(tables: Tables) -> DataFrame:
-    return events.outcomes_of(tables["dns_logs"], routing.recipients(tables["identities"], tables["org_tenants"]))
+    return events.outcomes_of(tables["dns_logs"], tables.recipients())

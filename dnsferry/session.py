@@ -9,26 +9,30 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# One gateway origin can hold a third of all lookups. These settings keep it from landing in one task, and
-# keep streaming state off the heap. None of them changes a result.
-SCALE_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_MIN_LISTING_TASKS = 8
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of `SCALE_SETTINGS` that the session's owner hasn't decided already."""
-    for key, value in SCALE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Set what the jobs need at scale, unless the session's owner has decided it. No result depends on it."""
+    listing_tasks = max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    defaults = {
+        # One gateway can hold a third of all lookups, so a hot key is split even where that costs a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Inboxes and outputs have many small folders, which aren't worth a task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    set_undecided(spark, defaults)
     return spark
 
 
+def set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` for which the session has no value of its own, and return their keys."""
+    undecided = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in undecided:
+        spark.conf.set(key, settings[key])
+    return undecided
+
+
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, whatever spark-submit was given applies."""
     builder = SparkSession.builder.appName("dnsferry").config(map=dict(settings or {}))

@@ -11,7 +11,6 @@ from dnsferry.session import together
 from dnsferry.sources import directory, inbox
 from dnsferry.sources.tables import Tables
 from dnsferry.storage.files import sibling
-from dnsferry.storage.workspace import Workspace
 
 _DELIVERY_FORMATS = {"dns_logs": "parquet", "dns_log_lines": "text"}
 _INBOX = "inbox"
@@ -23,7 +22,7 @@ class Landing:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
-        self.workspace = Workspace(spark)
+        self.workspace = self.tables.workspace
         self.inbox = self.workspace.path(_INBOX)
 
     def identities(self, table: str = "identities") -> str:

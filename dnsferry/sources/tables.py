@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dnsferry.operators import routing
 from dnsferry.session import tune
 from dnsferry.sources.logs import LOG_SCHEMA
+from dnsferry.storage.workspace import Workspace
 
 _IDENTITY_SCHEMA = "org_id string, origin_id string, label string, origin_type_id string"
 
@@ -36,3 +40,16 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+
+    @cached_property
+    def workspace(self) -> Workspace:
+        """Where whatever is derived from these tables is stored."""
+        return Workspace(self.spark)
+
+    def recipients(self) -> DataFrame:
+        """`routing.recipients`, stored so that their true size decides how they are joined to the logs."""
+        return self.workspace.save(routing.recipients(self["identities"], self["org_tenants"]), "recipients")
+
+    def origin_tenants(self) -> DataFrame:
+        """`routing.origin_tenants`, stored for the same reason."""
+        return self.workspace.save(routing.origin_tenants(self["identities"], self["org_tenants"]), "origin_tenants")

@@ -98,10 +98,14 @@ class Run:
 class Staging(OwnFolder):
     """Where runs write their output before anyone sees it. Every frame has the columns `run` and `day`."""
 
-    def save_outcomes(self, outcomes: DataFrame, publish: bool) -> DataFrame:
+    def save_outcomes(self, outcomes: DataFrame, runs: Sequence[Run], publish: bool) -> DataFrame:
         """Store outcomes and return them as stored. Unless published, they go when the staging folder does."""
         path = self.path(OUTCOMES if publish else "scratch")
-        outcomes.write.partitionBy("run", "day").parquet(path)
+        if len(runs) == 1:
+            # A partitioned write would sort all rows, though they go to one folder.
+            outcomes.drop("run", "day").write.parquet(f"{path}/run={runs[0].name}/day={runs[0].day}")
+        else:
+            outcomes.write.partitionBy("run", "day").parquet(path)
         return self.spark.read.schema(outcomes.schema).parquet(path)
 
     def write_lines(self, lines: DataFrame, records_per_file: int, order: Sequence[str] = ()) -> None:
@@ -124,7 +128,8 @@ class Staging(OwnFolder):
         self._writer(rows, SET_ASIDE, MAX_LINES_PER_FILE).parquet(self.path(SET_ASIDE))
 
     def write_metrics(self, metrics: DataFrame) -> None:
-        self._writer(metrics, METRICS, MAX_LINES_PER_FILE).parquet(self.path(METRICS))
+        """Add to the staged metrics."""
+        self._writer(metrics, METRICS, MAX_LINES_PER_FILE).parquet(self.path(METRICS), mode="append")
 
     @staticmethod
     def _route(tenant: Column) -> list[Column]:

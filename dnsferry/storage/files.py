@@ -97,7 +97,9 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         """Delete the folder with all that it holds."""
-        self._fs.delete(self._path_class(self.root), True)
+        located = self._path_class(self.root)
+        self._fs.delete(located, True)
+        self._fs.cancelDeleteOnExit(located)
 
     def remove_at_exit(self) -> None:
         """Make the folder now and have it deleted when the application ends."""

@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dnsferry.functions.times import MICROS, micros_between
-from dnsferry.session import tune
+from dnsferry.session import set_undecided, tune
 from dnsferry.storage.files import Folder
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Streams start with these, unless the session's owner has decided otherwise. They keep state off the heap, and
+# have each task merge its own lookups into sessions, so that a gateway doesn't arrive whole in one task.
+STREAM_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 class InboxStream(ABC):
     """A stream over `inbox` that keeps its checkpoint, and any tables of its own, in the folder `home`."""
@@ -49,7 +60,13 @@ class InboxStream(ABC):
         """The stream from its source to its sink."""
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        """A query copies the session's settings as it starts, so other streams needn't get `STREAM_SETTINGS`."""
+        borrowed = set_undecided(self.spark, STREAM_SETTINGS)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).start()
+        finally:
+            for key in borrowed:
+                self.spark.conf.unset(key)
 
 
 class BatchTable:

@@ -11,7 +11,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsferry.operators import routing
 from dnsferry.plans.config import PARQUET, RunConfig
 from dnsferry.sources.landing import Landing
 from dnsferry.streaming.base import InboxStream
@@ -51,7 +50,7 @@ def stream_refresh_identities(
 def stream_org_metrics(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep live daily totals of processed and failed events for each organisation."""
     landing = Landing(spark, data_dir)
-    recipients = routing.recipients(landing.tables["identities"], landing.tables["org_tenants"])
+    recipients = landing.tables.recipients()
     stream = OrgTotalsStream(spark, landing.inbox, _home(landing), recipients, landing.workspace.discard)
     return _feed(stream, landing, waves)
 
@@ -65,7 +64,7 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str, waves: int = WAV
 def stream_new_domains(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Tell each tenant once when a base domain shows up in its logs for the first time."""
     landing = Landing(spark, data_dir)
-    tenants = routing.origin_tenants(landing.tables["identities"], landing.tables["org_tenants"])
+    tenants = landing.tables.origin_tenants()
     return _feed(NewDomainStream(spark, landing.inbox, _home(landing), tenants), landing, waves)
 
 

@@ -91,7 +91,7 @@ class SessionStream(WindowedStream):
     """Cuts each origin's lookups into sessions wherever it pauses for more than `gap` seconds.
 
     A late lookup can join two sessions into one. Each task merges its own lookups into sessions before the
-    shuffle (see `SCALE_SETTINGS`), so a gateway sends on a few rows rather than all of its lookups.
+    shuffle (see `STREAM_SETTINGS`), so a gateway sends on a few rows rather than all of its lookups.
     """
 
     SCHEMA = "origin_id bigint, session_start timestamp, session_end timestamp, lookups bigint, blocked_lookups bigint"
