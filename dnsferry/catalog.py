@@ -16,7 +16,15 @@ from dnsferry.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (delivery_queries, step_queries, upkeep_queries, report_queries, stream_queries, graph_queries, model_queries)
+_MODULES = (
+    delivery_queries,
+    step_queries,
+    upkeep_queries,
+    report_queries,
+    stream_queries,
+    graph_queries,
+    model_queries,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from textwrap import indent
 from pyspark.sql import SparkSession
 
 from dnsferry.catalog import all_queries
+from dnsferry.plans.audit import audit
 from dnsferry.plans.backfill import backfill
 from dnsferry.plans.compaction import compact
 from dnsferry.plans.config import Arguments, RunConfig, UsageError
@@ -120,6 +122,20 @@ def _compact(arguments: Arguments) -> None:
     _announce(compact(DeliveryStore(_session(arguments), output), day))
 
 
+def _audit(arguments: Arguments) -> None:
+    """Print the folders of one day whose files don't match the published metrics, and fail if there are any.
+
+    output_logs_location= processing_day=
+    """
+    output, _ = arguments.require("output_logs_location", "processing_day")
+    day = arguments.day("processing_day")
+    findings = audit(DeliveryStore(_session(arguments), output), day).where("NOT agrees").drop("agrees").collect()
+    for finding in findings:
+        print(json.dumps(finding.asDict()))
+    if findings:
+        sys.exit(f"dnsferry: {len(findings)} folders don't match their metrics")
+
+
 def _superseded(arguments: Arguments) -> None:
     """Print the paths that later runs have made obsolete, for a retention job to delete.
 
@@ -180,6 +196,7 @@ _COMMANDS: dict[str, Callable[[Arguments], None]] = {
     "replay": _replay,
     "stream": _stream,
     "compact": _compact,
+    "audit": _audit,
     "superseded": _superseded,
     "query": _query,
     "queries": _queries,

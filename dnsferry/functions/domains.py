@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space and all control characters below it.
-_BLANKS = "".join(chr(code) for code in range(0x21))
+# Runs of spaces and control characters at either end of a text.
+_OUTER_BLANKS = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
 
 def delivered_domain(qname: Column) -> Column:
@@ -17,18 +17,20 @@ def delivered_domain(qname: Column) -> Column:
     The order matters: a dot followed by a space stays, and so does a space after a comma.
     """
     undotted = F.when(qname.endswith("."), F.left(qname, F.length(qname) - 1)).otherwise(qname)
-    trimmed = F.btrim(undotted, F.lit(_BLANKS))
-    return F.substring_index(F.rtrim(trimmed, F.lit(",")), ",", -1)
+    trimmed = F.regexp_replace(undotted, _OUTER_BLANKS, "")
+    last_piece = F.substring_index(F.rtrim(trimmed, F.lit(",")), ",", -1)
+    return F.when(qname.rlike(r"\A[^\x00-\x20,]*+\z"), undotted).otherwise(last_piece)
 
 
-def host_name(domain: Column) -> Column:
-    """A domain with A-Z lowered and without outer dots and spaces; null if nothing is left.
+def host_name(qname: Column) -> Column:
+    """The delivered domain with A-Z lowered and without outer dots and spaces; null if nothing is left.
 
-    DNS ignores the case of ASCII letters only, so other scripts keep theirs.
+    DNS ignores the case of ASCII letters only, so other scripts keep theirs. Most names need no more than
+    their dots removed, and take a short cut.
     """
-    lowered = F.translate(domain, string.ascii_uppercase, string.ascii_lowercase)
-    folded = F.when(domain.rlike("[A-Z]"), lowered).otherwise(domain)
-    return F.nullif(F.btrim(folded, F.lit(". ")), F.lit(""))
+    lowered = F.translate(delivered_domain(qname), string.ascii_uppercase, string.ascii_lowercase)
+    is_plain = qname.rlike(r"\A[a-z0-9_][a-z0-9_.-]*+\z")
+    return F.when(is_plain, F.rtrim(qname, F.lit("."))).otherwise(F.nullif(F.btrim(lowered, F.lit(". ")), F.lit("")))
 
 
 def base_domain(host: Column) -> Column:

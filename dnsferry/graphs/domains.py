@@ -11,50 +11,44 @@ from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.storage.workspace import Workspace
 
+_WITNESS_PAIRS = 4
+
 
 def campaigns(logs: DataFrame, workspace: Workspace) -> DataFrame:
-    """Group harmful domains that are connected by sharing at least two victims."""
-    threats = logs.where(F.col("handling").isin(*THREAT_HANDLINGS) & F.col("origin_id").isNotNull())
-    hits = workspace.save(with_hosts(threats).select("base_domain", "origin_id").distinct(), "hits")
-    alone = hits.select(F.col("base_domain").alias("a"), F.col("base_domain").alias("b"))
-    components = connected_components(alone.unionByName(_shared_victim_links(hits, workspace)), workspace)
-    members = workspace.save(components.toDF("base_domain", "campaign", "campaign_domains"), "campaigns")
-    victims = hits.join(members, "base_domain").groupBy("campaign")
-    victims = victims.agg(F.count_distinct("origin_id").alias("campaign_victims"))
-    return skew_join(members, victims, "campaign").select(*members.columns, "campaign_victims")
-
-
-def _shared_victim_links(hits: DataFrame, workspace: Workspace) -> DataFrame:
-    """Links (a, b) that connect exactly the domains which chains of two shared victims connect.
-
-    Two domains with two shared victims form a cycle of four nodes. Following Chiba and Nishizeki (1985), each
-    cycle is found from its busiest node only, by two-step paths over less busy nodes. A gateway that hits every
-    domain, or a domain that hits every origin, is then never the middle of a path, and so its neighbours are
-    never paired up. Two paths with the same ends close a cycle: either the ends are two linked domains, or
-    they are two victims and all domains between them are linked, for which a star is enough.
+    """Group harmful domains that are connected by sharing at least two victims.
+
+    Pairing up the domains of each victim would be hopeless for a gateway that hits all of them, or for a botnet
+    in which everyone hits everything. So most links are found first in linear work, and give provisional groups.
+    Only domains of different groups are then compared, which finds exactly the links that are still missing.
     """
-    domains = hits.groupBy("base_domain").agg(F.count("*").alias("victims")).where(F.col("victims") > 1)
-    origins = hits.groupBy("origin_id").agg(F.count("*").alias("domains")).where(F.col("domains") > 1)
-    weighed = skew_join(skew_join(hits, domains, "base_domain"), origins, "origin_id")
-    domain = F.struct(F.col("victims").alias("degree"), F.lit(True).alias("is_domain"), F.col("base_domain").alias("id"))
-    origin = F.struct(
-        F.col("domains").alias("degree"), F.lit(False).alias("is_domain"), F.col("origin_id").cast("string").alias("id")
+    hits = _threat_lookups(logs).select("base_domain", "origin_id").distinct()
+    degrees = hits.groupBy("origin_id").agg(F.count("*").alias("degree"))
+    hits = workspace.save(skew_join(hits, degrees, "origin_id"), "hits")
+    busiest = hits.groupBy("base_domain").agg(F.max(F.struct("degree", "origin_id")).alias("busiest"))
+    lesser_hits = skew_join(hits, busiest, "base_domain").where(F.col("origin_id") != F.col("busiest.origin_id"))
+
+    groups = workspace.save(connected_components(_evident_links(hits, lesser_hits), workspace), "groups")
+    groups = groups.select(F.col("node").alias("base_domain"), F.col("component").alias("group"))
+    members = _merge_groups(groups, _bridges(lesser_hits.join(groups, "base_domain"), hits, workspace), workspace)
+    totals = hits.join(members, "base_domain").groupBy("campaign").agg(
+        F.count_distinct("base_domain").alias("campaign_domains"),
+        F.count_distinct("origin_id").alias("campaign_victims"),
     )
-    directions = [F.struct(one.alias("middle"), other.alias("end")) for one, other in ((domain, origin), (origin, domain))]
-    steps = workspace.save(weighed.select(F.inline(F.array(*directions))), "steps")
-
-    start, middle, end = F.col("start"), F.col("middle"), F.col("end")
-    descents = steps.where(end > middle).withColumnRenamed("end", "start")
-    paths = descents.join(steps, "middle").where(end < start)
-    cycles = (
-        paths.groupBy("start", "end")
-        .agg(F.count("*").alias("paths"), F.min(middle["id"]).alias("hub"))
-        .where(F.col("paths") > 1)
+    return skew_join(members, totals, "campaign").select("base_domain", *totals.columns)
+
+
+def campaign_spread(logs: DataFrame, members: DataFrame, tenants: DataFrame) -> DataFrame:
+    """For each of `campaigns` with several domains and each tenant that it reached: how far, when, and who first."""
+    hits = skew_join(_threat_lookups(logs), members.where(F.col("campaign_domains") > 1), "base_domain")
+    earliest = F.min(F.when(F.col("ts").isNotNull(), F.struct("ts", "origin_id")))
+    return hits.join(tenants, "origin_id").groupBy("campaign", "tenant_id").agg(
+        F.count("*").alias("lookups"),
+        F.count_distinct("origin_id").alias("victims"),
+        F.count_distinct("base_domain").alias("domains"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        earliest["origin_id"].alias("first_victim"),
     )
-    cycles = workspace.save(cycles, "cycles")
-    between_ends = cycles.where(start["is_domain"]).select(start["id"].alias("a"), end["id"].alias("b"))
-    between_middles = paths.where(~start["is_domain"]).join(cycles, ["start", "end"])
-    return between_ends.unionByName(between_middles.select(F.col("hub").alias("a"), middle["id"].alias("b")))
 
 
 def propagated_risk(logs: DataFrame, workspace: Workspace, passes: int = 10, damping: float = 0.85) -> DataFrame:
@@ -78,3 +72,55 @@ def propagated_risk(logs: DataFrame, workspace: Workspace, passes: int = 10, dam
         exposures = visits.join(risks, "base_domain").groupBy("origin_id").agg(F.avg("risk").alias("exposure"))
         risks = domain_risks(skew_join(visits, exposures, "origin_id"))
     return risks
+
+
+def _threat_lookups(logs: DataFrame) -> DataFrame:
+    """The lookups in which a known origin asked for a harmful name, with their `base_domain`."""
+    return with_hosts(logs.where(F.col("handling").isin(*THREAT_HANDLINGS) & F.col("origin_id").isNotNull()))
+
+
+def _evident_links(hits: DataFrame, lesser_hits: DataFrame) -> DataFrame:
+    """Stars over the domains that name the same two victims, and a link from each domain to itself.
+
+    A domain names its busiest victim together with each other one, and a few pairs picked by hash, on which
+    domains with many victims in common tend to agree.
+    """
+    with_busiest = lesser_hits.select("base_domain", F.array("busiest.origin_id", "origin_id").alias("pair"))
+    orders = [F.xxhash64("origin_id", F.lit(seed)) for seed in range(_WITNESS_PAIRS)]
+    picks = F.array(*(F.array(F.min_by("origin_id", order), F.max_by("origin_id", order)) for order in orders))
+    picked = hits.groupBy("base_domain").agg(F.explode(picks).alias("pair")).where(F.col("pair")[0] != F.col("pair")[1])
+    named = with_busiest.unionByName(picked)
+    stars = skew_join(named, named.groupBy("pair").agg(F.min("base_domain").alias("hub")), "pair")
+    return stars.select("hub", "base_domain").union(hits.select("base_domain", "base_domain")).toDF("a", "b")
+
+
+def _bridges(lesser_hits: DataFrame, hits: DataFrame, workspace: Workspace) -> DataFrame:
+    """The pairs of groups (a, b) between which two domains share two victims.
+
+    Of two shared victims, the less busy one is the busiest of neither domain. So domains need meet only at their
+    lesser victims, which leaves gateways out. They are linked if they meet twice, or once and one of them also
+    hits the other's busiest victim.
+    """
+    lesser_hits = workspace.save(lesser_hits.select("origin_id", "group", "base_domain", "busiest"), "lesser_hits")
+    one, other = (lesser_hits.toDF("origin_id", end, f"domain_{end}", f"busiest_{end}") for end in "ab")
+    later_groups = one.join(other.select("origin_id", "b").distinct(), "origin_id").where(F.col("a") < F.col("b"))
+    meetings = later_groups.join(other, ["origin_id", "b"])
+    meetings = meetings.groupBy(*(name for name in meetings.columns if name != "origin_id")).count()
+
+    a_is_busier = F.col("busiest_a") >= F.col("busiest_b")
+    decisive_hit = {
+        "base_domain": F.when(a_is_busier, F.col("domain_a")).otherwise(F.col("domain_b")),
+        "origin_id": F.least("busiest_a", "busiest_b")["origin_id"],
+    }
+    checked = meetings.withColumns(decisive_hit).join(hits, list(decisive_hit), "left")
+    return checked.where((F.col("count") > 1) | F.col("degree").isNotNull()).select("a", "b").distinct()
+
+
+def _merge_groups(groups: DataFrame, bridges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each domain with its `campaign`: the first of the groups that bridges connect to its own."""
+    bridges, count = workspace.save_counted(bridges, "bridges")
+    if count == 0:
+        return groups.withColumnRenamed("group", "campaign")
+    connected = connected_components(bridges, workspace).withColumnRenamed("node", "group")
+    campaign = F.coalesce("component", "group").alias("campaign")
+    return workspace.save(skew_join(groups, connected, "group", "left").select("base_domain", campaign), "members")

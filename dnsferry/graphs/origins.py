@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dnsferry.functions.verdicts import THREAT_HANDLINGS
 from dnsferry.graphs.components import connected_components
 from dnsferry.operators.skew import skew_join
-from dnsferry.operators.origins import type_rank
+from dnsferry.operators.origins import pick_origins, type_rank
 from dnsferry.session import measured
 from dnsferry.storage.workspace import Workspace
 
@@ -36,6 +37,22 @@ def hierarchy(records: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def subtree_threats(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Count each threat lookup at its record's most specific origin and at every origin above that.
+
+    Many `affected_origins` under one subnet or network point to an outbreak rather than to single infections.
+    """
+    tree = _with_ancestors(_parents(records, workspace), workspace)
+    sources = pick_origins(records.where(F.col("handling").isin(*THREAT_HANDLINGS))).groupBy("origin_id").count()
+    chain = F.posexplode(F.array_prepend("ancestors", F.col("origin_id"))).alias("steps", "origin_id")
+    totals = sources.join(tree, "origin_id").select("count", chain).groupBy("origin_id").agg(
+        F.sum(F.when(F.col("steps") == 0, F.col("count")).otherwise(0)).alias("own_threats"),
+        F.sum("count").alias("subtree_threats"),
+        F.count("*").alias("affected_origins"),
+    )
+    return tree.select("origin_id", "type_rank", F.get("ancestors", 0).alias("parent_id")).join(totals, "origin_id")
+
+
 def _parents(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Each origin's parent: the finest of the coarser origins seen with it, then the one seen most often.
 

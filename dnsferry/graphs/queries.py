@@ -19,11 +19,23 @@ def origin_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.hierarchy(Tables(spark, data_dir)["origin_records"], Workspace(spark))
 
 
+def threats_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll threat lookups up the inferred tree, to tell an outbreak in a subnet from single infections."""
+    return origins.subtree_threats(Tables(spark, data_dir)["origin_records"], Workspace(spark))
+
+
 def threat_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group harmful domains into campaigns by the victims that they share."""
     return domains.campaigns(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
 
 
+def campaign_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each tenant how far each campaign got there, and which origin was hit first."""
+    tables = Tables(spark, data_dir)
+    logs = tables["dns_logs"]
+    return domains.campaign_spread(logs, domains.campaigns(logs, tables.workspace), tables.origin_tenants())
+
+
 def domain_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score domains that aren't flagged yet by how closely their visitors are tied to flagged ones."""
     return domains.propagated_risk(Tables(spark, data_dir)["dns_logs"], Workspace(spark))

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsferry.operators.skew import skew_join
+from dnsferry.operators.skew import over_all_cores, skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.session import measured
 from dnsferry.storage.workspace import Workspace
@@ -110,13 +110,11 @@ def _verified(candidates: DataFrame, visits: DataFrame) -> DataFrame:
 
 def _for_all_clones(pairs: DataFrame, clones: DataFrame) -> DataFrame:
     """Turn pairs of models into pairs of origins. A large fleet is cut into blocks, which spreads its output."""
-    blocks = F.ceil(F.col("clones") / _CLONES_PER_TASK)
-    left = clones.select(F.col("model").alias("a"), F.col("origin_id").alias("left"))
-    right = clones.groupBy(F.col("model").alias("b"), F.pmod(F.xxhash64("origin_id"), blocks)).agg(
-        F.collect_list("origin_id").alias("block")
-    )
-    by_block = pairs.join(right, "b").join(left, "a").hint("rebalance")
-    origins = by_block.withColumn("right", F.explode("block"))
+    block = F.pmod(F.xxhash64("origin_id"), F.ceil(F.col("clones") / _CLONES_PER_TASK))
+    left = clones.select("model", "origin_id").toDF("a", "left")
+    right = clones.select("model", block, "origin_id").toDF("b", "block", "right")
+    by_block = pairs.join(right.select("b", "block").distinct(), "b").join(left, "a")
+    origins = over_all_cores(by_block, "b", "block").join(right, ["b", "block"])
     return origins.where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right"))).select(
         F.least("left", "right").alias("origin_a"),
         F.greatest("left", "right").alias("origin_b"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dnsferry.functions.times import DAY, HOUR, utc_day, utc_hour_of_day
 
 # How much the hour before, the hour itself and the hour after count towards a forecast.
-_NEIGHBOUR_WEIGHTS = {-1: 1, 0: 2, 1: 1}
+_NEIGHBOUR_WEIGHTS = {-1: 0.25, 0: 0.5, 1: 0.25}
 
 
 def hourly_volume(logs: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -43,9 +43,8 @@ def forecast_day(volume: DataFrame, days: Sequence[date], target: date) -> DataF
     median = (F.get(counts, (len(history) - 1) // 2) + F.get(counts, len(history) // 2)) / 2
     medians = volume.where(F.col("day").isin(history)).groupBy("tenant_id", "hour").agg(median.alias("median"))
 
-    total_weight = sum(_NEIGHBOUR_WEIGHTS.values())
     shares = [
-        F.struct(F.pmod(hour + step, F.lit(24)).alias("hour"), (F.col("median") * weight / total_weight).alias("forecast"))
+        F.struct(F.pmod(hour + step, F.lit(24)).alias("hour"), (F.col("median") * weight).alias("forecast"))
         for step, weight in _NEIGHBOUR_WEIGHTS.items()
     ]
     known_tenants = volume.where(F.col("day") < target).select("tenant_id").distinct()

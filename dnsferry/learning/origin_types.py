@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsferry.functions.domains import base_domain, delivered_domain, host_name
+from dnsferry.functions.domains import base_domain, host_name
 from dnsferry.functions.ids import origin_number
 from dnsferry.functions.times import is_weekend, utc_day
 from dnsferry.learning.tokens import TokenClassifier
@@ -26,7 +26,7 @@ def habits(logs: DataFrame) -> DataFrame:
     servers don't rest at weekends.
     """
     lookups = logs.where(F.col("origin_id").isNotNull()).withColumnRenamed("origin_id", "item")
-    visited = _token("domain", base_domain(host_name(delivered_domain(F.col("qname")))))
+    visited = _token("domain", base_domain(host_name(F.col("qname"))))
     domains = lookups.select("item", F.explode(F.array_compact(F.array(visited))).alias("token")).distinct()
     traits = F.array(
         _token("addresses", F.floor(2 * F.log2(1 + F.count_distinct("client_ip")))),

@@ -5,53 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsferry.functions.times import MICROS, MINUTE, micros_between, time_slot
+from dnsferry.functions.times import MINUTE, time_slot
 from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
 from dnsferry.reports.traffic import top_places
 from dnsferry.storage.workspace import Workspace
 
 
-def co_lookups(logs: DataFrame, within_seconds: int = 10, followers: int = 3) -> DataFrame:
-    """How often, and by how many origins, two base domains were looked up `together`; in both directions.
+def co_lookups(logs: DataFrame, span: int = 5 * MINUTE, followers: int = 4) -> DataFrame:
+    """At how many `origins` two base domains were looked up close together; each pair in both directions.
 
-    A client's minute is reduced to its first lookup of each domain, and each is paired with the next few
-    only. The pairs thus grow in step with the logs, not with the square of a gateway's traffic.
+    A client's lookups in a `span` of seconds are reduced to the first of each domain. Like a word in a text,
+    each has the next few as its context, so the pairs grow in step with the logs even behind a gateway.
+    Counting origins rather than lookups keeps one machine's habits from relating anything.
     """
     lookups = with_hosts(logs.where(F.col("origin_id").isNotNull() & F.col("ts").isNotNull()))
-    moment = ["origin_id", "client_ip", "minute"]
-    visits = lookups.withColumn("minute", time_slot(F.col("ts"), MINUTE)).groupBy(*moment, "base_domain")
-    in_order = Window.partitionBy(*moment).orderBy("ts", "base_domain")
-    upcoming = [F.lead(F.struct("base_domain", "ts"), step).over(in_order) for step in range(1, followers + 1)]
+    sitting = ["origin_id", "client_ip", "slot"]
+    visits = lookups.withColumn("slot", time_slot(F.col("ts"), span)).groupBy(*sitting, "base_domain")
+    in_order = Window.partitionBy(*sitting).orderBy("ts", "base_domain")
+    context = F.array(*(F.lead("base_domain", step).over(in_order) for step in range(1, followers + 1)))
     pairs = (
         visits.agg(F.min("ts").alias("ts"))
-        .withColumn("upcoming", F.array(*upcoming))
-        .withColumn("next", F.explode("upcoming"))
-        .where(micros_between(F.col("ts"), F.col("next.ts")) <= within_seconds * MICROS)
-        .groupBy(F.sort_array(F.array("base_domain", "next.base_domain")).alias("ends"))
-        .agg(F.count("*").alias("together"), F.count_distinct("origin_id").alias("origins"))
+        .withColumn("context", context)
+        .withColumn("next", F.explode("context"))
+        .where(F.col("next").isNotNull())
+        .groupBy(F.least("base_domain", "next").alias("a"), F.greatest("base_domain", "next").alias("b"))
+        .agg(F.count_distinct("origin_id").alias("origins"))
     )
-    both_ways = pairs.withColumn("ends", F.explode(F.array("ends", F.reverse("ends"))))
-    ends = F.col("ends")
-    return both_ways.select(ends[0].alias("base_domain"), ends[1].alias("related_domain"), "together", "origins")
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("base_domain", "related_domain"), "origins")
 
 
-def closest_relatives(pairs: DataFrame, workspace: Workspace, places: int = 5, min_origins: int = 2) -> DataFrame:
-    """Each domain's closest relatives in `co_lookups`, by an `affinity` between 0 and 1.
+def closest_relatives(pairs: DataFrame, workspace: Workspace, places: int = 5, min_evidence: float = 20) -> DataFrame:
+    """Each domain's closest relatives in `co_lookups`.
 
-    The affinity is the share of two domains' pairings that they have with each other beyond what their
-    popularity alone would give. A pair must exceed chance by three standard deviations and be seen at
-    `min_origins` origins, so that one machine's habits relate nothing.
+    Popular domains meet everything, so a pair is measured against what the popularity of the two would give.
+    `lift` is by what factor it exceeds that. `evidence` is the log-likelihood ratio of the excess (Dunning, 1993),
+    which rare coincidences don't impress; chance reaches the default minimum for a few pairs in a million.
     """
     pairs = workspace.save(pairs, "pairs")
-    totals = pairs.groupBy("base_domain").agg(F.sum("together").cast("double").alias("own"))
-    weighed = skew_join(skew_join(pairs, totals, "base_domain"), totals.toDF("related_domain", "other"), "related_domain")
-    by_chance = F.col("own") * F.col("other") / pairs.agg(F.sum("together")).scalar()
-    surplus = F.col("together") - F.col("by_chance")
+    totals = pairs.groupBy("base_domain").agg(F.sum("origins").cast("double").alias("own"))
+    weighed = skew_join(pairs, totals, "base_domain")
+    weighed = skew_join(weighed, totals.toDF("related_domain", "other"), "related_domain")
+    by_chance = F.col("own") * F.col("other") / pairs.agg(F.sum("origins")).scalar()
+    origins, lift = F.col("origins"), F.col("lift")
     related = (
-        weighed.withColumn("by_chance", by_chance)
-        .where((F.col("origins") >= min_origins) & (surplus > 3 * F.sqrt("by_chance")))
-        .withColumn("affinity", surplus / F.sqrt(F.col("own") * F.col("other")))
-        .select("base_domain", "related_domain", "affinity", "together", "origins")
+        weighed.select("base_domain", "related_domain", origins, (origins / by_chance).alias("lift"))
+        .withColumn("evidence", 2 * origins * (F.log(lift) - 1 + 1 / lift))
+        .where((origins > 1) & (lift > 1) & (F.col("evidence") >= min_evidence))
     )
-    return top_places(related, ["base_domain"], [F.desc("affinity"), F.asc("related_domain")], places)
+    return top_places(related, ["base_domain"], [F.desc("evidence"), F.asc("related_domain")], places)

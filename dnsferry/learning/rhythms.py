@@ -37,7 +37,7 @@ def cluster_rhythms(
     profiles = workspace.save(profiles, "profiles")
     if observation.get["differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id") for seed in range(starts)]
+        attempts = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(starts)]
         models = together(profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:

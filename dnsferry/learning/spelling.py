@@ -14,6 +14,7 @@ from dnsferry.functions.times import HOUR, MICROS, micros_between
 from dnsferry.functions.verdicts import is_threat
 from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators.names import with_hosts
+from dnsferry.operators.skew import over_all_cores
 from dnsferry.storage.files import Folder
 
 # Vowels, consonants and digits, and the symbol that stands for each in the shape of a name.
@@ -58,9 +59,12 @@ class ThreatNameModel:
         if share in (None, 0, 1):
             self._folder.write_text("constant", str(0.5 if share is None else share))
             return
-        examples = self._with_features(domains).withColumn("label", F.col("is_threat").cast("double"))
+        examples = self._with_features(domains).select("features", F.col("is_threat").cast("double").alias("label"))
         regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-        regression.fit(examples).save(self._folder.path("regression"))
+        try:
+            regression.fit(examples.persist()).save(self._folder.path("regression"))
+        finally:
+            examples.unpersist()
 
     def score(self, domains: DataFrame) -> DataFrame:
         """Add to each `base_domain` its `score`, the probability that it is harmful."""
@@ -75,7 +79,7 @@ class ThreatNameModel:
         shape = F.translate(name, *_SHAPES)
         groups = F.concat(letter_groups(name, (1, 2, 3)), letter_groups(shape, (1, 2, 3, 4, 5)))
         hasher = HashingTF(inputCol="groups", outputCol="features", numFeatures=self._FEATURES, binary=True)
-        return hasher.transform(domains.withColumn("groups", groups))
+        return hasher.transform(over_all_cores(domains, "base_domain").withColumn("groups", groups))
 
 
 def known_categories(logs: DataFrame) -> DataFrame:
@@ -103,4 +107,5 @@ class CategoryModel:
     @staticmethod
     def _syllables(items: DataFrame) -> DataFrame:
         own_label = F.substring_index("item", ".", 1)
-        return items.select("item", F.explode(F.array_distinct(letter_groups(own_label, (3, 4, 5)))).alias("token"))
+        syllables = F.array_distinct(letter_groups(own_label, (3, 4, 5)))
+        return over_all_cores(items, "item").select("item", F.explode(syllables).alias("token"))

@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsferry.functions.domains import delivered_domain, host_name
+from dnsferry.functions.domains import host_name
 from dnsferry.functions.ids import org_number, origin_number
 from dnsferry.functions.times import utc_day
 from dnsferry.functions.verdicts import is_threat
@@ -28,7 +28,7 @@ def daily_behaviour(logs: DataFrame) -> DataFrame:
     lookups = logs.where(F.col("origin_id").isNotNull())
     return lookups.groupBy("origin_id", utc_day(F.coalesce("ts", "batch_hour")).alias("day")).agg(
         F.count("*").alias("lookups"),
-        F.count_distinct(host_name(delivered_domain(F.col("qname")))).alias("hosts"),
+        F.count_distinct(host_name(F.col("qname"))).alias("hosts"),
         F.count_if(F.col("handling") == "nxdomain").alias("nxdomain_lookups"),
         F.count_if(is_threat(F.col("handling"))).alias("threat_lookups"),
         F.count_if(F.col("qtype") == TXT_RECORD).alias("txt_lookups"),
@@ -46,9 +46,8 @@ def unusual_origins(behaviour: DataFrame, identities: DataFrame, workspace: Work
     """
     orgs = identities.groupBy(origin_number(F.col("origin_id")).alias("origin_id"))
     days = behaviour.join(orgs.agg(F.min(org_number(F.col("org_id"))).alias("org_key")), "origin_id", "left")
-    past = Window.partitionBy("origin_id").orderBy(F.unix_date("day")).rangeBetween(-_HISTORY_DAYS, -1)
-    own = {f"own_{name}": _excess(name, F.avg(F.log1p(name)).over(past), F.var_pop(F.log1p(name)).over(past)) for name in SIGNALS}
-    days = workspace.save(days.withColumns(own), "days")
+    days = days.withColumn("day_number", F.unix_date("day"))
+    days = workspace.save(days.withColumns({f"own_{name}": _excess_over_past(name) for name in SIGNALS}), "days")
 
     moments = [F.struct(F.sum(F.log1p(name)), F.sum(F.log1p(name) ** 2)).alias(f"org_{name}") for name in SIGNALS]
     org_days = days.groupBy("org_key", "day").agg((F.count("*") - 1).alias("peers"), *moments)
@@ -57,10 +56,9 @@ def unusual_origins(behaviour: DataFrame, identities: DataFrame, workspace: Work
 
     own_score, peer_score = F.col("own_score"), F.col("peer_score")
     score = F.coalesce(F.sqrt(own_score * peer_score), own_score / 2, peer_score / 2, F.lit(0.0))
-    scored = compared.withColumns({"own_score": _length("own"), "peer_score": _length("peer")}).select(
-        "day", "origin_id", "org_key", F.round(score, 3).alias("score"), "own_score", "peer_score", _main_signal(), *SIGNALS
-    )
-    return _with_places(workspace.save(scored, "scores"))
+    scored = compared.withColumns({"own_score": _length("own"), "peer_score": _length("peer")})
+    scores = [F.round(score, 3).alias("score"), own_score, peer_score, _main_signal()]
+    return _with_places(workspace.save(scored.select("day", "origin_id", "org_key", *scores, *SIGNALS), "scores"))
 
 
 def _excess(signal: str, mean: Column, variance: Column) -> Column:
@@ -68,6 +66,11 @@ def _excess(signal: str, mean: Column, variance: Column) -> Column:
     return (above + F.abs(above)) / 2 / F.sqrt(variance + _VARIANCE_FLOOR)
 
 
+def _excess_over_past(signal: str) -> Column:
+    past = Window.partitionBy("origin_id").orderBy("day_number").rangeBetween(-_HISTORY_DAYS, -1)
+    return _excess(signal, F.avg(F.log1p(signal)).over(past), F.var_pop(F.log1p(signal)).over(past))
+
+
 def _excess_over_peers(signal: str) -> Column:
     """Takes the origin itself out of its organisation's sums, so that it can't hide behind its own weight."""
     value, sums = F.log1p(signal), F.col(f"org_{signal}")

@@ -11,7 +11,7 @@ from dnsferry.functions.domains import base_domain, delivered_domain, host_name
 def with_hosts(lookups: DataFrame) -> DataFrame:
     """Keep the lookups whose `qname` has a host, and add `host` and `base_domain`."""
     # Filters aren't pushed through a generator, so a name is cleaned once rather than once per use.
-    host = F.explode(F.array(host_name(delivered_domain(F.col("qname")))))
+    host = F.explode(F.array(host_name(F.col("qname"))))
     named = lookups.withColumn("host", host).where(F.col("host").isNotNull())
     return named.withColumn("base_domain", base_domain(F.col("host")))
 
@@ -21,6 +21,6 @@ def name_dictionary(lookups: DataFrame) -> DataFrame:
     names = lookups.where(F.col("qname").isNotNull()).groupBy("qname").agg(F.count("*").alias("lookups"))
     return (
         names.withColumn("domain", delivered_domain(F.col("qname")))
-        .withColumn("host", host_name(F.col("domain")))
+        .withColumn("host", host_name(F.col("qname")))
         .select("qname", "domain", "host", base_domain(F.col("host")).alias("base_domain"), "lookups")
     )

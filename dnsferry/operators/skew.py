@@ -27,6 +27,9 @@ def by_folder(rows: DataFrame, folder: Sequence[str], row_count: int) -> DataFra
     Rebalancing splits and merges partitions by size. A small output needs no splitting, and its cost lies in
     opening files, so that is spread over all cores instead.
     """
-    if row_count > _SMALL_OUTPUT_ROWS:
-        return rows.hint("rebalance", *folder)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder)
+    return rows.hint("rebalance", *folder) if row_count > _SMALL_OUTPUT_ROWS else over_all_cores(rows, *folder)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are small but cause much work, which Spark would merge into few tasks by their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

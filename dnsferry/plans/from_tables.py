@@ -5,9 +5,6 @@ from __future__ import annotations
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from dnsferry.operators.readback import parse_records
 from dnsferry.plans.config import PARQUET, RunConfig
 from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.sources.landing import Landing
@@ -28,8 +25,3 @@ def job_in(landing: Landing, config: RunConfig) -> DeliveryJob:
     """A job whose output lies in the landing's own workspace, where replaced files can be deleted at once."""
     store = DeliveryStore(landing.spark, config.output, discard=landing.workspace.discard)
     return DeliveryJob(landing.spark, config, store)
-
-
-def stored_records(store: DeliveryStore) -> DataFrame:
-    """The events in a store's gzip files, typed again."""
-    return parse_records(store.lines(line_end="\n"))

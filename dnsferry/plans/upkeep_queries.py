@@ -13,10 +13,11 @@ from dnsferry.functions.times import on_days
 from dnsferry.operators import events, readback, routing
 from dnsferry.operators.feeds import TYPED
 from dnsferry.plans.archive import EventArchive
+from dnsferry.plans.audit import audit, stored_records
 from dnsferry.plans.backfill import deliver_days, delivery_days
 from dnsferry.plans.compaction import compact
 from dnsferry.plans.conversion import convert_lines, read_converted
-from dnsferry.plans.from_tables import FIXED_DAY, job_over, stored_records
+from dnsferry.plans.from_tables import FIXED_DAY, job_over
 from dnsferry.plans.merges import IdentityTable, LookupTotals
 from dnsferry.plans.replay import replay_quarantine
 from dnsferry.session import together
@@ -84,6 +85,12 @@ def compact_delivery_folders(spark: SparkSession, data_dir: str, processing_day:
     return readback.folder_manifest(job.store.lines()).select(*routing.ROUTE, "line_count", "checksum", "file_count")
 
 
+def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the Parquet feed, then check each folder's files against the metrics that the run published."""
+    job = job_over(Landing(spark, data_dir))
+    return audit(job.store, job.run().day)
+
+
 def load_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the events that fit on one line, load the gzip files as a typed table, and total each label."""
     landing = Landing(spark, data_dir)

@@ -110,7 +110,8 @@ def origins_without_identity(logs: DataFrame, identities: DataFrame, next_identi
 def delivery_grades(logs: DataFrame, lines: DataFrame) -> DataFrame:
     """The size, repeats, unreadable fields and late rows of each hourly delivery of both feeds."""
     typed = _with_copies(logs).withColumn("has_categories", F.col("categories").isNotNull())
-    text = split_log_lines(_with_copies(lines)).withColumns({"ts": TEXT.time(), "has_categories": is_hex(F.col("mask"))})
+    fields = split_log_lines(_with_copies(lines))
+    text = fields.withColumns({"ts": TEXT.time(), "has_categories": is_hex(F.col("mask"))})
     return _graded(typed, "parquet").unionByName(_graded(text, "text"))
 
 

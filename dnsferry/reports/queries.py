@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsferry.operators import events, routing
-from dnsferry.reports import quality, sketches, threats, traffic
+from dnsferry.reports import exports, quality, sketches, threats, traffic
 from dnsferry.sources.directory import read_identities, read_tenant_map
 from dnsferry.sources.landing import Landing
 from dnsferry.sources.tables import Tables
@@ -39,6 +39,20 @@ def unmatched_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.origins_without_identity(tables["dns_logs"], tables["identities"], tables["identities_next"])
 
 
+def suggest_origin_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest an organisation for origins without an identity, from the known origins that are seen with them."""
+    tables = Tables(spark, data_dir)
+    return exports.likely_orgs(tables["origin_records"], tables["identities"])
+
+
+def preview_export_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what traffic each device would gain, lose and see relabelled, before the next export is put to use."""
+    tables = Tables(spark, data_dir)
+    current = routing.recipients(tables["identities"], tables["org_tenants"])
+    upcoming = routing.recipients(tables["identities_next"], tables["org_tenants"])
+    return exports.export_impact(tables["dns_logs"], current, upcoming)
+
+
 def log_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every hourly delivery of both feeds."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsferry.functions.domains import delivered_domain, host_name
+from dnsferry.functions.domains import host_name
 from dnsferry.functions.times import HOUR, micros_between, utc_day
 from dnsferry.operators.metrics import EVERYONE
 from dnsferry.operators.names import with_hosts
@@ -23,7 +23,7 @@ def daily_reach_summaries(logs: DataFrame, tenants: DataFrame) -> DataFrame:
 
     Store these: `reach` answers any range of days from them, without the logs.
     """
-    lookups = logs.join(tenants, "origin_id").withColumn("host", host_name(delivered_domain(F.col("qname"))))
+    lookups = logs.join(tenants, "origin_id").withColumn("host", host_name(F.col("qname")))
     return lookups.groupBy("tenant_id", utc_day(F.col("batch_hour")).alias("delivery_day")).agg(
         F.count("*").alias("lookups"),
         F.hll_sketch_agg("host", _HLL_LG_REGISTERS).alias("hosts"),

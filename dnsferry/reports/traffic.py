@@ -34,7 +34,8 @@ def usage_by_scope(outcomes: DataFrame) -> DataFrame:
         F.sum("bytes").alias("text_bytes"),
         (F.sum("events") / F.sum("rows")).alias("collapse_ratio"),
     )
-    scope = F.when(F.col("tenant_id").isNull(), EVERYONE).when(F.col("device_id").isNull(), "tenant").otherwise("device")
+    tenant, device = F.col("tenant_id"), F.col("device_id")
+    scope = F.when(tenant.isNull(), EVERYONE).when(device.isNull(), "tenant").otherwise("device")
     return totals.select(scope.alias("scope"), "*").fillna(EVERYONE, list(ROUTE))
 
 

@@ -6,6 +6,9 @@ that takes all waiting files at once therefore always sees whole deliveries.
 
 from __future__ import annotations
 
+from datetime import datetime
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ from dnsferry.storage.files import Folder
 _TEXT_SCHEMA = "value string, batch_hour timestamp"
 
 
+def hour_of(delivery: str) -> datetime:
+    """The hour in the name or path of a delivery's folder."""
+    return datetime.fromisoformat(unquote(delivery.rpartition("=")[2]))
+
+
 def stream_lookups(spark: SparkSession, inbox: str) -> DataFrame:
     """The arriving Parquet logs as a stream."""
     return spark.readStream.schema(LOG_SCHEMA).parquet(inbox)

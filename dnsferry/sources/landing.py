@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,16 +58,15 @@ class Landing:
         inbox.write_deliveries(self.tables[table], self.workspace.path(name), _DELIVERY_FORMATS[table])
         return self.workspace.path(name)
 
-    def arrivals(self, table: str, waves: int) -> Iterator[int]:
-        """Move a log table's deliveries into `self.inbox` in their order, pausing after each of `waves` parts."""
-        waiting = self.deliveries(table).rpartition("/")[2]
-        hours = [name.rpartition("/")[2] for name in self.workspace.glob(f"{waiting}/batch_hour=*")]
-        hours.sort(key=lambda name: name.removesuffix("Z"))
-        self.workspace.make_folder(_INBOX)
-        for wave in range(waves):
-            for hour in hours[len(hours) * wave // waves : len(hours) * (wave + 1) // waves]:
-                self.workspace.move(f"{waiting}/{hour}", f"{_INBOX}/{hour}")
-            yield wave
+    def arrivals(self, table: str, waves: int) -> Iterator[list[datetime]]:
+        """Move a log table's deliveries into `self.inbox` in order. After each wave, give the hours that are in."""
+        folder = self.deliveries(table).rpartition("/")[2]
+        waiting = {inbox.hour_of(name): name for name in self.workspace.glob(f"{folder}/batch_hour=*")}
+        hours = sorted(waiting)
+        for start, end in pairwise(sorted({len(hours) * wave // waves for wave in range(waves + 1)})):
+            for hour in hours[start:end]:
+                self.workspace.move(waiting[hour], waiting[hour].replace(folder, _INBOX, 1))
+            yield hours[:end]
 
     def files(self, *tables: str) -> list[str]:
         """The input files for several tables, written side by side."""

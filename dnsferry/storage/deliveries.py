@@ -48,6 +48,8 @@ _LEVELS = {
 }
 _STAGING = "_staging"
 _SEAL = "sealed.json"
+# On a mounted file system Hadoop would put a hidden checksum file beside each file that tenants pick up.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _RAW_FIELDS = (
     "ts timestamp, stamp string, handling string, categories array<int>, mask string, qname string, "
@@ -138,7 +140,7 @@ class Staging(OwnFolder):
     @staticmethod
     def _writer(rows: DataFrame, dataset: str, records_per_file: int) -> DataFrameWriter:
         writer = rows.write.partitionBy("run", "day", *_LEVELS[dataset])
-        return writer.option("maxRecordsPerFile", records_per_file)
+        return writer.options(maxRecordsPerFile=records_per_file, **_NO_CHECKSUM_FILES)
 
 
 class DeliveryStore:

@@ -22,7 +22,7 @@ _ALERT_SCHEMA = (
 
 
 def bypasses(verdicts: DataFrame, within: int) -> DataFrame:
-    """For each block among distinct (origin_id, base_domain, ts, blocked) rows, the passes in the next `within` seconds.
+    """The blocks among distinct (origin_id, base_domain, ts, blocked) rows that passes follow `within` seconds.
 
     Joining blocks to passes would form every pair of them. Instead a block asks a running count of passes for
     its value at the block and `within` later. The count runs over two time slots of that length, with each pass
@@ -36,15 +36,16 @@ def bypasses(verdicts: DataFrame, within: int) -> DataFrame:
 
     as_block = F.array(mark(slot, at, -1), mark(slot, at + span, 1))
     as_pass = F.array(mark(slot, at, 0), mark(slot - 1, at, 0))
-    marks = verdicts.select("origin_id", "base_domain", "ts", F.inline(F.when(F.col("blocked"), as_block).otherwise(as_pass)))
+    marks = verdicts.select("*", F.inline(F.when(F.col("blocked"), as_block).otherwise(as_pass)))
 
-    part = Window.partitionBy("origin_id", "base_domain", "slot")
+    part_key = ["origin_id", "base_domain", "slot"]
+    part = Window.partitionBy(*part_key)
     pass_ts = F.when(F.col("sign") == 0, F.col("ts"))
     strictly_later = part.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     counted = marks.withColumns(
         {"passes_so_far": F.count(pass_ts).over(part.orderBy("at")), "next_pass": F.min(pass_ts).over(strictly_later)}
     )
-    blocks = counted.where(F.col("sign") != 0).groupBy("origin_id", "base_domain", "slot", F.col("ts").alias("blocked_ts"))
+    blocks = counted.where(F.col("sign") != 0).groupBy(*part_key, F.col("ts").alias("blocked_ts"))
     followed = blocks.agg(
         F.min("next_pass").alias("first_pass_ts"), F.sum(F.col("sign") * F.col("passes_so_far")).alias("passes")
     )
@@ -79,7 +80,7 @@ class BypassStream(InboxStream):
 
     def _writer(self) -> DataStreamWriter:
         arrivals = stream_lookups(self.spark, self.inbox).withColumn("blocked", lookup_verdict() == 1)
-        usable = arrivals.where(F.col("origin_id").isNotNull() & F.col("blocked").isNotNull() & is_timely(self._lateness))
+        usable = arrivals.where(is_timely(self._lateness)).dropna(subset=["origin_id", "blocked"])
         verdicts = with_hosts(usable).select("origin_id", "base_domain", "ts", "blocked", "batch_hour")
         return verdicts.writeStream.foreachBatch(self._raise_alerts)
 

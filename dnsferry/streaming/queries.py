@@ -6,7 +6,7 @@ stops, so every result has been through a restart.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +41,13 @@ def stream_refresh_identities(
     """Keep delivering while the next identity export takes over, some time after the first delivery."""
     landing = Landing(spark, data_dir)
     stream = _delivery_stream(landing, PARQUET)
-    earliest = landing.tables["dns_logs"].agg(F.min(F.unix_micros("batch_hour"))).first()[0] or 0
-    effective = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=earliest) + switch_after
-    stream.switch_export("next", landing.identities("identities_next"), effective)
-    return _feed(stream, landing, waves)
+    switched = False
+    for hours in landing.arrivals("dns_logs", waves):
+        if not switched and hours[-1] >= hours[0] + switch_after:
+            stream.switch_export("next", landing.identities("identities_next"), hours[0] + switch_after)
+            switched = True
+        stream.catch_up()
+    return stream.results()
 
 
 def stream_org_metrics(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:

@@ -57,12 +57,14 @@ def tables(seed: int, sound_tenant_map: bool = True) -> dict[str, list]:
     random = Random(seed)
     unsound_lines = [(1, "x", "never", "used"), (50, None, "never", "used"), (51, " 10", "never", "used")]
     export = _identities(random, 90)
+    single_homed = [(ORGS[origin % len(ORGS)], str(origin), "seen in records only", "9") for origin in range(500, 512)]
+    changes = [("20", "8", "moved", "9"), ("10", "404", "new", None)]
     return {
         "dns_logs": _lookups(random) + _planted_lookups(random),
         "dns_log_lines": _lines(random),
         "origin_records": _records(random),
-        "identities": [*export, ("99", "8", "not subscribed", "9")],
-        "identities_next": [*export[15:], *_identities(random, 20), ("20", "8", "moved", "9"), ("10", "404", "new", None)],
+        "identities": [*export, *single_homed, ("99", "8", "not subscribed", "9")],
+        "identities_next": [*export[15:], *_identities(random, 20), *changes],
         "org_tenants": _shuffled(random, TENANT_MAP + ([] if sound_tenant_map else unsound_lines)),
         "excluded_orgs": [("30",), ("30",), ("10 ",), ("020",), ("",), (None,)],
         "origin_ranks": [(36, 5), (34, 5), (9, -1), (1, 7), (41, 0)],
@@ -149,7 +151,8 @@ def _records(random: Random) -> list[dict]:
     kinds = [36, 34, 9, 11, 7, 5, 19, 24, 3, 15, 28, 30, 21, 13, 32, 1, 17, 22, 26]
 
     def entry() -> dict | None:
-        origin = random.choice(ORIGIN_TEXTS) if random.random() < 0.5 else f"o{random.randrange(300)}"
+        candidates = [random.choice(ORIGIN_TEXTS), f"o{random.randrange(300)}", str(random.randrange(500, 518))]
+        origin = random.choice(candidates)
         kind = random.choice([36, 34, 9, 1] * 4 + [22, 41, None])
         return {"origin_id": origin, "origin_type": kind} if random.random() > 0.03 else None
 

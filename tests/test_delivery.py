@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from dnsferry.operators import metrics, origins
 from dnsferry.plans import delivery, variants
+from dnsferry.plans.audit import stored_records
 from dnsferry.plans.delivery import DeliveryJob, TenantMapError, deliver_from_arguments
 from dnsferry.plans.delivery_queries import write_device_folders
-from dnsferry.plans.from_tables import stored_records
 from dnsferry.plans.upkeep_queries import compact_delivery_folders
 from dnsferry.sources.directory import EXCLUSION_FILE, ORIGIN_LABEL_FLAG
 from dnsferry.storage.deliveries import Staging

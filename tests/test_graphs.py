@@ -8,6 +8,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dnsferry.graphs import similarity
 from dnsferry.graphs.components import connected_components
@@ -53,6 +54,29 @@ def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, work
     assert 2 < len({campaign for _, campaign, _ in found}) < len(found)
 
 
+def test_links_that_hide_among_many_unshared_victims_are_found(spark, workspace):
+    victims = {
+        "a": {1, 50, 51}, "b": {2, 50, 51},
+        "c": {3, 4, 52}, "d": {4, 52},
+        "e": {5, 53}, "f": {6, 53},
+    }
+    hits = [(name, origin) for name in victims for origin in [*victims[name], *range(ord(name) * 100, ord(name) * 100 + 60)]]
+    hits += [(f"other{origin}-{number}", origin) for origin in range(1, 7) for number in range(10 - origin)]
+    logs = frame(spark, "dns_logs", [lookup(name, origin, handling="phish") for name, origin in hits])
+    found = dict(rows_of(campaigns(logs, workspace), "base_domain", "campaign"))
+    assert [found[name] for name in victims] == ["a", "a", "c", "c", "e", "f"]
+
+
+def test_dense_botnets_are_grouped_without_pairing_up_their_domains(spark, workspace):
+    """Two botnets of 600 machines and 1,500 domains each, which would give over 300 million pairs."""
+    machine, name = F.col("id") % 1200, F.floor(F.col("id") / 1200)
+    hits = spark.range(1200 * 1500).where(F.xxhash64("id") > 0)
+    domain = F.concat_ws("-", machine % 2, name).alias("qname")
+    logs = hits.select(domain, machine.alias("origin_id"), F.lit("botnet").alias("handling"))
+    found = campaigns(logs, workspace).drop("base_domain").distinct()
+    assert rows_of(found) == [("0-0", 1500, 600), ("1-0", 1500, 600)]
+
+
 def assert_finds_similar_pairs(result, hosts: dict[int, set]) -> None:
     compared = sorted(origin for origin, own in hosts.items() if len(own) >= 10)
     overlaps = ((a, b, len(hosts[a] & hosts[b]), len(hosts[a] | hosts[b])) for a, b in combinations(compared, 2))

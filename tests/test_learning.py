@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from random import Random
 
@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsferry.learning import forecast, queries, related, spelling, unusual
-from dnsferry.learning.tokens import TokenClassifier
+from dnsferry.learning.tokens import TokenClassifier, is_held_out
+from dnsferry.operators.names import with_hosts
+from dnsferry.sources.tables import Tables
 from tests.support import at, frame, lookup, rows_of, sql_rows, write_tables
 
 
@@ -177,4 +179,18 @@ def test_related_domains_recover_planted_services_despite_a_popular_site(spark,
 
     found = {(name, other) for name, other in rows_of(relatives, "base_domain", "related_domain") if "noise" not in name}
     assert found >= {(name, other) for service in services for name in service for other in service if name != other}
-    assert all(0 < affinity <= 1 for (affinity,) in rows_of(relatives, "affinity"))
+    assert not any("noise" in name or name == "search.test" for (name,) in rows_of(relatives, "related_domain"))
+
+
+def test_relatives_learned_from_some_origins_meet_at_the_others_too(spark, sample_root, workspace):
+    logs = Tables(spark, str(sample_root / "sf0.1"))["dns_logs"]
+    held_out = is_held_out(F.col("origin_id"))
+    relatives = related.closest_relatives(related.co_lookups(logs.where(~held_out)), workspace)
+    visitors = defaultdict(set)
+    for domain, origin in rows_of(with_hosts(logs.where(held_out)).select("base_domain", "origin_id").distinct()):
+        visitors[domain].add(origin)
+
+    pairs = [(visitors[one], visitors[other]) for one, other in rows_of(relatives, "base_domain", "related_domain")]
+    by_chance = sum(len(one) * len(other) for one, other in pairs) / len(set().union(*visitors.values()))
+    assert len(pairs) >= 50
+    assert sum(len(one & other) for one, other in pairs) >= 3 * by_chance

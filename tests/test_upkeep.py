@@ -9,13 +9,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from dnsferry.cli import main
 from dnsferry.operators import events, readback, routing
 from dnsferry.operators.feeds import TYPED
 from dnsferry.plans.archive import EventArchive
+from dnsferry.plans.audit import audit, stored_records
 from dnsferry.plans.backfill import backfill
 from dnsferry.plans.compaction import compact
 from dnsferry.plans.conversion import convert_lines, read_converted
-from dnsferry.plans.from_tables import stored_records
 from dnsferry.plans.merges import IdentityTable, LookupTotals
 from dnsferry.plans.replay import replay_quarantine
 from dnsferry.sources.tables import Tables
@@ -96,6 +97,18 @@ def test_readers_see_each_line_once_wherever_compaction_stops(fragmented):
     assert [(line,) for line in fragmented.lines()] == before
 
 
+def test_audit_accepts_compaction_but_finds_a_damaged_file(fragmented):
+    compact(fragmented.store(), PROCESSING_DAY)
+    damaged = next((fragmented.output / "deliveries" / "tenant=acme").rglob("*.gz"))
+    damaged.write_bytes(gzip.compress(gzip.decompress(damaged.read_bytes())[:-9]))
+
+    columns = ("tenant_id", "reported_rows", "stored_rows", "unreadable_rows", "agrees")
+    findings = rows_of(audit(fragmented.store(), PROCESSING_DAY), *columns)
+    assert findings == [("acme", 51, 50, 1, False), ("zenith", 3, 3, 0, True)]
+    with pytest.raises(SystemExit, match="1 folders"):
+        main(["audit", *fragmented.arguments()])
+
+
 def test_replay_delivers_repairs_once_and_keeps_the_rest(site):
     site.add_lookups(
         lookup("timeless.test", ts=None, batch_hour=at(hours=3)),
