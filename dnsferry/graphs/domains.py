@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.verdicts import THREAT_HANDLINGS, is_threat
 from dnsferry.graphs.components import connected_components
-from dnsferry.operators.skew import skew_join
 from dnsferry.operators.names import with_hosts
+from dnsferry.operators.skew import skew_join
 from dnsferry.storage.workspace import Workspace
 
 _WITNESS_PAIRS = 4
+# Passes that run in one plan share its shuffles of the visits. A lost executor costs at most this many passes.
+_PASSES_PER_PLAN = 5
 
 
 def campaigns(logs: DataFrame, workspace: Workspace) -> DataFrame:
@@ -65,12 +67,14 @@ def propagated_risk(logs: DataFrame, workspace: Workspace, passes: int = 10, dam
         flagged = F.bool_or("threat")
         risk = F.when(flagged, 1.0).otherwise(damping * F.avg("exposure"))
         totals = [flagged.alias("flagged"), F.count("*").alias("origins"), risk.alias("risk")]
-        return workspace.save(scored_visits.groupBy("base_domain").agg(*totals), "risks")
+        return scored_visits.groupBy("base_domain").agg(*totals)
 
     risks = domain_risks(visits.withColumn("exposure", F.lit(0.0)))
-    for _ in range(passes):
-        exposures = visits.join(risks, "base_domain").groupBy("origin_id").agg(F.avg("risk").alias("exposure"))
+    for done in range(1, passes + 1):
+        exposures = skew_join(visits, risks, "base_domain").groupBy("origin_id").agg(F.avg("risk").alias("exposure"))
         risks = domain_risks(skew_join(visits, exposures, "origin_id"))
+        if done % _PASSES_PER_PLAN == 0:
+            risks = workspace.save(risks, "risks")
     return risks
 
 

@@ -8,5 +8,6 @@ WITH hits AS (
 ), members AS (SELECT node AS base_domain, component AS campaign, size AS campaign_domains FROM ${components})
 SELECT base_domain, campaign, campaign_domains, campaign_victims
 FROM members JOIN (
-    SELECT campaign, count(DISTINCT origin_id) AS campaign_victims FROM members JOIN hits USING (base_domain) GROUP BY ALL
+    SELECT campaign, count(DISTINCT origin_id) AS campaign_victims
+    FROM members JOIN hits USING (base_domain) GROUP BY ALL
 ) USING (campaign)

@@ -16,5 +16,6 @@ WITH RECURSIVE entries AS (
 )
 SELECT origin_id, type_rank, parent_id, root_id, depth, descendants
 FROM parents
-JOIN (SELECT origin_id, arg_max(ancestor, steps) AS root_id, max(steps) AS depth FROM climbs GROUP BY ALL) USING (origin_id)
+JOIN (SELECT origin_id, arg_max(ancestor, steps) AS root_id, max(steps) AS depth FROM climbs GROUP BY ALL)
+    USING (origin_id)
 JOIN (SELECT ancestor AS origin_id, count(*) - 1 AS descendants FROM climbs GROUP BY ancestor) USING (origin_id)

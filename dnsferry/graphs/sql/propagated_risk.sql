@@ -8,7 +8,8 @@ WITH RECURSIVE visits AS (
     UNION ALL
     SELECT step + 1, base_domain, bool_or(threat), count(*), if(bool_or(threat), 1, 0.85 * avg(exposure))
     FROM visits JOIN (
-        SELECT step, origin_id, avg(risk) AS exposure FROM risks JOIN visits USING (base_domain) WHERE step < 10 GROUP BY ALL
+        SELECT step, origin_id, avg(risk) AS exposure
+        FROM risks JOIN visits USING (base_domain) WHERE step < 10 GROUP BY ALL
     ) USING (origin_id)
     GROUP BY step, base_domain
 )

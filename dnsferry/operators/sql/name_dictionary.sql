@@ -1,6 +1,7 @@
 -- Each raw name with its domain, host and base domain.
 WITH domains AS (
-    SELECT qname, ${delivered_domain} AS domain, count(*) AS lookups FROM dns_logs WHERE qname IS NOT NULL GROUP BY qname
+    SELECT qname, ${delivered_domain} AS domain, count(*) AS lookups
+    FROM dns_logs WHERE qname IS NOT NULL GROUP BY qname
 ), hosts AS (
     SELECT *,
         nullif(trim(translate(domain, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '. '), '') AS host

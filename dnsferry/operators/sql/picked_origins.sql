@@ -5,6 +5,7 @@ WITH entries AS (
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY granularity, place) = 1
 )
 SELECT record_id,
-    CASE WHEN coalesce(len(origins), 0) = 0 THEN 'empty' WHEN all_known THEN 'ok' ELSE 'unknown_origin_type' END AS status,
+    CASE WHEN coalesce(len(origins), 0) = 0 THEN 'empty' WHEN all_known THEN 'ok'
+        ELSE 'unknown_origin_type' END AS status,
     origin_id, origin_type, granularity
 FROM origin_records LEFT JOIN (SELECT * FROM entries WHERE all_known) USING (record_id)

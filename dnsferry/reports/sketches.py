@@ -14,8 +14,10 @@ from dnsferry.operators.names import with_hosts
 _HLL_LG_REGISTERS = 14
 # With this many counters, a count is off by less than 0.03% of all rows.
 _TRACKED_HOSTS = 10_000
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5_000
+# With this size, a quantile's rank is off by less than 0.04% of all rows.
+_QUANTILE_SKETCH_SIZE = 8_192
+# Every scan task makes a sketch. They are merged in this many parts first, so that no task merges them all.
+_MERGE_PARTS = 256
 
 
 def daily_reach_summaries(logs: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -46,9 +48,13 @@ def heavy_hosts(logs: DataFrame, min_share: float = 0.0015) -> DataFrame:
     With the default, every host with 0.2% of the day is reported and none with less than 0.1%.
     """
     places = min(int(2 / min_share), _TRACKED_HOSTS)
-    days = with_hosts(logs).groupBy(utc_day(F.col("batch_hour")).alias("delivery_day")).agg(
-        F.call_function("approx_top_k", F.col("host"), F.lit(places), F.lit(_TRACKED_HOSTS)).alias("leaders"),
-        F.count("*").alias("day_lookups"),
+    named = _in_parts(with_hosts(logs))
+    parts = named.groupBy("delivery_day", "part").agg(
+        F.expr(f"approx_top_k_accumulate(host, {_TRACKED_HOSTS})").alias("sketch"), F.count("*").alias("lookups")
+    )
+    days = parts.groupBy("delivery_day").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_HOSTS}), {places})").alias("leaders"),
+        F.sum("lookups").alias("day_lookups"),
     )
     hosts = days.select("delivery_day", F.inline("leaders").alias("host", "lookups"), "day_lookups")
     return hosts.where(F.col("lookups") >= min_share * F.col("day_lookups"))
@@ -59,14 +65,25 @@ def delivery_lag(logs: DataFrame) -> DataFrame:
     since_lookup = F.timestamp_micros(micros_between(F.col("ts"), F.col("batch_hour")))
     lags = logs.where(F.col("ts").isNotNull()).withColumn("lag", F.unix_seconds(since_lookup) + HOUR)
     levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    totals = lags.groupBy("resolver", utc_day(F.col("batch_hour")).alias("delivery_day")).agg(
+    parts = _in_parts(lags).groupBy("resolver", "delivery_day", "part").agg(
         F.count("*").alias("lookups"),
-        F.percentile_approx("lag", list(levels.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+        F.kll_sketch_agg_bigint("lag", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         F.max("lag").alias("max_lag"),
     )
+    merged = F.expr(f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})")
+    totals = parts.groupBy("resolver", "delivery_day").agg(
+        F.sum("lookups").alias("lookups"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(list(levels.values()))).alias("quantiles"),
+        F.max("max_lag").alias("max_lag"),
+    )
     quantiles = [F.col("quantiles")[at].alias(name) for at, name in enumerate(levels)]
     return totals.select("resolver", "delivery_day", "lookups", *quantiles, "max_lag")
 
 
+def _in_parts(logs: DataFrame) -> DataFrame:
+    part = F.spark_partition_id() % _MERGE_PARTS
+    return logs.withColumns({"delivery_day": utc_day(F.col("batch_hour")), "part": part})
+
+
 def _merged_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch)

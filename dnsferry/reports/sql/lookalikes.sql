@@ -4,7 +4,8 @@ WITH domains AS (
         row_number() OVER (ORDER BY count(DISTINCT origin_id) DESC, base_domain) <= 100 AS is_popular
     FROM ${described_lookups} WHERE base_domain IS NOT NULL GROUP BY base_domain
 )
-SELECT d.name AS base_domain, p.name AS popular_domain, d.origins, p.origins AS popular_origins, d.threats AS threat_lookups
+SELECT d.name AS base_domain, p.name AS popular_domain, d.origins, p.origins AS popular_origins,
+    d.threats AS threat_lookups
 FROM domains AS d JOIN domains AS p ON p.is_popular AND NOT d.is_popular AND abs(length(d.name) - length(p.name)) <= 1
 WHERE list_bool_or(list_transform(
     range(least(length(d.name), length(p.name)) + 1),

@@ -26,9 +26,10 @@ def hour_of(delivery: str) -> datetime:
     return datetime.fromisoformat(unquote(delivery.rpartition("=")[2]))
 
 
-def stream_lookups(spark: SparkSession, inbox: str) -> DataFrame:
-    """The arriving Parquet logs as a stream."""
-    return spark.readStream.schema(LOG_SCHEMA).parquet(inbox)
+def stream_lookups(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The arriving Parquet logs as a stream. With a limit on files, a delivery may span two micro-batches."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(LOG_SCHEMA).options(**limit).parquet(inbox)
 
 
 def stream_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFrame:

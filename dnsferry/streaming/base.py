@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dnsferry.functions.times import MICROS, micros_between
 from dnsferry.session import set_undecided, tune
-from dnsferry.storage.files import Folder
+from dnsferry.sources.inbox import stream_lookups
+from dnsferry.storage.files import Folder, OwnFolder
 
+_STARTING = threading.Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Streams start with these, unless the session's owner has decided otherwise. They keep state off the heap, and
@@ -27,13 +31,18 @@ STREAM_SETTINGS = {
 
 
 class InboxStream(ABC):
-    """A stream over `inbox` that keeps its checkpoint, and any tables of its own, in the folder `home`."""
+    """A stream over `inbox` that keeps its checkpoint, and any tables of its own, in the folder `home`.
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str):
+    `files_per_batch` makes a stream work through a backlog in steps, oldest files first, so that its state never
+    has to hold all of it. Streams that need each delivery whole don't offer this; they keep no such state.
+    """
+
+    def __init__(self, spark: SparkSession, inbox: str, home: str, files_per_batch: int | None = None):
         self.spark = tune(spark)
         self.inbox = inbox
         self.home = Folder(spark, home)
         self.checkpoint = self.home.path("checkpoint")
+        self._files_per_batch = files_per_batch
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep handling deliveries as they arrive, from where the stream last stopped."""
@@ -59,18 +68,22 @@ class InboxStream(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream from its source to its sink."""
 
+    def _arrivals(self) -> DataFrame:
+        return stream_lookups(self.spark, self.inbox, self._files_per_batch)
+
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so other streams needn't get `STREAM_SETTINGS`."""
-        borrowed = set_undecided(self.spark, STREAM_SETTINGS)
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
+        with _STARTING:
+            borrowed = set_undecided(self.spark, STREAM_SETTINGS)
+            try:
+                return writer.option("checkpointLocation", self.checkpoint).start()
+            finally:
+                for key in borrowed:
+                    self.spark.conf.unset(key)
 
 
 class BatchTable:
-    """A Parquet table with a folder per micro-batch. A batch that is repeated after a stop rewrites its own."""
+    """A Parquet table with a folder per micro-batch. Each appears whole, and only once."""
 
     def __init__(self, home: Folder, name: str, schema: str, partition_by: Sequence[str] = ()):
         self._home = home
@@ -79,12 +92,18 @@ class BatchTable:
         self._partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        path = self._home.path(f"{self._name}/batch={batch_id}")
-        rows.write.parquet(path, mode="overwrite", partitionBy=self._partition_by)
+        """Add a batch. One that is repeated after a stop is computed, which restores the state, but not kept."""
+        name = f"_draft-{uuid4().hex}"
+        draft = OwnFolder(self._home.spark, self._home.path(name))
+        try:
+            rows.write.parquet(draft.root, partitionBy=self._partition_by)
+            if not self.has(batch_id):
+                self._home.move(name, f"{self._name}/batch={batch_id}")
+        finally:
+            draft.remove()
 
     def has(self, batch_id: int) -> bool:
-        """Whether a batch was written to its end."""
-        return self._home.exists(f"{self._name}/batch={batch_id}/_SUCCESS")
+        return self._home.exists(f"{self._name}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches, with the number of each in `batch`."""

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from dnsferry.functions.times import HOUR, MICROS, MINUTE, micros_between, time_slot
 from dnsferry.functions.verdicts import lookup_verdict
 from dnsferry.operators.names import with_hosts
-from dnsferry.sources.inbox import stream_lookups
 from dnsferry.storage.files import Discard
 from dnsferry.storage.standing import StandingTable
 from dnsferry.streaming.base import BatchTable, InboxStream, is_timely
@@ -66,9 +65,10 @@ class BypassStream(InboxStream):
         home: str,
         lateness: int = 6 * HOUR,
         within: int = 10 * MINUTE,
+        files_per_batch: int | None = None,
         discard: Discard | None = None,
     ):
-        super().__init__(spark, inbox, home)
+        super().__init__(spark, inbox, home, files_per_batch)
         self._lateness = lateness
         self._within = within
         self._recent = StandingTable(spark, self.home.path("recent"), _VERDICT_SCHEMA, discard)
@@ -79,7 +79,7 @@ class BypassStream(InboxStream):
         return self._alerts.read().where((batch == last) | (F.col("settled") & (batch < last))).drop("settled", "batch")
 
     def _writer(self) -> DataStreamWriter:
-        arrivals = stream_lookups(self.spark, self.inbox).withColumn("blocked", lookup_verdict() == 1)
+        arrivals = self._arrivals().withColumn("blocked", lookup_verdict() == 1)
         usable = arrivals.where(is_timely(self._lateness)).dropna(subset=["origin_id", "blocked"])
         verdicts = with_hosts(usable).select("origin_id", "base_domain", "ts", "blocked", "batch_hour")
         return verdicts.writeStream.foreachBatch(self._raise_alerts)

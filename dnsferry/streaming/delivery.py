@@ -14,7 +14,7 @@ from dnsferry.operators import events
 from dnsferry.operators.feeds import TYPED
 from dnsferry.plans.config import RunConfig, utc_today
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.sources.inbox import stream_lines, stream_lookups
+from dnsferry.sources.inbox import stream_lines
 from dnsferry.sources.logs import LOOKUP_COLUMNS, TEXT_FIELDS, split_log_lines
 from dnsferry.storage.deliveries import DeliveryStore, Run
 from dnsferry.storage.ledger import Ledger
@@ -62,7 +62,7 @@ class DeliveryStream(InboxStream):
 
     def _writer(self) -> DataStreamWriter:
         if self.config.feed is TYPED:
-            lookups = stream_lookups(self.spark, self.inbox).select(*LOOKUP_COLUMNS, "batch_hour")
+            lookups = self._arrivals().select(*LOOKUP_COLUMNS, "batch_hour")
         else:
             lines = stream_lines(self.spark, self.inbox, self.config.line_end)
             lookups = split_log_lines(lines).select(*TEXT_FIELDS, "batch_hour")

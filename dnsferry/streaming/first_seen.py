@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from dnsferry.functions.times import HOUR
 from dnsferry.functions.verdicts import is_blocked
 from dnsferry.operators.names import with_hosts
-from dnsferry.sources.inbox import stream_lookups
 from dnsferry.sources.logs import LOG_SCHEMA, LOG_TYPES
 from dnsferry.streaming.base import BatchTable, InboxStream, is_timely, on_delivery_clock
 
@@ -27,19 +26,22 @@ class FirstCopyStream(InboxStream):
     committed together.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 48 * HOUR):
-        super().__init__(spark, inbox, home)
+    def __init__(
+        self, spark: SparkSession, inbox: str, home: str, lateness: int = 48 * HOUR, files_per_batch: int | None = None
+    ):
+        super().__init__(spark, inbox, home, files_per_batch)
         self._lateness = lateness
+        self._lookups = BatchTable(self.home, "lookups", f"{LOG_SCHEMA}, fate string", partition_by=["fate"])
 
     def results(self) -> DataFrame:
-        return self._stored().where(F.col("fate") == "first_copy").drop("fate")
+        return self._lookups.read().where(F.col("fate") == "first_copy").drop("fate", "batch")
 
     def set_aside(self) -> DataFrame:
         """The rows that couldn't be checked, with the `fate` 'no_time' or 'too_late'."""
-        return self._stored().where(F.col("fate") != "first_copy")
+        return self._lookups.read().where(F.col("fate") != "first_copy").drop("batch")
 
     def _writer(self) -> DataStreamWriter:
-        arrivals = stream_lookups(self.spark, self.inbox)
+        arrivals = self._arrivals()
         timely = is_timely(self._lateness)
         # In a stream, the current timestamp names the micro-batch and stays the same when that is repeated.
         stamped = arrivals.where(timely).withColumn("handled_at", F.current_timestamp())
@@ -52,13 +54,7 @@ class FirstCopyStream(InboxStream):
         first_copies = lookups.where("is_new").select(*LOG_TYPES, F.lit("first_copy").alias("fate"))
         unchecked = F.when(F.col("ts").isNull(), "no_time").otherwise("too_late")
         rows = first_copies.unionByName(arrivals.where(~timely).withColumn("fate", unchecked))
-        return rows.writeStream.outputMode("update").foreachBatch(self._table().append)
-
-    def _table(self) -> BatchTable:
-        return BatchTable(self.home, "lookups", f"{LOG_SCHEMA}, fate string", partition_by=["fate"])
-
-    def _stored(self) -> DataFrame:
-        return self._table().read().drop("batch")
+        return rows.writeStream.outputMode("update").foreachBatch(self._lookups.append)
 
 
 class NewDomainStream(InboxStream):
@@ -77,7 +73,7 @@ class NewDomainStream(InboxStream):
         return self._notices.read().drop("batch")
 
     def _writer(self) -> DataStreamWriter:
-        lookups = with_hosts(stream_lookups(self.spark, self.inbox))
+        lookups = with_hosts(self._arrivals())
         visits = lookups.select("origin_id", "base_domain", "batch_hour", is_blocked().alias("blocked"))
         return visits.writeStream.foreachBatch(self._announce)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dnsferry.plans.config import PARQUET, RunConfig
 from dnsferry.sources.landing import Landing

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from dnsferry.functions.times import utc_day
 from dnsferry.operators.events import outcomes_of
 from dnsferry.operators.routing import ROUTE
-from dnsferry.sources.inbox import stream_lookups
 from dnsferry.sources.logs import LOOKUP_COLUMNS
 from dnsferry.storage.files import Discard
 from dnsferry.storage.standing import StandingTable
@@ -39,7 +38,7 @@ class OrgTotalsStream(InboxStream):
         return self._totals.read()
 
     def _writer(self) -> DataStreamWriter:
-        lookups = stream_lookups(self.spark, self.inbox).select(*LOOKUP_COLUMNS, "batch_hour")
+        lookups = self._arrivals().select(*LOOKUP_COLUMNS, "batch_hour")
         return lookups.writeStream.foreachBatch(self._add)
 
     def _add(self, lookups: DataFrame, batch_id: int) -> None:

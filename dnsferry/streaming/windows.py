@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from dnsferry.functions.times import HOUR, MINUTE
 from dnsferry.functions.verdicts import is_blocked
 from dnsferry.operators.names import with_hosts
-from dnsferry.sources.inbox import stream_lookups
 from dnsferry.streaming.base import BatchTable, InboxStream, is_timely, on_delivery_clock
 
 
@@ -26,8 +25,8 @@ class WindowedStream(InboxStream):
     # Spark numbers the stateful operators of a query from the sink down.
     WINDOW_OPERATOR = 0
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int):
-        super().__init__(spark, inbox, home)
+    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int, files_per_batch: int | None):
+        super().__init__(spark, inbox, home, files_per_batch)
         self._lateness = lateness
         self._settled = BatchTable(self.home, "settled", self.SCHEMA)
         self._open = BatchTable(self.home, "open", self.SCHEMA)
@@ -41,7 +40,7 @@ class WindowedStream(InboxStream):
         return settled.unionByName(self._open.read().where(batch == last)).drop("batch")
 
     def _writer(self) -> DataStreamWriter:
-        arrivals = stream_lookups(self.spark, self.inbox)
+        arrivals = self._arrivals()
         lookups = self._relevant(arrivals.where(F.col("origin_id").isNotNull() & is_timely(self._lateness)))
         windows = self._windows(on_delivery_clock(lookups, arrivals, self._lateness))
         return windows.writeStream.outputMode("append").foreachBatch(self._settled.append)
@@ -68,8 +67,16 @@ class BurstStream(WindowedStream):
     SCHEMA = "origin_id bigint, window_start timestamp, hosts bigint, lookups bigint"
     WINDOW_OPERATOR = 1
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 6 * HOUR, min_hosts: int = 10):
-        super().__init__(spark, inbox, home, lateness)
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        home: str,
+        lateness: int = 6 * HOUR,
+        min_hosts: int = 10,
+        files_per_batch: int | None = None,
+    ):
+        super().__init__(spark, inbox, home, lateness, files_per_batch)
         self._min_hosts = min_hosts
 
     def _relevant(self, lookups: DataFrame) -> DataFrame:
@@ -96,8 +103,16 @@ class SessionStream(WindowedStream):
 
     SCHEMA = "origin_id bigint, session_start timestamp, session_end timestamp, lookups bigint, blocked_lookups bigint"
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 24 * HOUR, gap: int = 30 * MINUTE):
-        super().__init__(spark, inbox, home, lateness)
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        home: str,
+        lateness: int = 24 * HOUR,
+        gap: int = 30 * MINUTE,
+        files_per_batch: int | None = None,
+    ):
+        super().__init__(spark, inbox, home, lateness, files_per_batch)
         self._gap = gap
 
     def _relevant(self, lookups: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ HANDLINGS = [
 CATEGORIES = [[], [], [1, 2], [2, 1], [1, 2, 1], [151], [None, 151], [None], [7, None], None]
 NAMES = [
     "a.example.", "a.example.", "A.Example", "www.a.example.", "b.test.", "x,b.test.", "a,b,", "a, b", "a.b. ",
-    "..", ".", "", ",", ",.", "\ta.example\r\n", "a.example.\n", "in\nside.test", "x,\rb.test", " b.test",
+    "..", ".", "", ",", ",.", "\ta.example\r\n", "a.example.\n", "in\nside.test", "x,\rb.test", "\u00a0b.test",
     "ÜBER.test.", "İ.test", "a..test", '"quoted".test', "\0nul.test", "😀.test.", "long." * 900 + "test", None,
 ]
 ORIGINS = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 0, -3, 2**40, 2**63 - 1, 404, None]
@@ -27,7 +27,9 @@ ORIGIN_TEXTS = [
     "1", "1", "01", " 2 ", "\t3\n", "+4", "5", "6", "7", "-0", "-3", str(2**40), str(2**63 - 1), str(2**63),
     "1.0", "1e0", "\x011", "１", "", "pending", None,
 ]
-ORGS = ["10", "10", "010", "+10", " 10", "20", "30", "40", "50", "60", "70", "80", "-7", "x", "2147483648", "99", "", None]
+ORGS = [
+    "10", "10", "010", "+10", " 10", "20", "30", "40", "50", "60", "70", "80", "-7", "x", "2147483648", "99", "", None,
+]
 LABELS = [
     "laptop", "laptop", " spaced ", "a,b", 'say "hi"', "back\\slash", "pipe|pipe", "two\nlines", "cr\rlf\r\n",
     "😀 büro", "1,1,1,x,53", "\0", "", None,

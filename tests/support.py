@@ -61,13 +61,16 @@ def stamp(ts: datetime) -> str:
     return f"@40000000{int(ts.timestamp()):08x}{ts.microsecond * 1000:08x}"
 
 
-def log_line(stamp: str, handling: str = "normal", origin: str = "1", qname: str = "example.test.", mask: str = "0") -> str:
+def log_line(
+    stamp: str, handling: str = "normal", origin: str = "1", qname: str = "example.test.", mask: str = "0"
+) -> str:
     return f"{stamp} 4 relay 10.0.0.1 198.51.100.1 {handling} {origin} udp {qname} 1 0 0 - {mask}"
 
 
 def arrow_table(table: str, rows: Iterable[Mapping[str, Any] | Sequence[Any]]) -> pa.Table:
     schema = SCHEMAS[table]
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Any]) -> DataFrame:
@@ -177,7 +180,8 @@ class Site:
 
     def lines(self, dataset: str = "deliveries") -> list[str]:
         """The sorted lines of all gzip files, as someone who just lists the folders would find them."""
-        return sorted(line.decode() for data in self.files(dataset).values() for line in gzip.decompress(data).splitlines())
+        texts = map(gzip.decompress, self.files(dataset).values())
+        return sorted(line.decode() for text in texts for line in text.splitlines())
 
 
 def _database(folder: str) -> duckdb.DuckDBPyConnection:

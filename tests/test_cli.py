@@ -29,7 +29,9 @@ def test_run_refuses_to_start_without_a_required_argument(missing, capsys):
     assert missing in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("words", [["dance"], ["clock=13", *SOUND], ["processing_day=soon", *SOUND], ["query", "name=x", "tables=y"]])
+@pytest.mark.parametrize(
+    "words", [["dance"], ["clock=13", *SOUND], ["processing_day=soon", *SOUND], ["query", "name=x", "tables=y"]]
+)
 def test_nonsense_is_a_usage_error(words):
     assert main(words) == 2
 

@@ -20,6 +20,7 @@ from dnsferry.plans.delivery import DeliveryJob, TenantMapError, deliver_from_ar
 from dnsferry.plans.delivery_queries import write_device_folders
 from dnsferry.plans.upkeep_queries import compact_delivery_folders
 from dnsferry.sources.directory import EXCLUSION_FILE, ORIGIN_LABEL_FLAG
+from dnsferry.sources.tables import Tables
 from dnsferry.storage.deliveries import Staging
 from dnsferry.storage.files import Folder
 from dnsferry.storage.ledger import Ledger
@@ -47,7 +48,8 @@ def test_run_writes_lines_failures_and_metrics(site):
     [failure_file] = site.files("quarantine")
     assert failure_file.startswith("tenant=zenith_failed/device=west/day=2024-03-14/")
     assert [json.loads(line)["reason"] for line in site.lines("quarantine")] == ["no_qname"]
-    values = {(key, name): value for key, name, value in rows_of(site.store().metrics(), "org_key", "metric_name", "metric_value")}
+    published = rows_of(site.store().metrics(), "org_key", "metric_name", "metric_value")
+    values = {(key, name): value for key, name, value in published}
     assert values.pop((None, metrics.DURATION)).is_integer()
     assert list(values.values()) == [0, 1, 2, 0, 1, 1, 1, 0]
     assert site.store().is_finished(run.name)
@@ -108,7 +110,8 @@ def test_no_file_exceeds_the_line_limit_even_with_line_breaks_in_values(site, mo
 
 
 def test_size_metric_counts_utf16_and_no_line_end_after_a_file(spark):
-    fields = {"org_key": 1, "tenant_id": "t", "device_id": "d", "event_time": "T", "label": "😀", "domain": "", "blocked": 0}
+    route = {"org_key": 1, "tenant_id": "t", "device_id": "d"}
+    fields = {**route, "event_time": "T", "label": "😀", "domain": "", "blocked": 0}
     columns = {name: F.lit(value) for name, value in {**fields, "event_count": 2**31}.items()}
     outcomes = spark.range(1_048_576).withColumns({**columns, "reason": F.lit(None).cast("string")})
     line = f"T,😀,{2**31},{2**31},{2**31},,53,0"
@@ -157,7 +160,8 @@ def test_records_go_to_their_most_specific_origin_or_are_set_aside(site):
 
 
 def test_ranking_too_large_to_inline_picks_the_same_origins(spark, awkward_tables):
-    records, ranking = (spark.read.parquet(f"{awkward_tables}/{name}.parquet") for name in ("origin_records", "origin_ranks"))
+    tables = Tables(spark, awkward_tables)
+    records, ranking = tables["origin_records"], tables["origin_ranks"]
     columns = ("record_id", "status", "origin_id", "origin_type", "granularity")
     joined = origins.pick_origins_by_table(records, ranking, max_inline=2)
     assert rows_of(joined, *columns) == rows_of(origins.pick_origins_by_table(records, ranking), *columns)

@@ -22,7 +22,7 @@ def evaluate(spark, expression, values, kind=pa.string()) -> dict:
 def test_delivered_domain(spark):
     cases = {
         "a.b.": "a.b", "a,b,": "b", "a,,.": "a", ",": "", ",.": "", "a.b. ": "a.b.", "a, b": " b", ".": "", "..": ".",
-        "\ta.b\t": "a.b", "a.b.\n": "a.b.", " A.b": " A.b", "\0a": "a", "": "", None: None,
+        "\ta.b\t": "a.b", "a.b.\n": "a.b.", "\u00a0A.b": "\u00a0A.b", "\0a": "a", "": "", None: None,
     }
     assert evaluate(spark, domains.delivered_domain, cases) == cases
 
@@ -45,7 +45,7 @@ def test_org_key_is_zero_for_anything_but_a_plain_32_bit_integer(spark):
 
 def test_origin_number_allows_ascii_white_space(spark):
     readable = {" 007\t": 7, "\x0b-7\r\n": -7, str(2**63 - 1): 2**63 - 1}
-    cases = readable | dict.fromkeys([str(2**63), "7 7", "7.0", " 7", "\x017", "", None])
+    cases = readable | dict.fromkeys([str(2**63), "7 7", "7.0", "\u00a07", "\x017", "", None])
     assert evaluate(spark, ids.origin_number, cases) == cases
 
 
@@ -79,7 +79,8 @@ def test_stamp_time(spark):
 
 
 def test_clock_is_utc_even_while_the_session_zone_changes_to_summer_time(spark):
-    instants = [at(days=3, minutes=17 * step, microseconds=999_999) for step in range(90)] + [at(days=-20000, seconds=-0.5)]
+    instants = [at(days=3, minutes=17 * step, microseconds=999_999) for step in range(90)]
+    instants.append(at(days=-20000, seconds=-0.5))
 
     def on_instants(expression):
         return evaluate(spark, expression, instants, pa.timestamp("us", "UTC"))

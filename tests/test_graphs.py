@@ -60,7 +60,8 @@ def test_links_that_hide_among_many_unshared_victims_are_found(spark, workspace)
         "c": {3, 4, 52}, "d": {4, 52},
         "e": {5, 53}, "f": {6, 53},
     }
-    hits = [(name, origin) for name in victims for origin in [*victims[name], *range(ord(name) * 100, ord(name) * 100 + 60)]]
+    hits = [(name, origin) for name in victims for origin in victims[name]]
+    hits += [(name, ord(name) * 100 + unshared) for name in victims for unshared in range(60)]
     hits += [(f"other{origin}-{number}", origin) for origin in range(1, 7) for number in range(10 - origin)]
     logs = frame(spark, "dns_logs", [lookup(name, origin, handling="phish") for name, origin in hits])
     found = dict(rows_of(campaigns(logs, workspace), "base_domain", "campaign"))
@@ -89,7 +90,9 @@ def assert_finds_similar_pairs(result, hosts: dict[int, set]) -> None:
 
 
 def test_similar_origins_in_the_sample(spark, sample_tables):
-    sql = "SELECT origin_id, list(host) FROM ${described_lookups} WHERE origin_id NOT NULL AND host NOT NULL GROUP BY ALL"
+    sql = """
+        SELECT origin_id, list(host) FROM ${described_lookups} WHERE origin_id NOT NULL AND host NOT NULL GROUP BY ALL
+    """
     hosts = {origin: set(own) for origin, own in sql_rows(sample_tables, sql)}
     assert_finds_similar_pairs(approx_similar_origins(spark, sample_tables), hosts)
 
@@ -101,7 +104,8 @@ def test_splitting_crowded_buckets_and_large_fleets_loses_no_pair(spark, workspa
     hosts = {origin: {*random.sample(popular, 12), f"own{origin}.test"} for origin in range(60)}
     hosts |= dict.fromkeys(range(100, 115), hosts[0]) | dict.fromkeys((200, 201), set(popular[:9]))
     odd_rows = [lookup(None, 1), lookup(".", 1), lookup("popular0.test", None)]
-    logs = frame(spark, "dns_logs", [lookup(host.upper(), origin) for origin in hosts for host in hosts[origin]] + odd_rows)
+    visits = [lookup(host.upper(), origin) for origin in hosts for host in hosts[origin]]
+    logs = frame(spark, "dns_logs", visits + odd_rows)
 
     split = similarity.similar_origins(logs, workspace, crowd=2)
     assert_finds_similar_pairs(split, hosts)

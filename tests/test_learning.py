@@ -37,8 +37,11 @@ def assert_labels_beat_the_majority(rows, known: dict, margin: float, min_held_o
 
 
 def test_domain_categories(spark, folder):
-    sql = "SELECT base_domain, min(list_min(categories)) FROM ${described_lookups} WHERE base_domain NOT NULL GROUP BY ALL"
-    assert_labels_beat_the_majority(rows_of(queries.learn_domain_categories(spark, folder)), dict(sql_rows(folder, sql)), 0.15, 200)
+    sql = """
+        SELECT base_domain, min(list_min(categories)) FROM ${described_lookups} WHERE base_domain NOT NULL GROUP BY ALL
+    """
+    rows = rows_of(queries.learn_domain_categories(spark, folder))
+    assert_labels_beat_the_majority(rows, dict(sql_rows(folder, sql)), margin=0.15, min_held_out=200)
 
 
 def test_origin_types(spark, folder):
@@ -47,7 +50,8 @@ def test_origin_types(spark, folder):
         FROM (SELECT origin_id AS number FROM dns_logs WHERE origin_id NOT NULL GROUP BY ALL HAVING count(*) >= 20)
         LEFT JOIN (SELECT origin_type_id, ${origin_number} AS number FROM identities) USING (number) GROUP BY number
     """
-    assert_labels_beat_the_majority(rows_of(queries.learn_origin_types(spark, folder)), dict(sql_rows(folder, sql)), 0.1, 60)
+    rows = rows_of(queries.learn_origin_types(spark, folder))
+    assert_labels_beat_the_majority(rows, dict(sql_rows(folder, sql)), margin=0.1, min_held_out=60)
 
 
 def test_stored_classifier_labels_new_items_and_falls_back_on_the_prior(spark, tmp_path):
@@ -55,8 +59,9 @@ def test_stored_classifier_labels_new_items_and_falls_back_on_the_prior(spark, t
         return spark.createDataFrame(pa.table(columns))
 
     labels = table(item=[1, 2, 3], label=["printer", "laptop", "laptop"])
-    TokenClassifier(spark, str(tmp_path / "model")).fit(labels, table(item=[1, 2, 3], token=["ink", "web", "web"]), caution=1)
-    predicted = TokenClassifier(spark, str(tmp_path / "model")).predict(table(item=[7, 8, 9]), table(item=[7, 8], token=["ink", "new"]))
+    path = str(tmp_path / "model")
+    TokenClassifier(spark, path).fit(labels, table(item=[1, 2, 3], token=["ink", "web", "web"]), caution=1)
+    predicted = TokenClassifier(spark, path).predict(table(item=[7, 8, 9]), table(item=[7, 8], token=["ink", "new"]))
     assert rows_of(predicted) == [(7, "printer"), (8, "laptop"), (9, "laptop")]
 
 
@@ -110,7 +115,8 @@ def test_rhythms(spark, folder):
     assert list(zip(origins, lookups)) == [(origin, len(own)) for origin, own in hours.items()]
 
     means = {cluster: points[np.array(clusters) == cluster].mean(axis=0) for cluster in set(clusters)}
-    assert distances == pytest.approx([((point - means[cluster]) ** 2).sum() for point, cluster in zip(points, clusters)], abs=1e-9)
+    own_means = np.array([means[cluster] for cluster in clusters])
+    assert distances == pytest.approx(((points - own_means) ** 2).sum(axis=1), abs=1e-9)
     if len(points) >= 100:
         nearest = ((points[:, None] - np.array(list(means.values()))) ** 2).sum(axis=2).min(axis=1)
         assert set(clusters) == {0, 1, 2, 3}
@@ -131,7 +137,8 @@ def test_forecast_beats_a_flat_line(spark, sample_root):
     """
     totals = {tenant: (earlier, last) for tenant, earlier, last in sql_rows(folder, sql)}
     rows = rows_of(queries.forecast_tenant_volume(spark, folder))
-    assert [row[:2] for row in rows] == [(tenant, at(days=6, hours=hour)) for tenant in sorted(totals) for hour in range(24)]
+    grid = [(tenant, at(days=6, hours=hour)) for tenant in sorted(totals) for hour in range(24)]
+    assert [row[:2] for row in rows] == grid
     assert sum(actual for _, _, actual, _ in rows) == sum(last for _, last in totals.values())
     error = sum(abs(actual - predicted) for _, _, actual, predicted in rows)
     assert error <= 0.85 * sum(abs(actual - totals[tenant][0] / (6 * 24)) for tenant, _, actual, _ in rows)
@@ -144,7 +151,8 @@ def test_forecast_ignores_weekends_one_off_bursts_and_the_target_day(spark):
     rows = rows_of(forecast.forecast_day(spark.createDataFrame(pa.table(volume)), days, days[-1]))
 
     assert Counter(tenant for tenant, *_ in rows) == {"steady": 24, "weekend": 24}
-    assert [(start.hour, actual, predicted) for _, start, actual, predicted in rows if predicted] == [(0, 777, 20), (1, 0, 10), (23, 0, 10)]
+    busy_hours = [(start.hour, actual, predicted) for _, start, actual, predicted in rows if predicted]
+    assert busy_hours == [(0, 777, 20), (1, 0, 10), (23, 0, 10)]
 
 
 def test_outbreak_outranks_a_busy_server_and_a_rush_that_everyone_shares(spark, workspace):
@@ -163,7 +171,8 @@ def test_outbreak_outranks_a_busy_server_and_a_rush_that_everyone_shares(spark,
     assert top.score > 1.5 * runner_up.score
     assert scored.count() == 5 * 12 + 1
     ranked = rows_of(scored, "day", "score", "place")
-    assert all(place == 1 + sum(other[0] == day and other[1] > score for other in ranked) for day, score, place in ranked)
+    for day, score, place in ranked:
+        assert place == 1 + sum(other_day == day and other > score for other_day, other, _ in ranked)
 
 
 def test_related_domains_recover_planted_services_despite_a_popular_site(spark, workspace):
@@ -171,13 +180,15 @@ def test_related_domains_recover_planted_services_despite_a_popular_site(spark,
     services = [[f"app{number}.test", f"cdn{number}.test", f"login{number}.test"] for number in range(15)]
     rows = [lookup(None), lookup("a.test", None), lookup("a.test", ts=None)]
     for visit in range(600):
-        names = [*random.sample(random.choice(services), random.choice([2, 3])), "search.test", f"noise{random.randrange(300)}.test"]
+        names = random.sample(random.choice(services), random.choice([2, 3]))
+        names += ["search.test", f"noise{random.randrange(300)}.test"]
         random.shuffle(names)
         origin = random.randrange(40)
-        rows += [lookup(f"www.{name}.", origin, ts=at(seconds=97 * visit + 0.3 * step)) for step, name in enumerate(names)]
+        for step, name in enumerate(names):
+            rows.append(lookup(f"www.{name}.", origin, ts=at(seconds=97 * visit + 0.3 * step)))
     relatives = related.closest_relatives(related.co_lookups(frame(spark, "dns_logs", rows)), workspace, places=2)
 
-    found = {(name, other) for name, other in rows_of(relatives, "base_domain", "related_domain") if "noise" not in name}
+    found = set(rows_of(relatives, "base_domain", "related_domain"))
     assert found >= {(name, other) for service in services for name in service for other in service if name != other}
     assert not any("noise" in name or name == "search.test" for (name,) in rows_of(relatives, "related_domain"))
 

@@ -18,10 +18,12 @@ def folder(request, awkward_tables, sample_root) -> str:
 
 def test_reach(spark, folder):
     sql = """
-        SELECT tenant_id, coalesce(delivery_day::VARCHAR, 'all'), count(*), count(DISTINCT host), count(DISTINCT client_ip)
+        SELECT tenant_id, coalesce(delivery_day::VARCHAR, 'all'),
+            count(*), count(DISTINCT host), count(DISTINCT client_ip)
         FROM ${tenant_lookups} GROUP BY tenant_id, ROLLUP (delivery_day)
     """
-    for estimated, exact in zip(rows_of(queries.approx_tenant_reach(spark, folder)), sorted(sql_rows(folder, sql)), strict=True):
+    estimates = rows_of(queries.approx_tenant_reach(spark, folder))
+    for estimated, exact in zip(estimates, sorted(sql_rows(folder, sql)), strict=True):
         assert estimated[:3] == exact[:3]
         assert estimated[3:] == pytest.approx(exact[3:], rel=0.05)
 

@@ -21,7 +21,8 @@ def test_parquet_logs_may_use_other_names_and_types(spark, tmp_path):
     event["categories"] = pa.array([[1]], pa.list_(pa.int32()))
     for name, origin in {"narrow": pa.array([7], pa.int32()), "text": pa.array(["007"])}.items():
         pq.write_table(pa.table({**event, "origin_id": origin}), tmp_path / name)
-        assert rows_of(logs.read_parquet_logs(spark, str(tmp_path / name))) == [(at(hours=5), "normal", [1], "a.test", 7)]
+        lookups = logs.read_parquet_logs(spark, str(tmp_path / name))
+        assert rows_of(lookups) == [(at(hours=5), "normal", [1], "a.test", 7)]
 
 
 def test_parquet_logs_without_a_needed_column_are_refused(spark, tmp_path):
@@ -52,11 +53,14 @@ def test_lines_are_split_at_every_space_and_stay_text(spark):
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     random = Random(5)
-    texts = [None, "", *("".join(random.choices('a ",\\\r\n\t#\0﻿😀', k=random.randint(1, 4))) for _ in range(500))]
+    texts = [None, "", *("".join(random.choices('a ",\\\r\n\t#\0\ufeff😀', k=random.randint(1, 4))) for _ in range(500))]
     rows = frame(spark, "identities", [(text, str(number), text, text) for number, text in enumerate(texts)])
     path = directory.write_csv(rows, str(tmp_path / "export"), directory.IDENTITY_HEADERS)
     assert rows_of(directory.read_identities(spark, path)) == rows_of(rows)
 
+    directory.write_csv(rows, str(tmp_path / directory.EXCLUSION_FILE), directory.EXCLUSION_HEADERS)
+    assert rows_of(directory.read_exclusions(spark, path)) == rows_of(rows.select("org_id").dropna())
+
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'label,note,originTypeId,originId,orgId\r\n" a, ""b"" ",x,,07,1\r\n')
@@ -64,7 +68,8 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 
 
 def test_tenant_map_keeps_its_line_order(spark, site):
-    assert rows_of(directory.read_tenant_map(spark, str(site.tenants))) == [(2, "10", "acme", "east"), (3, "20", "zenith", "west")]
+    tenant_map = directory.read_tenant_map(spark, str(site.tenants))
+    assert rows_of(tenant_map) == [(2, "10", "acme", "east"), (3, "20", "zenith", "west")]
 
 
 def test_tenant_map_in_several_files_has_no_order(spark, site):

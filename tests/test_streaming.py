@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+from datetime import datetime
+from itertools import count, groupby
 from pathlib import Path
 from urllib.parse import quote, urlparse
 
@@ -22,6 +26,10 @@ from tests.test_definitions import DEFINITIONS
 STREAMS = [query for query in DEFINITIONS if query.startswith("stream_")]
 
 
+def delivery_folder(inbox: Path, hour: datetime) -> Path:
+    return inbox / f"batch_hour={quote(f'{hour:%Y-%m-%dT%H:%M:%SZ}')}"
+
+
 def arrive(inbox: Path, hours: int, *rows: dict | str) -> None:
     """Move one delivery, of lookups or of text lines, into an inbox."""
     draft = inbox.parent / "draft"
@@ -30,7 +38,7 @@ def arrive(inbox: Path, hours: int, *rows: dict | str) -> None:
         (draft / "feed.log").write_text("\n".join(rows))
     else:
         pq.write_table(arrow_table("dns_logs", rows).drop_columns("batch_hour"), draft / "feed.parquet")
-    draft.rename(inbox / f"batch_hour={quote(f'{at(hours=hours):%Y-%m-%dT%H:%M:%SZ}')}")
+    draft.rename(delivery_folder(inbox, at(hours=hours)))
 
 
 @pytest.mark.parametrize("query", STREAMS)
@@ -53,6 +61,28 @@ def test_many_small_batches_that_each_run_twice_give_the_same_result(spark, awkw
     assert_matches_sql(result, awkward_tables, sql_definition(DEFINITIONS[query]))
 
 
+@pytest.mark.parametrize(
+    ("kind", "definition"),
+    [(FirstCopyStream, "first_copies"), (SessionStream, "origin_sessions"), (BypassStream, "block_bypasses")],
+)
+def test_backlog_can_be_worked_off_in_steps_that_split_deliveries(spark, awkward_tables, site, kind, definition):
+    logs = pq.read_table(f"{awkward_tables}/dns_logs.parquet").sort_by("batch_hour").to_pylist()
+    written_at = count(int(time.time()))
+    for hour, delivery in groupby(logs, key=lambda row: row["batch_hour"]):
+        rows = list(delivery)
+        folder = delivery_folder(site.logs, hour)
+        folder.mkdir()
+        for half in (0, 1):
+            path = folder / f"{half}.parquet"
+            pq.write_table(arrow_table("dns_logs", rows[half::2]).drop_columns("batch_hour"), path)
+            os.utime(path, (next(written_at),) * 2)
+
+    stream = kind(spark, str(site.logs), str(site.folder / "stream"), files_per_batch=7)
+    stream.catch_up()
+    assert stream.last_batch() >= 4
+    assert_matches_sql(stream.results(), awkward_tables, sql_definition(definition))
+
+
 def test_running_stream_takes_up_a_new_export(spark, site):
     stream = DeliveryStream(spark, site.config(log_format="text"), str(site.folder / "stream"))
     renamed = site.folder / "renamed.csv"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsferry.cli import main
-from dnsferry.operators import events, readback, routing
+from dnsferry.operators import events, readback
 from dnsferry.operators.feeds import TYPED
 from dnsferry.plans.archive import EventArchive
 from dnsferry.plans.audit import audit, stored_records
@@ -131,7 +131,8 @@ def test_replay_delivers_repairs_once_and_keeps_the_rest(site):
 def test_text_that_is_no_event_is_kept_as_unreadable(spark):
     # Made-up file content: an event, text that was cut off, and an event with a line break in its label.
     texts = ["2024-03-07T01:00:00,a,b,1,1,1,,53,0", "cut off", "2024-03-07T02:00:00,c", "d,2,2,2,x.test,53,1"]
-    lines = spark.range(1).select(F.explode(F.lit(texts)).alias("line"), *(F.lit("f").alias(name) for name in readback.FILE_COLUMNS))
+    one_file = dict.fromkeys(readback.FILE_COLUMNS, F.lit("f"))
+    lines = spark.range(1).select(F.explode(F.lit(texts)).alias("line")).withColumns(one_file)
     assert rows_of(readback.parse_records(lines), "label", "count_in", "domain", "unreadable") == [
         (None, None, None, "cut off"),
         ("a,b", 1, "", None),
@@ -141,7 +142,7 @@ def test_text_that_is_no_event_is_kept_as_unreadable(spark):
 
 def test_purge_deletes_only_the_listed_folders_and_can_be_repeated(spark, awkward_tables, tmp_path, workspace):
     tables = Tables(spark, awkward_tables)
-    enriched = events.enrich(events.collapse(tables["dns_logs"]), routing.recipients(tables["identities"], tables["org_tenants"]))
+    enriched = events.enrich(events.collapse(tables["dns_logs"]), tables.recipients())
     archive, discard = EventArchive(spark, str(tmp_path / "archive")), OwnFolder(spark, str(tmp_path)).discard
     archive.append(enriched.select(*TYPED.enriched_columns))
     before = set(tmp_path.rglob("*.parquet"))
