@@ -13,18 +13,30 @@ from textwrap import indent
 from pyspark.sql import SparkSession
 
 from dnsferry.catalog import all_queries
+from dnsferry.functions.times import on_days
 from dnsferry.plans.audit import audit
 from dnsferry.plans.backfill import backfill
 from dnsferry.plans.compaction import compact
 from dnsferry.plans.config import Arguments, RunConfig, UsageError
+from dnsferry.plans.conversion import convert_lines
 from dnsferry.plans.delivery import DeliveryJob
+from dnsferry.plans.merges import IdentityTable, LookupTotals
 from dnsferry.plans.replay import replay_quarantine
 from dnsferry.plans.variants import deliver_both_feeds, deliver_by_granular_origin, recover_unmatched
 from dnsferry.session import open_session
+from dnsferry.sources.directory import read_identities
+from dnsferry.sources.inbox import read_lines
+from dnsferry.sources.logs import read_parquet_logs
 from dnsferry.storage.deliveries import DeliveryStore, Run
+from dnsferry.storage.standing import superseded_versions
+from dnsferry.streaming.base import InboxStream
+from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
+from dnsferry.streaming.first_seen import FirstCopyStream
+from dnsferry.streaming.windows import BurstStream, SessionStream
 
 _USAGE_ERROR = 2
+_WATCHES = {"first-copies": FirstCopyStream, "sessions": SessionStream, "bursts": BurstStream, "bypasses": BypassStream}
 
 
 def main(words: Sequence[str] | None = None) -> int:
@@ -104,12 +116,8 @@ def _stream(arguments: Arguments) -> None:
     checkpoint_location= [once=false]
     """
     [home] = arguments.require("checkpoint_location")
-    config, once = RunConfig.from_arguments(arguments), arguments.switch("once")
-    stream = DeliveryStream(_session(arguments), config, home)
-    if once:
-        stream.catch_up()
-    else:
-        stream.start().awaitTermination()
+    config = RunConfig.from_arguments(arguments)
+    _follow(DeliveryStream(_session(arguments), config, home), arguments)
 
 
 def _compact(arguments: Arguments) -> None:
@@ -139,13 +147,59 @@ def _audit(arguments: Arguments) -> None:
 def _superseded(arguments: Arguments) -> None:
     """Print the paths that later runs have made obsolete, for a retention job to delete.
 
-    output_logs_location=
+    output_logs_location= or table_location=
     """
-    [output] = arguments.require("output_logs_location")
-    for path in DeliveryStore(_session(arguments), output).superseded():
+    if table := arguments.get("table_location"):
+        paths = superseded_versions(_session(arguments), table)
+    else:
+        [output] = arguments.require("output_logs_location")
+        paths = DeliveryStore(_session(arguments), output).superseded()
+    for path in paths:
         print(path)
 
 
+def _convert(arguments: Arguments) -> None:
+    """Convert an inbox of text logs to a new Parquet archive, and quarantine the unreadable lines.
+
+    input_logs_location= archive_location= quarantine_location=
+    """
+    logs, archive, quarantine = arguments.require("input_logs_location", "archive_location", "quarantine_location")
+    convert_lines(read_lines(_session(arguments), logs), archive, quarantine)
+
+
+def _merge_totals(arguments: Arguments) -> None:
+    """Merge one complete delivery day of Parquet logs into the standing table of collapsed lookups.
+
+    input_logs_location= table_location= delivery_day=
+    """
+    path, table, _ = arguments.require("input_logs_location", "table_location", "delivery_day")
+    day, spark = arguments.day("delivery_day"), _session(arguments)
+    lookups = read_parquet_logs(spark, path, "batch_hour")
+    merged = LookupTotals(spark, table).merge(day, lookups.where(on_days(lookups["batch_hour"], [day])))
+    print("The day is merged." if merged else "The day was merged before.")
+
+
+def _merge_identities(arguments: Arguments) -> None:
+    """Merge an identity export into the standing table, marking what was added, changed and removed.
+
+    identities_file_location= table_location=
+    """
+    export, table = arguments.require("identities_file_location", "table_location")
+    spark = _session(arguments)
+    merged = IdentityTable(spark, table).merge(read_identities(spark, export))
+    print("The export is merged." if merged else "The export was merged before.")
+
+
+def _watch(arguments: Arguments) -> None:
+    """Follow an inbox of Parquet logs, and keep the findings as tables in the checkpoint location.
+
+    for=first-copies|sessions|bursts|bypasses input_logs_location= checkpoint_location= [once=false]
+    """
+    _, inbox, home = arguments.require("for", "input_logs_location", "checkpoint_location")
+    kind = arguments.choice("for", _WATCHES, FirstCopyStream)
+    _follow(kind(_session(arguments), inbox, home), arguments)
+
+
 def _query(arguments: Arguments) -> None:
     """Run a query over a folder of tables, and store its result as Parquet or show its first rows.
 
@@ -183,6 +237,13 @@ def _job(arguments: Arguments) -> DeliveryJob:
     return DeliveryJob(_session(arguments), config)
 
 
+def _follow(stream: InboxStream, arguments: Arguments) -> None:
+    if arguments.switch("once"):
+        stream.catch_up()
+    else:
+        stream.start().awaitTermination()
+
+
 def _announce(run: Run | None) -> None:
     print(f"The run {run.name} is finished." if run else "There was nothing to do.")
 
@@ -198,6 +259,10 @@ _COMMANDS: dict[str, Callable[[Arguments], None]] = {
     "compact": _compact,
     "audit": _audit,
     "superseded": _superseded,
+    "convert": _convert,
+    "merge-totals": _merge_totals,
+    "merge-identities": _merge_identities,
+    "watch": _watch,
     "query": _query,
     "queries": _queries,
     "help": _help,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 IGNORED_LEADING_BITS = 2
 
-_WORD_DIGITS = 8
+_WORD_DIGITS = 15
 _WORD_BITS = 4 * _WORD_DIGITS
 
 
@@ -32,9 +32,11 @@ def set_bits(mask: Column) -> Column:
         return hex_value(F.substr(mask, -_WORD_DIGITS * (index + 1), F.lit(_WORD_DIGITS)))
 
     def positions(word: Column, index: Column) -> Column:
-        span = F.sequence(_WORD_BITS * index, _WORD_BITS * index + (_WORD_BITS - 1))
-        found = F.filter(span, lambda bit: F.bit_get(word, bit % _WORD_BITS) == 1)
-        return F.when(word != 0, found).otherwise(F.array())
+        # The position of the nth lowest set bit is the length of what follows the nth last '1'.
+        def position(nth: Column) -> Column:
+            return _WORD_BITS * index + F.length(F.call_function("substring_index", F.bin(word), F.lit("1"), -nth))
+
+        return F.when(word != 0, F.transform(F.sequence(F.lit(1), F.bit_count(word)), position)).otherwise(F.array())
 
     last_word = ((F.length(mask) - 1) / _WORD_DIGITS).cast("int")
     words = F.transform(F.sequence(F.lit(0), last_word), word_at)

@@ -1,37 +1,47 @@
-"""What the origins that visit domains reveal about those domains."""
+"""Campaigns: harmful domains that belong together because they have the same victims."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsferry.functions.verdicts import THREAT_HANDLINGS, is_threat
+from dnsferry.functions.digests import set_digest
+from dnsferry.functions.verdicts import THREAT_HANDLINGS
 from dnsferry.graphs.components import connected_components
 from dnsferry.operators.names import with_hosts
 from dnsferry.operators.skew import skew_join
 from dnsferry.storage.workspace import Workspace
 
+# How many pairs of its victims a domain picks by hash. More pairs leave less to compare, but never change the result.
 _WITNESS_PAIRS = 4
-# Passes that run in one plan share its shuffles of the visits. A lost executor costs at most this many passes.
-_PASSES_PER_PLAN = 5
 
 
-def campaigns(logs: DataFrame, workspace: Workspace) -> DataFrame:
+def campaigns(logs: DataFrame, workspace: Workspace, max_meetings_per_hit: int = 20) -> DataFrame:
     """Group harmful domains that are connected by sharing at least two victims.
 
     Pairing up the domains of each victim would be hopeless for a gateway that hits all of them, or for a botnet
-    in which everyone hits everything. So most links are found first in linear work, and give provisional groups.
-    Only domains of different groups are then compared, which finds exactly the links that are still missing.
+    in which everyone hits everything. Gateways are never paired over (see `_bridges`). If the other victims would
+    still give more than `max_meetings_per_hit` pairs, most links are first found in linear work, and only domains
+    that these leave apart are compared. The result is exact either way.
     """
     hits = _threat_lookups(logs).select("base_domain", "origin_id").distinct()
     degrees = hits.groupBy("origin_id").agg(F.count("*").alias("degree"))
     hits = workspace.save(skew_join(hits, degrees, "origin_id"), "hits")
     busiest = hits.groupBy("base_domain").agg(F.max(F.struct("degree", "origin_id")).alias("busiest"))
     lesser_hits = skew_join(hits, busiest, "base_domain").where(F.col("origin_id") != F.col("busiest.origin_id"))
-
-    groups = workspace.save(connected_components(_evident_links(hits, lesser_hits), workspace), "groups")
-    groups = groups.select(F.col("node").alias("base_domain"), F.col("component").alias("group"))
-    members = _merge_groups(groups, _bridges(lesser_hits.join(groups, "base_domain"), hits, workspace), workspace)
+    lesser_hits = workspace.save(lesser_hits, "lesser_hits")
+
+    per_victim = lesser_hits.groupBy("origin_id").count()
+    meetings_per_hit = per_victim.agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0] or 0
+    if meetings_per_hit > max_meetings_per_hit:
+        linked = connected_components(_evident_links(hits, lesser_hits), workspace)
+        groups = workspace.save(linked.select("node", "component").toDF("base_domain", "group"), "groups")
+        to_compare = _border_hits(lesser_hits.join(groups, "base_domain"), workspace)
+    else:
+        groups = busiest.select("base_domain", F.col("base_domain").alias("group"))
+        to_compare = lesser_hits.withColumn("group", F.col("base_domain"))
+
+    members = _merge_groups(groups, _bridges(to_compare, hits), workspace)
     totals = hits.join(members, "base_domain").groupBy("campaign").agg(
         F.count_distinct("base_domain").alias("campaign_domains"),
         F.count_distinct("origin_id").alias("campaign_victims"),
@@ -53,31 +63,6 @@ def campaign_spread(logs: DataFrame, members: DataFrame, tenants: DataFrame) ->
     )
 
 
-def propagated_risk(logs: DataFrame, workspace: Workspace, passes: int = 10, damping: float = 0.85) -> DataFrame:
-    """Score each domain from 0 to 1 by how closely its visitors are tied to flagged domains.
-
-    Flagged domains keep the risk 1. In each pass every origin takes the mean risk of its domains, and then
-    every other domain takes `damping` times the mean of its origins.
-    """
-    lookups = with_hosts(logs.where(F.col("origin_id").isNotNull()))
-    visits = lookups.groupBy("base_domain", "origin_id").agg(F.bool_or(is_threat(F.col("handling"))).alias("threat"))
-    visits = workspace.save(visits, "visits")
-
-    def domain_risks(scored_visits: DataFrame) -> DataFrame:
-        flagged = F.bool_or("threat")
-        risk = F.when(flagged, 1.0).otherwise(damping * F.avg("exposure"))
-        totals = [flagged.alias("flagged"), F.count("*").alias("origins"), risk.alias("risk")]
-        return scored_visits.groupBy("base_domain").agg(*totals)
-
-    risks = domain_risks(visits.withColumn("exposure", F.lit(0.0)))
-    for done in range(1, passes + 1):
-        exposures = skew_join(visits, risks, "base_domain").groupBy("origin_id").agg(F.avg("risk").alias("exposure"))
-        risks = domain_risks(skew_join(visits, exposures, "origin_id"))
-        if done % _PASSES_PER_PLAN == 0:
-            risks = workspace.save(risks, "risks")
-    return risks
-
-
 def _threat_lookups(logs: DataFrame) -> DataFrame:
     """The lookups in which a known origin asked for a harmful name, with their `base_domain`."""
     return with_hosts(logs.where(F.col("handling").isin(*THREAT_HANDLINGS) & F.col("origin_id").isNotNull()))
@@ -98,15 +83,15 @@ def _evident_links(hits: DataFrame, lesser_hits: DataFrame) -> DataFrame:
     return stars.select("hub", "base_domain").union(hits.select("base_domain", "base_domain")).toDF("a", "b")
 
 
-def _bridges(lesser_hits: DataFrame, hits: DataFrame, workspace: Workspace) -> DataFrame:
+def _bridges(lesser_hits: DataFrame, hits: DataFrame) -> DataFrame:
     """The pairs of groups (a, b) between which two domains share two victims.
 
     Of two shared victims, the less busy one is the busiest of neither domain. So domains need meet only at their
     lesser victims, which leaves gateways out. They are linked if they meet twice, or once and one of them also
     hits the other's busiest victim.
     """
-    lesser_hits = workspace.save(lesser_hits.select("origin_id", "group", "base_domain", "busiest"), "lesser_hits")
-    one, other = (lesser_hits.toDF("origin_id", end, f"domain_{end}", f"busiest_{end}") for end in "ab")
+    visits = lesser_hits.select("origin_id", "group", "base_domain", "busiest")
+    one, other = (visits.toDF("origin_id", end, f"domain_{end}", f"busiest_{end}") for end in "ab")
     later_groups = one.join(other.select("origin_id", "b").distinct(), "origin_id").where(F.col("a") < F.col("b"))
     meetings = later_groups.join(other, ["origin_id", "b"])
     meetings = meetings.groupBy(*(name for name in meetings.columns if name != "origin_id")).count()
@@ -120,11 +105,21 @@ def _bridges(lesser_hits: DataFrame, hits: DataFrame, workspace: Workspace) -> D
     return checked.where((F.col("count") > 1) | F.col("degree").isNotNull()).select("a", "b").distinct()
 
 
+def _border_hits(lesser_hits: DataFrame, workspace: Workspace) -> DataFrame:
+    """The hits at victims of several groups. Domains of one group that agree in all of these count as one.
+
+    So a machine that is part of two botnets brings a few of their domains together, not all of them.
+    """
+    victims = lesser_hits.select("group", F.explode(F.array("origin_id", "busiest.origin_id")).alias("origin_id"))
+    in_several = victims.groupBy("origin_id").agg((F.min("group") != F.max("group")).alias("shared"))
+    border = workspace.save(skew_join(lesser_hits, in_several.where("shared"), "origin_id"), "border")
+    domains = border.groupBy("base_domain", "group", "busiest").agg(set_digest("origin_id").alias("victims"))
+    delegates = domains.groupBy("group", "busiest", "victims").agg(F.min("base_domain").alias("base_domain"))
+    return workspace.save(border.join(delegates, "base_domain", "left_semi"), "delegates")
+
+
 def _merge_groups(groups: DataFrame, bridges: DataFrame, workspace: Workspace) -> DataFrame:
     """Each domain with its `campaign`: the first of the groups that bridges connect to its own."""
-    bridges, count = workspace.save_counted(bridges, "bridges")
-    if count == 0:
-        return groups.withColumnRenamed("group", "campaign")
     connected = connected_components(bridges, workspace).withColumnRenamed("node", "group")
     campaign = F.coalesce("component", "group").alias("campaign")
     return workspace.save(skew_join(groups, connected, "group", "left").select("base_domain", campaign), "members")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsferry.graphs import domains, origins, similarity
+from dnsferry.graphs import campaigns, origins, risk, similarity
 from dnsferry.sources.tables import Tables
 from dnsferry.storage.workspace import Workspace
 
@@ -26,19 +26,19 @@ def threats_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group harmful domains into campaigns by the victims that they share."""
-    return domains.campaigns(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    return campaigns.campaigns(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
 
 
 def campaign_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each tenant how far each campaign got there, and which origin was hit first."""
     tables = Tables(spark, data_dir)
     logs = tables["dns_logs"]
-    return domains.campaign_spread(logs, domains.campaigns(logs, tables.workspace), tables.origin_tenants())
+    return campaigns.campaign_spread(logs, campaigns.campaigns(logs, tables.workspace), tables.origin_tenants())
 
 
 def domain_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score domains that aren't flagged yet by how closely their visitors are tied to flagged ones."""
-    return domains.propagated_risk(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    return risk.propagated_risk(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
 
 
 def approx_similar_origins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dnsferry.functions.digests import set_digest
 from dnsferry.operators.names import with_hosts
 from dnsferry.operators.skew import over_all_cores, skew_join
 from dnsferry.session import measured
@@ -48,8 +49,7 @@ def similar_origins(logs: DataFrame, workspace: Workspace, min_hosts: int = 10,
 
 def _clone_groups(visits: DataFrame, min_hosts: int) -> DataFrame:
     """Each origin with its set's `size`, the number of `clones` that have this set, and their lowest id as `model`."""
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "host")) for seed in range(2)))
-    sets = visits.groupBy("origin_id").agg(F.count("*").alias("size"), digest.alias("digest"))
+    sets = visits.groupBy("origin_id").agg(F.count("*").alias("size"), set_digest("host").alias("digest"))
     sets = sets.where(F.col("size") >= min_hosts)
     groups = sets.groupBy("size", "digest").agg(F.min("origin_id").alias("model"), F.count("*").alias("clones"))
     return skew_join(sets, groups, ["size", "digest"]).drop("digest")

@@ -48,7 +48,7 @@ def threat_history(logs: DataFrame, new_after: int = 72 * HOUR) -> DataFrame:
 class ThreatNameModel:
     """A logistic regression on the letter groups and the shape of a name, stored in the folder `path`."""
 
-    _FEATURES = 1 << 16
+    _FEATURES = 1 << 14
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)

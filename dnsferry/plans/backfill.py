@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.times import on_days, utc_day
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.sources.logs import read_parquet_logs
 from dnsferry.storage.deliveries import DELIVERIES, METRICS, OUTCOMES, QUARANTINE, Run
 
 
@@ -42,7 +41,7 @@ def backfill(job: DeliveryJob, days: Sequence[date], *, again: bool = False, day
 def deliver_days(job: DeliveryJob, runs: Mapping[date, Run]) -> None:
     """Make the rows of each delivery day the given run, all in one pass. No event spans two days."""
     recipients = job.recipients()
-    logs = read_parquet_logs(job.spark, job.config.logs, "batch_hour")
+    logs = job.parquet_logs("batch_hour")
     run_by_day = F.map_from_arrays(
         F.lit(list(runs)),
         F.array(*(F.struct(F.lit(run.name).alias("run"), F.lit(run.day).alias("day")) for run in runs.values())),

@@ -72,11 +72,13 @@ class RunConfig:
 
     Attributes:
         log_format: exactly 'parquet' selects the typed feed, anything else the text feed.
+        line_end: what ends a line of the text feed.
         processing_day: the day folder that receives the files.
         run_name: tells runs apart. By default, equal inputs on the same day are the same run.
         check_tenant_map: stop if the tenant map has an org id that is no 32-bit integer.
         honour_exclusions: leave out the organisations in `excluded.csv` beside the identities.
-        merge_doubles: deliver each event once per device and label.
+        merge_doubles: deliver each event once per device and label. Replays and runs over both feeds ignore it.
+        twelve_hour: write times on the established clock without AM or PM.
         keep_outcomes: also publish a typed Parquet copy of all events.
     """
 

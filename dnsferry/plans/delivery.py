@@ -16,7 +16,7 @@ from dnsferry.functions.lines import MAX_LINES_PER_FILE, delivery_line, line_bre
 from dnsferry.operators import events, metrics, routing
 from dnsferry.operators.feeds import TYPED
 from dnsferry.operators.skew import by_folder
-from dnsferry.plans.config import Arguments, RunConfig
+from dnsferry.plans.config import Arguments, RunConfig, UsageError
 from dnsferry.session import measured, together, tune
 from dnsferry.sources import directory
 from dnsferry.sources.logs import read_log_lines, read_parquet_logs, split_log_lines
@@ -58,15 +58,21 @@ class DeliveryJob:
     def is_done(self, run: Run) -> bool:
         """Whether nothing is left to compute for a run, because an earlier attempt got far enough."""
         if done := self.store.resume(run.name):
-            _log.warning("The run %s is finished already; nothing more is delivered", run.name)
+            _log.warning("The run %s keeps the output of its earlier attempt; the logs aren't read again", run.name)
         return done
 
     def lookups(self) -> DataFrame:
         """The configured logs, with the columns of their feed."""
         if self.config.feed is TYPED:
-            return read_parquet_logs(self.spark, self.config.logs)
+            return self.parquet_logs()
         return split_log_lines(read_log_lines(self.spark, self.config.logs, self.config.line_end))
 
+    def parquet_logs(self, *extra_columns: str) -> DataFrame:
+        """The configured logs, for the jobs that work on the Parquet feed only."""
+        if self.config.feed is not TYPED:
+            raise UsageError("this job takes Parquet logs; convert text logs first")
+        return read_parquet_logs(self.spark, self.config.logs, *extra_columns)
+
     def recipients(self, identities_path: str | None = None) -> DataFrame:
         """The routed identities of the configured export, or of another one.
 

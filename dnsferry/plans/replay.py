@@ -13,7 +13,6 @@ from dnsferry.operators import events
 from dnsferry.operators.feeds import TEXT, TYPED
 from dnsferry.operators.routing import ROUTE
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.sources.logs import read_parquet_logs
 from dnsferry.storage.deliveries import QUARANTINE, Run
 
 _REPAIRABLE_REASONS = ("no_time", "no_categories")
@@ -33,7 +32,7 @@ def replay_quarantine(job: DeliveryJob) -> Run | None:
     if failures.where(is_repairable).isEmpty():
         return None
 
-    logs = read_parquet_logs(job.spark, job.config.logs, "batch_hour")
+    logs = job.parquet_logs("batch_hour")
     repaired = repair(failures.where(is_repairable), logs).withColumnRenamed("reason", "failed_for")
     raw = F.struct(*dict.fromkeys([*TYPED.enriched_columns, *TEXT.enriched_columns]))
     remaining = failures.where(~is_repairable).select("org_key", *ROUTE, "reason", raw.alias("raw"))

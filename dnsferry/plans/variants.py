@@ -10,7 +10,7 @@ from dnsferry.operators import events
 from dnsferry.operators.feeds import type_log_lines
 from dnsferry.operators.origins import pick_origins
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.sources.logs import LOOKUP_COLUMNS, read_log_lines, read_parquet_logs
+from dnsferry.sources.logs import LOOKUP_COLUMNS, read_log_lines
 from dnsferry.storage.deliveries import Run
 
 # The kinds of input that these runs set aside.
@@ -51,7 +51,7 @@ def deliver_both_feeds(job: DeliveryJob, text_logs: str) -> Run:
     recipients = job.recipients()
     lines = type_log_lines(read_log_lines(job.spark, text_logs, job.config.line_end))
     from_text = lines.where(F.col("reason").isNull()).select(*LOOKUP_COLUMNS, F.lit(True).alias("is_text"))
-    from_parquet = read_parquet_logs(job.spark, job.config.logs).withColumn("is_text", F.lit(False))
+    from_parquet = job.parquet_logs().withColumn("is_text", F.lit(False))
     collapsed = events.collapse(from_parquet.unionByName(from_text), also=[F.count_if("is_text").alias("text_count")])
     outcomes = events.normalize(events.enrich(collapsed, recipients), style=job.style(), keep=["text_count"])
     bad_lines = lines.where(F.col("reason").isNotNull()).select("line", "reason")

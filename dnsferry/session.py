@@ -33,6 +33,11 @@ def set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> list[str]
     return undecided
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, whatever spark-submit was given applies."""
     builder = SparkSession.builder.appName("dnsferry").config(map=dict(settings or {}))

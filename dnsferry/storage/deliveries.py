@@ -103,7 +103,9 @@ class Staging(OwnFolder):
     def save_outcomes(self, outcomes: DataFrame, runs: Sequence[Run], publish: bool) -> DataFrame:
         """Store outcomes and return them as stored. Unless published, they go when the staging folder does."""
         path = self.path(OUTCOMES if publish else "scratch")
-        if len(runs) == 1:
+        if not publish:
+            outcomes.write.parquet(path)
+        elif len(runs) == 1:
             # A partitioned write would sort all rows, though they go to one folder.
             outcomes.drop("run", "day").write.parquet(f"{path}/run={runs[0].name}/day={runs[0].day}")
         else:
@@ -117,28 +119,28 @@ class Staging(OwnFolder):
         rows = (routed.sortWithinPartitions(*folder, *order) if order else routed).select(*folder, "line")
         self._writer(rows, DELIVERIES, records_per_file).text(self.path(DELIVERIES), compression="gzip")
 
-    def write_failures(self, failures: DataFrame, records_per_file: int = MAX_LINES_PER_FILE) -> None:
+    def write_failures(self, failures: DataFrame) -> None:
         """Stage failed events, which have tenant_id, device_id, the reason and the raw columns."""
         route = self._route(F.concat("tenant_id", F.lit(FAILED_SUFFIX)))
         rows = failures.select("*", *route).drop("tenant_id", "device_id")
-        writer = self._writer(rows, QUARANTINE, records_per_file).options(**_JSON_OPTIONS)
+        writer = self._writer(rows, QUARANTINE).options(**_JSON_OPTIONS)
         writer.json(self.path(QUARANTINE), compression="gzip")
 
     def write_set_aside(self, kind: str, rows: DataFrame) -> None:
         """Stage input rows that the run could make no use of, under a name for their kind."""
         rows = rows.withColumn("kind", F.lit(kind)).hint("rebalance")
-        self._writer(rows, SET_ASIDE, MAX_LINES_PER_FILE).parquet(self.path(SET_ASIDE))
+        self._writer(rows, SET_ASIDE).parquet(self.path(SET_ASIDE))
 
     def write_metrics(self, metrics: DataFrame) -> None:
         """Add to the staged metrics."""
-        self._writer(metrics, METRICS, MAX_LINES_PER_FILE).parquet(self.path(METRICS), mode="append")
+        self._writer(metrics, METRICS).parquet(self.path(METRICS), mode="append")
 
     @staticmethod
     def _route(tenant: Column) -> list[Column]:
         return [tenant.alias("tenant"), F.col("device_id").alias("device")]
 
     @staticmethod
-    def _writer(rows: DataFrame, dataset: str, records_per_file: int) -> DataFrameWriter:
+    def _writer(rows: DataFrame, dataset: str, records_per_file: int = MAX_LINES_PER_FILE) -> DataFrameWriter:
         writer = rows.write.partitionBy("run", "day", *_LEVELS[dataset])
         return writer.options(maxRecordsPerFile=records_per_file, **_NO_CHECKSUM_FILES)
 

@@ -11,6 +11,8 @@ from dnsferry.session import empty_frame
 from dnsferry.storage.files import Discard, Folder
 from dnsferry.storage.ledger import Ledger
 
+_VERSIONS = "_versions"
+
 
 class StandingTable:
     """Each version gets a folder of its own and becomes current through one ledger entry.
@@ -22,25 +24,25 @@ class StandingTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: str, discard: Discard | None = None):
         self._folder = Folder(spark, location)
-        self._versions = Ledger(spark, self._folder.path("_versions"))
+        self._versions = Ledger(spark, self._folder.path(_VERSIONS))
         self._schema = schema
         self._discard = discard
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first update."""
-        spark, current = self._folder.spark, self._current()
+        spark, current = self._folder.spark, _latest(self._versions)
         if current is None:
             return empty_frame(spark, self._schema)
         return spark.read.schema(self._schema).parquet(self._folder.path(current["folder"]))
 
     def notes(self) -> dict[str, Any]:
         """The notes of the current version."""
-        current = self._current()
+        current = _latest(self._versions)
         return current["notes"] if current else {}
 
     def update(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows`, which may be derived from `read()`, the table's content."""
-        previous = self._current()
+        previous = _latest(self._versions)
         number = previous["number"] + 1 if previous else 1
         folder = f"version-{number}-{uuid4().hex[:8]}"
         rows.write.parquet(self._folder.path(folder))
@@ -48,14 +50,17 @@ class StandingTable:
         if previous and self._discard:
             self._discard([self._folder.path(previous["folder"])])
 
-    def superseded(self) -> list[str]:
-        """The folders that still hold replaced versions, or updates that were stopped and later redone."""
-        current = self._current()
-        if current is None:
-            return []
-        stale = (name for name in self._folder.glob("version-*") if name != current["folder"])
-        return [self._folder.path(name) for name in stale if int(name.split("-")[1]) <= current["number"]]
 
-    def _current(self) -> dict[str, Any] | None:
-        names = self._versions.names()
-        return self._versions.facts(names[-1]) if names else None
+def superseded_versions(spark: SparkSession, location: str) -> list[str]:
+    """The folders of a standing table that hold replaced versions, or updates that were stopped and later redone."""
+    folder = Folder(spark, location)
+    current = _latest(Ledger(spark, folder.path(_VERSIONS)))
+    if current is None:
+        return []
+    stale = (name for name in folder.glob("version-*") if name != current["folder"])
+    return [folder.path(name) for name in stale if int(name.split("-")[1]) <= current["number"]]
+
+
+def _latest(versions: Ledger) -> dict[str, Any] | None:
+    names = versions.names()
+    return versions.facts(names[-1]) if names else None

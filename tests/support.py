@@ -11,6 +11,7 @@ from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -85,6 +86,21 @@ def write_tables(folder: Path, **rows: Iterable[Any]) -> str:
     return str(folder)
 
 
+def delivery_folder(inbox: Path, hour: datetime) -> Path:
+    return inbox / f"batch_hour={quote(f'{hour:%Y-%m-%dT%H:%M:%SZ}')}"
+
+
+def arrive(inbox: Path, hours: int, *rows: dict | str) -> None:
+    """Move one delivery, of lookups or of text lines, into an inbox."""
+    draft = inbox.parent / "draft"
+    draft.mkdir()
+    if isinstance(rows[0], str):
+        (draft / "feed.log").write_text("\n".join(rows))
+    else:
+        pq.write_table(arrow_table("dns_logs", rows).drop_columns("batch_hour"), draft / "feed.parquet")
+    draft.rename(delivery_folder(inbox, at(hours=hours)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

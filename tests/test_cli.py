@@ -8,7 +8,9 @@ from dnsferry.catalog import all_queries
 from dnsferry.cli import main
 from dnsferry.operators.feeds import TEXT, TYPED
 from dnsferry.plans.config import REQUIRED_ARGUMENTS, Arguments, RunConfig
-from tests.support import at, lookup
+from dnsferry.plans.merges import IdentityTable, LookupTotals
+from dnsferry.streaming.first_seen import FirstCopyStream
+from tests.support import arrive, at, log_line, lookup, rows_of, stamp
 
 SOUND = [f"{key}=given" for key in REQUIRED_ARGUMENTS]
 
@@ -58,6 +60,29 @@ def test_commands_work_together(site, capsys):
     ]
 
 
+def test_converted_text_logs_feed_the_standing_table(spark, site):
+    archive, table = site.folder / "archive", site.folder / "totals"
+    arrive(site.logs, 5, log_line(stamp(at())), log_line(stamp(at(hours=1))), "a malformed line")
+    main(["convert", f"archive_location={archive}", f"quarantine_location={site.folder / 'bad'}", *site.arguments()])
+    for _ in range(2):
+        main(["merge-totals", f"input_logs_location={archive}", f"table_location={table}", "delivery_day=2024-03-07"])
+    assert rows_of(LookupTotals(spark, str(table)).read(), "ts", "qname_count") == [(at(hours=1), 2)]
+
+
+def test_identity_export_is_merged(spark, site):
+    main(["merge-identities", f"table_location={site.folder / 'table'}", *site.arguments()])
+    assert rows_of(IdentityTable(spark, str(site.folder / "table")).read(), "change_kind") == [("added",)] * 2
+
+
+def test_one_inbox_serves_delivery_watching_and_backfill(spark, site):
+    arrive(site.logs, 0, lookup(), lookup())
+    for command in (["stream"], ["watch", "for=first-copies"]):
+        main([*command, "once=true", f"checkpoint_location={site.folder / command[0]}", *site.arguments()])
+    main(["backfill", "first_day=2024-03-07", "last_day=2024-03-08", *site.arguments()])
+    assert site.lines() == ["2024-03-07T12:00:00,9|laptop,2,2,2,example.test,53,0"] * 2
+    assert FirstCopyStream(spark, str(site.logs), str(site.folder / "watch")).results().count() == 1
+
+
 def test_query_stores_its_result(spark, awkward_tables, tmp_path):
     assert main(["query", "name=blocked_verdicts", f"tables={awkward_tables}", f"result={tmp_path / 'result'}"]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0

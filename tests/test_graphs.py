@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsferry.graphs import similarity
+from dnsferry.graphs.campaigns import campaigns
 from dnsferry.graphs.components import connected_components
-from dnsferry.graphs.domains import campaigns
 from dnsferry.graphs.queries import approx_similar_origins
 from tests.support import frame, lookup, rows_of, sql_rows
 
@@ -25,6 +25,11 @@ def components_by_brute_force(links) -> list[tuple]:
     return sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
+def campaigns_by_brute_force(victims: dict[str, set]) -> list[tuple]:
+    links = [(a, b) for a in victims for b in victims if a == b or len(victims[a] & victims[b]) >= 2]
+    return components_by_brute_force(links)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, workspace):
     random = Random(7)
     chain = random.sample(range(600), 600)
@@ -39,21 +44,35 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, workspace):
 
 
 @pytest.mark.parametrize(("domains", "origins"), [(150, 70), (60, 260)])
-def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, workspace, domains, origins):
+@pytest.mark.parametrize("max_meetings", [0, 20], ids=["as if dense", "sparse"])
+def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, workspace, domains, origins, max_meetings):
     random = Random(domains)
     hits = {(random.randrange(domains), random.randrange(origins)) for _ in range(200)}
     hits |= {(domain, 0) for domain in range(0, domains, 2)} | {(0, origin) for origin in range(0, origins, 4)}
     victims = defaultdict(set)
     for domain, origin in hits:
         victims[str(domain)].add(origin)
-    links = [(a, b) for a in victims for b in victims if a == b or len(victims[a] & victims[b]) >= 2]
 
     logs = frame(spark, "dns_logs", [lookup(str(domain), origin, handling="botnet") for domain, origin in hits])
-    found = rows_of(campaigns(logs, workspace), "base_domain", "campaign", "campaign_domains")
-    assert found == components_by_brute_force(links)
+    found = rows_of(campaigns(logs, workspace, max_meetings), "base_domain", "campaign", "campaign_domains")
+    assert found == campaigns_by_brute_force(victims)
     assert 2 < len({campaign for _, campaign, _ in found}) < len(found)
 
 
+@pytest.mark.parametrize("max_meetings", [0, 1000], ids=["as if dense", "sparse"])
+def test_campaigns_in_hundreds_of_random_graphs(spark, workspace, max_meetings):
+    random, rows, expected = Random(1), [], []
+    for graph in range(600):
+        domains, origins, victims = random.randint(2, 25), random.randint(2, 120), defaultdict(set)
+        for _ in range(random.randint(2, int(domains * origins**0.5) + 3)):
+            domain = f"{graph}-{int(domains * random.random() ** random.choice([1, 2]))}"
+            victims[domain].add(1000 * graph + int(origins * random.random() ** random.choice([1, 1, 3])))
+        rows += [lookup(domain, origin, handling="phish") for domain in victims for origin in victims[domain]]
+        expected += campaigns_by_brute_force(victims)
+    found = campaigns(frame(spark, "dns_logs", rows), workspace, max_meetings)
+    assert rows_of(found, "base_domain", "campaign", "campaign_domains") == sorted(expected)
+
+
 def test_links_that_hide_among_many_unshared_victims_are_found(spark, workspace):
     victims = {
         "a": {1, 50, 51}, "b": {2, 50, 51},
@@ -64,16 +83,16 @@ def test_links_that_hide_among_many_unshared_victims_are_found(spark, workspace)
     hits += [(name, ord(name) * 100 + unshared) for name in victims for unshared in range(60)]
     hits += [(f"other{origin}-{number}", origin) for origin in range(1, 7) for number in range(10 - origin)]
     logs = frame(spark, "dns_logs", [lookup(name, origin, handling="phish") for name, origin in hits])
-    found = dict(rows_of(campaigns(logs, workspace), "base_domain", "campaign"))
+    found = dict(rows_of(campaigns(logs, workspace, max_meetings_per_hit=0), "base_domain", "campaign"))
     assert [found[name] for name in victims] == ["a", "a", "c", "c", "e", "f"]
 
 
 def test_dense_botnets_are_grouped_without_pairing_up_their_domains(spark, workspace):
-    """Two botnets of 600 machines and 1,500 domains each, which would give over 300 million pairs."""
+    """Two botnets of 600 machines and 1,500 domains each, with one machine in both: over 300 million pairs."""
     machine, name = F.col("id") % 1200, F.floor(F.col("id") / 1200)
     hits = spark.range(1200 * 1500).where(F.xxhash64("id") > 0)
     domain = F.concat_ws("-", machine % 2, name).alias("qname")
-    logs = hits.select(domain, machine.alias("origin_id"), F.lit("botnet").alias("handling"))
+    logs = hits.select(domain, F.greatest(machine, F.lit(1)).alias("origin_id"), F.lit("botnet").alias("handling"))
     found = campaigns(logs, workspace).drop("base_domain").distinct()
     assert rows_of(found) == [("0-0", 1500, 600), ("1-0", 1500, 600)]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.storage.files import Folder, OwnFolder
 from dnsferry.storage.ledger import Ledger
-from dnsferry.storage.standing import StandingTable
+from dnsferry.storage.standing import StandingTable, superseded_versions
 from dnsferry.storage.workspace import Workspace, shared_folder
 from tests.support import rows_of
 
@@ -71,4 +71,4 @@ def test_replaced_versions_are_listed_unless_discarded(spark, tmp_path):
         table.update(spark.range(1))
         table.update(table.read().union(spark.range(5, 6)))
         assert rows_of(table.read()) == [(0,), (5,)]
-    assert (len(keeping.superseded()), tidy.superseded()) == (1, [])
+    assert [len(superseded_versions(spark, str(tmp_path / name))) for name in ("keeping", "tidy")] == [1, 0]

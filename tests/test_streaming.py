@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 import time
-from datetime import datetime
 from itertools import count, groupby
 from pathlib import Path
-from urllib.parse import quote, urlparse
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,27 +19,23 @@ from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
 from dnsferry.streaming.first_seen import FirstCopyStream
 from dnsferry.streaming.windows import SessionStream
-from tests.support import arrow_table, assert_matches_sql, at, log_line, lookup, rows_of, stamp, stopping
+from tests.support import (
+    arrive,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    delivery_folder,
+    log_line,
+    lookup,
+    rows_of,
+    stamp,
+    stopping,
+)
 from tests.test_definitions import DEFINITIONS
 
 STREAMS = [query for query in DEFINITIONS if query.startswith("stream_")]
 
 
-def delivery_folder(inbox: Path, hour: datetime) -> Path:
-    return inbox / f"batch_hour={quote(f'{hour:%Y-%m-%dT%H:%M:%SZ}')}"
-
-
-def arrive(inbox: Path, hours: int, *rows: dict | str) -> None:
-    """Move one delivery, of lookups or of text lines, into an inbox."""
-    draft = inbox.parent / "draft"
-    draft.mkdir()
-    if isinstance(rows[0], str):
-        (draft / "feed.log").write_text("\n".join(rows))
-    else:
-        pq.write_table(arrow_table("dns_logs", rows).drop_columns("batch_hour"), draft / "feed.parquet")
-    draft.rename(delivery_folder(inbox, at(hours=hours)))
-
-
 @pytest.mark.parametrize("query", STREAMS)
 def test_many_small_batches_that_each_run_twice_give_the_same_result(spark, awkward_tables, monkeypatch, query):
     catch_up = InboxStream.catch_up
