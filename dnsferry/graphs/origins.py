@@ -56,26 +56,34 @@ def subtree_threats(records: DataFrame, workspace: Workspace) -> DataFrame:
 def _parents(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Each origin's parent: the finest of the coarser origins seen with it, then the one seen most often.
 
-    Within a record only the next coarser level can hold the parent, so no other pairs are formed. Equal
-    lists, which are most of them, are handled once with a weight.
+    Within a record only the next coarser level can hold the parent, and its smallest id wins unless
+    another candidate shares a second list with the child. So only origins that recur in other lists are paired.
+    Equal lists, which are most of them, are handled once with a weight.
     """
     lists = records.groupBy("origins").agg(F.min("record_id").alias("list_id"), F.count("*").alias("weight"))
     entries = lists.select("list_id", "weight", F.inline("origins"))
     entries = entries.select("list_id", "weight", "origin_id", type_rank(F.col("origin_type")).alias("rank"))
     entries = workspace.save(entries.dropna(), "entries")
-    ranks = entries.groupBy("origin_id").agg(F.min("rank").alias("type_rank"))
+    recurs = (F.min("list_id") != F.max("list_id")).alias("recurs")
+    ranks = entries.groupBy("origin_id").agg(F.min("rank").alias("type_rank"), recurs)
 
     upwards = Window.partitionBy("list_id").orderBy("type_rank")
     levels = (
         skew_join(entries, ranks, "origin_id")
         .repartition("list_id")
         .groupBy("list_id", "weight", "type_rank")
-        .agg(F.collect_set("origin_id").alias("ids"))
-        .withColumn("above", F.lead(F.struct("type_rank", "ids")).over(upwards))
+        .agg(
+            F.collect_set(F.struct("origin_id", "recurs")).alias("members"),
+            F.array(F.min("origin_id")).alias("smallest"),
+            F.collect_set(F.when(F.col("recurs"), F.col("origin_id"))).alias("recurring"),
+        )
+        .withColumn("contenders", F.array_union("smallest", "recurring"))
+        .withColumn("above", F.lead(F.struct("type_rank", "smallest", "contenders")).over(upwards))
     )
+    to_consider = F.when(F.col("recurs"), F.col("above.contenders")).otherwise(F.col("above.smallest"))
     candidates = (
-        levels.withColumn("origin_id", F.explode("ids"))
-        .withColumn("candidate", F.explode_outer("above.ids"))
+        levels.select("weight", "type_rank", "above", F.inline("members"))
+        .withColumn("candidate", F.explode_outer(to_consider))
         .groupBy("origin_id", "type_rank", "candidate", F.col("above.type_rank").alias("candidate_rank"))
         .agg(F.sum("weight").alias("shared"))
     )

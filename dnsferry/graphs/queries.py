@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnsferry.graphs import campaigns, origins, risk, similarity
 from dnsferry.sources.tables import Tables
-from dnsferry.storage.workspace import Workspace
 
 
 def linked_origin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the devices, users and networks that appear in the same records, directly or through others."""
-    return origins.linked_groups(Tables(spark, data_dir)["origin_records"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return origins.linked_groups(tables["origin_records"], tables.workspace)
 
 
 def origin_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the tree from devices through subnets to networks, so that findings can be rolled up."""
-    return origins.hierarchy(Tables(spark, data_dir)["origin_records"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return origins.hierarchy(tables["origin_records"], tables.workspace)
 
 
 def threats_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll threat lookups up the inferred tree, to tell an outbreak in a subnet from single infections."""
-    return origins.subtree_threats(Tables(spark, data_dir)["origin_records"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return origins.subtree_threats(tables["origin_records"], tables.workspace)
 
 
 def threat_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group harmful domains into campaigns by the victims that they share."""
-    return campaigns.campaigns(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return campaigns.campaigns(tables["dns_logs"], tables.workspace)
 
 
 def campaign_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,11 @@ def campaign_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score domains that aren't flagged yet by how closely their visitors are tied to flagged ones."""
-    return risk.propagated_risk(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return risk.propagated_risk(tables["dns_logs"], tables.workspace)
 
 
 def approx_similar_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of origins that ask for nearly the same hosts."""
-    return similarity.similar_origins(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return similarity.similar_origins(tables["dns_logs"], tables.workspace)

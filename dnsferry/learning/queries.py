@@ -13,13 +13,13 @@ from dnsferry.learning.tokens import is_held_out
 from dnsferry.plans.backfill import delivery_days
 from dnsferry.session import together
 from dnsferry.sources.tables import Tables
-from dnsferry.storage.workspace import Workspace
 
 
 def learn_threat_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the first three days' verdicts what harmful names look like, and score the later domains."""
-    workspace = Workspace(spark)
-    domains = workspace.save(spelling.threat_history(Tables(spark, data_dir)["dns_logs"]), "domains")
+    tables = Tables(spark, data_dir)
+    workspace = tables.workspace
+    domains = workspace.save(spelling.threat_history(tables["dns_logs"]), "domains")
     model = spelling.ThreatNameModel(spark, workspace.path("model"))
     model.fit(domains.where(~F.col("is_new")))
     return model.score(domains.where("is_new").drop("is_new"))
@@ -27,8 +27,9 @@ def learn_threat_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_domain_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for the domains without one, and for a held-out fifth that shows the accuracy."""
-    workspace = Workspace(spark)
-    domains = workspace.save(spelling.known_categories(Tables(spark, data_dir)["dns_logs"]), "domains")
+    tables = Tables(spark, data_dir)
+    workspace = tables.workspace
+    domains = workspace.save(spelling.known_categories(tables["dns_logs"]), "domains")
     is_example = F.col("known_category").isNotNull() & ~is_held_out(F.col("base_domain"))
     model = spelling.CategoryModel(spark, workspace.path("model"))
     model.fit(domains.where(is_example))
@@ -37,7 +38,8 @@ def learn_domain_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_origin_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type for the origins without one, and for a held-out fifth that shows the accuracy."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark)
+    tables = Tables(spark, data_dir)
+    workspace = tables.workspace
     origins, habits = together(
         spark,
         partial(workspace.save, origin_types.typed_origins(tables["dns_logs"], tables["identities"]), "origins"),
@@ -51,8 +53,9 @@ def learn_origin_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_origin_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the origins into four daily rhythms, and store the mean profile of each."""
-    workspace = Workspace(spark)
-    profiles = rhythms.daily_profiles(Tables(spark, data_dir)["dns_logs"])
+    tables = Tables(spark, data_dir)
+    workspace = tables.workspace
+    profiles = rhythms.daily_profiles(tables["dns_logs"])
     return rhythms.cluster_rhythms(profiles, workspace.path("means"), workspace)
 
 
@@ -68,9 +71,10 @@ def forecast_tenant_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unusual_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's origins by how far they depart from their own past and from their organisation."""
     tables = Tables(spark, data_dir)
-    return unusual.unusual_origins(unusual.daily_behaviour(tables["dns_logs"]), tables["identities"], Workspace(spark))
+    return unusual.unusual_origins(unusual.daily_behaviour(tables["dns_logs"]), tables["identities"], tables.workspace)
 
 
 def learn_related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each domain the five that are most often looked up within seconds of it."""
-    return related.closest_relatives(related.co_lookups(Tables(spark, data_dir)["dns_logs"]), Workspace(spark))
+    """List for each domain up to five that are looked up with it far more often than chance would have it."""
+    tables = Tables(spark, data_dir)
+    return related.closest_relatives(related.co_lookups(tables["dns_logs"]), tables.workspace)

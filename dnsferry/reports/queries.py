@@ -9,7 +9,6 @@ from dnsferry.reports import exports, quality, sketches, threats, traffic
 from dnsferry.sources.directory import read_identities, read_tenant_map
 from dnsferry.sources.landing import Landing
 from dnsferry.sources.tables import Tables
-from dnsferry.storage.workspace import Workspace
 
 
 def validate_tenant_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,8 @@ def category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_before_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find origins that reached a harmful host before the service began to block it."""
-    return threats.exposures(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return threats.exposures(tables["dns_logs"], tables.workspace)
 
 
 def periodic_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def tunnel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find domains that are one typo away from one of the hundred most popular."""
-    return threats.lookalikes(Tables(spark, data_dir)["dns_logs"], Workspace(spark))
+    tables = Tables(spark, data_dir)
+    return threats.lookalikes(tables["dns_logs"], tables.workspace)
 
 
 def approx_tenant_reach(spark: SparkSession, data_dir: str) -> DataFrame:

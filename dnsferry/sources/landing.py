@@ -16,6 +16,7 @@ from dnsferry.storage.files import sibling
 
 _DELIVERY_FORMATS = {"dns_logs": "parquet", "dns_log_lines": "text"}
 _INBOX = "inbox"
+_ROWS_PER_WAVE = 100_000_000
 
 
 class Landing:
@@ -59,7 +60,11 @@ class Landing:
         return self.workspace.path(name)
 
     def arrivals(self, table: str, waves: int) -> Iterator[list[datetime]]:
-        """Move a log table's deliveries into `self.inbox` in order. After each wave, give the hours that are in."""
+        """Move a log table's deliveries into `self.inbox` in order. After each wave, give the hours that are in.
+
+        A large table gets more than `waves`, up to one per delivery, so that no stream meets too much at once.
+        """
+        waves = max(waves, self.tables[table].count() // _ROWS_PER_WAVE)
         folder = self.deliveries(table).rpartition("/")[2]
         waiting = {inbox.hour_of(name): name for name in self.workspace.glob(f"{folder}/batch_hour=*")}
         hours = sorted(waiting)

@@ -1,4 +1,4 @@
-"""What the streams share: how they are started, and how they judge lateness."""
+"""What the streams share: how they are started, and what they count as late."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dnsferry.graphs import similarity
 from dnsferry.graphs.campaigns import campaigns
 from dnsferry.graphs.components import connected_components
+from dnsferry.graphs.origins import hierarchy
 from dnsferry.graphs.queries import approx_similar_origins
 from tests.support import frame, lookup, rows_of, sql_rows
 
@@ -43,6 +44,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, workspace):
     assert rows_of(connected_components(given, workspace)) == components_by_brute_force(links)
 
 
+def test_record_with_very_many_origins_is_not_paired_up(spark, workspace):
+    devices = [(f"device{number}", 36) for number in range(20_000)]
+    subnets = [(f"subnet{number}", 24) for number in range(20_000)]
+    lists = [devices + subnets, [devices[7], subnets[9]], [devices[8]]]
+    records = frame(spark, "origin_records", [{"record_id": at, "origins": own} for at, own in enumerate(lists)])
+    parents = hierarchy(records, workspace).where("descendants > 0")
+    assert rows_of(parents, "origin_id", "descendants") == [("subnet0", 19_999), ("subnet9", 1)]
+
+
 @pytest.mark.parametrize(("domains", "origins"), [(150, 70), (60, 260)])
 @pytest.mark.parametrize("max_meetings", [0, 20], ids=["as if dense", "sparse"])
 def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, workspace, domains, origins, max_meetings):
