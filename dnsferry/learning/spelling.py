@@ -22,7 +22,7 @@ _SHAPES = ("aeiou" + "bcdfghjklmnpqrstvwxyz" + "0123456789", "V" * 5 + "C" * 21
 
 
 def letter_groups(text: Column, sizes: Sequence[int]) -> Column:
-    """All runs of the given sizes in a text, with '^' and '$' marking its ends."""
+    """The runs of up to each size that start at each place in a text, with '^' and '$' marking its ends."""
 
     def runs(marked: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(marked))
@@ -55,6 +55,8 @@ class ThreatNameModel:
 
     def fit(self, domains: DataFrame) -> None:
         """Learn from (base_domain, is_threat) rows. Without examples of both kinds, all names will score alike."""
+        if self._folder.glob("*"):
+            raise FileExistsError(f"{self._folder.root} isn't empty; give each model a folder of its own")
         share = domains.agg(F.avg(F.col("is_threat").cast("double"))).first()[0]
         if share in (None, 0, 1):
             self._folder.write_text("constant", str(0.5 if share is None else share))

@@ -13,9 +13,9 @@ from dnsferry.operators.routing import ROUTE
 from dnsferry.storage.deliveries import DeliveryStore
 
 
-def stored_records(store: DeliveryStore) -> DataFrame:
-    """The events in a store's gzip files, typed again."""
-    return parse_records(store.lines(line_end="\n"))
+def stored_records(store: DeliveryStore, day: date | None = None) -> DataFrame:
+    """The events in a store's gzip files, of one day or of all, typed again."""
+    return parse_records(store.lines(day=day, line_end="\n"))
 
 
 def audit(store: DeliveryStore, day: date) -> DataFrame:
@@ -23,13 +23,12 @@ def audit(store: DeliveryStore, day: date) -> DataFrame:
 
     `agrees` is false where files were lost, doubled or damaged after their run had finished.
     """
-    records = stored_records(store).where(F.col("day") == day)
-    found = records.groupBy(*ROUTE).agg(
+    found = stored_records(store, day).groupBy(*ROUTE).agg(
         F.count("count_in").alias("stored_rows"),
         F.sum("count_in").alias("stored_events"),
         F.count("unreadable").alias("unreadable_rows"),
     )
-    per_org = store.metrics().where((F.col("day") == day) & F.col("org_key").isNotNull())
+    per_org = store.metrics(day).where(F.col("org_key").isNotNull())
     reported = per_org.groupBy(*ROUTE).agg(
         _total(COLLAPSED_EVENTS).alias("reported_rows"), _total(RAW_EVENTS).alias("reported_events")
     )

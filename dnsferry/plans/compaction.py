@@ -28,7 +28,7 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
     if not sources or sources == earlier[-1:]:
         return None
     run = Run(name, day, {DELIVERIES: sources})
-    lines = store.lines(sources).drop("run", "day")
+    lines = store.lines(sources, day).drop("run", "day")
 
     in_folder = Window.partitionBy(*ROUTE).orderBy("file")
     files = lines.groupBy(*ROUTE, "file").agg(F.count("*").alias("size"))

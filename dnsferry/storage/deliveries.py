@@ -204,12 +204,16 @@ class DeliveryStore:
                 return True
         return False
 
-    def lines(self, runs: Sequence[str] | None = None, line_end: str | None = None) -> DataFrame:
+    def lines(
+        self, runs: Sequence[str] | None = None, day: date | None = None, line_end: str | None = None
+    ) -> DataFrame:
         """The delivered text as (line, tenant_id, device_id, day, run, file), of `runs` or of all live ones.
 
-        Lines end at LF, CR or CRLF, unless `line_end` names one of them.
+        With `day`, the folders of other days aren't even listed. Lines end at LF, CR or CRLF, unless `line_end`
+        names one of them.
         """
-        rows = self._read(DELIVERIES, "text", "value string", runs, **({"lineSep": line_end} if line_end else {}))
+        options = {"lineSep": line_end} if line_end else {}
+        rows = self._read(DELIVERIES, "text", "value string", runs, day, **options)
         return _with_route(rows).withColumnRenamed("value", "line")
 
     def failures(self, runs: Sequence[str] | None = None) -> DataFrame:
@@ -227,9 +231,9 @@ class DeliveryStore:
         """The outcomes of runs that kept them. `carried` declares further columns, as in 'text_count bigint'."""
         return self._read(OUTCOMES, "parquet", ", ".join([*carried, _OUTCOME_SCHEMA]), runs)
 
-    def metrics(self) -> DataFrame:
-        """The published metrics, with their run and day."""
-        return self._read(METRICS, "parquet", _METRICS_SCHEMA, None)
+    def metrics(self, day: date | None = None) -> DataFrame:
+        """The published metrics of one day or of all, with their run and day."""
+        return self._read(METRICS, "parquet", _METRICS_SCHEMA, None, day)
 
     def superseded(self) -> list[str]:
         """What is still stored but no longer needed: replaced files, and staging folders of stopped attempts."""
@@ -280,14 +284,24 @@ class DeliveryStore:
                 names += [file for file in files if _owner(file) in replaced]
         return [self._folder.path(name) for name in names]
 
-    def _read(self, dataset: str, source: str, schema: str, runs: Sequence[str] | None, **options: str) -> DataFrame:
+    def _read(
+        self,
+        dataset: str,
+        source: str,
+        schema: str,
+        runs: Sequence[str] | None,
+        day: date | None = None,
+        **options: str,
+    ) -> DataFrame:
         schema = ", ".join([schema, *(f"{level} string" for level in _LEVELS[dataset]), "day date"])
-        if self._folder.exists(dataset):
-            stored = self.spark.read.load(self._folder.path(dataset), source, schema, **options)
+        folders = f"{dataset}/{_any_levels(dataset)}day={day}" if day else dataset
+        if self._folder.glob(folders):
+            reader = self.spark.read.option("basePath", self._folder.path(dataset))
+            stored = reader.load(self._folder.path(folders), source, schema, **options)
             rows = stored.withColumn("file", F.col("_metadata.file_name"))
         else:
             rows = empty_frame(self.spark, f"{schema}, file string")
-        wanted = list(self.live_runs(dataset) if runs is None else runs)
+        wanted = list(self.live_runs(dataset, day) if runs is None else runs)
         return rows.withColumn("run", F.substring_index("file", ".", 1)).where(F.col("run").isin(wanted))
 
 

@@ -19,6 +19,7 @@ from dnsferry.storage.files import Folder, OwnFolder
 
 _STARTING = threading.Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 # Streams start with these, unless the session's owner has decided otherwise. They keep state off the heap, and
 # have each task merge its own lookups into sessions, so that a gateway doesn't arrive whole in one task.
@@ -126,6 +127,8 @@ def on_delivery_clock(rows: DataFrame, arrivals: DataFrame, lateness: int) -> Da
     else's lookups late. Spark takes the minimum over a query's watermarks, so a second one, which follows
     the `batch_hour` of `arrivals` and lets no row through, holds it back to the deliveries' own clock.
     """
+    if rows.sparkSession.conf.get(_WATERMARK_POLICY).lower() != "min":
+        raise ValueError(f"{_WATERMARK_POLICY} must be 'min', or timely lookups would be dropped")
     delay = f"{lateness + 1} seconds"
     clock = arrivals.select(F.col("batch_hour").alias("ts")).withWatermark("ts", delay).where(F.col("ts").isNull())
     return rows.withWatermark("ts", delay).unionByName(clock, allowMissingColumns=True)

@@ -90,6 +90,8 @@ def test_stored_threat_model_scores_later_names(spark, tmp_path):
     later = spark.createDataFrame(pa.table({"base_domain": ["7kq9zx31w0.test", "sunilo.test", "😀\n"]}))
     scores = dict(rows_of(spelling.ThreatNameModel(spark, str(tmp_path)).score(later)))
     assert scores["sunilo.test"] < 0.5 < scores["7kq9zx31w0.test"]
+    with pytest.raises(FileExistsError):
+        spelling.ThreatNameModel(spark, str(tmp_path)).fit(spark.createDataFrame(examples[:1]))
 
 
 def best_split_cost(points: np.ndarray, clusters: int = 4, starts: int = 40) -> float:

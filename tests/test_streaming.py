@@ -28,6 +28,7 @@ from tests.support import (
     log_line,
     lookup,
     rows_of,
+    settings,
     stamp,
     stopping,
 )
@@ -120,6 +121,11 @@ def test_clock_that_runs_ahead_makes_nobody_late_and_old_lookups_are_forgotten(s
     assert rows_of(spark.read.load(stream.checkpoint, "statestore"), "key.qname") == [("ahead.test",)]
 
 
+def test_stream_refuses_a_watermark_that_would_follow_the_fastest_clock(spark, site):
+    with settings(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}), pytest.raises(ValueError):
+        SessionStream(spark, str(site.logs), str(site.folder / "stream")).catch_up()
+
+
 def test_late_lookup_joins_two_open_sessions_which_then_leave_the_state(spark, site):
     stream = SessionStream(spark, str(site.logs), str(site.folder / "stream"))
     arrive(site.logs, 1, lookup(ts=at(minutes=0)), lookup(ts=at(minutes=60)))

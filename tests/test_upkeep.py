@@ -52,6 +52,15 @@ def test_running_a_day_again_replaces_that_day_even_where_routes_changed(site):
     assert site.store().metrics().count() == 2 * 5
 
 
+def test_compaction_and_audit_keep_to_their_day(site):
+    site.add_lookups(lookup(ts=at(days=0)), lookup(ts=at(days=1)))
+    backfill(site.job(), DAYS[:2])
+    compact(site.store(), DAYS[0])
+    assert [run.split("-")[0] for _, run in rows_of(site.store().lines(), "day", "run")] == ["compaction", "backfill"]
+    assert rows_of(audit(site.store(), DAYS[1]), "stored_rows", "agrees") == [(1, True)]
+    assert audit(site.store(), DAYS[2]).isEmpty()
+
+
 def test_day_that_was_compacted_is_not_delivered_a_second_time(site):
     site.add_lookups(lookup())
     backfill(site.job(), DAYS[:1])
