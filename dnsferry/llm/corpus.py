@@ -68,18 +68,21 @@ def part_of(key: Column | str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), parts)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that it is shuffled at every size and never broadcast."""
+    return rows.hint("merge")
+
+
 def having_ids(rows: DataFrame, ids: DataFrame, workspace: Workspace) -> DataFrame:
     """The `rows` whose `doc_id` is among those of `ids`.
 
     The ids are packed into a bitmap. If that is small enough to broadcast, the texts stay where they are read;
-    otherwise this is an ordinary semi join.
+    otherwise both are shuffled.
     """
-    ids = workspace.save(ids.select("doc_id"), "ids")
     words = ids.groupBy(F.shiftright("doc_id", 6).alias("word"))
     bitmap = words.agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63)))").alias("bits"))
     bitmap, size = workspace.save_counted(bitmap, "bitmap")
     doc_id = rows["doc_id"].cast("long")
-    if size > BROADCAST_WORDS:
-        return rows.join(ids, doc_id == ids["doc_id"], "left_semi")
     is_set = F.getbit(bitmap["bits"], doc_id.bitwiseAND(63).cast("int")) == 1
-    return rows.join(F.broadcast(bitmap), (F.shiftright(doc_id, 6) == bitmap["word"]) & is_set, "left_semi")
+    is_listed = (F.shiftright(doc_id, 6) == bitmap["word"]) & is_set
+    return rows.join(F.broadcast(bitmap) if size <= BROADCAST_WORDS else growing(bitmap), is_listed, "left_semi")

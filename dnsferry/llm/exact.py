@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.llm.arrays import changes, flat_bytes, flat_lists, in_company, list_column, offsets_of, ragged
 from dnsferry.llm.blocks import WHITESPACE, text_blocks
-from dnsferry.llm.corpus import Scratch, documents, having_ids, texts_of
+from dnsferry.llm.corpus import Scratch, documents, growing, having_ids, texts_of
 from dnsferry.llm.exchange import gathered, owner_count, records
 from dnsferry.operators.skew import skew_join
 from dnsferry.storage.workspace import Workspace
@@ -38,7 +38,7 @@ def exact_duplicates(docs: DataFrame, workspace: Workspace, ignored: bytes = b""
     with Scratch(docs.sparkSession) as scratch:
         digests, count = scratch.save_counted(_digests(texts, ignored), "digests")
         suspects = having_ids(texts, suspected_duplicates(digests, count, spare_bits, scratch), scratch)
-        grouped = digests.join(_verified_groups(suspects, ignored, scratch), "doc_id", "left")
+        grouped = digests.join(growing(_verified_groups(suspects, ignored, scratch)), "doc_id", "left")
         result = grouped.select(
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
@@ -156,4 +156,4 @@ def _verified_groups(suspects: DataFrame, ignored: bytes, workspace: Workspace)
     suspects = workspace.save(suspects.mapInArrow(normalise, "doc_id long, chars int, bytes binary"), "suspects")
     keeper = F.min(F.struct(-F.col("chars"), "doc_id"))["doc_id"]
     groups = suspects.groupBy("bytes").agg(keeper.alias("keep_id"), F.count("*").alias("group_size"))
-    return skew_join(suspects, groups, "bytes").select("doc_id", "keep_id", "group_size")
+    return skew_join(suspects, growing(groups), "bytes").select("doc_id", "keep_id", "group_size")

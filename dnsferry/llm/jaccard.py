@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.llm.arrays import changes
 from dnsferry.llm.blocks import Block, text_blocks
-from dnsferry.llm.corpus import Scratch, documents, having_ids, texts_of, total
+from dnsferry.llm.corpus import Scratch, documents, growing, having_ids, texts_of, total
 from dnsferry.llm.exchange import records, shared_entries
 from dnsferry.llm.linking import Similarity, linked_components, with_both
 from dnsferry.operators.skew import skew_join
@@ -80,8 +80,9 @@ class _PrefixJoin:
         )
         similarity = Similarity(self._hub_order, self._may_link, lambda pairs: self._verified(pairs, sets))
         labels = linked_components(self._scratch.save(items, "prefixes"), similarity, self._scratch)
+        labels = skew_join(labels, labels.groupBy("component").agg(F.min("id").alias("first")), "component")
         labelled = sized.join(labels.withColumnRenamed("id", "original"), "original", "left")
-        return labelled.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
+        return labelled.select("doc_id", "n_shingles", F.coalesce("first", "original").alias("component_id"))
 
     def _sized_sets(self) -> DataFrame:
         """(doc_id, n_shingles, probed, original), where the original is the first document with the same set."""
@@ -99,7 +100,7 @@ class _PrefixJoin:
 
         schema = "doc_id long, n_shingles long, probed long, digest binary"
         sets = self._scratch.save(self._texts.mapInArrow(summarise, schema), "summaries")
-        copies = skew_join(sets, sets.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+        copies = skew_join(sets, growing(sets.groupBy("digest").agg(F.min("doc_id").alias("first"))), "digest")
         original = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
         return self._scratch.save(copies.select("doc_id", "n_shingles", "probed", original.alias("original")), "sizes")
 
@@ -132,7 +133,7 @@ class _PrefixJoin:
 
         texts = having_ids(self._texts, linkable, self._scratch)
         uses = texts.mapInArrow(explode, "doc_id long, shingle long")
-        uses = skew_join(uses, uses.groupBy("shingle").count().where("count > 1"), "shingle")
+        uses = skew_join(uses, growing(uses.groupBy("shingle").count().where("count > 1")), "shingle")
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         sets = uses.groupBy("doc_id").agg(F.count("*").alias("shared"), by_rarity.alias("shingles"))
         sets = sets.join(linkable, "doc_id").where(F.col("shared") >= self._least_overlap(F.col("n_shingles")))

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsferry.graphs.components import connected_components
-from dnsferry.llm.corpus import part_of
+from dnsferry.llm.components import between_components, merged_components, unordered
+from dnsferry.llm.corpus import growing, part_of
 from dnsferry.operators.skew import skew_join
 from dnsferry.storage.workspace import Workspace
 
@@ -36,28 +36,25 @@ class Similarity(NamedTuple):
 
 
 def linked_components(items: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """Give the stored `items` (id, keys, traits) the smallest id that links lead to, as (id, component)."""
+    """Give the stored `items` (id, keys, traits) their component, named after any member, as (id, component)."""
     # Should two profiles hash alike, both are still posted, so that costs comparisons but no link.
     items = items.select("id", "keys", "traits", F.xxhash64("keys", "traits").alias("group"))
     labels = items.select("id", F.col("id").alias("component"))
 
     tried = workspace.save(_pairs_with_hubs(items, similarity, workspace), "hub_pairs")
-    labels = _merged(labels, similarity.verified(tried), workspace)
+    labels = merged_components(labels, similarity.verified(tried), workspace)
 
     untried = _pairs_across_components(items.join(labels, "id"), similarity, workspace)
     untried, count = workspace.save_counted(untried.join(tried, ["a", "b"], "left_anti"), "other_pairs")
     if count == 0:
         return labels
-    links = similarity.verified(untried)
-    for end in ("a", "b"):
-        links = links.join(labels.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
-    return _merged(labels, links, workspace)
+    return merged_components(labels, between_components(similarity.verified(untried), labels), workspace)
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add to `pairs` (a, b) the `value` that `values` (id, value) has for each end, as value_a and value_b."""
     for end in ("a", "b"):
-        pairs = pairs.join(values.select(F.col("id").alias(end), F.col("value").alias(f"value_{end}")), end)
+        pairs = pairs.join(growing(values.select("id", "value").toDF(end, f"value_{end}")), end)
     return pairs
 
 
@@ -75,7 +72,7 @@ def _pairs_with_hubs(items: DataFrame, similarity: Similarity, workspace: Worksp
     spokes = skew_join(postings, postings.groupBy("key").agg(best.alias("hub")), "key")
     spokes = spokes.where(similarity.may_link(F.col("posting"), F.col("hub.posting")))
     group_pairs = spokes.select("group", F.col("hub.leader").alias("b")).distinct()
-    return _unordered(skew_join(items.select("group", F.col("id").alias("a")), group_pairs, "group"))
+    return unordered(skew_join(items.select("group", F.col("id").alias("a")), group_pairs, "group"))
 
 
 def _pairs_across_components(items: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
@@ -100,19 +97,4 @@ def _pairs_across_components(items: DataFrame, similarity: Similarity, workspace
     meetings = meetings.where(similarity.may_link(F.col("posting"), F.col("guest.posting")))
     pairs = meetings.select(F.col("group").alias("a"), F.col("guest.group").alias("b")).distinct()
     members = items.select(F.col("group").alias("id"), F.col("id").alias("value"))
-    return _unordered(with_both(pairs, members).select(F.col("value_a").alias("a"), F.col("value_b").alias("b")))
-
-
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _merged(labels: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
-    """The labels (id, component) after the components that `links` (a, b) connect have become one."""
-    links, count = workspace.save_counted(links.select("a", "b"), "verified")
-    if count == 0:
-        return labels
-    merges = connected_components(links, workspace)
-    merges = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    merged = skew_join(labels, merges, "component", "left")
-    return workspace.save(merged.select("id", F.coalesce("merged", "component").alias("component")), "labels")
+    return unordered(with_both(pairs, members).select(F.col("value_a").alias("a"), F.col("value_b").alias("b")))

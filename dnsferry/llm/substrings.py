@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.llm.arrays import LOW_BYTES, changes, flat_lists, ragged, stretches, windows
 from dnsferry.llm.blocks import Block, block_of, text_blocks
-from dnsferry.llm.corpus import Scratch, documents, having_ids, part_count, part_of, texts_of, total
+from dnsferry.llm.corpus import Scratch, documents, growing, having_ids, part_count, part_of, texts_of, total
 from dnsferry.llm.exchange import records, shared_entries
 from dnsferry.llm.suffixes import SuffixSorter
 from dnsferry.operators.skew import skew_join
@@ -60,7 +60,7 @@ def repeated_spans(docs: DataFrame, workspace: Workspace, length: int = 200, sha
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for each document, where `kept` holds the bytes outside its `repeated_spans`."""
-    marked = texts_of(docs).join(spans, "doc_id", "left")
+    marked = texts_of(docs).join(growing(spans), "doc_id", "left")
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
@@ -75,7 +75,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A character that is cut in part goes whole. A document that loses all its text goes, and one without spans stays
     as it is, even if its text is null.
     """
-    rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(growing(spans), "doc_id", "left")
     is_cut = F.col("spans").isNotNull()
     text = _remainder(F.when(is_cut, F.col("row.text")), F.col("spans"), _whole_characters).cast("string")
     rows = rows.withColumn("row", F.col("row").withField("text", F.when(is_cut, text).otherwise(F.col("row.text"))))
@@ -177,7 +177,7 @@ def _shared_pieces(texts: DataFrame, length: int, choices: int, scratch: Scratch
         shared = shared_entries(texts, locate, _PIECE_LAYOUT, expected, exchange)
         wanted = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "start", "size")).alias("pieces"))
         wanted = scratch.save(wanted, "wanted_pieces")
-    sources = having_ids(texts, wanted, scratch).join(wanted, "doc_id")
+    sources = having_ids(texts, wanted, scratch).join(growing(wanted), "doc_id")
     return scratch.save(sources.mapInArrow(extract, _PIECE_SCHEMA), "pieces")
 
 
@@ -209,7 +209,7 @@ def _covered(pieces: DataFrame, distinct: DataFrame, length: int, shard_bytes: i
     shard = part_of("anchor", part_count(pieces.sparkSession, total(distinct, "size"), shard_bytes)).alias("shard")
     shards = distinct.select(shard, digest, "text", "count").groupBy("shard")
     repeats = shards.applyInArrow(sort_shard, "digest binary, skip long, reach long")
-    copies = skew_join(pieces.select("doc_id", "start", digest), repeats, "digest")
+    copies = skew_join(pieces.select("doc_id", "start", digest), growing(repeats), "digest")
     return copies.selectExpr("doc_id", "start + skip AS start", "start + reach AS end")
 
 
