@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.llm.arrays import changes, flat_lists, list_column, mix, offsets_of, ragged, runs
 from dnsferry.llm.blocks import ALPHANUMERIC, Words, block_of, text_blocks
-from dnsferry.llm.corpus import Scratch, having_ids, valid_texts_of
+from dnsferry.llm.corpus import Scratch, growing, having_ids, valid_texts_of
 from dnsferry.llm.exchange import records, shared_entries
 from dnsferry.llm.features import counted
 from dnsferry.llm.linking import Similarity, linked_components, with_both
@@ -100,12 +100,12 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, matching: LineMatching
     with Scratch(docs.sparkSession) as scratch:
         occurrences, count = scratch.save_counted(_occurrences(texts, matching), "lines")
         labels = _similar_lines(texts, occurrences, count, matching, scratch)
-        grouped = occurrences.join(labels, "id", "left").select(
+        grouped = occurrences.join(growing(labels), "id", "left").select(
             F.coalesce("component", "id").alias("group"), F.struct("doc_id", "line").alias("place")
         )
         firsts = grouped.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("count"))
-        later = skew_join(grouped, firsts.where("count > 1"), "group").where("place != first").select("place.*")
-        removed = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
+        later = skew_join(grouped, growing(firsts.where("count > 1")), "group").where("place != first")
+        removed = later.select("place.*").groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
         return workspace.save(removed, "repeated_lines")
 
 
@@ -124,7 +124,7 @@ def without_repeated_lines(docs: DataFrame, workspace: Workspace, matching: Line
             columns = {"n_lines": np.diff(offsets), "removed": rows["removed"], "text": pc.binary_join(remaining, "\n")}
             yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
 
-    marked = valid_texts_of(docs).join(repeated_lines(docs, workspace, matching), "doc_id", "left")
+    marked = valid_texts_of(docs).join(growing(repeated_lines(docs, workspace, matching)), "doc_id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.mapInArrow(rewrite, "doc_id long, n_lines long, removed array<long>, text string")
 
@@ -184,11 +184,11 @@ def _similar_lines(
     with Scratch(texts.sparkSession) as exchange:
         distinct = exchange.save(occurrences.select("id", "simhash").distinct(), "distinct_lines")
         met = shared_entries(distinct, blocks, _BLOCK_LAYOUT, count * matching.blocks, exchange).select("id").distinct()
-        wanted = skew_join(occurrences, met, "id", "left_semi").groupBy("id")
+        wanted = skew_join(occurrences, growing(met), "id", "left_semi").groupBy("id")
         wanted = wanted.agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
         wanted = scratch.save(wanted.select("id", "copies", "first.*"), "wanted_lines")
     sources = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    sources = having_ids(texts, wanted, scratch).join(sources, "doc_id")
+    sources = having_ids(texts, wanted, scratch).join(growing(sources), "doc_id")
     schema = "id long, value string, simhash array<long>, keys array<long>"
     lines = scratch.save(sources.mapInArrow(fetch, schema), "candidates")
 
