@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dnsferry.llm.arrays import changes, flat_lists, list_column, mix, offsets_of, ragged, runs
 from dnsferry.llm.blocks import ALPHANUMERIC, Words, block_of, text_blocks
 from dnsferry.llm.corpus import Scratch, growing, having_ids, valid_texts_of
+from dnsferry.llm.edits import within_edits
 from dnsferry.llm.exchange import records, shared_entries
 from dnsferry.llm.features import counted
 from dnsferry.llm.linking import Similarity, linked_components, with_both
@@ -192,12 +193,21 @@ def _similar_lines(
     schema = "id long, value string, simhash array<long>, keys array<long>"
     lines = scratch.save(sources.mapInArrow(fetch, schema), "candidates")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        allowed = matching.allowed_edits(F.length("value_a"), F.length("value_b"))
-        distance = F.call_function("levenshtein", F.col("value_a"), F.col("value_b"), allowed)
-        return with_both(pairs, lines).where(distance >= 0)
-
     traits = F.struct(F.length("value").alias("length"), "simhash", "copies").alias("traits")
     items = scratch.save(lines.join(wanted, "id").select("id", "keys", traits), "items")
-    similarity = Similarity(lambda posting: -posting["traits"]["copies"], matching.may_link, verified)
+    similarity = Similarity(
+        hub_order=lambda posting: -posting["traits"]["copies"],
+        may_link=matching.may_link,
+        verified=lambda pairs: _close_pairs(with_both(pairs, lines), matching),
+    )
     return linked_components(items, similarity, scratch)
+
+
+def _close_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["value_a"].to_pylist(), batch["value_b"].to_pylist()
+            yield batch.select(["a", "b"]).filter(within_edits(*texts, batch["allowed"].to_numpy()))
+
+    allowed = matching.allowed_edits(F.length("value_a"), F.length("value_b"))
+    return pairs.withColumn("allowed", allowed).mapInArrow(verify, "a long, b long")
