@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsferry.operators import events, routing
-from dnsferry.reports import exports, quality, sketches, threats, traffic
+from dnsferry.reports import adoption, exports, quality, sketches, threats, traffic
 from dnsferry.sources.directory import read_identities, read_tenant_map
 from dnsferry.sources.landing import Landing
 from dnsferry.sources.tables import Tables
@@ -23,7 +23,8 @@ def validate_tenant_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the identity export's CSV files before a run, and store the rows that need attention."""
     landing = Landing(spark, data_dir)
-    return landing.workspace.save(quality.identity_problems(read_identities(spark, landing.identities())), "report")
+    identities = read_identities(spark, landing.identities(), multiline=True)
+    return landing.workspace.save(quality.identity_problems(identities), "report")
 
 
 def reconcile_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,18 @@ def tenant_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.spikes(tenant_hourly_traffic(spark, data_dir))
 
 
+def deployment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each tenant, day by day, how many of its origins use the service, have dropped out or never started."""
+    tables = Tables(spark, data_dir)
+    return adoption.coverage(tables["dns_logs"], tables.origin_tenants())
+
+
+def rank_domain_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's complete list of names and parent domains, ranked by the clients that ask for them."""
+    tables = Tables(spark, data_dir)
+    return tables.workspace.save(adoption.popularity(tables["dns_logs"], tables.workspace), "popularity")
+
+
 def top_domains_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten sites and services that each tenant uses most."""
     tables = Tables(spark, data_dir)
