@@ -1,19 +1,25 @@
-"""The command line: `dnsferry [COMMAND] key=value ...`. Without a command, the logs are delivered."""
+"""The command line: `dnsferry [COMMAND] key=value ...`. Without a command, the logs are delivered.
+
+Commands that replace files take discard=MODULE:FUNCTION. That function of yours gets the paths of the replaced
+files, and must take them out of the tenants' folders. The command itself deletes none of them.
+"""
 
 from __future__ import annotations
 
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from textwrap import indent
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dnsferry.catalog import all_queries
 from dnsferry.functions.times import on_days
+from dnsferry.operators.routing import origin_devices
 from dnsferry.plans.audit import audit
 from dnsferry.plans.backfill import backfill
 from dnsferry.plans.compaction import compact
@@ -22,17 +28,21 @@ from dnsferry.plans.conversion import convert_lines
 from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.plans.merges import IdentityTable, LookupTotals
 from dnsferry.plans.replay import replay_quarantine
+from dnsferry.plans.rerouting import move_rerouted_orgs
 from dnsferry.plans.variants import deliver_both_feeds, deliver_by_granular_origin, recover_unmatched
 from dnsferry.session import open_session
-from dnsferry.sources.directory import read_identities
+from dnsferry.sources.directory import read_identities, read_tenant_map, salvage_identities
 from dnsferry.sources.inbox import read_lines
 from dnsferry.sources.logs import read_parquet_logs
-from dnsferry.storage.deliveries import DeliveryStore, Run
+from dnsferry.storage.deliveries import DeliveryStore
+from dnsferry.storage.files import Discard
+from dnsferry.storage.runs import Run
 from dnsferry.storage.standing import superseded_versions
 from dnsferry.streaming.base import InboxStream
 from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
 from dnsferry.streaming.first_seen import FirstCopyStream
+from dnsferry.streaming.silences import SilenceStream
 from dnsferry.streaming.windows import BurstStream, SessionStream
 
 _USAGE_ERROR = 2
@@ -61,6 +71,7 @@ def _deliver(arguments: Arguments) -> None:
     [input_logs_format=parquet] [line_end=lf|crlf] [processing_day=] [run_name=] [spark_master=]
     [service_name=] [source_name=] [metric_prefix=] [clock=12|24] [check_tenant_map=true]
     [honour_exclusions=false] [merge_doubles=false] [keep_outcomes=false]
+    [layout=keyed|plain|in-place] [multiline_identities=false] [discard=]
     """
     with _job(arguments) as job:
         _announce(job.run())
@@ -85,10 +96,12 @@ def _deliver_records(arguments: Arguments) -> None:
 def _backfill(arguments: Arguments) -> None:
     """Deliver each day of a range as a run of its own, skipping finished days.
 
-    first_day= last_day= [again=false]
+    first_day= last_day= [again=true discard=]
     """
     arguments.require("first_day", "last_day")
     first, last, again = arguments.day("first_day"), arguments.day("last_day"), arguments.switch("again")
+    if again:
+        arguments.require("discard")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     with _job(arguments) as job:
         print(f"Ran {len(backfill(job, days, again=again))} of {len(days)} days.")
@@ -105,7 +118,11 @@ def _recover(arguments: Arguments) -> None:
 
 
 def _replay(arguments: Arguments) -> None:
-    """Repair and deliver the quarantined events of the output location."""
+    """Repair and deliver the quarantined events of the output location.
+
+    discard=
+    """
+    arguments.require("discard")
     with _job(arguments) as job:
         _announce(replay_quarantine(job))
 
@@ -123,11 +140,31 @@ def _stream(arguments: Arguments) -> None:
 def _compact(arguments: Arguments) -> None:
     """Merge the small files in each device's folder of one day.
 
-    output_logs_location= processing_day=
+    output_logs_location= processing_day= discard=
     """
-    output, _ = arguments.require("output_logs_location", "processing_day")
-    day = arguments.day("processing_day")
-    _announce(compact(DeliveryStore(_session(arguments), output), day))
+    output, *_ = arguments.require("output_logs_location", "processing_day", "discard")
+    day, discard = arguments.day("processing_day"), _discard(arguments)
+    _announce(compact(DeliveryStore(_session(arguments), output, discard), day))
+
+
+def _move(arguments: Arguments) -> None:
+    """Move stored events to the routes of a corrected tenant map. Their runs must have had keep_outcomes=true.
+
+    output_logs_location= org_tenant_file_location= discard=
+    """
+    output, tenants, _ = arguments.require("output_logs_location", "org_tenant_file_location", "discard")
+    discard, spark = _discard(arguments), _session(arguments)
+    runs = move_rerouted_orgs(DeliveryStore(spark, output, discard), read_tenant_map(spark, tenants))
+    print(f"Moved events of {len(runs)} days.")
+
+
+def _salvage(arguments: Arguments) -> None:
+    """Read a damaged identity export line by line, and store its rows as Parquet with the damage of each.
+
+    identities_file_location= result=
+    """
+    export, result = arguments.require("identities_file_location", "result")
+    salvage_identities(_session(arguments), export).write.parquet(result)
 
 
 def _audit(arguments: Arguments) -> None:
@@ -170,23 +207,23 @@ def _convert(arguments: Arguments) -> None:
 def _merge_totals(arguments: Arguments) -> None:
     """Merge one complete delivery day of Parquet logs into the standing table of collapsed lookups.
 
-    input_logs_location= table_location= delivery_day=
+    input_logs_location= table_location= delivery_day= [discard=]
     """
     path, table, _ = arguments.require("input_logs_location", "table_location", "delivery_day")
     day, spark = arguments.day("delivery_day"), _session(arguments)
     lookups = read_parquet_logs(spark, path, "batch_hour")
-    merged = LookupTotals(spark, table).merge(day, lookups.where(on_days(lookups["batch_hour"], [day])))
+    lookups = lookups.where(on_days(lookups["batch_hour"], [day]))
+    merged = LookupTotals(spark, table, _discard(arguments)).merge(day, lookups)
     print("The day is merged." if merged else "The day was merged before.")
 
 
 def _merge_identities(arguments: Arguments) -> None:
     """Merge an identity export into the standing table, marking what was added, changed and removed.
 
-    identities_file_location= table_location=
+    identities_file_location= table_location= [multiline_identities=false] [discard=]
     """
-    export, table = arguments.require("identities_file_location", "table_location")
-    spark = _session(arguments)
-    merged = IdentityTable(spark, table).merge(read_identities(spark, export))
+    _, table = arguments.require("identities_file_location", "table_location")
+    merged = IdentityTable(_session(arguments), table, _discard(arguments)).merge(_identities(arguments))
     print("The export is merged." if merged else "The export was merged before.")
 
 
@@ -200,6 +237,18 @@ def _watch(arguments: Arguments) -> None:
     _follow(kind(_session(arguments), inbox, home), arguments)
 
 
+def _watch_devices(arguments: Arguments) -> None:
+    """Follow an inbox of Parquet logs, and note in the checkpoint location when a device falls silent or recovers.
+
+    input_logs_location= identities_file_location= org_tenant_file_location= checkpoint_location= [once=false]
+    [multiline_identities=false] [discard=]
+    """
+    inbox, tenants, home = arguments.require("input_logs_location", "org_tenant_file_location", "checkpoint_location")
+    spark = _session(arguments)
+    devices = origin_devices(_identities(arguments), read_tenant_map(spark, tenants))
+    _follow(SilenceStream(spark, inbox, home, devices, discard=_discard(arguments)), arguments)
+
+
 def _query(arguments: Arguments) -> None:
     """Run a query over a folder of tables, and store its result as Parquet or show its first rows.
 
@@ -233,15 +282,27 @@ def _session(arguments: Arguments) -> SparkSession:
 
 
 def _job(arguments: Arguments) -> DeliveryJob:
-    config = RunConfig.from_arguments(arguments)
-    return DeliveryJob(_session(arguments), config)
+    config, discard, spark = RunConfig.from_arguments(arguments), _discard(arguments), _session(arguments)
+    return DeliveryJob(spark, config, DeliveryStore(spark, config.output, discard, config.layout))
+
+
+def _identities(arguments: Arguments) -> DataFrame:
+    [export] = arguments.require("identities_file_location")
+    return read_identities(_session(arguments), export, arguments.switch("multiline_identities"))
+
+
+def _discard(arguments: Arguments) -> Discard | None:
+    try:
+        return pkgutil.resolve_name(arguments["discard"]) if arguments.get("discard") else None
+    except (ValueError, ImportError, AttributeError) as error:
+        raise UsageError(f"discard must name a function as MODULE:FUNCTION: {error}") from error
 
 
 def _follow(stream: InboxStream, arguments: Arguments) -> None:
     if arguments.switch("once"):
         stream.catch_up()
     else:
-        stream.start().awaitTermination()
+        stream.follow()
 
 
 def _announce(run: Run | None) -> None:
@@ -257,12 +318,15 @@ _COMMANDS: dict[str, Callable[[Arguments], None]] = {
     "replay": _replay,
     "stream": _stream,
     "compact": _compact,
+    "move": _move,
+    "salvage": _salvage,
     "audit": _audit,
     "superseded": _superseded,
     "convert": _convert,
     "merge-totals": _merge_totals,
     "merge-identities": _merge_identities,
     "watch": _watch,
+    "watch-devices": _watch_devices,
     "query": _query,
     "queries": _queries,
     "help": _help,

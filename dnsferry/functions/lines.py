@@ -9,8 +9,7 @@ DNS_PORT = 53
 MAX_LINES_PER_FILE = 1_000_000
 
 _RECORD_START = r"\A[+-]?\d{4,}-\d\d-\d\dT\d\d:\d\d:\d\d,"
-_RECORD_END = rf",{DNS_PORT},[01]\z"
-_WHOLE_RECORD = rf"(?s){_RECORD_START}.*,\d+,\d+,\d+,[^,]*{_RECORD_END}"
+_RECORD = rf"(?s){_RECORD_START}.*,\d+,\d+,\d+,[^,]*,{DNS_PORT},[01](?=\n|\z)"
 
 
 def printed(text: Column) -> Column:
@@ -40,14 +39,9 @@ def starts_record(line: Column) -> Column:
     return line.rlike(_RECORD_START)
 
 
-def ends_record(line: Column) -> Column:
-    """Whether a line of a delivered file ends with an event's last fields."""
-    return line.rlike(_RECORD_END)
-
-
-def is_whole_record(line: Column) -> Column:
-    """Whether a text holds all eight fields of an event."""
-    return line.rlike(_WHOLE_RECORD)
+def leading_record(text: Column) -> Column:
+    """The most lines at the start of a text that hold the eight fields of an event; null if none do."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
 def parsed_fields(record: Column) -> list[Column]:

@@ -113,8 +113,8 @@ def merged_outcomes_of(
             F.sum("qname_count").alias("event_count"),
         )
     )
-    failures = normalize(enrich(events.where(feed.failure_reason().isNotNull()), recipients), feed, style)
-    return failures.unionByName(merged, allowMissingColumns=True)
+    failures = enrich(events.where(feed.failure_reason().isNotNull()), recipients)
+    return normalize(failures, feed, style, keep=within).unionByName(merged, allowMissingColumns=True)
 
 
 def delivered(outcomes: DataFrame, *, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:

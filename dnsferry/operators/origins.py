@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dnsferry.storage.workspace import Workspace
+
 # The origin types, from the most to the least granular.
 TYPES_BY_GRANULARITY = (36, 34, 9, 11, 7, 5, 19, 24, 3, 15, 28, 30, 21, 13, 32, 1, 17, 22, 26)
 BUILT_IN_RANKS = {origin_type: rank for rank, origin_type in enumerate(TYPES_BY_GRANULARITY)}
 
-# A ranking up to this size becomes part of the plan, which spares the records a shuffle.
-MAX_INLINE_RANKS = 256
-
 
 def type_rank(origin_type: Column, ranks: Mapping[int, int] = BUILT_IN_RANKS) -> Column:
     """The rank of an origin type, lower being more specific; null for one that isn't ranked."""
@@ -31,18 +30,20 @@ def pick_origins(records: DataFrame, ranks: Mapping[int, int] = BUILT_IN_RANKS)
     return _with_choice(records.withColumn("best", F.array_min(candidates)))
 
 
-def pick_origins_by_table(records: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_RANKS) -> DataFrame:
-    """`pick_origins` by a table of unique `origin_type` and `granularity`. Each record needs its own `record_id`."""
-    ranking = ranking.select("origin_type", "granularity")
-    leading_rows = ranking.take(max_inline + 1)
-    if len(leading_rows) <= max_inline:
-        return pick_origins(records, dict(leading_rows))
+def pick_origins_by_table(records: DataFrame, ranking: DataFrame, workspace: Workspace) -> DataFrame:
+    """`pick_origins` by a table of unique `origin_type` and `granularity`, of any size.
 
-    entries = records.select("record_id", F.posexplode("origins").alias("at", "entry"))
-    ranked = entries.join(ranking, F.col("entry.origin_type") == F.col("origin_type"), "left")
-    candidate = _candidate(F.col("granularity"), F.col("at"), F.col("entry"))
-    best = ranked.groupBy("record_id").agg(F.min(candidate).alias("best"))
-    return _with_choice(records.join(best, "record_id", "left"))
+    The choice depends only on the types of a record's entries, so it is made once for each distinct list of types.
+    These are stored, and Spark broadcasts them if their true size allows it.
+    """
+    records = records.withColumn("types", F.col("origins.origin_type"))
+    entries = records.select("types").distinct().select("types", F.posexplode("types").alias("position", "origin_type"))
+    ranked = entries.join(ranking.select("origin_type", "granularity"), "origin_type", "left")
+    choices = ranked.groupBy("types").agg(F.min(F.struct("granularity", "position")).alias("choice"))
+    rank, position = F.col("choice.granularity"), F.col("choice.position")
+    best = F.when(position.isNotNull(), _candidate(rank, position, F.get("origins", position)))
+    chosen = records.join(workspace.save(choices, "choices"), "types", "left")
+    return _with_choice(chosen.withColumn("best", best)).drop("types", "choice")
 
 
 def _candidate(rank: Column, position: Column, entry: Column) -> Column:

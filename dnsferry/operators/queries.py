@@ -71,7 +71,7 @@ def most_granular_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_granular_origin_custom_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the preferred origin of each record by the caller's own ranking of types."""
     tables = Tables(spark, data_dir)
-    picked = origins.pick_origins_by_table(tables["origin_records"], tables["origin_ranks"])
+    picked = origins.pick_origins_by_table(tables["origin_records"], tables["origin_ranks"], tables.workspace)
     return picked.select("record_id", "status", "origin_id", "origin_type", "granularity")
 
 
@@ -79,7 +79,7 @@ def _directory_from_csv(landing: Landing) -> list[DataFrame]:
     spark = landing.spark
     return together(
         spark,
-        lambda: directory.read_identities(spark, landing.identities()),
+        lambda: directory.read_identities(spark, landing.identities(), multiline=True),
         lambda: directory.read_tenant_map(spark, landing.tenant_map()),
     )
 

@@ -6,6 +6,8 @@ that it measures, and splits hot keys when it has to shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,17 @@ def org_routes(identities: DataFrame, tenant_map: DataFrame) -> DataFrame:
     )
 
 
+def first_routes(tenant_map: DataFrame) -> DataFrame:
+    """The route of each org_key that has a line."""
+    lines = tenant_map.groupBy(org_number(F.col("org_id")).alias("org_key")).agg(_first_line().alias("first_line"))
+    return lines.where(F.col("org_key").isNotNull()).select("org_key", *_route_of_first_line())
+
+
+def on_routes(routes: Sequence[Sequence[str]]) -> Column:
+    """Whether a row's tenant_id and device_id are one of some pairs."""
+    return F.array(*ROUTE).isin([F.lit(list(route)) for route in routes])
+
+
 def recipients(identities: DataFrame, tenant_map: DataFrame) -> DataFrame:
     """The `subscribed` identities that can match a lookup, with `origin_number`, `org_key` and the route.
 

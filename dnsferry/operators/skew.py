@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-# Up to this many rows are no burden to a task, even if all of them have one key.
-_SMALL_OUTPUT_ROWS = 1_000_000
+from pyspark.sql import functions as F
 
 
 def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -21,13 +19,24 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def by_folder(rows: DataFrame, folder: Sequence[str], row_count: int) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few files, without giving any task a large one.
+def by_folder(rows: DataFrame, folder: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few files, without giving any task a large one."""
+    return rows.hint("rebalance", *folder)
+
+
+def meetings(members: DataFrame, key: Sequence[str], tile_size: int = 1000) -> DataFrame:
+    """Bring the rows of each key together, as the key and the structs `one` and `other` of their other columns.
 
-    Rebalancing splits and merges partitions by size. A small output needs no splitting, and its cost lies in
-    opening files, so that is spread over all cores instead.
+    Each two rows meet once, the lesser as `one`. A crowded key is cut into tiles, which spreads it over many tasks.
+    A filter on the result becomes part of the join, so that only the pairs which pass it are ever made.
     """
-    return rows.hint("rebalance", *folder) if row_count > _SMALL_OUTPUT_ROWS else over_all_cores(rows, *folder)
+    sizes = members.groupBy(*key).count().where(F.col("count") > 1)
+    member = F.struct(*(name for name in members.columns if name not in key))
+    tiled = skew_join(members, sizes.select(*key, F.ceil(F.col("count") / tile_size).alias("tiles")), list(key))
+    hosts = tiled.select(*key, F.pmod(F.xxhash64(member), "tiles").alias("tile"), member.alias("one"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    guests = tiled.select(*key, every_tile, member.alias("other"))
+    return hosts.join(guests, [*key, "tile"]).where(F.col("one") < F.col("other")).drop("tile")
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.times import on_days, utc_day
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.storage.deliveries import DELIVERIES, METRICS, OUTCOMES, QUARANTINE, Run
+from dnsferry.storage.layouts import DELIVERIES, METRICS, OUTCOMES, QUARANTINE
+from dnsferry.storage.runs import Run
 
 
 def delivery_days(logs: DataFrame) -> list[date]:
@@ -25,6 +26,8 @@ def backfill(job: DeliveryJob, days: Sequence[date], *, again: bool = False, day
     run once more, and each replaces its own earlier output. Up to `days_per_pass` days share a pass over
     the logs, which is also the most work that a stop can cost.
     """
+    if again:
+        job.store.require_discard()
     pending = {}
     for day in days:
         earlier, name = job.store.series(f"backfill-{day}")

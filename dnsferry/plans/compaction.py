@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dnsferry.functions.lines import MAX_LINES_PER_FILE
 from dnsferry.operators.routing import ROUTE
 from dnsferry.session import measured
-from dnsferry.storage.deliveries import DELIVERIES, DeliveryStore, Run
+from dnsferry.storage.deliveries import DeliveryStore
+from dnsferry.storage.layouts import DELIVERIES
+from dnsferry.storage.runs import Run
 from dnsferry.storage.workspace import Workspace
 
 
@@ -23,6 +25,7 @@ def compact(store: DeliveryStore, day: date, lines_per_file: int = MAX_LINES_PER
     Lines are numbered through a folder from the line counts of its files, and its new files are dealt out
     to the tasks in turn. A large tenant is thus written by many tasks, and never sorted or counted by one.
     """
+    store.require_discard()
     earlier, name = store.series(f"compaction-{day}")
     sources = store.live_runs(DELIVERIES, day)
     if not sources or sources == earlier[-1:]:

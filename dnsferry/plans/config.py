@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import TypeVar
 
 from dnsferry.operators.feeds import TEXT, TYPED, Feed
 from dnsferry.operators.metrics import MetricTags
-from dnsferry.storage.deliveries import Run
+from dnsferry.storage.layouts import LAYOUTS
 
 _Meaning = TypeVar("_Meaning")
 
@@ -73,8 +73,10 @@ class RunConfig:
     Attributes:
         log_format: exactly 'parquet' selects the typed feed, anything else the text feed.
         line_end: what ends a line of the text feed.
-        processing_day: the day folder that receives the files.
-        run_name: tells runs apart. By default, equal inputs on the same day are the same run.
+        processing_day: the day folder that receives the files; by default the UTC day on which the run first starts.
+        run_name: tells runs apart. By default, starts with equal locations and unchanged log files are one run.
+        layout: how a new output location lays its files out, one of `LAYOUTS`.
+        multiline_identities: let quoted values of the export span lines. Its files then can't be split or salvaged.
         check_tenant_map: stop if the tenant map has an org id that is no 32-bit integer.
         honour_exclusions: leave out the organisations in `excluded.csv` beside the identities.
         merge_doubles: deliver each event once per device and label. Replays and runs over both feeds ignore it.
@@ -88,8 +90,10 @@ class RunConfig:
     output: str
     log_format: str = PARQUET
     line_end: str = "\n"
-    processing_day: date = field(default_factory=utc_today)
+    processing_day: date | None = None
     run_name: str | None = None
+    layout: str | None = None
+    multiline_identities: bool = False
     check_tenant_map: bool = False
     honour_exclusions: bool = False
     merge_doubles: bool = False
@@ -107,8 +111,10 @@ class RunConfig:
             output,
             log_format=arguments.get("input_logs_format", PARQUET),
             line_end=arguments.choice("line_end", {"lf": "\n", "crlf": "\r\n"}, "\n"),
-            processing_day=arguments.day("processing_day") or utc_today(),
+            processing_day=arguments.day("processing_day"),
             run_name=arguments.get("run_name"),
+            layout=arguments.choice("layout", {name: name for name in LAYOUTS}, None),
+            multiline_identities=arguments.switch("multiline_identities"),
             check_tenant_map=arguments.switch("check_tenant_map", default=True),
             honour_exclusions=arguments.switch("honour_exclusions"),
             merge_doubles=arguments.switch("merge_doubles"),
@@ -126,8 +132,8 @@ class RunConfig:
     def feed(self) -> Feed:
         return TYPED if self.log_format == PARQUET else TEXT
 
-    def run(self, kind: str, *other_inputs: str) -> Run:
-        """The run that this configuration stands for in a job of the given kind."""
-        inputs = (self.logs, self.log_format, self.identities, self.tenants, *other_inputs)
+    def schedule(self, kind: str, *other_inputs: str) -> str:
+        """What the names of all runs begin with that this configuration starts in a job of the given kind."""
+        inputs = (self.logs, self.log_format, self.identities, self.tenants, str(self.processing_day), *other_inputs)
         digest = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:12]
-        return Run(self.run_name or f"{kind}-{self.processing_day}-{digest}", self.processing_day)
+        return f"{kind}-{digest}-"

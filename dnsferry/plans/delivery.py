@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsferry.functions.ids import org_number
@@ -16,14 +18,15 @@ from dnsferry.functions.lines import MAX_LINES_PER_FILE, delivery_line, line_bre
 from dnsferry.operators import events, metrics, routing
 from dnsferry.operators.feeds import TYPED
 from dnsferry.operators.skew import by_folder
-from dnsferry.plans.config import Arguments, RunConfig, UsageError
+from dnsferry.plans.config import Arguments, RunConfig, UsageError, utc_today
 from dnsferry.session import measured, together, tune
 from dnsferry.sources import directory
-from dnsferry.sources.logs import read_log_lines, read_parquet_logs, split_log_lines
-from dnsferry.storage.deliveries import DeliveryStore, Run, Staging
+from dnsferry.sources.logs import files_digest, read_log_lines, read_parquet_logs, split_log_lines
+from dnsferry.storage.deliveries import DeliveryStore, Staging
+from dnsferry.storage.runs import Run
 from dnsferry.storage.workspace import Workspace
 
-_FOLDER = ("run", *routing.ROUTE)
+FOLDER = ("run", *routing.ROUTE)
 
 _log = logging.getLogger(__name__)
 
@@ -39,25 +42,43 @@ class DeliveryJob:
     `with job:`, an error is published as a failure metric before it goes on to the caller.
     """
 
-    def __init__(self, spark: SparkSession, config: RunConfig, store: DeliveryStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: RunConfig,
+        store: DeliveryStore | None = None,
+        clock: Callable[[], date] = utc_today,
+    ):
         self.spark = tune(spark)
         self.config = config
-        self.store = store or DeliveryStore(spark, config.output)
+        self.store = store or DeliveryStore(spark, config.output, layout=config.layout)
+        self.day = config.processing_day or clock()
         self._started = time.monotonic()
         self._workspace: Workspace | None = None
 
     def run(self) -> Run:
-        """Deliver the logs. Starting a stopped run again completes it, and a finished one is left alone."""
-        run = self.config.run("delivery")
+        """Deliver all that lies at the log location, unless a finished run has delivered these very files."""
+        run = self.begin("delivery")
         if self.is_done(run):
             return run
         recipients = self.recipients()
         self.publish(run.claim(self.outcomes(self.lookups(), recipients)), [run])
         return run
 
+    def begin(self, kind: str, *other_inputs: str, other_logs: Sequence[str] = ()) -> Run:
+        """The run that this start stands for, which is named after its locations and the log files that lie there.
+
+        A stopped run of the same schedule is completed first, even if the logs have changed or gone since.
+        """
+        schedule = self.config.schedule(kind, *other_inputs, *other_logs)
+        self.store.resume_all(schedule)
+        inputs = files_digest(self.spark, self.config.logs, *other_logs)
+        run = Run(self.config.run_name or f"{schedule}{inputs or 'without-logs'}", self.day, inputs=inputs)
+        return run if self.config.processing_day else replace(run, day=self.store.first_day(run))
+
     def is_done(self, run: Run) -> bool:
         """Whether nothing is left to compute for a run, because an earlier attempt got far enough."""
-        if done := self.store.resume(run.name):
+        if done := self.store.resume(run):
             _log.warning("The run %s keeps the output of its earlier attempt; the logs aren't read again", run.name)
         return done
 
@@ -104,17 +125,13 @@ class DeliveryJob:
         The outcomes are stored once, so the logs are read and shuffled once for all outputs. `set_aside`
         names a kind of unusable input and gives its rows.
         """
-        outcomes, observation = measured(
-            outcomes,
-            lines=F.count("event_time"),
-            failures=F.count("reason"),
-            most_breaks=F.max(line_breaks(F.col("label")) + line_breaks(F.col("domain"))),
-        )
+        outcomes, observation = measured(outcomes, classes=line_classes(), failures=F.count("reason"))
         with self.store.publishing(runs) as staging:
-            outcomes = staging.save_outcomes(outcomes, runs, publish=self.config.keep_outcomes)
+            kept = self.config.keep_outcomes
+            outcomes = staging.save_outcomes(outcomes, runs) if kept else self.save(outcomes, "outcomes")
             seen = observation.get
             writes = [
-                partial(_stage_lines, staging, outcomes, seen["lines"], seen["most_breaks"]),
+                partial(stage_lines, staging, outcomes, seen["classes"]),
                 partial(_stage_failures, staging, outcomes, seen["failures"]),
                 lambda: self._stage_metrics(staging, metrics.org_metrics(outcomes, within=["run", "day"])),
             ]
@@ -126,7 +143,7 @@ class DeliveryJob:
 
     def report_failure(self) -> None:
         """Publish that a run failed, as far as the output location still allows."""
-        run = Run(f"failure-{uuid4().hex}", self.config.processing_day)
+        run = Run(f"failure-{uuid4().hex}", self.day)
         try:
             with self.store.publishing([run]) as staging:
                 self._stage_metrics(staging, run.claim(metrics.service_metric(self.spark, metrics.RUN_FAILURES, 1)))
@@ -144,7 +161,8 @@ class DeliveryJob:
 
     def _identities(self, path: str) -> DataFrame:
         excluded = directory.read_exclusions(self.spark, path) if self.config.honour_exclusions else None
-        return routing.without_excluded(directory.read_identities(self.spark, path), excluded)
+        identities = directory.read_identities(self.spark, path, self.config.multiline_identities)
+        return routing.without_excluded(identities, excluded)
 
     def _tenant_map(self) -> DataFrame:
         tenant_map = directory.read_tenant_map(self.spark, self.config.tenants)
@@ -162,13 +180,29 @@ def deliver_from_arguments(spark: SparkSession, words: Iterable[str]) -> Run:
         return job.run()
 
 
-def _stage_lines(staging: Staging, outcomes: DataFrame, count: int, most_breaks: int) -> None:
-    if count:
-        lines = outcomes.where(F.col("reason").isNull()).withColumn("line", delivery_line())
-        # A line break inside a value starts another line, which counts towards the limit of a file.
-        staging.write_lines(by_folder(lines, _FOLDER, count), max(1, MAX_LINES_PER_FILE // (1 + most_breaks)))
+def line_classes() -> Column:
+    """An aggregate over outcomes that has a bit for each power of two to which an event's lines round up."""
+    return F.zeroifnull(F.bit_or(F.when(F.col("reason").isNull(), _room_in_lines())))
+
+
+def stage_lines(staging: Staging, outcomes: DataFrame, classes: int) -> None:
+    """Write the delivered events, given their `line_classes`.
+
+    A line break inside a value starts another line, which counts towards the limit of a file. Such events go to files
+    of their own, with others of about their length, so they never make anybody's ordinary files smaller.
+    """
+    lines = outcomes.where(F.col("reason").isNull()).withColumn("line", delivery_line())
+    for room in (1 << bit for bit in range(classes.bit_length()) if classes >> bit & 1):
+        alike = lines.where(_room_in_lines() == room)
+        staging.write_lines(by_folder(alike, FOLDER), max(1, MAX_LINES_PER_FILE // room))
+
+
+def _room_in_lines() -> Column:
+    """The lines of an event, rounded up to a power of two."""
+    breaks = line_breaks(F.col("label")) + line_breaks(F.col("domain"))
+    return F.when(breaks == 0, 1).otherwise(F.pow(2, F.length(F.bin(breaks)))).cast("bigint")
 
 
 def _stage_failures(staging: Staging, outcomes: DataFrame, count: int) -> None:
     if count:
-        staging.write_failures(by_folder(events.failed(outcomes, before=["run", "day"]), _FOLDER, count))
+        staging.write_failures(by_folder(events.failed(outcomes, before=["run", "day"]), FOLDER))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -22,6 +23,6 @@ def job_over(landing: Landing, logs: str = "dns_logs", identities: str = "identi
 
 
 def job_in(landing: Landing, config: RunConfig) -> DeliveryJob:
-    """A job whose output lies in the landing's own workspace, where replaced files can be deleted at once."""
-    store = DeliveryStore(landing.spark, config.output, discard=landing.workspace.discard)
-    return DeliveryJob(landing.spark, config, store)
+    """A job over a landing's files. Its output lies in the same workspace, where replaced files can go at once."""
+    store = DeliveryStore(landing.spark, config.output, landing.workspace.discard, config.layout)
+    return DeliveryJob(landing.spark, replace(config, multiline_identities=True), store)

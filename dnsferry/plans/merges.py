@@ -16,8 +16,14 @@ _IDENTITY_VALUES = ["label", "origin_type_id"]
 
 
 class LookupTotals(StandingTable):
-    """Every distinct lookup so far, with its latest time, its count and the first and last day that brought it."""
+    """Every distinct lookup so far, with its latest time, its count and the first and last day that brought it.
 
+    A day is stored as a part of its own, and parts are added up when the table is read. Whenever `PARTS_PER_FOLD`
+    parts hold equally many days, they are folded into one. So most merges touch no history, and both the number of
+    parts and the rewrites of a row grow with the logarithm of the days.
+    """
+
+    PARTS_PER_FOLD = 6
     SCHEMA = (
         "handling string, categories array<int>, qname string, origin_id bigint, "
         "ts timestamp, qname_count bigint, first_day date, last_day date"
@@ -26,6 +32,9 @@ class LookupTotals(StandingTable):
     def __init__(self, spark: SparkSession, location: str, discard: Discard | None = None):
         super().__init__(spark, location, self.SCHEMA, discard)
 
+    def read(self) -> DataFrame:
+        return _added_up(super().read())
+
     def merged_days(self) -> list[date]:
         return [date.fromisoformat(day) for day in self.notes().get("days", [])]
 
@@ -41,13 +50,11 @@ class LookupTotals(StandingTable):
             F.lit(day).alias("first_day"),
             F.lit(day).alias("last_day"),
         )
-        totals = self.read().unionByName(arrivals).groupBy(*TYPED.group_columns).agg(
-            F.max("ts").alias("ts"),
-            F.sum("qname_count").alias("qname_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-        self.update(totals, days=[merged.isoformat() for merged in sorted([*merged_days, day])])
+        sizes = [*self.notes().get("days_per_part", []), 1]
+        while sizes[-self.PARTS_PER_FOLD :] == sizes[-1:] * self.PARTS_PER_FOLD:
+            sizes[-self.PARTS_PER_FOLD :] = [sizes[-1] * self.PARTS_PER_FOLD]
+        keep, days = len(sizes) - 1, [merged.isoformat() for merged in sorted([*merged_days, day])]
+        self.update(_added_up(self.rows_after(keep).unionByName(arrivals)), keep, days=days, days_per_part=sizes)
         return True
 
 
@@ -81,6 +88,15 @@ class IdentityTable(StandingTable):
         return True
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*TYPED.group_columns).agg(
+        F.max("ts").alias("ts"),
+        F.sum("qname_count").alias("qname_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+
+
 def _fingerprint(export: DataFrame) -> str:
     """A digest of the rows that doesn't depend on their order."""
     row_hash = F.xxhash64(F.to_json(F.struct(*_IDENTITY_KEY, *_IDENTITY_VALUES)))

@@ -13,7 +13,8 @@ from dnsferry.operators import events
 from dnsferry.operators.feeds import TEXT, TYPED
 from dnsferry.operators.routing import ROUTE
 from dnsferry.plans.delivery import DeliveryJob
-from dnsferry.storage.deliveries import QUARANTINE, Run
+from dnsferry.storage.layouts import QUARANTINE
+from dnsferry.storage.runs import Run
 
 _REPAIRABLE_REASONS = ("no_time", "no_categories")
 
@@ -21,38 +22,43 @@ _REPAIRABLE_REASONS = ("no_time", "no_categories")
 def replay_quarantine(job: DeliveryJob) -> Run | None:
     """Repair and deliver what can be repaired; None if nothing can.
 
+    An event without a time gets the hour of its latest delivery, if the job's logs hold it, and one without
+    categories gets an empty list. All other events stay in quarantine just as they were.
+
     The replay is a run whose own quarantine holds the remaining events and replaces the quarantines that it
     read. Both happen in one step, so no event is ever delivered and quarantined at once, and a second replay
     finds nothing to deliver. Outcomes carry `failed_for`, the reason of the original failure.
     """
+    job.store.require_discard()
     _, name = job.store.series("replay")
     sources = job.store.live_runs(QUARANTINE)
     failures = job.store.failures(sources)
-    is_repairable = F.col("reason").isin(*_REPAIRABLE_REASONS) & F.col("qname").isNotNull()
+    is_hopeful = F.col("reason").isin(*_REPAIRABLE_REASONS) & F.col("qname").isNotNull()
+    if failures.where(is_hopeful).isEmpty():
+        return None
+    failures = job.save(_with_arrivals(failures, job.parquet_logs("batch_hour")), "failures")
+    is_repairable = is_hopeful & F.coalesce("ts", "arrival").isNotNull()
     if failures.where(is_repairable).isEmpty():
         return None
 
-    logs = job.parquet_logs("batch_hour")
-    repaired = repair(failures.where(is_repairable), logs).withColumnRenamed("reason", "failed_for")
+    repairs = {"ts": F.coalesce("ts", "arrival"), "categories": F.coalesce("categories", F.array())}
+    repaired = failures.where(is_repairable).withColumns(repairs).withColumnRenamed("reason", "failed_for")
     raw = F.struct(*dict.fromkeys([*TYPED.enriched_columns, *TEXT.enriched_columns]))
     remaining = failures.where(~is_repairable).select("org_key", *ROUTE, "reason", raw.alias("raw"))
     outcomes = events.normalize(repaired, style=job.style(), keep=["failed_for"])
-    run = Run(name, job.config.processing_day, {QUARANTINE: sources})
+    run = Run(name, job.day, {QUARANTINE: sources})
     job.publish(run.claim(outcomes.unionByName(remaining, allowMissingColumns=True)), [run])
     return run
 
 
-def repair(failures: DataFrame, logs: DataFrame) -> DataFrame:
-    """Give events without a time the hour of their latest delivery, and those without categories an empty list.
+def _with_arrivals(failures: DataFrame, logs: DataFrame) -> DataFrame:
+    """Add `arrival`, the latest delivery that brought an event without a time; null if `logs` doesn't hold it.
 
-    An event lacks a time only if all its lookups do, so only such lookups are read. If `logs` holds none of
-    them, the event keeps failing.
+    An event lacks a time only if all its lookups do, so only such lookups are read.
     """
     timeless = logs.where(F.col("ts").isNull())
     arrivals = timeless.groupBy(*TYPED.group_columns).agg(F.max("batch_hour").alias("arrival")).alias("seen")
     keys = {name: F.col(f"failed.{name}") for name in TYPED.group_columns}
     keys["origin_id"] = origin_number(keys["origin_id"])
     same_group = reduce(and_, (key.eqNullSafe(F.col(f"seen.{name}")) for name, key in keys.items()))
-    matched = failures.alias("failed").join(arrivals, same_group, "left").select("failed.*", "arrival")
-    repairs = {"ts": F.coalesce("ts", "arrival"), "categories": F.coalesce("categories", F.array())}
-    return matched.withColumns(repairs).drop("arrival")
+    return failures.alias("failed").join(arrivals, same_group, "left").select("failed.*", "arrival")

@@ -25,7 +25,7 @@ from dnsferry.sources import inbox
 from dnsferry.sources.directory import read_identities
 from dnsferry.sources.landing import Landing
 from dnsferry.sources.tables import Tables
-from dnsferry.storage.deliveries import Run
+from dnsferry.storage.runs import Run
 
 
 def convert_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def merge_identity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     table = IdentityTable(spark, landing.workspace.path("identities"), landing.workspace.discard)
     for export in landing.files("identities", "identities_next"):
-        table.merge(read_identities(spark, export))
+        table.merge(read_identities(spark, export, multiline=True))
     return table.read()
 
 
@@ -95,7 +95,7 @@ def load_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the events that fit on one line, load the gzip files as a typed table, and total each label."""
     landing = Landing(spark, data_dir)
     job = job_over(landing)
-    run = job.config.run("delivery")
+    run = job.begin("delivery")
     outcomes = events.outcomes_of(job.lookups(), job.recipients())
     job.publish(run.claim(outcomes.where(~has_line_break(F.concat("label", "domain")))), [run])
     return readback.label_totals(landing.workspace.save(stored_records(job.store), "events"))

@@ -11,7 +11,7 @@ from dnsferry.operators.feeds import type_log_lines
 from dnsferry.operators.origins import pick_origins
 from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.sources.logs import LOOKUP_COLUMNS, read_log_lines
-from dnsferry.storage.deliveries import Run
+from dnsferry.storage.runs import Run
 
 # The kinds of input that these runs set aside.
 UNRESOLVED_RECORDS = "unresolved_records"
@@ -25,7 +25,7 @@ def deliver_by_granular_origin(job: DeliveryJob) -> Run:
     Events then name the device or user rather than the network. A record whose origin can't be chosen, or
     is no number, is set aside with its status; no coarser origin steps in.
     """
-    run = job.config.run("granular")
+    run = job.begin("granular")
     if job.is_done(run):
         return run
     recipients = job.recipients()
@@ -45,7 +45,7 @@ def deliver_both_feeds(job: DeliveryJob, text_logs: str) -> Run:
     Text lines are typed one by one first, so a bad line is set aside alone and fails no group. Outcomes
     carry `text_count`, the number of their lookups that came as text.
     """
-    run = job.config.run("both-feeds", text_logs)
+    run = job.begin("both-feeds", other_logs=[text_logs])
     if job.is_done(run):
         return run
     recipients = job.recipients()
@@ -66,7 +66,7 @@ def recover_unmatched(job: DeliveryJob, earlier_identities: str) -> Run:
     is a run of its own beside the first one. Lookups that still match nobody are set aside, from where a
     later attempt can read them as its logs.
     """
-    run = job.config.run("recovery", earlier_identities)
+    run = job.begin("recovery", earlier_identities)
     if job.is_done(run):
         return run
     recipients = job.recipients()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -32,13 +33,46 @@ _DIALECT = {
 }
 # Spark reads both an absent value and "" as null unless the null marker is some other text.
 _NO_VALUE = "\0no value\0"
+_NO_SEPARATOR = "\x1fno separator\x1f"
+# A quoted value up to its closing quote, and a field with the comma before it.
+_OPENED = '"(?:[^"]++|"")*+'
+_FIELD = f',({_OPENED}(?:"[^,]*+)?|[^,]*+)'
 
 _log = logging.getLogger(__name__)
 
 
-def read_identities(spark: SparkSession, path: str) -> DataFrame:
-    """Read an identity export, one file or a folder of them, with all columns as text."""
-    return _read_csv(spark, path, IDENTITY_HEADERS)
+def read_identities(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read an identity export, one file or a folder of files with the same header, with all columns as text.
+
+    By default it is read as `salvage_identities` does. With `multiline`, quoted values may hold line breaks and
+    an empty one isn't null. A stray quote could then swallow other lines, so any damage fails the read, and each
+    file is read by one task.
+    """
+    return _read_csv(spark, path, IDENTITY_HEADERS) if multiline else salvage_identities(spark, path).drop("damage")
+
+
+def salvage_identities(spark: SparkSession, path: str) -> DataFrame:
+    """Read an identity export line by line, and in splits, so that a damaged line spoils only itself.
+
+    An unclosed value ends with its line, missing and empty fields are null, and surplus ones are ignored. `damage`
+    is 'open_quote', or 'short' or 'long' for fewer or more fields than the header has, and null for a sound line.
+    """
+    # With a separator that never occurs, Spark gives whole lines, and still checks and drops each file's header.
+    lines = spark.read.csv(path, sep=_NO_SEPARATOR, quote="", header=True, enforceSchema=False)
+    header = [name.lower() for name in next(csv.reader(lines.columns), [])]
+    _require_headers(path, header, IDENTITY_HEADERS)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD))
+    # Filters aren't pushed through a generator, so each line is split once.
+    rows = lines.toDF("line").select(F.explode(F.array(fields)).alias("fields"))
+    places = {name: header.index(title.lower()) for name, title in IDENTITY_HEADERS.items()}
+    damage = (
+        F.when(F.element_at("fields", -1).rlike(rf"\A{_OPENED}\z"), "open_quote")
+        .when(F.size("fields") < len(header), "short")
+        .when(F.size("fields") > len(header), "long")
+    )
+    values = [_value_of(F.get("fields", at)).alias(name) for name, at in places.items()]
+    return rows.select(*values, damage.alias("damage"))
 
 
 def read_tenant_map(spark: SparkSession, path: str) -> DataFrame:
@@ -82,11 +116,23 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> str:
 
 
 def _read_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    rows = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NO_VALUE).csv(path)
-    present = {name.lower() for name in rows.columns}
+    """Read values that may span lines. A stray quote, a wrong number of fields or a differing header is an error."""
+    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": False}
+    # Fields are only counted if all of them are parsed.
+    rows = spark.read.options(**_DIALECT, **strict, columnPruning=False, multiLine=True, nullValue=_NO_VALUE).csv(path)
+    _require_headers(path, [name.lower() for name in rows.columns], headers)
+    return rows.select(*headers.values()).toDF(*headers)
+
+
+def _require_headers(path: str, present: Sequence[str], headers: Mapping[str, str]) -> None:
     if missing := [header for header in headers.values() if header.lower() not in present]:
         raise MissingColumnError(f"the header of {path.rpartition('/')[2]} has no {', '.join(missing)}")
-    return rows.select(*headers.values()).toDF(*headers)
+
+
+def _value_of(field: Column) -> Column:
+    inside = F.substr(F.regexp_replace(field, rf'\A({_OPENED})"?', "$1"), F.lit(2))
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
 
 
 def _lies_beside(spark: SparkSession, path: str, name: str) -> bool:

@@ -19,6 +19,8 @@ from dnsferry.sources.logs import LOG_SCHEMA
 from dnsferry.storage.files import Folder
 
 _TEXT_SCHEMA = "value string, batch_hour timestamp"
+# A folder keeps the times of its files when it is moved in, and by default Spark skips those over a week old.
+_FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def hour_of(delivery: str) -> datetime:
@@ -26,15 +28,14 @@ def hour_of(delivery: str) -> datetime:
     return datetime.fromisoformat(unquote(delivery.rpartition("=")[2]))
 
 
-def stream_lookups(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The arriving Parquet logs as a stream. With a limit on files, a delivery may span two micro-batches."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(LOG_SCHEMA).options(**limit).parquet(inbox)
+def stream_lookups(spark: SparkSession, inbox: str) -> DataFrame:
+    """The arriving Parquet logs as a stream."""
+    return spark.readStream.schema(LOG_SCHEMA).options(**_FILES_OF_ANY_AGE).parquet(inbox)
 
 
 def stream_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFrame:
     """The arriving text logs as a stream of (line, batch_hour)."""
-    lines = spark.readStream.schema(_TEXT_SCHEMA).text(inbox, lineSep=line_end)
+    lines = spark.readStream.schema(_TEXT_SCHEMA).options(**_FILES_OF_ANY_AGE).text(inbox, lineSep=line_end)
     return lines.withColumnRenamed("value", "line")
 
 
@@ -48,4 +49,4 @@ def read_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFra
 def write_deliveries(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows with a `batch_hour` in the layout of an inbox, as 'parquet' or 'text'."""
     named = rows.withColumn("batch_hour", iso_instant(F.col("batch_hour")))
-    by_folder(named, ["batch_hour"], rows.count()).write.partitionBy("batch_hour").format(file_format).save(path)
+    by_folder(named, ["batch_hour"]).write.partitionBy("batch_hour").format(file_format).save(path)

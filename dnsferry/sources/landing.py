@@ -16,7 +16,6 @@ from dnsferry.storage.files import sibling
 
 _DELIVERY_FORMATS = {"dns_logs": "parquet", "dns_log_lines": "text"}
 _INBOX = "inbox"
-_ROWS_PER_WAVE = 100_000_000
 
 
 class Landing:
@@ -29,17 +28,18 @@ class Landing:
         self.inbox = self.workspace.path(_INBOX)
 
     def identities(self, table: str = "identities") -> str:
-        """An identity export as CSV, in a folder of its own."""
+        """An identity export as CSV, in a folder of its own. Its values may span lines."""
         path = f"{self.workspace.new_path('export')}/identities.csv"
         return directory.write_csv(self.tables[table], path, directory.IDENTITY_HEADERS)
 
-    def tenant_map(self) -> str:
-        """The tenant map as one CSV file in line order."""
-        return directory.write_csv(self.tenant_lines(), self.workspace.path("tenants.csv"), directory.TENANT_HEADERS)
+    def tenant_map(self, table: str = "org_tenants") -> str:
+        """A tenant map as one CSV file in line order."""
+        path = self.workspace.path(f"{table}.csv")
+        return directory.write_csv(self.tenant_lines(table), path, directory.TENANT_HEADERS)
 
-    def tenant_lines(self) -> DataFrame:
+    def tenant_lines(self, table: str = "org_tenants") -> DataFrame:
         """The tenant table in file order, each row with its `file_line`. It is configuration and doesn't grow."""
-        in_order = self.tables["org_tenants"].coalesce(1).sortWithinPartitions("line_no")
+        in_order = self.tables[table].coalesce(1).sortWithinPartitions("line_no")
         return in_order.withColumn("file_line", directory.line_number())
 
     def exclusions(self, identities_path: str) -> str:
@@ -60,11 +60,7 @@ class Landing:
         return self.workspace.path(name)
 
     def arrivals(self, table: str, waves: int) -> Iterator[list[datetime]]:
-        """Move a log table's deliveries into `self.inbox` in order. After each wave, give the hours that are in.
-
-        A large table gets more than `waves`, up to one per delivery, so that no stream meets too much at once.
-        """
-        waves = max(waves, self.tables[table].count() // _ROWS_PER_WAVE)
+        """Move a log table's deliveries into `self.inbox` in order. After each wave, give the hours that are in."""
         folder = self.deliveries(table).rpartition("/")[2]
         waiting = {inbox.hour_of(name): name for name in self.workspace.glob(f"{folder}/batch_hour=*")}
         hours = sorted(waiting)

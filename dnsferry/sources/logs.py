@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ class MissingColumnError(ValueError):
     """An input lacks a column that the job needs."""
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str | None:
+    """A digest of the names, sizes and times of the files at some locations; None if one doesn't exist."""
+    try:
+        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    except AnalysisException:
+        return None
+    [digest] = files.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{digest % 2**64:016x}"
+
+
 def read_parquet_logs(spark: SparkSession, path: str, *extra_columns: str) -> DataFrame:
     """Read the five lookup columns, and any other of `LOG_TYPES`, from Parquet logs.
 

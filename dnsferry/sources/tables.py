@@ -12,6 +12,7 @@ from dnsferry.sources.logs import LOG_SCHEMA
 from dnsferry.storage.workspace import Workspace
 
 _IDENTITY_SCHEMA = "org_id string, origin_id string, label string, origin_type_id string"
+_TENANT_SCHEMA = "line_no bigint, org_id string, tenant_id string, device_id string"
 
 TABLE_SCHEMAS = {
     "dns_logs": LOG_SCHEMA,
@@ -22,7 +23,8 @@ TABLE_SCHEMAS = {
     ),
     "identities": _IDENTITY_SCHEMA,
     "identities_next": _IDENTITY_SCHEMA,
-    "org_tenants": "line_no bigint, org_id string, tenant_id string, device_id string",
+    "org_tenants": _TENANT_SCHEMA,
+    "org_tenants_next": _TENANT_SCHEMA,
     "excluded_orgs": "org_id string",
     "origin_ranks": "origin_type int, granularity int",
 }

@@ -1,53 +1,51 @@
-"""The output location of the delivery jobs.
+"""The output location of the delivery jobs. It holds these datasets, in one of the `layouts`:
 
-    deliveries/tenant=T/device=D/day=2024-03-14/RUN.part-*.txt.gz           events, one per line
-    quarantine/tenant=T_failed/device=D/day=2024-03-14/RUN.part-*.json.gz   events that failed, with the reason
-    metrics/day=2024-03-14/RUN.part-*.parquet                               metrics
-    set_aside/kind=K/day=2024-03-14/RUN.part-*.parquet                      input that never became an event
-    outcomes/day=2024-03-14/RUN.part-*.parquet                              a typed copy of all events, on request
-    _runs/RUN.json                                                          present once RUN has finished
+    deliveries   events, one per line, as gzip text for each tenant, device and day
+    quarantine   events that failed, with the reason, as gzip JSON under the tenant's name plus _failed
+    metrics      the metrics of each run, as Parquet
+    set_aside    input that never became an event, as Parquet
+    outcomes     a typed Parquet copy of all events, on request
 
 Tenants pick files up as they appear, so a file must appear exactly once. A run therefore writes all of its
-output to a staging folder, seals that folder, and only then moves the files to their places. A run that
-stops before the seal has delivered nothing; one that stops after it is finished by moving the rest.
+output to a folder of its own, seals that folder, and only then publishes the files. A run that stops before
+the seal has delivered nothing; one that stops after it is finished by publishing the rest.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import replace
 from datetime import date
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from dnsferry.functions.lines import MAX_LINES_PER_FILE
+from dnsferry.operators.routing import on_routes
 from dnsferry.session import empty_frame
 from dnsferry.storage.files import Discard, Folder, OwnFolder
-from dnsferry.storage.ledger import Ledger
-
-DELIVERIES = "deliveries"
-QUARANTINE = "quarantine"
-SET_ASIDE = "set_aside"
-OUTCOMES = "outcomes"
-METRICS = "metrics"
-FAILED_SUFFIX = "_failed"
-
-# The datasets in the order of publishing, each with the folder levels that it has above the day.
-_LEVELS = {
-    DELIVERIES: ["tenant", "device"],
-    QUARANTINE: ["tenant", "device"],
-    SET_ASIDE: ["kind"],
-    OUTCOMES: [],
-    METRICS: [],
-}
-_STAGING = "_staging"
+from dnsferry.storage.layouts import (
+    DELIVERIES,
+    FAILED_SUFFIX,
+    LAYOUTS,
+    LEVELS,
+    METRICS,
+    OUTCOMES,
+    QUARANTINE,
+    ROUTE_LEVELS,
+    SET_ASIDE,
+    STAGING,
+    Layout,
+    Scan,
+    owner_of,
+)
+from dnsferry.storage.runs import Run, RunLedger
+
 _SEAL = "sealed.json"
+_LAYOUT = "_layout"
 # On a mounted file system Hadoop would put a hidden checksum file beside each file that tenants pick up.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -67,45 +65,16 @@ _METRICS_SCHEMA = (
 
 
 class RunConflictError(RuntimeError):
-    """Publishing a run would deliver rows a second time."""
-
-
-@dataclass(frozen=True)
-class Run:
-    """One unit of output for one processing day.
-
-    `replaces` maps a dataset to the earlier runs whose files in it stop counting once this run finishes.
-    """
-
-    name: str
-    day: date
-    replaces: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.name):
-            raise ValueError(f"a run name takes letters, digits, '-' and '_' only, not {self.name!r}")
-
-    def as_facts(self) -> dict[str, Any]:
-        return {"name": self.name, "day": self.day.isoformat(), "replaces": dict(self.replaces)}
-
-    @classmethod
-    def from_facts(cls, facts: Mapping[str, Any]) -> Run:
-        return cls(facts["name"], date.fromisoformat(facts["day"]), facts["replaces"])
-
-    def claim(self, rows: DataFrame) -> DataFrame:
-        """Mark rows as this run's output."""
-        return rows.withColumns({"run": F.lit(self.name), "day": F.lit(self.day)})
+    """Publishing a run would deliver rows a second time, or skipping it would leave some undelivered."""
 
 
 class Staging(OwnFolder):
     """Where runs write their output before anyone sees it. Every frame has the columns `run` and `day`."""
 
-    def save_outcomes(self, outcomes: DataFrame, runs: Sequence[Run], publish: bool) -> DataFrame:
-        """Store outcomes and return them as stored. Unless published, they go when the staging folder does."""
-        path = self.path(OUTCOMES if publish else "scratch")
-        if not publish:
-            outcomes.write.parquet(path)
-        elif len(runs) == 1:
+    def save_outcomes(self, outcomes: DataFrame, runs: Sequence[Run]) -> DataFrame:
+        """Stage the typed copy of all events, and return them as stored."""
+        path = self._path_of(OUTCOMES)
+        if len(runs) == 1:
             # A partitioned write would sort all rows, though they go to one folder.
             outcomes.drop("run", "day").write.parquet(f"{path}/run={runs[0].name}/day={runs[0].day}")
         else:
@@ -113,27 +82,32 @@ class Staging(OwnFolder):
         return self.spark.read.schema(outcomes.schema).parquet(path)
 
     def write_lines(self, lines: DataFrame, records_per_file: int, order: Sequence[str] = ()) -> None:
-        """Stage (tenant_id, device_id, line) rows. Each partition makes its own files, sorted by `order`."""
-        folder = ["run", "day", *_LEVELS[DELIVERIES]]
+        """Add (tenant_id, device_id, line) rows. Each partition makes its own files, sorted by `order`."""
+        folder = ["run", "day", *ROUTE_LEVELS]
         routed = lines.select("*", *self._route(F.col("tenant_id")))
         rows = (routed.sortWithinPartitions(*folder, *order) if order else routed).select(*folder, "line")
-        self._writer(rows, DELIVERIES, records_per_file).text(self.path(DELIVERIES), compression="gzip")
+        self._writer(rows, DELIVERIES, records_per_file).text(self._path_of(DELIVERIES), compression="gzip")
 
     def write_failures(self, failures: DataFrame) -> None:
-        """Stage failed events, which have tenant_id, device_id, the reason and the raw columns."""
+        """Add failed events, which have tenant_id, device_id, the reason and the raw columns."""
         route = self._route(F.concat("tenant_id", F.lit(FAILED_SUFFIX)))
         rows = failures.select("*", *route).drop("tenant_id", "device_id")
         writer = self._writer(rows, QUARANTINE).options(**_JSON_OPTIONS)
-        writer.json(self.path(QUARANTINE), compression="gzip")
+        writer.json(self._path_of(QUARANTINE), compression="gzip")
 
     def write_set_aside(self, kind: str, rows: DataFrame) -> None:
-        """Stage input rows that the run could make no use of, under a name for their kind."""
+        """Add input rows that the run could make no use of, under a name for their kind."""
         rows = rows.withColumn("kind", F.lit(kind)).hint("rebalance")
-        self._writer(rows, SET_ASIDE).parquet(self.path(SET_ASIDE))
+        self._writer(rows, SET_ASIDE).parquet(self._path_of(SET_ASIDE))
 
     def write_metrics(self, metrics: DataFrame) -> None:
-        """Add to the staged metrics."""
-        self._writer(metrics, METRICS).parquet(self.path(METRICS), mode="append")
+        self._writer(metrics, METRICS).parquet(self._path_of(METRICS))
+
+    def datasets(self) -> list[str]:
+        return [name.removeprefix("dataset=") for name in self.glob("dataset=*")]
+
+    def _path_of(self, dataset: str) -> str:
+        return self.path(f"dataset={dataset}")
 
     @staticmethod
     def _route(tenant: Column) -> list[Column]:
@@ -141,184 +115,205 @@ class Staging(OwnFolder):
 
     @staticmethod
     def _writer(rows: DataFrame, dataset: str, records_per_file: int = MAX_LINES_PER_FILE) -> DataFrameWriter:
-        writer = rows.write.partitionBy("run", "day", *_LEVELS[dataset])
+        writer = rows.write.mode("append").partitionBy("run", "day", *LEVELS[dataset])
         return writer.options(maxRecordsPerFile=records_per_file, **_NO_CHECKSUM_FILES)
 
 
 class DeliveryStore:
     """Publishes runs, and reads back what finished runs have published.
 
-    Files that a later run replaces are hidden from readers at once and handed to `discard`, if there is one.
+    Files that a later run replaces are hidden from readers at once and handed to `discard`. A location keeps the
+    `layout` of its first run, 'keyed' by default, so later runs and readers needn't name it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, discard: Discard | None = None):
+    def __init__(self, spark: SparkSession, location: str, discard: Discard | None = None, layout: str | None = None):
+        if layout and layout not in LAYOUTS:
+            raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._finished = Ledger(spark, self._folder.path("_runs"))
+        self._runs = RunLedger(self._folder)
         self._discard = discard
+        self._wanted_layout = layout
 
     def is_finished(self, run_name: str) -> bool:
-        return run_name in self._finished
+        return run_name in self._runs
 
     def finished_runs(self) -> list[Run]:
-        return [Run.from_facts(self._finished.facts(name)) for name in self._finished.names()]
+        return self._runs.finished()
 
     def live_runs(self, dataset: str, day: date | None = None) -> list[str]:
-        """The finished runs, of one day or of all, whose files in `dataset` no later run has replaced."""
-        runs = self.finished_runs()
-        replaced = _replaced(runs, dataset)
-        return [run.name for run in runs if run.name not in replaced and day in (None, run.day)]
+        """The finished runs, of one day or of all, whose files in `dataset` no later run has wholly replaced."""
+        return [run.name for run in _live(self._runs.finished(day), dataset, day)]
+
+    def first_day(self, run: Run) -> date:
+        """The day on which this run first started, which it keeps when it is started again."""
+        return self._runs.first_day(run)
 
     def series(self, prefix: str) -> tuple[list[str], str]:
         """The finished runs named `prefix-1`, `prefix-2` and so on, and the name that comes next."""
+        self.resume_all(f"{prefix}-")
         finished: list[str] = []
-        while self.resume(name := f"{prefix}-{len(finished) + 1}"):
+        while self.is_finished(name := f"{prefix}-{len(finished) + 1}"):
             finished.append(name)
+        self._discard_superseded([self._runs[last] for last in finished[-1:]])
         return finished, name
 
+    def require_discard(self) -> None:
+        """Refuse to replace files that nobody will take away: tenants would find their rows twice."""
+        if self._discard is None:
+            raise ValueError("replacing files takes a `discard` function that gets them out of the tenants' folders")
+
     @contextmanager
     def publishing(self, runs: Sequence[Run]) -> Iterator[Staging]:
         """Give a staging folder for the output of `runs`, and publish it unless the block raises."""
         self._check_publishable(runs)
-        attempt = f"{_STAGING}/{runs[0].name}.{uuid4().hex}"
-        staging = Staging(self.spark, self._folder.path(attempt))
+        self._folder.make_folder(f"{_LAYOUT}/{self._layout_name()}")
+        attempt = f"{runs[0].name}.{uuid4().hex}"
+        staging = Staging(self.spark, self._folder.path(self._layout().attempt_folder(attempt)))
         try:
             yield staging
             self._check_publishable(runs)
         except BaseException:
             staging.remove()
             raise
-        staging.write_text(_SEAL, json.dumps([run.as_facts() for run in runs]))
-        self._publish(attempt, runs)
-        staging.remove()
+        runs = [replace(run, attempt=attempt, datasets=staging.datasets()) for run in runs]
+        sealed = OwnFolder(self.spark, self._folder.path(f"{STAGING}/{attempt}"))
+        sealed.write_text(_SEAL, json.dumps([run.as_facts() for run in runs]))
+        self._publish(runs)
+        sealed.remove()
         self._discard_superseded(runs)
 
-    def resume(self, run_name: str) -> bool:
-        """Finish the run if it stopped while publishing, and tell whether it is finished now."""
-        if self.is_finished(run_name):
-            return True
-        for attempt, runs in self._sealed_attempts().items():
-            if any(run.name == run_name for run in runs):
-                self._publish(attempt, runs)
+    def resume(self, run: Run) -> bool:
+        """Complete whatever a stop after the run's seal has left undone, and tell whether it is finished now."""
+        self.resume_all(run.name, exactly=True)
+        if not self.is_finished(run.name):
+            return False
+        finished = self._runs[run.name]
+        self._discard_superseded([finished])
+        if run.inputs not in (None, finished.inputs):
+            raise RunConflictError(f"the run {run.name} has finished on other log files; new logs need a new name")
+        return True
+
+    def resume_all(self, prefix: str, exactly: bool = False) -> None:
+        """Finish the runs whose name starts with `prefix`, or is `exactly` that, if they stopped while publishing."""
+        for runs in self._sealed_attempts():
+            if any(run.name == prefix if exactly else run.name.startswith(prefix) for run in runs):
+                self._publish(runs)
                 self._discard_superseded(runs)
-                return True
-        return False
+
+    def discard_superseded(self) -> None:
+        """Hand all that is `superseded` to `discard`."""
+        self._discard_superseded(self.finished_runs())
 
     def lines(
         self, runs: Sequence[str] | None = None, day: date | None = None, line_end: str | None = None
     ) -> DataFrame:
         """The delivered text as (line, tenant_id, device_id, day, run, file), of `runs` or of all live ones.
 
-        With `day`, the folders of other days aren't even listed. Lines end at LF, CR or CRLF, unless `line_end`
-        names one of them.
+        With `day`, neither the folders nor the ledger entries of other days are looked at. Lines end at LF, CR or
+        CRLF, unless `line_end` names one of them.
         """
-        options = {"lineSep": line_end} if line_end else {}
-        rows = self._read(DELIVERIES, "text", "value string", runs, day, **options)
-        return _with_route(rows).withColumnRenamed("value", "line")
+        scan = Scan(DELIVERIES, "text", "value string", {"lineSep": line_end} if line_end else {})
+        return self._read(scan, runs, day).withColumnRenamed("value", "line")
 
     def failures(self, runs: Sequence[str] | None = None) -> DataFrame:
         """The quarantined events, under the name of their folder (`failed_tenant`) and their own tenant_id."""
-        rows = _with_route(self._read(QUARANTINE, "json", _QUARANTINE_SCHEMA, runs, **_JSON_OPTIONS))
-        folder = F.col("tenant_id")
-        tenant = F.left(folder, F.length(folder) - len(FAILED_SUFFIX))
-        return rows.withColumns({"failed_tenant": folder, "tenant_id": tenant})
+        rows = self._read(Scan(QUARANTINE, "json", _QUARANTINE_SCHEMA, _JSON_OPTIONS), runs)
+        return rows.withColumn("failed_tenant", F.concat("tenant_id", F.lit(FAILED_SUFFIX)))
 
     def set_aside(self, kind: str, schema: str, runs: Sequence[str] | None = None) -> DataFrame:
         """The input rows of one kind that runs have set aside."""
-        return self._read(SET_ASIDE, "parquet", schema, runs).where(F.col("kind") == kind).drop("kind")
+        return self._read(Scan(SET_ASIDE, "parquet", schema, {}), runs).where(F.col("kind") == kind).drop("kind")
 
     def outcomes(self, *carried: str, runs: Sequence[str] | None = None) -> DataFrame:
         """The outcomes of runs that kept them. `carried` declares further columns, as in 'text_count bigint'."""
-        return self._read(OUTCOMES, "parquet", ", ".join([*carried, _OUTCOME_SCHEMA]), runs)
+        return self._read(Scan(OUTCOMES, "parquet", ", ".join([*carried, _OUTCOME_SCHEMA]), {}), runs)
 
-    def metrics(self, day: date | None = None) -> DataFrame:
+    def metrics(self, day: date | None = None, runs: Sequence[str] | None = None) -> DataFrame:
         """The published metrics of one day or of all, with their run and day."""
-        return self._read(METRICS, "parquet", _METRICS_SCHEMA, None, day)
+        return self._read(Scan(METRICS, "parquet", _METRICS_SCHEMA, {}), runs, day)
 
     def superseded(self) -> list[str]:
-        """What is still stored but no longer needed: replaced files, and staging folders of stopped attempts."""
+        """What is still stored but no longer needed: replaced files, and the folders of stopped attempts."""
         return self._superseded_by(self.finished_runs())
 
-    def _sealed_attempts(self) -> dict[str, list[Run]]:
-        return {
-            seal.rpartition("/")[0]: [Run.from_facts(facts) for facts in json.loads(self._folder.read_text(seal))]
-            for seal in self._folder.glob(f"{_STAGING}/*/{_SEAL}")
-        }
+    def _layout_name(self) -> str:
+        name = next(iter(self._folder.children(_LAYOUT)), self._wanted_layout or "keyed")
+        if self._wanted_layout not in (None, name):
+            raise ValueError(f"{self._folder.root} has the layout {name!r}, not {self._wanted_layout!r}")
+        return name
+
+    def _layout(self) -> Layout:
+        return LAYOUTS[self._layout_name()](self._folder)
+
+    def _sealed_attempts(self) -> list[list[Run]]:
+        seals = self._folder.glob(f"{STAGING}/*/{_SEAL}")
+        return [[Run.from_facts(facts) for facts in json.loads(self._folder.read_text(seal))] for seal in seals]
 
     def _check_publishable(self, runs: Sequence[Run]) -> None:
-        """Refuse what would double rows: publishing a run twice, or replacing the same files twice."""
-        sealed = [run for attempt in self._sealed_attempts().values() for run in attempt]
-        earlier = sealed + self.finished_runs() if any(run.replaces for run in runs) else sealed
+        """Refuse what would double rows: publishing a run twice, or replacing the same rows twice."""
+        sealed = [run for attempt in self._sealed_attempts() for run in attempt]
         for run in runs:
             if self.is_finished(run.name) or any(run.name == other.name for other in sealed):
                 raise RunConflictError(f"the run {run.name} has been published already")
             for dataset, names in run.replaces.items():
-                if taken := _replaced(earlier, dataset).intersection(names):
+                days = {self._runs[name].day for name in names}
+                others = [*sealed, *(other for day in days for other in self._runs.finished(day))]
+                rivals = [other for other in others if other.name not in names]
+                if taken := {name for rival in rivals for name in rival.replaces.get(dataset, ()) if name in names}:
                     raise RunConflictError(f"another run has taken over the {dataset} of {', '.join(sorted(taken))}")
 
-    def _publish(self, attempt: str, runs: Sequence[Run]) -> None:
-        for dataset in _LEVELS:
-            self._publish_dataset(attempt, dataset)
+    def _publish(self, runs: Sequence[Run]) -> None:
+        for dataset in LEVELS:
+            self._publish_dataset(runs[0].attempt, dataset)
         for run in runs:
             if not self.is_finished(run.name):
-                self._finished.record(run.name, run.as_facts())
+                self._runs.record(run)
 
     def _publish_dataset(self, attempt: str, dataset: str) -> None:
-        targets = {}
-        for staged in self._folder.glob(f"{attempt}/{dataset}/run=*/day=*/{_any_levels(dataset)}part-*"):
-            run, day, *route, file = staged.split("/")[3:]
-            targets[staged] = "/".join([dataset, *route, day, f"{run.removeprefix('run=')}.{file}"])
-        self._folder.move_all(targets)
+        self._layout().publish(attempt, dataset)
 
     def _discard_superseded(self, runs: Sequence[Run]) -> None:
-        if self._discard and (paths := self._superseded_by(runs)):
+        if runs and self._discard and (paths := self._superseded_by(runs)):
             self._discard(paths)
 
     def _superseded_by(self, runs: Sequence[Run]) -> list[str]:
-        finished = {run.name for run in runs}
-        names = [attempt for attempt in self._folder.glob(f"{_STAGING}/*") if _owner(attempt) in finished]
-        for dataset in _LEVELS:
-            replaced = _replaced(runs, dataset)
-            for day in sorted({self._finished.facts(name)["day"] for name in replaced}):
-                files = self._folder.glob(f"{dataset}/{_any_levels(dataset)}day={day}/*.part-*")
-                names += [file for file in files if _owner(file) in replaced]
-        return [self._folder.path(name) for name in names]
-
-    def _read(
-        self,
-        dataset: str,
-        source: str,
-        schema: str,
-        runs: Sequence[str] | None,
-        day: date | None = None,
-        **options: str,
-    ) -> DataFrame:
-        schema = ", ".join([schema, *(f"{level} string" for level in _LEVELS[dataset]), "day date"])
-        folders = f"{dataset}/{_any_levels(dataset)}day={day}" if day else dataset
-        if self._folder.glob(folders):
-            reader = self.spark.read.option("basePath", self._folder.path(dataset))
-            stored = reader.load(self._folder.path(folders), source, schema, **options)
-            rows = stored.withColumn("file", F.col("_metadata.file_name"))
-        else:
-            rows = empty_frame(self.spark, f"{schema}, file string")
-        wanted = list(self.live_runs(dataset, day) if runs is None else runs)
-        return rows.withColumn("run", F.substring_index("file", ".", 1)).where(F.col("run").isin(wanted))
-
-
-def _with_route(rows: DataFrame) -> DataFrame:
+        layout, finished = self._layout(), {run.name for run in runs}
+        attempts = set(self._folder.glob(layout.attempt_folder("*")))
+        attempts -= {layout.attempt_folder(run.attempt) for run in runs}
+        attempts |= set(self._folder.glob(f"{STAGING}/*"))
+        # An attempt is named after the first of its runs, and its seal is needed until the last one is recorded.
+        waiting = [run for sealed in self._sealed_attempts() for run in sealed if not self.is_finished(run.name)]
+        attempts -= {f"{STAGING}/{run.attempt}" for run in waiting}
+        names = {attempt for attempt in attempts if owner_of(attempt) in finished}
+        for run in runs:
+            for dataset, replaced in run.replaces.items():
+                suffix = FAILED_SUFFIX if dataset == QUARANTINE else ""
+                folders = {(tenant + suffix, device) for tenant, device in run.routes or ()}
+                files = layout.files(dataset, [self._runs[name] for name in replaced])
+                names |= {file for file, levels in files.items() if run.routes is None or tuple(levels) in folders}
+        return [self._folder.path(name) for name in sorted(names)]
+
+    def _read(self, scan: Scan, names: Sequence[str] | None, day: date | None = None) -> DataFrame:
+        finished = self._runs.finished(day)
+        runs = _live(finished, scan.dataset, day) if names is None else [self._runs[name] for name in names]
+        rows = self._layout().read(scan, runs, day)
+        if rows is None:
+            rows = empty_frame(self.spark, f"{scan.schema()}, file string, run string")
+        if LEVELS[scan.dataset] == ROUTE_LEVELS:
+            rows = _with_route(rows, FAILED_SUFFIX if scan.dataset == QUARANTINE else "")
+        for run in finished:
+            if run.routes is not None and (replaced := run.replaces.get(scan.dataset)):
+                rows = rows.where(~(F.col("run").isin(list(replaced)) & on_routes(run.routes)))
+        return rows.where(F.col("run").isin([run.name for run in runs]))
+
+
+def _with_route(rows: DataFrame, suffix: str) -> DataFrame:
     # Spark reads the folder of an empty text back as null, and a route is never null.
-    route = {"tenant_id": F.coalesce("tenant", F.lit("")), "device_id": F.coalesce("device", F.lit(""))}
-    return rows.withColumns(route).drop("tenant", "device")
-
-
-def _replaced(runs: Sequence[Run], dataset: str) -> set[str]:
-    return {name for run in runs for name in run.replaces.get(dataset, ())}
-
-
-def _any_levels(dataset: str) -> str:
-    return "".join(f"{level}=*/" for level in _LEVELS[dataset])
+    tenant = F.coalesce(F.left("tenant", F.length("tenant") - len(suffix)), F.lit(""))
+    return rows.withColumns({"tenant_id": tenant, "device_id": F.coalesce("device", F.lit(""))}).drop(*ROUTE_LEVELS)
 
 
-def _owner(name: str) -> str:
-    """The run that a published file or a staging folder belongs to."""
-    return name.rpartition("/")[2].partition(".")[0]
+def _live(runs: Sequence[Run], dataset: str, day: date | None) -> list[Run]:
+    replaced = {name for run in runs if run.routes is None for name in run.replaces.get(dataset, ())}
+    return [run for run in runs if run.name not in replaced and day in (None, run.day)]

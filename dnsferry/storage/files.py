@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 # the owner of the data decides whether they are deleted, archived or left to a retention rule.
 Discard = Callable[[Sequence[str]], None]
 
-_PARALLEL_MOVES = 8
+PARALLEL_MOVES_SETTING = "spark.dnsferry.parallelMoves"
 
 
 def sibling(path: str, name: str) -> str:
@@ -42,9 +42,18 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, sorted."""
         literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
-        matches = self._fs.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        matches = self._fs.globStatus(self._path_class(f"{literal_root}/{pattern}"))
+        if not matches:
+            return []
+        # The paths cross over from the JVM as one text, rather than in several calls each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+
+    def children(self, name: str) -> list[str]:
+        """The names directly inside the folder `name`, sorted; none if it doesn't exist."""
+        return [child.rpartition("/")[2] for child in self.glob(f"{name}/*")]
 
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._located(name))
@@ -77,7 +86,7 @@ class Folder:
 
     def move_all(self, targets: Mapping[str, str]) -> None:
         """Move each source to its target, several at a time, since each waits on the file system."""
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(int(self.spark.conf.get(PARALLEL_MOVES_SETTING, "8"))) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
     def _located(self, name: str):

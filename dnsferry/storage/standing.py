@@ -15,11 +15,11 @@ _VERSIONS = "_versions"
 
 
 class StandingTable:
-    """Each version gets a folder of its own and becomes current through one ledger entry.
+    """Each version writes a folder of its own, may keep earlier ones, and becomes current through one ledger entry.
 
     A stop during an update therefore leaves the previous version readable. Versions carry notes, in which
     a job records the input that it has merged, so that data and progress always change together. A table
-    takes one writer at a time. A replaced version is handed to `discard`, if there is one.
+    takes one writer at a time. A replaced folder is handed to `discard`, if there is one.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, discard: Discard | None = None):
@@ -30,25 +30,29 @@ class StandingTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first update."""
+        return self.rows_after(0)
+
+    def rows_after(self, skipped: int) -> DataFrame:
+        """The stored rows of the current version, but for those of its first `skipped` folders."""
         spark, current = self._folder.spark, _latest(self._versions)
-        if current is None:
-            return empty_frame(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(self._folder.path(current["folder"]))
+        paths = [self._folder.path(name) for name in current["folders"][skipped:]] if current else []
+        return spark.read.schema(self._schema).parquet(*paths) if paths else empty_frame(spark, self._schema)
 
     def notes(self) -> dict[str, Any]:
         """The notes of the current version."""
         current = _latest(self._versions)
         return current["notes"] if current else {}
 
-    def update(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows`, which may be derived from `read()`, the table's content."""
-        previous = _latest(self._versions)
-        number = previous["number"] + 1 if previous else 1
+    def update(self, rows: DataFrame, keep: int = 0, **notes: Any) -> None:
+        """Replace all but the first `keep` folders of the table by `rows`, which may be derived from them."""
+        previous = _latest(self._versions) or {"number": 0, "folders": []}
+        number = previous["number"] + 1
         folder = f"version-{number}-{uuid4().hex[:8]}"
         rows.write.parquet(self._folder.path(folder))
-        self._versions.record(f"{number:010d}", {"number": number, "folder": folder, "notes": notes})
-        if previous and self._discard:
-            self._discard([self._folder.path(previous["folder"])])
+        folders = [*previous["folders"][:keep], folder]
+        self._versions.record(f"{number:010d}", {"number": number, "folders": folders, "notes": notes})
+        if self._discard and (replaced := previous["folders"][keep:]):
+            self._discard([self._folder.path(name) for name in replaced])
 
 
 def superseded_versions(spark: SparkSession, location: str) -> list[str]:
@@ -57,7 +61,7 @@ def superseded_versions(spark: SparkSession, location: str) -> list[str]:
     current = _latest(Ledger(spark, folder.path(_VERSIONS)))
     if current is None:
         return []
-    stale = (name for name in folder.glob("version-*") if name != current["folder"])
+    stale = (name for name in folder.glob("version-*") if name not in current["folders"])
     return [folder.path(name) for name in stale if int(name.split("-")[1]) <= current["number"]]
 
 

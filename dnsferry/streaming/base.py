@@ -34,24 +34,30 @@ STREAM_SETTINGS = {
 class InboxStream(ABC):
     """A stream over `inbox` that keeps its checkpoint, and any tables of its own, in the folder `home`.
 
-    `files_per_batch` makes a stream work through a backlog in steps, oldest files first, so that its state never
-    has to hold all of it. Streams that need each delivery whole don't offer this; they keep no such state.
+    A micro-batch takes all waiting deliveries. Spark could only ration them by the times of their files, which needn't
+    follow their hours, and a watermark would then pass lookups that are still unread.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, inbox: str, home: str):
         self.spark = tune(spark)
         self.inbox = inbox
         self.home = Folder(spark, home)
         self.checkpoint = self.home.path("checkpoint")
-        self._files_per_batch = files_per_batch
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep handling deliveries as they arrive, from where the stream last stopped."""
         return self._started(self._writer().trigger(processingTime=every))
 
+    def follow(self, every: str = "1 minute") -> None:
+        """`start` the stream, and keep its tables up to date until it is stopped."""
+        query = self.start(every)
+        while not query.awaitTermination(timeout=1):
+            self._after_commit()
+
     def catch_up(self) -> None:
         """Handle the deliveries that are waiting, then stop."""
         self._started(self._writer().trigger(availableNow=True)).awaitTermination()
+        self._after_commit()
 
     def stream_id(self) -> str:
         """What tells this stream's batch numbers from those of any other. It lasts as long as the checkpoint."""
@@ -69,8 +75,11 @@ class InboxStream(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream from its source to its sink."""
 
+    def _after_commit(self) -> None:
+        """Write what can only be known once a micro-batch is committed. It is called often, and needn't do anything."""
+
     def _arrivals(self) -> DataFrame:
-        return stream_lookups(self.spark, self.inbox, self._files_per_batch)
+        return stream_lookups(self.spark, self.inbox)
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so other streams needn't get `STREAM_SETTINGS`."""

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dnsferry.operators import events
 from dnsferry.operators.feeds import TYPED
-from dnsferry.plans.config import RunConfig, utc_today
+from dnsferry.plans.config import RunConfig
 from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.sources.inbox import stream_lines
 from dnsferry.sources.logs import LOOKUP_COLUMNS, TEXT_FIELDS, split_log_lines
-from dnsferry.storage.deliveries import DeliveryStore, Run
+from dnsferry.storage.deliveries import DeliveryStore
 from dnsferry.storage.ledger import Ledger
+from dnsferry.storage.runs import Run
 from dnsferry.streaming.base import InboxStream
 
 FIRST_EXPORT = "first"
@@ -45,7 +46,7 @@ class DeliveryStream(InboxStream):
     def __init__(self, spark: SparkSession, config: RunConfig, home: str):
         super().__init__(spark, config.logs, home)
         self.config = config
-        self.store = DeliveryStore(spark, config.output)
+        self.store = DeliveryStore(spark, config.output, layout=config.layout)
         self._switches = Ledger(spark, self.home.path("exports"))
 
     def switch_export(self, name: str, identities: str, effective: datetime) -> None:
@@ -69,8 +70,8 @@ class DeliveryStream(InboxStream):
         return lookups.writeStream.foreachBatch(self._deliver)
 
     def _deliver(self, lookups: DataFrame, batch_id: int) -> None:
-        run = Run(f"stream-{self.stream_id()}-{batch_id}", utc_today())
-        with DeliveryJob(lookups.sparkSession, replace(self.config, processing_day=run.day), self.store) as job:
+        with DeliveryJob(lookups.sparkSession, replace(self.config, processing_day=None), self.store) as job:
+            run = Run(f"stream-{self.stream_id()}-{batch_id}", job.day)
             if not job.is_done(run):
                 parts = [_outcomes_under(export, lookups, job) for export in self._exports_for(lookups)]
                 job.publish(run.claim(reduce(DataFrame.unionByName, parts)), [run])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,7 @@ from dnsferry.operators.names import with_hosts
 from dnsferry.sources.logs import LOG_SCHEMA, LOG_TYPES
 from dnsferry.streaming.base import BatchTable, InboxStream, is_timely, on_delivery_clock
 
+_NOTICE_KEY = ["tenant_id", "base_domain"]
 _NOTICE_SCHEMA = (
     "tenant_id string, base_domain string, first_batch_hour timestamp, lookups bigint, origins bigint, "
     "any_blocked boolean"
@@ -26,10 +27,8 @@ class FirstCopyStream(InboxStream):
     committed together.
     """
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, home: str, lateness: int = 48 * HOUR, files_per_batch: int | None = None
-    ):
-        super().__init__(spark, inbox, home, files_per_batch)
+    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 48 * HOUR):
+        super().__init__(spark, inbox, home)
         self._lateness = lateness
         self._lookups = BatchTable(self.home, "lookups", f"{LOG_SCHEMA}, fate string", partition_by=["fate"])
 
@@ -43,13 +42,11 @@ class FirstCopyStream(InboxStream):
     def _writer(self) -> DataStreamWriter:
         arrivals = self._arrivals()
         timely = is_timely(self._lateness)
-        # In a stream, the current timestamp names the micro-batch and stays the same when that is repeated.
-        stamped = arrivals.where(timely).withColumn("handled_at", F.current_timestamp())
         # Dropping duplicates would keep any copy of a micro-batch; an aggregate keeps the earliest.
         lookups = (
-            on_delivery_clock(stamped, arrivals, self._lateness)
+            on_delivery_clock(_stamped(arrivals.where(timely)), arrivals, self._lateness)
             .groupBy(*(name for name in LOG_TYPES if name != "batch_hour"))
-            .agg(F.min("batch_hour").alias("batch_hour"), (F.min("handled_at") == F.max("handled_at")).alias("is_new"))
+            .agg(F.min("batch_hour").alias("batch_hour"), _is_new())
         )
         first_copies = lookups.where("is_new").select(*LOG_TYPES, F.lit("first_copy").alias("fate"))
         unchecked = F.when(F.col("ts").isNull(), "no_time").otherwise("too_late")
@@ -60,7 +57,7 @@ class FirstCopyStream(InboxStream):
 class NewDomainStream(InboxStream):
     """Tells each tenant once about each base domain, describing the delivery that first brought it.
 
-    A domain is never forgotten, so the table of notices is itself the memory, and no other state is kept.
+    A domain is never forgotten. The known ones are keyed state, of which a micro-batch touches only its own keys.
     `tenants` is the result of `origin_tenants`.
     """
 
@@ -75,23 +72,32 @@ class NewDomainStream(InboxStream):
     def _writer(self) -> DataStreamWriter:
         lookups = with_hosts(self._arrivals())
         visits = lookups.select("origin_id", "base_domain", "batch_hour", is_blocked().alias("blocked"))
-        return visits.writeStream.foreachBatch(self._announce)
-
-    def _announce(self, visits: DataFrame, batch_id: int) -> None:
-        key = ["tenant_id", "base_domain"]
-        earliest = F.min(F.struct("first_batch_hour", "lookups", "origins", "any_blocked"))
-        sightings = (
-            visits.groupBy("origin_id", "base_domain", "batch_hour")
-            .agg(F.count("*").alias("lookups"), F.bool_or("blocked").alias("blocked"))
-            .join(self._tenants, "origin_id")
-            .groupBy(*key, F.col("batch_hour").alias("first_batch_hour"))
+        visits = visits.join(self._tenants, "origin_id")
+        news = _stamped(visits).groupBy(*_NOTICE_KEY).agg(_is_new()).where("is_new")
+        rows = visits.unionByName(news, allowMissingColumns=True)
+        return rows.writeStream.outputMode("update").foreachBatch(self._announce)
+
+    def _announce(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch's visits, and a row without a `batch_hour` for each domain that is new to its tenant."""
+        sighting = F.struct(F.col("batch_hour").alias("first_batch_hour"), "lookups", "origins", "any_blocked")
+        domains = (
+            rows.groupBy(*_NOTICE_KEY, "batch_hour", "is_new")
             .agg(
-                F.sum("lookups").alias("lookups"),
-                F.count("*").alias("origins"),
+                F.count("*").alias("lookups"),
+                F.count_distinct("origin_id").alias("origins"),
                 F.bool_or("blocked").alias("any_blocked"),
             )
-            .groupBy(*key)
-            .agg(earliest.alias("earliest"))
+            .groupBy(*_NOTICE_KEY)
+            .agg(F.min_by(sighting, "batch_hour").alias("earliest"), F.bool_or("is_new").alias("is_new"))
         )
-        known = self._notices.read().where(F.col("batch") < batch_id)
-        self._notices.append(sightings.join(known, key, "left_anti").select(*key, "earliest.*"), batch_id)
+        self._notices.append(domains.where("is_new").select(*_NOTICE_KEY, "earliest.*"), batch_id)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    """In a stream, the current timestamp names the micro-batch and stays the same when that is repeated."""
+    return rows.withColumn("handled_at", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    """Whether a group of `_stamped` rows began in the current micro-batch."""
+    return (F.min("handled_at") == F.max("handled_at")).alias("is_new")

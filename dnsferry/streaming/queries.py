@@ -6,16 +6,19 @@ stops, so every result has been through a restart.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dnsferry.operators.routing import origin_devices
 from dnsferry.plans.config import PARQUET, RunConfig
 from dnsferry.sources.landing import Landing
 from dnsferry.streaming.base import InboxStream
 from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
 from dnsferry.streaming.first_seen import FirstCopyStream, NewDomainStream
+from dnsferry.streaming.silences import SilenceStream
 from dnsferry.streaming.totals import OrgTotalsStream
 from dnsferry.streaming.windows import BurstStream, SessionStream
 
@@ -89,6 +92,15 @@ def stream_block_bypass(spark: SparkSession, data_dir: str, waves: int = WAVES)
     return _feed(stream, landing, waves)
 
 
+def stream_silent_devices(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+    """Alert while a device has had no lookup for over six hours, and clear the alert when lookups return."""
+    landing = Landing(spark, data_dir)
+    tables, workspace = landing.tables, landing.workspace
+    devices = workspace.save(origin_devices(tables["identities"], tables["org_tenants"]), "devices")
+    stream = SilenceStream(spark, landing.inbox, _home(landing), devices, discard=workspace.discard)
+    return _feed(stream, landing, waves)
+
+
 def _home(landing: Landing) -> str:
     return landing.workspace.path("stream")
 
@@ -97,6 +109,7 @@ def _delivery_stream(landing: Landing, log_format: str) -> DeliveryStream:
     identities, tenants = landing.files("identities", "org_tenants")
     output = landing.workspace.path("output")
     config = RunConfig(landing.inbox, identities, tenants, output, log_format, keep_outcomes=True)
+    config = replace(config, multiline_identities=True)
     return DeliveryStream(landing.spark, config, _home(landing))
 
 

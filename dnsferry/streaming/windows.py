@@ -25,19 +25,24 @@ class WindowedStream(InboxStream):
     # Spark numbers the stateful operators of a query from the sink down.
     WINDOW_OPERATOR = 0
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int, files_per_batch: int | None):
-        super().__init__(spark, inbox, home, files_per_batch)
+    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int):
+        super().__init__(spark, inbox, home)
         self._lateness = lateness
         self._settled = BatchTable(self.home, "settled", self.SCHEMA)
         self._open = BatchTable(self.home, "open", self.SCHEMA)
 
     def results(self) -> DataFrame:
-        last, batch = self.last_batch(), F.col("batch")
+        last, batch = self._snapshot(), F.col("batch")
+        settled = self._settled.read().where(batch <= last)
+        return settled.unionByName(self._open.read().where(batch == last)).drop("batch")
+
+    def _snapshot(self) -> int:
+        """Store the open windows of the last micro-batch, unless that is done already, and return its number."""
+        last = self.last_batch()
         if last >= 0 and not self._open.has(last):
             state = self.spark.read.load(self.checkpoint, "statestore", batchId=last, operatorId=self.WINDOW_OPERATOR)
             self._open.append(self._from_state(state), last)
-        settled = self._settled.read().where(batch <= last)
-        return settled.unionByName(self._open.read().where(batch == last)).drop("batch")
+        return last
 
     def _writer(self) -> DataStreamWriter:
         arrivals = self._arrivals()
@@ -62,23 +67,19 @@ class BurstStream(WindowedStream):
     """Alerts when an origin asks for many nonexistent hosts within ten minutes, as malware seeking its server does.
 
     The state has a row per host rather than a set per origin, so a flood from one origin spreads over all tasks.
+    An alert can't wait for its window to settle, so the table `open` gets the provisional ones after each micro-batch.
     """
 
     SCHEMA = "origin_id bigint, window_start timestamp, hosts bigint, lookups bigint"
     WINDOW_OPERATOR = 1
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        home: str,
-        lateness: int = 6 * HOUR,
-        min_hosts: int = 10,
-        files_per_batch: int | None = None,
-    ):
-        super().__init__(spark, inbox, home, lateness, files_per_batch)
+    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 6 * HOUR, min_hosts: int = 10):
+        super().__init__(spark, inbox, home, lateness)
         self._min_hosts = min_hosts
 
+    def _after_commit(self) -> None:
+        self._snapshot()
+
     def _relevant(self, lookups: DataFrame) -> DataFrame:
         return with_hosts(lookups.where(F.col("handling") == "nxdomain")).select("origin_id", "host", "ts")
 
@@ -103,16 +104,8 @@ class SessionStream(WindowedStream):
 
     SCHEMA = "origin_id bigint, session_start timestamp, session_end timestamp, lookups bigint, blocked_lookups bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        home: str,
-        lateness: int = 24 * HOUR,
-        gap: int = 30 * MINUTE,
-        files_per_batch: int | None = None,
-    ):
-        super().__init__(spark, inbox, home, lateness, files_per_batch)
+    def __init__(self, spark: SparkSession, inbox: str, home: str, lateness: int = 24 * HOUR, gap: int = 30 * MINUTE):
+        super().__init__(spark, inbox, home, lateness)
         self._gap = gap
 
     def _relevant(self, lookups: DataFrame) -> DataFrame:

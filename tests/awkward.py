@@ -52,6 +52,17 @@ TENANT_MAP = [
     (24, "-7", "null", ""),
     (40, "11", "idle", "idle"),
 ]
+# Two organisations trade routes, one leaves a shared device, one joins another's, and two are no longer listed.
+NEXT_TENANT_MAP = [
+    (2, "+10", "a/b=c", "007"),
+    (3, "20", "first", "wins"),
+    (4, "20", "overridden", "line"),
+    (5, "30", "a/b=c", "7"),
+    (6, "40", "new", None),
+    (7, "60", "all", "_ü %41\n"),
+    (8, "70", "first_failed", "wins"),
+    (9, "-7", "", ""),
+]
 
 
 def tables(seed: int, sound_tenant_map: bool = True) -> dict[str, list]:
@@ -68,6 +79,7 @@ def tables(seed: int, sound_tenant_map: bool = True) -> dict[str, list]:
         "identities": [*export, *single_homed, ("99", "8", "not subscribed", "9")],
         "identities_next": [*export[15:], *_identities(random, 20), *changes],
         "org_tenants": _shuffled(random, TENANT_MAP + ([] if sound_tenant_map else unsound_lines)),
+        "org_tenants_next": NEXT_TENANT_MAP + unsound_lines,
         "excluded_orgs": [("30",), ("30",), ("10 ",), ("020",), ("",), (None,)],
         "origin_ranks": [(36, 5), (34, 5), (9, -1), (1, 7), (41, 0)],
     }
@@ -109,7 +121,7 @@ def _lookups(random: Random) -> list[dict]:
 
 
 def _planted_lookups(random: Random) -> list[dict]:
-    """Rows on both sides of the thresholds for timers, tunnels, bursts, lookalikes and campaigns."""
+    """Rows on both sides of the thresholds for timers, tunnels, bursts, lookalikes, campaigns and silences."""
     rows = []
     for number in range(60):
         period, elapsed = random.choice([29, 30, 30, 60]), 0.0
@@ -128,7 +140,7 @@ def _planted_lookups(random: Random) -> list[dict]:
     for _ in range(260):
         victim = 1 if random.random() < 0.2 else random.randrange(100, 190)
         rows.append(lookup(f"bad{random.randrange(100)}.test", victim, handling="malware", ts=at(hours=75)))
-    return rows
+    return rows + [lookup("alone.test", None, ts=at(hours=hour)) for hour in (15, 16, 130)]
 
 
 def _lines(random: Random) -> list[tuple]:

@@ -11,7 +11,7 @@ from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -31,6 +31,7 @@ PROCESSING_DAY = date(2024, 3, 14)
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 _EVENT = {"ts": _INSTANT, "handling": _TEXT, "categories": pa.list_(pa.int32()), "qname": _TEXT}
 _IDENTITY = dict.fromkeys(("org_id", "origin_id", "label", "origin_type_id"), _TEXT)
+_TENANT = {"line_no": pa.int64(), "org_id": _TEXT, "tenant_id": _TEXT, "device_id": _TEXT}
 _SENDER = {"origin_id": pa.int64(), "client_ip": _TEXT, "qtype": pa.int32(), "resolver": _TEXT}
 _ORIGINS = pa.list_(pa.struct({"origin_id": _TEXT, "origin_type": pa.int32()}))
 SCHEMAS = {
@@ -39,7 +40,8 @@ SCHEMAS = {
     "origin_records": pa.schema({"record_id": pa.int64(), **_EVENT, "origins": _ORIGINS}),
     "identities": pa.schema(_IDENTITY),
     "identities_next": pa.schema(_IDENTITY),
-    "org_tenants": pa.schema({"line_no": pa.int64(), "org_id": _TEXT, "tenant_id": _TEXT, "device_id": _TEXT}),
+    "org_tenants": pa.schema(_TENANT),
+    "org_tenants_next": pa.schema(_TENANT),
     "excluded_orgs": pa.schema({"org_id": _TEXT}),
     "origin_ranks": pa.schema({"origin_type": pa.int32(), "granularity": pa.int32()}),
 }
@@ -101,6 +103,12 @@ def arrive(inbox: Path, hours: int, *rows: dict | str) -> None:
     draft.rename(delivery_folder(inbox, at(hours=hours)))
 
 
+def delete_files(paths: Sequence[str]) -> None:
+    """A `discard` function for the command line."""
+    for path in paths:
+        Path(urlparse(path).path).unlink()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -161,6 +169,7 @@ class Site:
         self.identities = folder / "identities.csv"
         self.tenants = folder / "tenants.csv"
         self.output = folder / "output"
+        self.layout: str | None = None
         self.logs.mkdir()
         self.identities.write_text("orgId,originId,label,originTypeId\n10,1,laptop,9\n20,2,office,1\n")
         self.tenants.write_text("orgId,originId,tenantId,deviceId\n10,0,acme,east\n20,0,zenith,west\n")
@@ -183,8 +192,9 @@ class Site:
         ]
 
     def store(self, deletes: bool = True) -> DeliveryStore:
-        discard = OwnFolder(self.spark, str(self.folder)).discard if deletes else None
-        return DeliveryStore(self.spark, str(self.output), discard)
+        """The output, whose owner deletes replaced files at once, or else leaves that for later."""
+        discard = OwnFolder(self.spark, str(self.folder)).discard if deletes else lambda paths: None
+        return DeliveryStore(self.spark, str(self.output), discard, self.layout)
 
     def job(self, **choices: Any) -> DeliveryJob:
         return DeliveryJob(self.spark, self.config(**choices), self.store())

@@ -48,7 +48,7 @@ def test_commands_work_together(site, capsys):
     site.add_lookups(lookup(), lookup("timeless.test", ts=None, batch_hour=at(days=1)))
     assert main(["backfill", "first_day=2024-03-07", "last_day=2024-03-07", *site.arguments()]) == 0
     for command in ([], ["replay"], ["compact"]):
-        assert main([*command, *site.arguments()]) == 0
+        assert main([*command, "discard=builtins:list", *site.arguments()]) == 0
     assert site.store().lines().count() == 3
 
     capsys.readouterr()
@@ -58,6 +58,28 @@ def test_commands_work_together(site, capsys):
         "deliveries",
         "quarantine",
     ]
+    for command in ("replay", "compact"):
+        assert main([command, "discard=tests.support:delete_files", *site.arguments()]) == 0
+    assert (len(site.lines()), site.lines("quarantine")) == (3, [])
+
+
+@pytest.mark.parametrize("command", ["replay", "compact", "move", "backfill"])
+@pytest.mark.parametrize("discard", [[], ["discard=no.such:function"]])
+def test_commands_that_replace_files_need_a_discard_function(site, capsys, command, discard):
+    days = ["again=true", "first_day=2024-03-07", "last_day=2024-03-07"]
+    assert main([command, *discard, *days, *site.arguments()]) == 2
+    assert "discard" in capsys.readouterr().err
+
+
+def test_events_are_moved_and_exports_salvaged(spark, site):
+    site.add_lookups(lookup())
+    main(["keep_outcomes=true", "layout=plain", *site.arguments()])
+    site.tenants.write_text("orgId,tenantId,deviceId\n10,acme,north\n")
+    main(["move", "discard=tests.support:delete_files", *site.arguments()])
+    assert [path.parts[-5:-1] for path in site.output.rglob("*.gz")] == [("acme", "north", "norm", "2024-03-14")]
+
+    main(["salvage", f"result={site.folder / 'salvaged'}", *site.arguments()])
+    assert rows_of(spark.read.parquet(str(site.folder / "salvaged")), "damage") == [(None,)] * 2
 
 
 def test_converted_text_logs_feed_the_standing_table(spark, site):
@@ -76,7 +98,7 @@ def test_identity_export_is_merged(spark, site):
 
 def test_one_inbox_serves_delivery_watching_and_backfill(spark, site):
     arrive(site.logs, 0, lookup(), lookup())
-    for command in (["stream"], ["watch", "for=first-copies"]):
+    for command in (["stream"], ["watch", "for=first-copies"], ["watch-devices"]):
         main([*command, "once=true", f"checkpoint_location={site.folder / command[0]}", *site.arguments()])
     main(["backfill", "first_day=2024-03-07", "last_day=2024-03-08", *site.arguments()])
     assert site.lines() == ["2024-03-07T12:00:00,9|laptop,2,2,2,example.test,53,0"] * 2

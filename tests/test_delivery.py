@@ -7,6 +7,7 @@ import json
 import re
 import zlib
 from collections import defaultdict
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,8 +22,8 @@ from dnsferry.plans.delivery_queries import write_device_folders
 from dnsferry.plans.upkeep_queries import compact_delivery_folders
 from dnsferry.sources.directory import EXCLUSION_FILE, ORIGIN_LABEL_FLAG
 from dnsferry.sources.tables import Tables
-from dnsferry.storage.deliveries import Staging
-from dnsferry.storage.files import Folder
+from dnsferry.storage.deliveries import RunConflictError, Staging
+from dnsferry.storage.files import Folder, OwnFolder
 from dnsferry.storage.ledger import Ledger
 from tests.support import PROCESSING_DAY, arrow_table, at, log_line, lookup, rows_of, sql_rows, stamp, stopping
 
@@ -90,6 +91,15 @@ def test_restart_neither_loses_nor_doubles(site, owner, step, calls):
     assert site.files() == finished
 
 
+def test_restart_clears_the_staging_folder_of_a_run_that_had_just_finished(site):
+    site.add_lookups(*LOOKUPS)
+    with stopping(OwnFolder, "remove"):
+        site.job().run()
+    site.job().run()
+    assert site.lines() == LINES
+    assert not list((site.output / "_staging").iterdir())
+
+
 def test_runs_share_folders_and_leave_each_other_alone(site):
     site.add_lookups(*LOOKUPS)
     site.job(run_name="first").run()
@@ -109,6 +119,54 @@ def test_no_file_exceeds_the_line_limit_even_with_line_breaks_in_values(site, mo
     assert rows_of(stored_records(site.store()), "domain") == sorted((name,) for name in names)
 
 
+def test_name_with_very_many_line_breaks_leaves_other_files_whole(site):
+    ordinary = [lookup(f"host{number}.test", origin) for number in range(1500) for origin in (1, 2)]
+    two_lines = [lookup(f"host{number}\n.test", 1) for number in range(1500)]
+    site.add_lookups(*ordinary, *two_lines, lookup("a" + "\n" * 2000 + "b", 2))
+    site.job().run()
+    assert sorted(len(gzip.decompress(data).splitlines()) for data in site.files().values()) == [1500, 1500, 2001, 3000]
+
+
+def test_new_files_at_an_old_location_are_a_new_run(site):
+    site.add_lookups(*LOOKUPS)
+    first = site.job().run()
+    assert site.job().run() == first
+    (site.logs / "0.parquet").unlink()
+    site.add_lookups(lookup("new.test"))
+    assert site.job().run() != first
+    assert site.lines() == [*LINES, "2024-03-07T12:00:00,9|laptop,1,1,1,new.test,53,0"]
+
+
+def test_finished_run_whose_logs_have_changed_is_an_error(site):
+    site.add_lookups(*LOOKUPS)
+    site.job(run_name="nightly").run()
+    site.add_lookups(lookup("new.test"))
+    with pytest.raises(RunConflictError, match="other log files"):
+        site.job(run_name="nightly").run()
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Staging, "write_metrics"), (Ledger, "record")])
+def test_restart_after_midnight_keeps_the_first_day(spark, site, owner, step):
+    site.add_lookups(*LOOKUPS)
+    config = site.config(processing_day=None)
+    with stopping(owner, step):
+        DeliveryJob(spark, config, clock=lambda: PROCESSING_DAY).run()
+    for _ in range(2):
+        DeliveryJob(spark, config, clock=lambda: PROCESSING_DAY + timedelta(days=1)).run()
+    assert site.lines() == LINES
+    assert all(f"day={PROCESSING_DAY}" in name for name in site.files())
+
+
+def test_stopped_run_is_completed_even_if_its_logs_were_replaced(site):
+    site.add_lookups(*LOOKUPS)
+    with stopping(Folder, "move", after_calls=2):
+        site.job().run()
+    (site.logs / "0.parquet").unlink()
+    site.add_lookups(lookup("new.test"))
+    site.job().run()
+    assert site.lines() == [*LINES, "2024-03-07T12:00:00,9|laptop,1,1,1,new.test,53,0"]
+
+
 def test_size_metric_counts_utf16_and_no_line_end_after_a_file(spark):
     route = {"org_key": 1, "tenant_id": "t", "device_id": "d"}
     fields = {**route, "event_time": "T", "label": "😀", "domain": "", "blocked": 0}
@@ -159,12 +217,13 @@ def test_records_go_to_their_most_specific_origin_or_are_set_aside(site):
     assert rows_of(aside, "record_id", "status") == [(1, "empty"), (2, "unknown_origin_type"), (3, "bad_origin_id")]
 
 
-def test_ranking_too_large_to_inline_picks_the_same_origins(spark, awkward_tables):
+def test_large_ranking_picks_the_same_origins_as_an_inline_one(spark, awkward_tables, workspace):
     tables = Tables(spark, awkward_tables)
     records, ranking = tables["origin_records"], tables["origin_ranks"]
+    unused_types = spark.range(1000, 50_000).selectExpr("int(id)", "int(-id)")
     columns = ("record_id", "status", "origin_id", "origin_type", "granularity")
-    joined = origins.pick_origins_by_table(records, ranking, max_inline=2)
-    assert rows_of(joined, *columns) == rows_of(origins.pick_origins_by_table(records, ranking), *columns)
+    joined = origins.pick_origins_by_table(records, ranking.union(unused_types), workspace)
+    assert rows_of(joined, *columns) == rows_of(origins.pick_origins(records, dict(rows_of(ranking))), *columns)
 
 
 def test_recovery_adds_only_what_was_dropped_and_keeps_the_rest_for_later(spark, site):
@@ -186,21 +245,28 @@ def test_recovery_adds_only_what_was_dropped_and_keeps_the_rest_for_later(spark,
     assert "2024-03-07T12:00:00,7|tablet,1,1,1,later.test,53,0" in site.lines()
 
 
-def expected_folders(folder: str, events: str) -> dict[tuple, list[bytes]]:
+def expected_files(folder: str, events: str) -> dict[tuple, dict[int, list[bytes]]]:
+    """The lines of each route's files: one for ordinary events, and one for each order of magnitude of line breaks."""
     sql = f"WITH judged AS {events} SELECT tenant_id, device_id, ${{delivery_line}} FROM ${{delivered_rows}}"
-    folders = defaultdict(list)
+    files = defaultdict(lambda: defaultdict(list))
     for tenant, device, record in sql_rows(folder, sql):
-        folders[tenant, device] += record.encode().splitlines()
-    return folders
+        lines = record.encode().splitlines()
+        files[tenant, device][(len(lines) - 1).bit_length()] += lines
+    return files
+
+
+def expected_folders(folder: str, events: str) -> dict[tuple, list[bytes]]:
+    return {route: sum(files.values(), []) for route, files in expected_files(folder, events).items()}
 
 
 @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 def test_manifest_describes_the_delivered_lines(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert rows_of(write_device_folders(spark, folder)) == sorted(
-        (*route, PROCESSING_DAY, len(lines), sum(map(len, lines)), sum(map(zlib.crc32, lines)), 1, len(lines))
-        for route, lines in expected_folders(folder, "${parquet_events}").items()
-    )
+    folder, expected = request.getfixturevalue(tables), []
+    for route, files in sorted(expected_files(folder, "${parquet_events}").items()):
+        lines = sum(files.values(), [])
+        content = len(lines), sum(map(len, lines)), sum(map(zlib.crc32, lines))
+        expected.append((*route, PROCESSING_DAY, *content, len(files), max(map(len, files.values()))))
+    assert rows_of(write_device_folders(spark, folder)) == expected
 
 
 def test_compacted_folders_hold_the_lines_of_all_daily_runs(spark, awkward_tables):

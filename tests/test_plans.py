@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from dnsferry.operators import events, skew
 from dnsferry.reports import queries as reports
 from dnsferry.sources.tables import Tables
-from tests.support import settings
+from tests.support import rows_of, settings
 
 # With these, a few thousand rows are treated as large inputs would be.
 AS_IF_LARGE = {
@@ -50,7 +51,13 @@ def test_hot_key_of_a_join_is_split(spark, lopsided):
 
 def test_large_folder_is_written_by_many_tasks(spark, lopsided):
     with settings(spark, AS_IF_LARGE):
-        assert largest_share(skew.by_folder(lopsided, ["key"], row_count=10**9)) < 0.1
+        assert largest_share(skew.by_folder(lopsided, ["key"])) < 0.1
+
+
+def test_rows_of_a_crowded_key_meet_once_across_tiles(spark):
+    members = spark.range(40).select((F.col("id") < 30).alias("key"), "id")
+    pairs = rows_of(skew.meetings(members, ["key"], tile_size=4).select("one.id", F.col("other.id").alias("other")))
+    assert pairs == [*combinations(range(30), 2), *combinations(range(30, 40), 2)]
 
 
 def test_main_job_reads_five_columns_and_shuffles_the_logs_once(spark, sample_tables, capsys):

@@ -9,10 +9,11 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dnsferry.operators.routing import without_excluded
 from dnsferry.sources import directory, logs
-from tests.support import at, frame, log_line, rows_of
+from tests.support import at, frame, log_line, rows_of, settings
 
 
 def test_parquet_logs_may_use_other_names_and_types(spark, tmp_path):
@@ -56,7 +57,7 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [None, "", *("".join(random.choices('a ",\\\r\n\t#\0\ufeff😀', k=random.randint(1, 4))) for _ in range(500))]
     rows = frame(spark, "identities", [(text, str(number), text, text) for number, text in enumerate(texts)])
     path = directory.write_csv(rows, str(tmp_path / "export"), directory.IDENTITY_HEADERS)
-    assert rows_of(directory.read_identities(spark, path)) == rows_of(rows)
+    assert rows_of(directory.read_identities(spark, path, multiline=True)) == rows_of(rows)
 
     directory.write_csv(rows, str(tmp_path / directory.EXCLUSION_FILE), directory.EXCLUSION_HEADERS)
     assert rows_of(directory.read_exclusions(spark, path)) == rows_of(rows.select("org_id").dropna())
@@ -67,6 +68,41 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(directory.read_identities(spark, str(tmp_path / "export.csv"))) == [("1", "07", ' a, "b" ', None)]
 
 
+def test_damaged_lines_spoil_only_themselves(spark, tmp_path):
+    # Made-up lines, some of them damaged on purpose.
+    lines = ['1,1,"open, ""quote""', '2,"2"', "3,3,c,9,x", '4,4,"",', '5,5,a"b\\, 9', '6,6,"a"b,"9', '7,7,"\0😀#",9']
+    (tmp_path / "export.csv").write_text("\n".join(["orgId,originId,label,originTypeId", *lines]))
+    assert rows_of(directory.salvage_identities(spark, str(tmp_path / "export.csv"))) == [
+        ("1", "1", 'open, "quote"', None, "open_quote"),
+        ("2", "2", None, None, "short"),
+        ("3", "3", "c", "9", "long"),
+        ("4", "4", None, None, None),
+        ("5", "5", 'a"b\\', " 9", None),
+        ("6", "6", "ab", "9", "open_quote"),
+        ("7", "7", "\0😀#", "9", None),
+    ]
+
+
+def test_stray_quote_loses_no_identity_silently_and_one_file_is_read_in_splits(spark, tmp_path):
+    lines = ['10,0,"stray,9', *(f"10,{number},laptop,9" for number in range(1, 1000))]
+    (tmp_path / "export.csv").write_text("\n".join(["orgId,originId,label,originTypeId", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        identities = directory.read_identities(spark, str(tmp_path / "export.csv"))
+        tasks = rows_of(identities.select(F.spark_partition_id()))
+    assert len(tasks) == 1000
+    assert len(set(tasks)) > 3
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        directory.read_identities(spark, str(tmp_path / "export.csv"), multiline=True).select("org_id").collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_with_differing_headers_are_refused(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("orgId,originId,label,originTypeId\n10,1,laptop,9\n")
+    (tmp_path / "b.csv").write_text("originId,orgId,label,originTypeId\n2,20,office,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        directory.read_identities(spark, str(tmp_path), multiline).collect()
+
+
 def test_tenant_map_keeps_its_line_order(spark, site):
     tenant_map = directory.read_tenant_map(spark, str(site.tenants))
     assert rows_of(tenant_map) == [(2, "10", "acme", "east"), (3, "20", "zenith", "west")]

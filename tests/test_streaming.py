@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count, groupby
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,12 +14,13 @@ import pytest
 
 from dnsferry.catalog import all_queries
 from dnsferry.definitions import sql_definition
+from dnsferry.functions.times import DAY
 from dnsferry.storage.ledger import Ledger
-from dnsferry.streaming.base import InboxStream
+from dnsferry.streaming.base import BatchTable, InboxStream
 from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
-from dnsferry.streaming.first_seen import FirstCopyStream
-from dnsferry.streaming.windows import SessionStream
+from dnsferry.streaming.first_seen import FirstCopyStream, NewDomainStream
+from dnsferry.streaming.windows import BurstStream, SessionStream
 from tests.support import (
     arrive,
     arrow_table,
@@ -61,9 +63,10 @@ def test_many_small_batches_that_each_run_twice_give_the_same_result(spark, awkw
     ("kind", "definition"),
     [(FirstCopyStream, "first_copies"), (SessionStream, "origin_sessions"), (BypassStream, "block_bypasses")],
 )
-def test_backlog_can_be_worked_off_in_steps_that_split_deliveries(spark, awkward_tables, site, kind, definition):
+def test_times_of_files_do_not_matter(spark, awkward_tables, site, kind, definition):
     logs = pq.read_table(f"{awkward_tables}/dns_logs.parquet").sort_by("batch_hour").to_pylist()
-    written_at = count(int(time.time()))
+    stream = kind(spark, str(site.logs), str(site.folder / "stream"))
+    ever_older = count(int(time.time()), step=-8 * DAY)
     for hour, delivery in groupby(logs, key=lambda row: row["batch_hour"]):
         rows = list(delivery)
         folder = delivery_folder(site.logs, hour)
@@ -71,12 +74,44 @@ def test_backlog_can_be_worked_off_in_steps_that_split_deliveries(spark, awkward
         for half in (0, 1):
             path = folder / f"{half}.parquet"
             pq.write_table(arrow_table("dns_logs", rows[half::2]).drop_columns("batch_hour"), path)
-            os.utime(path, (next(written_at),) * 2)
+            os.utime(path, (next(ever_older),) * 2)
+        if hour in (at(hours=24), logs[-1]["batch_hour"]):
+            stream.catch_up()
+    assert_matches_sql(stream.results(), awkward_tables, sql_definition(definition))
+
 
-    stream = kind(spark, str(site.logs), str(site.folder / "stream"), files_per_batch=7)
+def test_stream_keeps_failed_rows_when_it_merges_doubles(spark, site):
+    stream = DeliveryStream(spark, site.config(merge_doubles=True, keep_outcomes=True), str(site.folder / "stream"))
+    arrive(site.logs, 3, lookup(), lookup(None))
     stream.catch_up()
-    assert stream.last_batch() >= 4
-    assert_matches_sql(stream.results(), awkward_tables, sql_definition(definition))
+    outcomes = stream.store.outcomes("batch_hour timestamp")
+    assert rows_of(outcomes, "reason", "batch_hour") == [(None, at(hours=3)), ("no_qname", at(hours=3))]
+    assert len(site.lines("quarantine")) == 1
+
+
+def test_burst_is_stored_with_the_batch_that_brought_it(spark, site):
+    stream = BurstStream(spark, str(site.logs), str(site.folder / "stream"))
+    arrive(site.logs, 0, *(lookup(f"gone{number}.test", handling="nxdomain") for number in range(10)))
+    with ThreadPoolExecutor(1) as pool:
+        following, deadline = pool.submit(stream.follow, every="100 milliseconds"), time.monotonic() + 120
+        while not (following.done() or any(site.folder.glob("stream/open/batch=*")) or time.monotonic() > deadline):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    following.result()
+    alerts = spark.read.parquet(str(min(site.folder.glob("stream/open/batch=*"))))
+    assert rows_of(alerts) == [(1, at(minutes=-5), 10, 10), (1, at(), 10, 10)]
+
+
+def test_known_domains_are_remembered_without_reading_past_notices(spark, site, monkeypatch):
+    tenants = spark.sql("SELECT 1L AS origin_id, 'acme' AS tenant_id")
+    stream = NewDomainStream(spark, str(site.logs), str(site.folder / "stream"), tenants)
+    with monkeypatch.context() as patched:
+        patched.delattr(BatchTable, "read")
+        for hour, names in enumerate([["a.test"], ["a.test", "b.test"]]):
+            arrive(site.logs, hour, *map(lookup, names))
+            stream.catch_up()
+    assert rows_of(stream.results(), "base_domain", "first_batch_hour") == [("a.test", at()), ("b.test", at(hours=1))]
 
 
 def test_running_stream_takes_up_a_new_export(spark, site):

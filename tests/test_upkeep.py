@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from dnsferry.plans.audit import audit, stored_records
 from dnsferry.plans.backfill import backfill
 from dnsferry.plans.compaction import compact
 from dnsferry.plans.conversion import convert_lines, read_converted
+from dnsferry.plans.delivery import DeliveryJob
 from dnsferry.plans.merges import IdentityTable, LookupTotals
 from dnsferry.plans.replay import replay_quarantine
 from dnsferry.sources.tables import Tables
@@ -52,6 +53,13 @@ def test_running_a_day_again_replaces_that_day_even_where_routes_changed(site):
     assert site.store().metrics().count() == 2 * 5
 
 
+def test_backfill_keeps_failed_rows_when_it_merges_doubles(site):
+    site.add_lookups(lookup(), lookup(None))
+    backfill(site.job(merge_doubles=True), DAYS[:1])
+    assert (len(site.lines()), len(site.lines("quarantine"))) == (1, 1)
+    assert rows_of(site.store().metrics().where("metric_name = 'failed.events.count'"), "metric_value") == [(1,)]
+
+
 def test_compaction_and_audit_keep_to_their_day(site):
     site.add_lookups(lookup(ts=at(days=0)), lookup(ts=at(days=1)))
     backfill(site.job(), DAYS[:2])
@@ -106,6 +114,30 @@ def test_readers_see_each_line_once_wherever_compaction_stops(fragmented):
     assert [(line,) for line in fragmented.lines()] == before
 
 
+@pytest.mark.parametrize(
+    "replacing",
+    [lambda job: compact(job.store, DAYS[0]), lambda job: backfill(job, DAYS[:1], again=True), replay_quarantine],
+    ids=["compaction", "backfill", "replay"],
+)
+def test_replacing_needs_a_discard_and_survives_a_stop_in_it(spark, site, replacing):
+    site.add_lookups(lookup(), lookup("timeless.test", ts=None), lookup(None))
+    backfill(site.job(), DAYS[:1])
+    with pytest.raises(ValueError, match="discard"):
+        replacing(DeliveryJob(spark, site.config()))
+    with stopping(OwnFolder, "discard"):
+        replacing(site.job())
+    replacing(site.job())
+    found = site.lines() + site.lines("quarantine")
+    assert len(found) == len(set(found)) == 3
+
+
+def test_audit_accepts_a_label_whose_first_line_looks_like_a_whole_event(site):
+    site.identities.write_text('orgId,originId,label,originTypeId\n10,1,"a,7,7,7,x,53,1\nmiddle\nb",9\n')
+    site.add_lookups(lookup())
+    site.job(multiline_identities=True).run()
+    assert rows_of(audit(site.store(), PROCESSING_DAY), "stored_events", "agrees") == [(1, True)]
+
+
 def test_audit_accepts_compaction_but_finds_a_damaged_file(fragmented):
     compact(fragmented.store(), PROCESSING_DAY)
     damaged = next((fragmented.output / "deliveries" / "tenant=acme").rglob("*.gz"))
@@ -137,6 +169,16 @@ def test_replay_delivers_repairs_once_and_keeps_the_rest(site):
     assert rows_of(site.store().failures(), "failed_tenant", "reason", "qname") == [("acme_failed", "no_time", None)]
 
 
+def test_replay_leaves_an_event_whose_logs_are_gone_as_it_is(site):
+    site.add_lookups(lookup("gone.test", ts=None, categories=None))
+    site.add_lookups(lookup("timeless.test", ts=None))
+    site.job().run()
+    (site.logs / "0.parquet").unlink()
+    assert replay_quarantine(site.job())
+    assert replay_quarantine(site.job()) is None
+    assert rows_of(site.store().failures(), "qname", "categories") == [("gone.test", None)]
+
+
 def test_text_that_is_no_event_is_kept_as_unreadable(spark):
     # Made-up file content: an event, text that was cut off, and an event with a line break in its label.
     texts = ["2024-03-07T01:00:00,a,b,1,1,1,,53,0", "cut off", "2024-03-07T02:00:00,c", "d,2,2,2,x.test,53,1"]
@@ -188,6 +230,17 @@ def test_lookup_totals_take_days_in_any_order_and_each_once(spark, tmp_path):
     assert rows_of(totals.read(), "ts", "qname_count", "first_day", "last_day") == [(at(hours=9), 2, DAYS[0], DAYS[2])]
 
 
+def test_lookup_totals_rewrite_history_only_when_parts_are_folded(spark, tmp_path):
+    totals = LookupTotals(spark, str(tmp_path / "totals"), OwnFolder(spark, str(tmp_path)).discard)
+    totals.PARTS_PER_FOLD = 2
+    versions = []
+    for offset in range(5):
+        totals.merge(DAYS[0] + timedelta(days=offset), frame(spark, "dns_logs", [lookup()]))
+        versions.append(sorted(int(part.name.split("-")[1]) for part in (tmp_path / "totals").glob("version-*")))
+    assert versions == [[1], [2], [2, 3], [4], [4, 5]]
+    assert rows_of(totals.read(), "qname_count", "first_day", "last_day") == [(5, DAYS[0], date(2024, 3, 11))]
+
+
 def test_identity_table_follows_a_series_of_exports(spark, tmp_path):
     table = IdentityTable(spark, str(tmp_path))
 
