@@ -16,13 +16,12 @@ from dnsferry.storage.workspace import Workspace
 _WITNESS_PAIRS = 4
 
 
-def campaigns(logs: DataFrame, workspace: Workspace, max_meetings_per_hit: int = 20) -> DataFrame:
+def campaigns(logs: DataFrame, workspace: Workspace) -> DataFrame:
     """Group harmful domains that are connected by sharing at least two victims.
 
     Pairing up the domains of each victim would be hopeless for a gateway that hits all of them, or for a botnet
-    in which everyone hits everything. Gateways are never paired over (see `_bridges`). If the other victims would
-    still give more than `max_meetings_per_hit` pairs, most links are first found in linear work, and only domains
-    that these leave apart are compared. The result is exact either way.
+    in which everyone hits everything. So most links are first found in linear work. Only the domains that these leave
+    apart are compared, and never over a gateway (see `_bridges`). The result is exact.
     """
     hits = _threat_lookups(logs).select("base_domain", "origin_id").distinct()
     degrees = hits.groupBy("origin_id").agg(F.count("*").alias("degree"))
@@ -31,16 +30,9 @@ def campaigns(logs: DataFrame, workspace: Workspace, max_meetings_per_hit: int =
     lesser_hits = skew_join(hits, busiest, "base_domain").where(F.col("origin_id") != F.col("busiest.origin_id"))
     lesser_hits = workspace.save(lesser_hits, "lesser_hits")
 
-    per_victim = lesser_hits.groupBy("origin_id").count()
-    meetings_per_hit = per_victim.agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0] or 0
-    if meetings_per_hit > max_meetings_per_hit:
-        linked = connected_components(_evident_links(hits, lesser_hits), workspace)
-        groups = workspace.save(linked.select("node", "component").toDF("base_domain", "group"), "groups")
-        to_compare = _border_hits(lesser_hits.join(groups, "base_domain"), workspace)
-    else:
-        groups = busiest.select("base_domain", F.col("base_domain").alias("group"))
-        to_compare = lesser_hits.withColumn("group", F.col("base_domain"))
-
+    linked = connected_components(_evident_links(hits, lesser_hits), workspace)
+    groups = workspace.save(linked.select("node", "component").toDF("base_domain", "group"), "groups")
+    to_compare = _border_hits(lesser_hits.join(groups, "base_domain"), workspace)
     members = _merge_groups(groups, _bridges(to_compare, hits), workspace)
     totals = hits.join(members, "base_domain").groupBy("campaign").agg(
         F.count_distinct("base_domain").alias("campaign_domains"),

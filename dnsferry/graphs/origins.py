@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dnsferry.functions.digests import set_digest
 from dnsferry.functions.verdicts import THREAT_HANDLINGS
 from dnsferry.graphs.components import connected_components
 from dnsferry.operators.origins import pick_origins, type_rank
@@ -56,39 +57,27 @@ def subtree_threats(records: DataFrame, workspace: Workspace) -> DataFrame:
 def _parents(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Each origin's parent: the finest of the coarser origins seen with it, then the one seen most often.
 
-    Within a record only the next coarser level can hold the parent, and its smallest id wins unless
-    another candidate shares a second list with the child. So only origins that recur in other lists are paired.
-    Equal lists, which are most of them, are handled once with a weight.
+    Within a record only the next coarser level can hold the parent. Equal lists, which are most of them, are handled
+    once with a weight. Origins of one rank that appear in the very same lists have the same parent, and as parents
+    the smallest of them wins, so only that delegate is paired with others.
     """
     lists = records.groupBy("origins").agg(F.min("record_id").alias("list_id"), F.count("*").alias("weight"))
-    entries = lists.select("list_id", "weight", F.inline("origins"))
-    entries = entries.select("list_id", "weight", "origin_id", type_rank(F.col("origin_type")).alias("rank"))
-    entries = workspace.save(entries.dropna(), "entries")
-    recurs = (F.min("list_id") != F.max("list_id")).alias("recurs")
-    ranks = entries.groupBy("origin_id").agg(F.min("rank").alias("type_rank"), recurs)
-
-    upwards = Window.partitionBy("list_id").orderBy("type_rank")
-    levels = (
-        skew_join(entries, ranks, "origin_id")
-        .repartition("list_id")
-        .groupBy("list_id", "weight", "type_rank")
-        .agg(
-            F.collect_set(F.struct("origin_id", "recurs")).alias("members"),
-            F.array(F.min("origin_id")).alias("smallest"),
-            F.collect_set(F.when(F.col("recurs"), F.col("origin_id"))).alias("recurring"),
-        )
-        .withColumn("contenders", F.array_union("smallest", "recurring"))
-        .withColumn("above", F.lead(F.struct("type_rank", "smallest", "contenders")).over(upwards))
-    )
-    to_consider = F.when(F.col("recurs"), F.col("above.contenders")).otherwise(F.col("above.smallest"))
-    candidates = (
-        levels.select("weight", "type_rank", "above", F.inline("members"))
-        .withColumn("candidate", F.explode_outer(to_consider))
-        .groupBy("origin_id", "type_rank", "candidate", F.col("above.type_rank").alias("candidate_rank"))
-        .agg(F.sum("weight").alias("shared"))
-    )
-    preference = F.when(F.col("candidate").isNotNull(), F.struct("candidate_rank", -F.col("shared"), "candidate"))
-    return candidates.groupBy("origin_id", "type_rank").agg(F.min(preference)["candidate"].alias("parent_id"))
+    entries = lists.select("list_id", "weight", F.inline("origins")).withColumn("rank", type_rank(F.col("origin_type")))
+    entries = entries.dropna().groupBy("list_id", "weight", "origin_id").agg(F.min("rank").alias("rank"))
+    entries = workspace.save(entries, "entries")
+    origins = entries.groupBy("origin_id").agg(F.min("rank").alias("type_rank"), set_digest("list_id").alias("lists"))
+    alike = origins.groupBy("type_rank", "lists").agg(F.min("origin_id").alias("delegate"))
+    origins = workspace.save(skew_join(origins, alike, ["type_rank", "lists"]).drop("lists"), "origins")
+
+    delegates = entries.join(origins.where("origin_id = delegate"), "origin_id")
+    next_rank = F.lead("type_rank").over(Window.partitionBy("list_id").orderBy("type_rank"))
+    levels = delegates.select("list_id", "type_rank").distinct().withColumn("candidate_rank", next_rank)
+    above = delegates.select("list_id", "type_rank", "delegate").toDF("list_id", "candidate_rank", "candidate")
+    pairs = skew_join(delegates, levels, ["list_id", "type_rank"]).join(above, ["list_id", "candidate_rank"])
+    candidates = pairs.groupBy("delegate", "candidate_rank", "candidate").agg(F.sum("weight").alias("shared"))
+    preference = F.struct("candidate_rank", -F.col("shared"), "candidate")
+    parents = candidates.groupBy("delegate").agg(F.min(preference)["candidate"].alias("parent_id"))
+    return skew_join(origins, parents, "delegate", "left")
 
 
 def _with_ancestors(parents: DataFrame, workspace: Workspace) -> DataFrame:

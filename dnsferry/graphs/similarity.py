@@ -8,43 +8,44 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsferry.functions.digests import set_digest
 from dnsferry.operators.names import with_hosts
-from dnsferry.operators.skew import over_all_cores, skew_join
-from dnsferry.session import measured
+from dnsferry.operators.skew import meetings, over_all_cores, skew_join
 from dnsferry.storage.workspace import Workspace
 
 MIN_SIMILARITY = Fraction(3, 5)
 # A pair at the minimum similarity shares one of these bands with probability 0.98, and one at 0.7 with 0.9998.
 _BANDS = 48
 _HASHES_PER_BAND = 5
+_BITS_PER_HASH = 6
+# The share of all their hashes in which a pair must agree. One at the minimum similarity fails this once in 10,000.
+_MIN_AGREEMENT = 0.49
 _CLONES_PER_TASK = 1_000
 
 
-def similar_origins(logs: DataFrame, workspace: Workspace, min_hosts: int = 10, crowd: int = 100) -> DataFrame:
+def similar_origins(logs: DataFrame, workspace: Workspace, min_hosts: int = 10) -> DataFrame:
     """Pairs (origin_a, origin_b, shared_hosts, similarity) whose Jaccard similarity is at least 0.6.
 
-    Only origins with `min_hosts` hosts are compared. `crowd` is the bucket size above which a bucket is split
-    before pairs are formed; it changes the cost but not the result.
+    Only origins with `min_hosts` hosts are compared.
     """
     visits = with_hosts(logs.where(F.col("origin_id").isNotNull())).select("origin_id", "host").distinct()
     # Keeping an origin's hosts together lets signatures shrink before they are shuffled.
     visits = workspace.save(visits.hint("rebalance", "origin_id").sortWithinPartitions("origin_id"), "visits")
     clones = workspace.save(_clone_groups(visits, min_hosts), "clones")
     models = clones.where(F.col("origin_id") == F.col("model"))
-    hosts = visits.join(models.select("origin_id", "size"), "origin_id")
+    hosts = workspace.save(visits.join(models.select("origin_id", "size"), "origin_id"), "hosts")
 
-    candidates = _candidates(_band_buckets(visits).join(models, "origin_id"), hosts, workspace, crowd)
+    candidates = workspace.save(_candidates(hosts, workspace), "candidates")
     equal = models.where(F.col("clones") > 1).select(
         F.col("model").alias("a"),
         F.col("model").alias("b"),
         F.col("size").alias("shared_hosts"),
         F.lit(1.0).alias("similarity"),
     )
-    return _for_all_clones(_verified(workspace.save(candidates, "candidates"), visits).unionByName(equal), clones)
+    return _for_all_clones(_verified(candidates, hosts.drop("size")).unionByName(equal), clones)
 
 
 def _clone_groups(visits: DataFrame, min_hosts: int) -> DataFrame:
@@ -55,33 +56,45 @@ def _clone_groups(visits: DataFrame, min_hosts: int) -> DataFrame:
     return skew_join(sets, groups, ["size", "digest"]).drop("digest")
 
 
-def _band_buckets(visits: DataFrame) -> DataFrame:
+def _signatures(hosts: DataFrame) -> DataFrame:
+    """Each origin's `signature`: for every band an integer that holds the low bits of its minimum hashes."""
     bands = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
-    hashed = visits.select("origin_id", F.xxhash64("host").alias("hash")).select("*", bands)
+    hashed = hosts.select("origin_id", "size", F.xxhash64("host").alias("hash")).select("*", bands)
     minima = [F.min(F.xxhash64("hash", F.col("band") * _HASHES_PER_BAND + at)) for at in range(_HASHES_PER_BAND)]
-    return hashed.groupBy("origin_id", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    bits = sum(least.bitwiseAND(_hash_mask(at)) for at, least in enumerate(minima)).cast("int")
+    by_band = hashed.groupBy("origin_id", "size", "band").agg(bits.alias("bits"))
+    signature = F.sort_array(F.collect_list(F.struct("band", "bits")))["bits"]
+    return by_band.groupBy("origin_id", "size").agg(signature.alias("signature"))
 
 
-def _candidates(buckets: DataFrame, hosts: DataFrame, workspace: Workspace, crowd: int) -> DataFrame:
-    """The distinct pairs that share a bucket and whose sizes allow them to be similar.
+def _hash_mask(at: int) -> int:
+    return (1 << _BITS_PER_HASH) - 1 << at * _BITS_PER_HASH
 
-    Popular hosts can put unrelated origins into one bucket. Members of a crowded bucket must therefore also
-    share one of their rarest hosts, which every similar pair does.
+
+def _candidates(hosts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The distinct pairs that share a band and whose sizes and signatures allow them to be similar.
+
+    Popular hosts can give unrelated origins the same band. They must therefore also share one of their rarest hosts,
+    which every similar pair does. A pair is made on its first shared band only.
     """
-    buckets = workspace.save(buckets.select("bucket", "origin_id", "size"), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    members, observation = measured(skew_join(buckets, shared, "bucket"), largest=F.max("members"))
-    members = workspace.save(members, "members")
-    if (observation.get["largest"] or 0) > crowd:
-        crowded = members.where(F.col("members") > crowd)
-        rare = _rarest_hosts(skew_join(hosts, crowded.select("origin_id").distinct(), "origin_id", "left_semi"))
-        split = crowded.join(rare, "origin_id").withColumn("bucket", F.xxhash64("bucket", "host")).drop("host")
-        members = workspace.save(members.where(F.col("members") <= crowd).unionByName(split), "members")
-
-    one, other = (members.select("bucket", "origin_id", "size").toDF("bucket", end, f"size_{end}") for end in "ab")
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    sizes_fit = smaller * MIN_SIMILARITY.denominator >= larger * MIN_SIMILARITY.numerator
-    return one.join(other, "bucket").where((F.col("a") < F.col("b")) & sizes_fit).drop("bucket").distinct()
+    signatures = workspace.save(_signatures(hosts), "signatures")
+    bands = signatures.select("*", F.posexplode("signature").alias("band", "bits"))
+    shared = bands.groupBy("band", "bits").count().where(F.col("count") > 1)
+    rare = workspace.save(_rarest_hosts(hosts), "rare_hosts")
+    members = skew_join(bands, shared, ["band", "bits"], "left_semi").join(rare, "origin_id")
+
+    def count_agreeing(so_far: Column, difference: Column) -> Column:
+        return so_far + sum((difference.bitwiseAND(_hash_mask(at)) == 0).cast("int") for at in range(_HASHES_PER_BAND))
+
+    smaller, larger = F.least("one.size", "other.size"), F.greatest("one.size", "other.size")
+    differences = F.zip_with("one.signature", "other.signature", lambda one, other: one.bitwiseXOR(other))
+    pairs = meetings(members, ["band", "bits", "host"]).where(
+        (smaller * MIN_SIMILARITY.denominator >= larger * MIN_SIMILARITY.numerator)
+        & (F.array_position(differences, 0) == F.col("band") + 1)
+        & (F.aggregate(differences, F.lit(0), count_agreeing) >= _MIN_AGREEMENT * _BANDS * _HASHES_PER_BAND)
+    )
+    pairs = pairs.select("one.origin_id", "other.origin_id", "one.size", "other.size")
+    return pairs.toDF("a", "b", "size_a", "size_b").distinct()
 
 
 def _rarest_hosts(hosts: DataFrame) -> DataFrame:

@@ -53,9 +53,16 @@ def test_record_with_very_many_origins_is_not_paired_up(spark, workspace):
     assert rows_of(parents, "origin_id", "descendants") == [("subnet0", 19_999), ("subnet9", 1)]
 
 
+def test_records_that_share_very_many_origins_are_not_paired_up(spark, workspace):
+    shared = [(f"{kind}{number}", code) for kind, code in (("device", 36), ("subnet", 24)) for number in range(20_000)]
+    lists = [shared, shared[::-1]]
+    records = frame(spark, "origin_records", [{"record_id": at, "origins": own} for at, own in enumerate(lists)])
+    parents = hierarchy(records, workspace).where("descendants > 0")
+    assert rows_of(parents, "origin_id", "descendants") == [("subnet0", 20_000)]
+
+
 @pytest.mark.parametrize(("domains", "origins"), [(150, 70), (60, 260)])
-@pytest.mark.parametrize("max_meetings", [0, 20], ids=["as if dense", "sparse"])
-def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, workspace, domains, origins, max_meetings):
+def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, workspace, domains, origins):
     random = Random(domains)
     hits = {(random.randrange(domains), random.randrange(origins)) for _ in range(200)}
     hits |= {(domain, 0) for domain in range(0, domains, 2)} | {(0, origin) for origin in range(0, origins, 4)}
@@ -64,13 +71,12 @@ def test_campaigns_beside_a_gateway_and_a_domain_that_hit_almost_all(spark, work
         victims[str(domain)].add(origin)
 
     logs = frame(spark, "dns_logs", [lookup(str(domain), origin, handling="botnet") for domain, origin in hits])
-    found = rows_of(campaigns(logs, workspace, max_meetings), "base_domain", "campaign", "campaign_domains")
+    found = rows_of(campaigns(logs, workspace), "base_domain", "campaign", "campaign_domains")
     assert found == campaigns_by_brute_force(victims)
     assert 2 < len({campaign for _, campaign, _ in found}) < len(found)
 
 
-@pytest.mark.parametrize("max_meetings", [0, 1000], ids=["as if dense", "sparse"])
-def test_campaigns_in_hundreds_of_random_graphs(spark, workspace, max_meetings):
+def test_campaigns_in_hundreds_of_random_graphs(spark, workspace):
     random, rows, expected = Random(1), [], []
     for graph in range(600):
         domains, origins, victims = random.randint(2, 25), random.randint(2, 120), defaultdict(set)
@@ -79,7 +85,7 @@ def test_campaigns_in_hundreds_of_random_graphs(spark, workspace, max_meetings):
             victims[domain].add(1000 * graph + int(origins * random.random() ** random.choice([1, 1, 3])))
         rows += [lookup(domain, origin, handling="phish") for domain in victims for origin in victims[domain]]
         expected += campaigns_by_brute_force(victims)
-    found = campaigns(frame(spark, "dns_logs", rows), workspace, max_meetings)
+    found = campaigns(frame(spark, "dns_logs", rows), workspace)
     assert rows_of(found, "base_domain", "campaign", "campaign_domains") == sorted(expected)
 
 
@@ -93,7 +99,7 @@ def test_links_that_hide_among_many_unshared_victims_are_found(spark, workspace)
     hits += [(name, ord(name) * 100 + unshared) for name in victims for unshared in range(60)]
     hits += [(f"other{origin}-{number}", origin) for origin in range(1, 7) for number in range(10 - origin)]
     logs = frame(spark, "dns_logs", [lookup(name, origin, handling="phish") for name, origin in hits])
-    found = dict(rows_of(campaigns(logs, workspace, max_meetings_per_hit=0), "base_domain", "campaign"))
+    found = dict(rows_of(campaigns(logs, workspace), "base_domain", "campaign"))
     assert [found[name] for name in victims] == ["a", "a", "c", "c", "e", "f"]
 
 
@@ -136,6 +142,7 @@ def test_splitting_crowded_buckets_and_large_fleets_loses_no_pair(spark, workspa
     visits = [lookup(host.upper(), origin) for origin in hosts for host in hosts[origin]]
     logs = frame(spark, "dns_logs", visits + odd_rows)
 
-    split = similarity.similar_origins(logs, workspace, crowd=2)
+    split = similarity.similar_origins(logs, workspace)
     assert_finds_similar_pairs(split, hosts)
+    monkeypatch.setattr(similarity, "_rarest_hosts", lambda every_host: every_host.drop("size"))
     assert rows_of(split) == rows_of(similarity.similar_origins(logs, workspace))
