@@ -22,11 +22,11 @@ def hourly_volume(logs: DataFrame, tenants: DataFrame) -> DataFrame:
     return hours.agg(F.sum("count").alias("lookups"))
 
 
-def comparable_days(days: Sequence[date], target: date, most: int = 10) -> list[date]:
-    """The latest days before `target` that are workdays or weekend days like it, or else any earlier ones."""
+def comparable_days(days: Sequence[date], target: date) -> list[date]:
+    """The days before `target` that are workdays or weekend days like it, or else any earlier ones."""
     earlier = sorted(day for day in days if day < target)
     alike = [day for day in earlier if (day.weekday() >= 5) == (target.weekday() >= 5)]
-    return (alike or earlier)[-most:]
+    return alike or earlier
 
 
 def forecast_day(volume: DataFrame, days: Sequence[date], target: date) -> DataFrame:

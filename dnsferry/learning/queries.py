@@ -77,4 +77,4 @@ def score_unusual_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each domain up to five that are looked up with it far more often than chance would have it."""
     tables = Tables(spark, data_dir)
-    return related.closest_relatives(related.co_lookups(tables["dns_logs"]), tables.workspace)
+    return related.closest_relatives(related.sittings(tables["dns_logs"]), tables.workspace)

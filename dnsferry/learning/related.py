@@ -1,56 +1,78 @@
-"""Learn which domains belong to one application or service from their being looked up together."""
+"""Learn which domains belong to one application or service from their being looked up together.
+
+A sitting is what one client looks up within a few minutes. Its domains are never paired with each other, since a
+scanner's sitting can hold millions. Candidates come from MinHash over all the sittings of each domain instead,
+and each candidate's shared sittings are then counted exactly.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsferry.functions.times import MINUTE, time_slot
 from dnsferry.operators.names import with_hosts
-from dnsferry.operators.skew import skew_join
+from dnsferry.operators.skew import meetings, over_all_cores, skew_join
 from dnsferry.reports.traffic import top_places
 from dnsferry.storage.workspace import Workspace
 
+# Two domains that share 2% of their sittings become candidates with probability 0.92, and at 5% with 0.998.
+_HASHES = 128
 
-def co_lookups(logs: DataFrame, span: int = 5 * MINUTE, followers: int = 4) -> DataFrame:
-    """At how many `origins` two base domains were looked up close together; each pair in both directions.
 
-    A client's lookups in a `span` of seconds are reduced to the first of each domain. Like a word in a text,
-    each has the next few as its context, so the pairs grow in step with the logs even behind a gateway.
-    Counting origins rather than lookups keeps one machine's habits from relating anything.
-    """
+def sittings(logs: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
+    """The distinct (origin_id, sitting, base_domain), where a sitting is one client's `span` of seconds."""
     lookups = with_hosts(logs.where(F.col("origin_id").isNotNull() & F.col("ts").isNotNull()))
-    sitting = ["origin_id", "client_ip", "slot"]
-    visits = lookups.withColumn("slot", time_slot(F.col("ts"), span)).groupBy(*sitting, "base_domain")
-    in_order = Window.partitionBy(*sitting).orderBy("ts", "base_domain")
-    context = F.array(*(F.lead("base_domain", step).over(in_order) for step in range(1, followers + 1)))
-    pairs = (
-        visits.agg(F.min("ts").alias("ts"))
-        .withColumn("context", context)
-        .withColumn("next", F.explode("context"))
-        .where(F.col("next").isNotNull())
-        .groupBy(F.least("base_domain", "next").alias("a"), F.greatest("base_domain", "next").alias("b"))
-        .agg(F.count_distinct("origin_id").alias("origins"))
-    )
-    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("base_domain", "related_domain"), "origins")
+    sitting = F.xxhash64("origin_id", "client_ip", time_slot(F.col("ts"), span)).alias("sitting")
+    return lookups.select("origin_id", sitting, "base_domain").distinct()
 
 
-def closest_relatives(pairs: DataFrame, workspace: Workspace, places: int = 5, min_evidence: float = 20) -> DataFrame:
-    """Each domain's closest relatives in `co_lookups`.
+def closest_relatives(visits: DataFrame, workspace: Workspace, places: int = 5, min_evidence: float = 20) -> DataFrame:
+    """Each domain's closest relatives in `sittings`, with the number of `origins` at which the two met.
 
     Popular domains meet everything, so a pair is measured against what the popularity of the two would give.
     `lift` is by what factor it exceeds that. `evidence` is the log-likelihood ratio of the excess (Dunning, 1993),
-    which rare coincidences don't impress; chance reaches the default minimum for a few pairs in a million.
+    which rare coincidences don't impress. Counting each origin once keeps one machine's habits from relating anything.
     """
-    pairs = workspace.save(pairs, "pairs")
-    totals = pairs.groupBy("base_domain").agg(F.sum("origins").cast("double").alias("own"))
-    weighed = skew_join(pairs, totals, "base_domain")
-    weighed = skew_join(weighed, totals.toDF("related_domain", "other"), "related_domain")
-    by_chance = F.col("own") * F.col("other") / pairs.agg(F.sum("origins")).scalar()
-    origins, lift = F.col("origins"), F.col("lift")
-    related = (
-        weighed.select("base_domain", "related_domain", origins, (origins / by_chance).alias("lift"))
-        .withColumn("evidence", 2 * origins * (F.log(lift) - 1 + 1 / lift))
-        .where((origins > 1) & (lift > 1) & (F.col("evidence") >= min_evidence))
+    company = visits.groupBy("sitting").agg((F.count("*") - 1).alias("company")).where("company > 0")
+    visits = workspace.save(skew_join(visits, company, "sitting"), "visits")
+    domains = visits.groupBy("base_domain").agg(
+        F.count("*").alias("sittings"),
+        F.count_distinct("origin_id").alias("origins"),
+        F.sum("company").cast("double").alias("encounters"),
     )
+    domains = workspace.save(domains, "domains")
+    [all_encounters] = domains.agg(F.sum("encounters")).first()
+    origins = F.col("origins")
+
+    def lift(one: str, other: str) -> Column:
+        return origins * F.lit(all_encounters) / (F.col(one) * F.col(other))
+
+    def evidence(factor: Column) -> Column:
+        return F.when((origins > 1) & (factor > 1), 2 * origins * (F.log(factor) - 1 + 1 / factor))
+
+    # Any partner from a sitting has at least its company as encounters, which bounds the evidence that can come of it.
+    at_best = evidence(lift("encounters", "company"))
+    hopeful = visits.join(domains, "base_domain").where(at_best >= min_evidence)
+    pairs = _meeting_origins(workspace.save(_candidates(hopeful, workspace), "candidates"), visits)
+    pairs = pairs.withColumn("lift", lift("one.encounters", "other.encounters"))
+    pairs = pairs.withColumn("evidence", evidence(F.col("lift")))
+    both_ways = F.stack(F.lit(2), "one.base_domain", "other.base_domain", "other.base_domain", "one.base_domain")
+    related = pairs.where(F.col("evidence") >= min_evidence)
+    related = related.select(both_ways.alias("base_domain", "related_domain"), "origins", "lift", "evidence")
     return top_places(related, ["base_domain"], [F.desc("evidence"), F.asc("related_domain")], places)
+
+
+def _candidates(visits: DataFrame, workspace: Workspace) -> DataFrame:
+    """The pairs of domains that agree in a minimum hash of their sittings. `one` is the domain with fewer of them."""
+    domain = ["sittings", "base_domain", "encounters"]
+    seeded = over_all_cores(visits, "sitting").withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_HASHES))))
+    minima = seeded.groupBy(*domain, "seed").agg(F.min(F.xxhash64("sitting", "seed")).alias("minimum"))
+    return meetings(workspace.save(minima.drop("seed"), "minima"), ["minimum"]).select("one", "other").distinct()
+
+
+def _meeting_origins(candidates: DataFrame, visits: DataFrame) -> DataFrame:
+    of_rarer = candidates.join(visits, F.col("one.base_domain") == F.col("base_domain"))
+    wanted = of_rarer.withColumn("base_domain", F.col("other.base_domain"))
+    shared = wanted.join(visits.select("sitting", "base_domain"), ["sitting", "base_domain"], "left_semi")
+    return shared.groupBy("one", "other").agg(F.count_distinct("origin_id").alias("origins"))

@@ -13,8 +13,7 @@ from dnsferry.operators.skew import skew_join
 
 # A token that every item has. Its faint vote for the common labels decides where no other token is known.
 _EVERY_ITEM = ""
-# Votes fainter than that one aren't worth storing, which leaves a token ten labels at most.
-_FAINT = 0.001
+_EVERY_ITEM_WEIGHT = 0.001
 _HOLD_OUT_ONE_IN = 5
 
 
@@ -40,8 +39,8 @@ class TokenClassifier:
         count = F.col("count")
         share = count / (F.sum(count).over(Window.partitionBy("token")) + caution)
         pairs = skew_join(tokens, labels, "item").groupBy("token", "label").count()
-        votes = pairs.select("token", "label", (share**3).alias("weight")).where(F.col("weight") >= _FAINT)
-        prior = (_FAINT * count / labels.agg(F.count("*")).scalar()).alias("weight")
+        votes = pairs.select("token", "label", (share**3).alias("weight"))
+        prior = (_EVERY_ITEM_WEIGHT * count / labels.agg(F.count("*")).scalar()).alias("weight")
         priors = labels.groupBy("label").count().select(F.lit(_EVERY_ITEM).alias("token"), "label", prior)
         votes.unionByName(priors).write.parquet(self._path)
 

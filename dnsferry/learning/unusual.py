@@ -18,7 +18,6 @@ from dnsferry.storage.workspace import Workspace
 
 SIGNALS = ("lookups", "hosts", "nxdomain_lookups", "threat_lookups", "txt_lookups")
 
-_HISTORY_DAYS = 28
 # Added to every variance on the log scale, so that a flat history doesn't turn one lookup into an alarm.
 _VARIANCE_FLOOR = 0.25
 
@@ -46,7 +45,6 @@ def unusual_origins(behaviour: DataFrame, identities: DataFrame, workspace: Work
     """
     orgs = identities.groupBy(origin_number(F.col("origin_id")).alias("origin_id"))
     days = behaviour.join(orgs.agg(F.min(org_number(F.col("org_id"))).alias("org_key")), "origin_id", "left")
-    days = days.withColumn("day_number", F.unix_date("day"))
     days = workspace.save(days.withColumns({f"own_{name}": _excess_over_past(name) for name in SIGNALS}), "days")
 
     moments = [F.struct(F.sum(F.log1p(name)), F.sum(F.log1p(name) ** 2)).alias(f"org_{name}") for name in SIGNALS]
@@ -67,7 +65,7 @@ def _excess(signal: str, mean: Column, variance: Column) -> Column:
 
 
 def _excess_over_past(signal: str) -> Column:
-    past = Window.partitionBy("origin_id").orderBy("day_number").rangeBetween(-_HISTORY_DAYS, -1)
+    past = Window.partitionBy("origin_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return _excess(signal, F.avg(F.log1p(signal)).over(past), F.var_pop(F.log1p(signal)).over(past))
 
 

@@ -188,17 +188,52 @@ def test_related_domains_recover_planted_services_despite_a_popular_site(spark,
         origin = random.randrange(40)
         for step, name in enumerate(names):
             rows.append(lookup(f"www.{name}.", origin, ts=at(seconds=97 * visit + 0.3 * step)))
-    relatives = related.closest_relatives(related.co_lookups(frame(spark, "dns_logs", rows)), workspace, places=2)
+    relatives = related.closest_relatives(related.sittings(frame(spark, "dns_logs", rows)), workspace, places=2)
 
     found = set(rows_of(relatives, "base_domain", "related_domain"))
     assert found >= {(name, other) for service in services for name in service for other in service if name != other}
     assert not any("noise" in name or name == "search.test" for (name,) in rows_of(relatives, "related_domain"))
 
 
+def test_domains_are_related_however_far_apart_they_are_in_a_sitting(spark, tmp_path):
+    random, rows = Random(8), []
+    for origin in range(150):
+        between = [f"noise{random.randrange(5000)}.test" for _ in range(12)]
+        names = [f"app{origin % 10}.test", *between, f"cdn{origin % 10}.test"]
+        rows += [lookup(name, origin, ts=at(seconds=step)) for step, name in enumerate(names)]
+    relatives = queries.learn_related_domains(spark, write_tables(tmp_path, dns_logs=rows))
+    pairs = [(f"app{number}.test", f"cdn{number}.test") for number in range(10)]
+    assert rows_of(relatives, "base_domain", "related_domain") == [*pairs, *(pair[::-1] for pair in pairs)]
+
+
+def test_scanners_that_sweep_the_same_long_list_relate_nothing(spark, workspace):
+    sweeps = spark.range(60_000).selectExpr("id % 2 AS origin_id", "id % 2 AS sitting", "id div 2 AS base_domain")
+    assert related.closest_relatives(sweeps, workspace).isEmpty()
+
+
+def test_models_use_all_earlier_days(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(70)]
+    assert len(forecast.comparable_days(days, date(2024, 3, 11))) == 50
+
+    rows = [lookup(), *[lookup(ts=at(days=100))] * 20]
+    scored = rows_of(queries.score_unusual_origins(spark, write_tables(tmp_path, dns_logs=rows)), "day", "own_score")
+    assert scored[0][1] is None
+    assert scored[1][1] > 4
+
+
+def test_many_faint_votes_add_up(spark, tmp_path):
+    labels = spark.range(300).selectExpr("id AS item", "if(id < 100, 'rare', 'common') AS label")
+    tokens = spark.range(300).selectExpr("id AS item", "string(id) AS token")
+    model = TokenClassifier(spark, str(tmp_path / "model"))
+    model.fit(labels, tokens, caution=20)
+    unknown = spark.range(100).selectExpr("-1L AS item", "string(id) AS token")
+    assert rows_of(model.predict(unknown.select("item").distinct(), unknown)) == [(-1, "rare")]
+
+
 def test_relatives_learned_from_some_origins_meet_at_the_others_too(spark, sample_root, workspace):
     logs = Tables(spark, str(sample_root / "sf0.1"))["dns_logs"]
     held_out = is_held_out(F.col("origin_id"))
-    relatives = related.closest_relatives(related.co_lookups(logs.where(~held_out)), workspace)
+    relatives = related.closest_relatives(related.sittings(logs.where(~held_out)), workspace)
     visitors = defaultdict(set)
     for domain, origin in rows_of(with_hosts(logs.where(held_out)).select("base_domain", "origin_id").distinct()):
         visitors[domain].add(origin)
