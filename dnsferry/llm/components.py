@@ -40,12 +40,7 @@ def between_components(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between the components that `labels` (id, component) gives the ends of `links`."""
     for end in ("a", "b"):
         links = links.join(labels.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
-    return unordered(links)
-
-
-def unordered(pairs: DataFrame) -> DataFrame:
-    """Each pair (a, b) of two different nodes once, with the lesser as `a`."""
-    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _new_names(shares: DataFrame, seed: int) -> DataFrame:

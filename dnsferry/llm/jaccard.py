@@ -24,7 +24,7 @@ from dnsferry.llm.arrays import changes
 from dnsferry.llm.blocks import Block, text_blocks
 from dnsferry.llm.corpus import Scratch, documents, growing, having_ids, texts_of, total
 from dnsferry.llm.exchange import records, shared_entries
-from dnsferry.llm.linking import Similarity, linked_components, with_both
+from dnsferry.llm.linking import Similarity, linked_components, linked_pairs, with_both
 from dnsferry.operators.skew import skew_join
 from dnsferry.storage.workspace import Workspace
 
@@ -39,11 +39,21 @@ def similar_components(docs: DataFrame, workspace: Workspace, words: int = 5, th
     empty set and is linked with nothing. Returns (doc_id, n_shingles, component_id) for each document, where
     component_id is the smallest doc_id of its group. Odd rows follow the rules of the package.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be positive, and threshold above 0 and at most 1")
     with Scratch(docs.sparkSession) as scratch:
-        join = _PrefixJoin(texts_of(docs), words, Fraction(threshold).limit_denominator(1_000_000), scratch)
-        return workspace.save(join.components(), "similar_components")
+        return workspace.save(_PrefixJoin(docs, words, threshold, scratch).components(), "similar_components")
+
+
+def similar_pairs(
+    docs: DataFrame, workspace: Workspace, words: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """All the links of `similar_components` as (a, b, similarity), and the (doc_id, original) that they stand for.
+
+    Documents with equal sets take part through their original, the first of them. A crowd of different near copies
+    has a link for every two members, so prefer `similar_components` where only the groups matter.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        pairs, members = _PrefixJoin(docs, words, threshold, scratch).pairs()
+        return workspace.save(pairs, "similar_pairs"), workspace.save(members, "originals")
 
 
 def without_near_duplicates(docs: DataFrame, workspace: Workspace, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -62,15 +72,28 @@ def _shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _PrefixJoin:
-    def __init__(self, texts: DataFrame, words: int, threshold: Fraction, scratch: Scratch):
-        self._texts, self._words, self._scratch = texts, words, scratch
-        self._part, self._whole = threshold.as_integer_ratio()
+    def __init__(self, docs: DataFrame, words: int, threshold: float, scratch: Scratch):
+        if words < 1 or not 0 < threshold <= 1:
+            raise ValueError("words must be positive, and threshold above 0 and at most 1")
+        self._texts, self._words, self._scratch = texts_of(docs), words, scratch
+        self._part, self._whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
         # To rule a set out, it is enough to find a prefix's worth of shingles that no other set has. The
         # hashes up to this one make up two prefixes' worth. A set that they don't rule out goes on in full.
         self._last_probed = min(int(2 * (1 - threshold) * 2**64), 2**64 - 1)
 
     def components(self) -> DataFrame:
         sized = self._sized_sets()
+        labels = linked_components(*self._prefixes(sized), self._scratch)
+        labels = skew_join(labels, labels.groupBy("component").agg(F.min("id").alias("first")), "component")
+        labelled = sized.join(labels.withColumnRenamed("id", "original"), "original", "left")
+        return labelled.select("doc_id", "n_shingles", F.coalesce("first", "original").alias("component_id"))
+
+    def pairs(self) -> tuple[DataFrame, DataFrame]:
+        sized = self._sized_sets()
+        return linked_pairs(*self._prefixes(sized), self._scratch), sized.select("doc_id", "original")
+
+    def _prefixes(self, sized: DataFrame) -> tuple[DataFrame, Similarity]:
+        """The sets that may have a partner, keyed by the shared shingles of their prefixes, and how to compare them."""
         sets = self._ordered_sets(self._linkable(sized.where("doc_id = original AND n_shingles > 0")))
         prefix_length = F.col("shared") - self._least_overlap(F.col("n_shingles")) + 1
         items = sets.select(
@@ -79,10 +102,7 @@ class _PrefixJoin:
             F.struct("n_shingles", "shared").alias("traits"),
         )
         similarity = Similarity(self._hub_order, self._may_link, lambda pairs: self._verified(pairs, sets))
-        labels = linked_components(self._scratch.save(items, "prefixes"), similarity, self._scratch)
-        labels = skew_join(labels, labels.groupBy("component").agg(F.min("id").alias("first")), "component")
-        labelled = sized.join(labels.withColumnRenamed("id", "original"), "original", "left")
-        return labelled.select("doc_id", "n_shingles", F.coalesce("first", "original").alias("component_id"))
+        return self._scratch.save(items, "prefixes"), similarity
 
     def _sized_sets(self) -> DataFrame:
         """(doc_id, n_shingles, probed, original), where the original is the first document with the same set."""
@@ -142,8 +162,12 @@ class _PrefixJoin:
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         needed = having_ids(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), self._scratch)
         values = needed.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "shingles").alias("value"))
-        overlap = F.size(F.array_intersect("value_a.shingles", "value_b.shingles")).cast("long")
-        return with_both(pairs, values).where(self._is_enough(overlap, F.col("value_a"), F.col("value_b")))
+        # Filters aren't pushed through a generator, so each pair of sets is intersected once.
+        shared = F.explode(F.array(F.size(F.array_intersect("value_a.shingles", "value_b.shingles")).cast("long")))
+        overlap, one, other = F.col("overlap"), F.col("value_a"), F.col("value_b")
+        links = with_both(pairs, values).withColumn("overlap", shared).where(self._is_enough(overlap, one, other))
+        similarity = (overlap / (one["n_shingles"] + other["n_shingles"] - overlap)).alias("similarity")
+        return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), similarity)
 
     def _least_overlap(self, size: Column) -> Column:
         """How many shingles a set of this size shares, at the least, with any set that is similar to it."""

@@ -1,4 +1,4 @@
-"""The connected components of a similarity join, found without listing all similar pairs.
+"""A similarity join over groups of items, and its connected components, found without listing all similar pairs.
 
 Items with the same keys and traits are collapsed into a group. Groups meet on their keys and are filtered by
 their traits, and only then are they expanded into members, which are verified.
@@ -16,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsferry.llm.components import between_components, merged_components, unordered
+from dnsferry.llm.components import between_components, merged_components
 from dnsferry.llm.corpus import growing, part_of
-from dnsferry.operators.skew import skew_join
+from dnsferry.operators.skew import meetings, skew_join
 from dnsferry.storage.workspace import Workspace
 
 _GROUPS_PER_TILE = 1024
@@ -35,29 +35,52 @@ class Similarity(NamedTuple):
     verified: Callable[[DataFrame], DataFrame]
 
 
+def linked_pairs(items: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Every linked pair of the stored `items` (id, keys, traits) once, as `verified` gives it."""
+    items = _grouped(items)
+    met = meetings(_postings(items, workspace), ["key"], _GROUPS_PER_TILE)
+    hopeful = met.where(similarity.may_link(F.col("one.posting"), F.col("other.posting")))
+    group_pairs = hopeful.select("one.group", "other.group").union(items.select("group", "group")).toDF("a", "b")
+    members = _members(group_pairs.distinct(), items)
+    return similarity.verified(members.where("a != b OR value_a < value_b").select("value_a", "value_b").toDF("a", "b"))
+
+
 def linked_components(items: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """Give the stored `items` (id, keys, traits) their component, named after any member, as (id, component)."""
-    # Should two profiles hash alike, both are still posted, so that costs comparisons but no link.
-    items = items.select("id", "keys", "traits", F.xxhash64("keys", "traits").alias("group"))
+    items = _grouped(items)
     labels = items.select("id", F.col("id").alias("component"))
 
     tried = workspace.save(_pairs_with_hubs(items, similarity, workspace), "hub_pairs")
     labels = merged_components(labels, similarity.verified(tried), workspace)
 
     untried = _pairs_across_components(items.join(labels, "id"), similarity, workspace)
-    untried, count = workspace.save_counted(untried.join(tried, ["a", "b"], "left_anti"), "other_pairs")
+    untried = untried.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    untried, count = workspace.save_counted(untried, "other_pairs")
     if count == 0:
         return labels
     return merged_components(labels, between_components(similarity.verified(untried), labels), workspace)
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to `pairs` (a, b) the `value` that `values` (id, value) has for each end, as value_a and value_b."""
+    """Add to `pairs` (a, b) the `value` that `values` (id, value) has for each end, as value_a and value_b.
+
+    An item that is in very many pairs belongs in `b`. Its value is then never copied into a shuffle, and its pairs
+    arrive with their full size, by which adaptive execution splits them.
+    """
     for end in ("a", "b"):
         pairs = pairs.join(growing(values.select("id", "value").toDF(end, f"value_{end}")), end)
     return pairs
 
 
+def _grouped(items: DataFrame) -> DataFrame:
+    """Should two profiles hash alike, both are still posted, so that costs comparisons but no link."""
+    return items.select("id", "keys", "traits", F.xxhash64("keys", "traits").alias("group"))
+
+
+def _members(group_pairs: DataFrame, items: DataFrame) -> DataFrame:
+    return with_both(group_pairs, items.select("group", "id").toDF("id", "value"))
+
+
 def _postings(items: DataFrame, workspace: Workspace) -> DataFrame:
     """One row (key, group, leader, posting) for each key of each group. The leader is the group's first item."""
     groups = items.groupBy("group", "keys", "traits").agg(F.min("id").alias("leader"))
@@ -72,7 +95,8 @@ def _pairs_with_hubs(items: DataFrame, similarity: Similarity, workspace: Worksp
     spokes = skew_join(postings, postings.groupBy("key").agg(best.alias("hub")), "key")
     spokes = spokes.where(similarity.may_link(F.col("posting"), F.col("hub.posting")))
     group_pairs = spokes.select("group", F.col("hub.leader").alias("b")).distinct()
-    return unordered(skew_join(items.select("group", F.col("id").alias("a")), group_pairs, "group"))
+    pairs = skew_join(items.select("group", F.col("id").alias("a")), group_pairs, "group")
+    return pairs.where("a != b").select("a", "b")
 
 
 def _pairs_across_components(items: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
@@ -93,8 +117,7 @@ def _pairs_across_components(items: DataFrame, similarity: Similarity, workspace
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
         F.struct("group", "component", "posting").alias("guest"),
     )
-    meetings = hosts.join(guests, ["key", "tile"]).where("component = largest OR component < guest.component")
-    meetings = meetings.where(similarity.may_link(F.col("posting"), F.col("guest.posting")))
-    pairs = meetings.select(F.col("group").alias("a"), F.col("guest.group").alias("b")).distinct()
-    members = items.select(F.col("group").alias("id"), F.col("id").alias("value"))
-    return unordered(with_both(pairs, members).select(F.col("value_a").alias("a"), F.col("value_b").alias("b")))
+    met = hosts.join(guests, ["key", "tile"]).where("component = largest OR component < guest.component")
+    met = met.where(similarity.may_link(F.col("posting"), F.col("guest.posting")))
+    pairs = met.select(F.col("group").alias("a"), F.col("guest.group").alias("b")).distinct()
+    return _members(pairs, items).select("value_a", "value_b").toDF("a", "b")

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from dnsferry.llm import linking
 from dnsferry.llm.components import merged_components
-from dnsferry.llm.jaccard import similar_components
+from dnsferry.llm.jaccard import similar_components, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, components, corpus, edited, numbered, prose
 from tests.support import rows_of
 
 
-def brute_force(texts: dict[int, str | None], size: int, threshold: float) -> list[tuple]:
+def shingle_sets(texts: dict[int, str | None], size: int) -> dict[int, set]:
     sets = {}
-    for doc_id, text in texts.items():
+    for doc_id, text in sorted(texts.items()):
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
-    least = Fraction(str(threshold))
+    return sets
+
+
+def brute_force(texts: dict[int, str | None], size: int, threshold: float) -> list[tuple]:
+    sets, least = shingle_sets(texts, size), Fraction(str(threshold))
     links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]) > 0]
     return sorted((doc_id, len(sets[doc_id]), first) for doc_id, first in components(sets, links).items())
 
@@ -49,6 +53,19 @@ def test_components_equal_those_of_all_pairs(spark, workspace, monkeypatch, size
     assert rows_of(found) == brute_force(texts, size, threshold)
 
 
+def test_join_lists_every_link_between_different_sets(spark, workspace):
+    random = Random(12)
+    texts = numbered([*ODD_TEXTS, *(" ".join(random.choices("abcdefghijkl", k=9)) for _ in range(300))])
+    sets = shingle_sets(texts, 1)
+    originals = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items() if own}
+    pairs, members = similar_pairs(corpus(spark, texts), workspace, words=1, threshold=0.75)
+
+    assert rows_of(members) == [(doc_id, originals.get(doc_id, doc_id)) for doc_id in sets]
+    every_pair = combinations(sorted(set(originals.values())), 2)
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in every_pair]
+    assert rows_of(pairs) == [pair for pair in similarities if pair[2] >= 0.75]
+
+
 def test_a_crowd_is_settled_with_one_comparison_per_member(spark, workspace):
     items = spark.range(5000).select("id", F.array(F.lit(1), F.lit(2)).alias("keys"), F.struct("id").alias("traits"))
     compared = []
