@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Writing `by_folder` costs by the file rather than by the byte, so Spark shouldn't merge small partitions for it.
+FOLDER_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that have hot keys to a summary that was just aggregated by the same key.

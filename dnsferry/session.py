@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,17 @@ def set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> list[str]
     return undecided
 
 
+@contextmanager
+def borrowed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`set_undecided` for the length of a block."""
+    keys = set_undecided(spark, settings)
+    try:
+        yield
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

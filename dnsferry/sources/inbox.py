@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsferry.functions.times import iso_instant
-from dnsferry.operators.skew import by_folder
-from dnsferry.session import empty_frame
+from dnsferry.operators.skew import FOLDER_WRITE_SETTINGS, by_folder
+from dnsferry.session import borrowed, empty_frame
 from dnsferry.sources.logs import LOG_SCHEMA
 from dnsferry.storage.files import Folder
 
@@ -49,4 +49,5 @@ def read_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFra
 def write_deliveries(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows with a `batch_hour` in the layout of an inbox, as 'parquet' or 'text'."""
     named = rows.withColumn("batch_hour", iso_instant(F.col("batch_hour")))
-    by_folder(named, ["batch_hour"]).write.partitionBy("batch_hour").format(file_format).save(path)
+    with borrowed(rows.sparkSession, FOLDER_WRITE_SETTINGS):
+        by_folder(named, ["batch_hour"]).write.partitionBy("batch_hour").format(file_format).save(path)

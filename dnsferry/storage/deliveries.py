@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.lines import MAX_LINES_PER_FILE
 from dnsferry.operators.routing import on_routes
-from dnsferry.session import empty_frame
+from dnsferry.operators.skew import FOLDER_WRITE_SETTINGS
+from dnsferry.session import borrowed, empty_frame
 from dnsferry.storage.files import Discard, Folder, OwnFolder
 from dnsferry.storage.layouts import (
     DELIVERIES,
@@ -171,7 +172,8 @@ class DeliveryStore:
         attempt = f"{runs[0].name}.{uuid4().hex}"
         staging = Staging(self.spark, self._folder.path(self._layout().attempt_folder(attempt)))
         try:
-            yield staging
+            with borrowed(self.spark, FOLDER_WRITE_SETTINGS):
+                yield staging
             self._check_publishable(runs)
         except BaseException:
             staging.remove()

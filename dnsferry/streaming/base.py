@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dnsferry.functions.times import MICROS, micros_between
-from dnsferry.session import is_local, set_undecided, tune
+from dnsferry.session import borrowed, is_local, tune
 from dnsferry.sources.inbox import stream_lookups
 from dnsferry.storage.files import Folder, OwnFolder
 
@@ -86,13 +86,8 @@ class InboxStream(ABC):
         # State partitions are never merged, so Spark's default of 200 is far too many for one machine.
         cores = self.spark.sparkContext.defaultParallelism
         partitions = {"spark.sql.shuffle.partitions": str(cores)} if is_local(self.spark) else {}
-        with _STARTING:
-            borrowed = set_undecided(self.spark, STREAM_SETTINGS | partitions)
-            try:
-                return writer.option("checkpointLocation", self.checkpoint).start()
-            finally:
-                for key in borrowed:
-                    self.spark.conf.unset(key)
+        with _STARTING, borrowed(self.spark, STREAM_SETTINGS | partitions):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 class BatchTable:

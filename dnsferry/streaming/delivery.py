@@ -70,7 +70,7 @@ class DeliveryStream(InboxStream):
         return lookups.writeStream.foreachBatch(self._deliver)
 
     def _deliver(self, lookups: DataFrame, batch_id: int) -> None:
-        with DeliveryJob(lookups.sparkSession, replace(self.config, processing_day=None), self.store) as job:
+        with DeliveryJob(lookups.sparkSession, replace(self.config, processing_day=None)) as job:
             run = Run(f"stream-{self.stream_id()}-{batch_id}", job.day)
             if not job.is_done(run):
                 parts = [_outcomes_under(export, lookups, job) for export in self._exports_for(lookups)]
