@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsferry.session import set_undecided, tune
+from dnsferry.session import borrowed, set_undecided, tune
 from dnsferry.storage.workspace import Workspace
 
 # The most 64-bit words of an id bitmap that are broadcast: 64 MB, or 268 million consecutive ids.
@@ -21,12 +21,8 @@ class Scratch(Workspace):
 
     def save(self, frame: DataFrame, purpose: str) -> DataFrame:
         path = self.new_path(purpose)
-        borrowed = set_undecided(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-        try:
+        with borrowed(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             frame.write.options(**_TABLE_OPTIONS).parquet(path)
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 

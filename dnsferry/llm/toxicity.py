@@ -52,8 +52,8 @@ _HALF_VALUE_WORDS = 300
 _EVIDENCE = 3.0
 
 
-def stem_vectors(block: Block) -> SparseVectors:
-    """Words, and their first bytes, which inflected forms share. A value saturates with the feature's density."""
+def _stem_counts(block: Block) -> tuple[SparseVectors, np.ndarray]:
+    """The counts of words and of their first bytes, which inflected forms share, and each text's number of words."""
     block = block.lowered()
     words = block.words(ALPHANUMERIC)
     heads, found = windows(block.data, "<u8")[words.starts], [(words.text, words.hashes)]
@@ -61,8 +61,13 @@ def stem_vectors(block: Block) -> SparseVectors:
         long_enough = np.flatnonzero(words.lengths >= size)
         found.append((words.text[long_enough], mix(heads[long_enough] & LOW_BYTES[size])))
     text, hashes = map(np.concatenate, zip(*found))
-    counts = counted(text, feature_of(hashes, _DIMENSIONS))
-    return counts._replace(values=counts.values / (counts.values + words.counts[counts.text] / _HALF_VALUE_WORDS))
+    return counted(text, feature_of(hashes, _DIMENSIONS)), words.counts
+
+
+def stem_vectors(block: Block) -> SparseVectors:
+    """Words and stems, each with a value that saturates with its density, so a long text isn't suspect by length."""
+    counts, lengths = _stem_counts(block)
+    return counts._replace(values=counts.values / (counts.values + lengths[counts.text] / _HALF_VALUE_WORDS))
 
 
 class ToxicityClassifier(LinearClassifier):
@@ -88,10 +93,10 @@ class ToxicityClassifier(LinearClassifier):
         """
         with Scratch(docs.sparkSession) as scratch:
             sample = scratch.save(labelled_sample(docs, labels, max_examples, scratch), "labelled")
-            leanings = _toxic_leanings(sample, cls.vectors, cls.dimensions)
+            leanings = _toxic_leanings(sample)
 
             def telling(block: Block) -> SparseVectors:
-                return cls.vectors(block).scaled(leanings)
+                return stem_vectors(block).scaled(leanings)
 
             examples = labelled_examples(sample, telling)
             if fairness:
@@ -122,28 +127,28 @@ class IdentitySwapper:
                     yield text, sentence, swapped
 
 
-def _toxic_leanings(sample: DataFrame, vectors: Vectoriser, dimensions: int) -> np.ndarray:
+def _toxic_leanings(sample: DataFrame) -> np.ndarray:
     """How surely each feature marks toxic texts, from 0 to 1.
 
     A few words make a text toxic, and all its others would let the model learn the examples by heart. So features are
-    scaled by how far the lower end of the Wilson interval of their toxic share lies above that of all features.
+    scaled by how far the lower end of the Wilson interval of their uses' toxic share lies above the usual one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, toxic = np.zeros((2, dimensions))
+        uses, toxic = np.zeros((2, _DIMENSIONS))
         for rows, block in text_blocks(batches):
-            found = vectors(block)
-            np.add.at(texts, found.features, 1.0)
-            np.add.at(toxic, found.features, rows["label"].to_numpy()[found.text])
-        seen = np.flatnonzero(texts)
-        yield pa.record_batch({"feature": seen, "texts": texts[seen], "toxic": toxic[seen]})
-
-    counts = sample.mapInArrow(count, "feature long, texts double, toxic double").groupBy("feature")
-    features, texts, toxic = (column.to_numpy() for column in counts.sum("texts", "toxic").toArrow().columns)
-    usual = toxic.sum() / (texts.sum() + 1)
-    margin = _EVIDENCE * np.sqrt(toxic * (1 - toxic / texts) + _EVIDENCE**2 / 4)
-    least_share = (toxic + _EVIDENCE**2 / 2 - margin) / (texts + _EVIDENCE**2)
-    leanings = np.zeros(dimensions)
+            found, _ = _stem_counts(block)
+            np.add.at(uses, found.features, found.values.astype(np.float64))
+            np.add.at(toxic, found.features, found.values * rows["label"].to_numpy()[found.text])
+        seen = np.flatnonzero(uses)
+        yield pa.record_batch({"feature": seen, "uses": uses[seen], "toxic": toxic[seen]})
+
+    counts = sample.mapInArrow(count, "feature long, uses double, toxic double").groupBy("feature")
+    features, uses, toxic = (column.to_numpy() for column in counts.sum("uses", "toxic").toArrow().columns)
+    usual = toxic.sum() / (uses.sum() + 1)
+    margin = _EVIDENCE * np.sqrt(toxic * (1 - toxic / uses) + _EVIDENCE**2 / 4)
+    least_share = (toxic + _EVIDENCE**2 / 2 - margin) / (uses + _EVIDENCE**2)
+    leanings = np.zeros(_DIMENSIONS)
     leanings[features], leanings[INTERCEPT] = np.maximum(least_share - usual, 0) / (1 - usual), 1
     return leanings
 
