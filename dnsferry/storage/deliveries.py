@@ -291,9 +291,9 @@ class DeliveryStore:
         for run in runs:
             for dataset, replaced in run.replaces.items():
                 suffix = FAILED_SUFFIX if dataset == QUARANTINE else ""
-                folders = {(tenant + suffix, device) for tenant, device in run.routes or ()}
+                folders = {(tenant + suffix, device) for tenant, device in run.routes.get(dataset, ())}
                 files = layout.files(dataset, [self._runs[name] for name in replaced])
-                names |= {file for file, levels in files.items() if run.routes is None or tuple(levels) in folders}
+                names |= {file for file in files if dataset not in run.routes or tuple(files[file]) in folders}
         return [self._folder.path(name) for name in sorted(names)]
 
     def _read(self, scan: Scan, names: Sequence[str] | None, day: date | None = None) -> DataFrame:
@@ -305,8 +305,8 @@ class DeliveryStore:
         if LEVELS[scan.dataset] == ROUTE_LEVELS:
             rows = _with_route(rows, FAILED_SUFFIX if scan.dataset == QUARANTINE else "")
         for run in finished:
-            if run.routes is not None and (replaced := run.replaces.get(scan.dataset)):
-                rows = rows.where(~(F.col("run").isin(list(replaced)) & on_routes(run.routes)))
+            if routes := run.routes.get(scan.dataset):
+                rows = rows.where(~(F.col("run").isin(list(run.replaces[scan.dataset])) & on_routes(routes)))
         return rows.where(F.col("run").isin([run.name for run in runs]))
 
 
@@ -317,5 +317,5 @@ def _with_route(rows: DataFrame, suffix: str) -> DataFrame:
 
 
 def _live(runs: Sequence[Run], dataset: str, day: date | None) -> list[Run]:
-    replaced = {name for run in runs if run.routes is None for name in run.replaces.get(dataset, ())}
+    replaced = {name for run in runs if dataset not in run.routes for name in run.replaces.get(dataset, ())}
     return [run for run in runs if run.name not in replaced and day in (None, run.day)]

@@ -26,7 +26,7 @@ class Run:
 
     Attributes:
         replaces: for each dataset, the earlier runs whose rows in it stop counting once this run finishes.
-        routes: if given, only the rows of these pairs of tenant and device are replaced.
+        routes: for the datasets named here, only the rows of these pairs of tenant and device are replaced.
         inputs: a digest of the log files that the run read.
         attempt, datasets: which attempt was published, and what it held. The store fills these in.
     """
@@ -34,7 +34,7 @@ class Run:
     name: str
     day: date
     replaces: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    routes: Sequence[Sequence[str]] | None = None
+    routes: Mapping[str, Sequence[Sequence[str]]] = field(default_factory=dict)
     inputs: str | None = None
     attempt: str | None = None
     datasets: Sequence[str] = ()

@@ -93,6 +93,16 @@ def test_move_takes_one_organisation_out_of_a_shared_folder_exactly_once(spark,
         backfill(site.job(), DAYS[1:], again=True)
 
 
+def test_move_of_failed_rows_alone_leaves_the_delivery_folder_untouched(spark, site):
+    site.tenants.write_text("orgId,tenantId,deviceId\n10,acme,east\n20,acme,east\n")
+    site.add_lookups(lookup(None, 1), lookup("a.test", 2))
+    site.job(keep_outcomes=True).run()
+    before = site.files()
+    move_rerouted_orgs(site.store(), tenant_map(spark, ("10", "acme", "north")))
+    assert site.files() == before
+    assert [name.split("/")[1] for name in site.files("quarantine")] == ["device=north"]
+
+
 def test_move_refuses_runs_that_kept_no_outcomes(spark, site):
     site.add_lookups(lookup())
     site.job().run()
