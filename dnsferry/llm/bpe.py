@@ -89,8 +89,9 @@ class BytePairCodec:
                 ids[starts[word]], counts[word] = number, 1
         long = np.flatnonzero(counts > _SHORT_WORD_BYTES)
         self._merge_short_words(ids, starts, counts)
+        rank_of = {pair: rank for rank, pair in enumerate(self._pairs.tolist())} if len(long) else {}
         for word, start in zip(long, starts[long]):
-            tokens = self._merge_long_word(ids[start : start + counts[word]])
+            tokens = self._merge_long_word(ids[start : start + counts[word]], rank_of)
             ids[start : start + len(tokens)], counts[word] = tokens, len(tokens)
         return list_column(ids[np.arange(len(ids)) < np.repeat(starts + counts, lengths)], offsets_of(counts))
 
@@ -126,7 +127,7 @@ class BytePairCodec:
                 ranks[row, at] = self._ranks(parts[row, at], parts[row, at + 1])
         ids[starts[words]], counts[words] = parts[:, 0], 1
 
-    def _merge_long_word(self, byte_ids: np.ndarray) -> list[int]:
+    def _merge_long_word(self, byte_ids: np.ndarray, rank_of: dict[int, int]) -> list[int]:
         parts, end = byte_ids.tolist(), len(byte_ids)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         ranks = [*self._ranks(byte_ids[:-1], byte_ids[1:]).tolist(), None]
@@ -140,8 +141,7 @@ class BytePairCodec:
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
-                    pair = parts[left] * self.size + parts[after[left]]
-                    ranks[left] = self._pairs.get_loc(pair) if pair in self._pairs else None
+                    ranks[left] = rank_of.get(parts[left] * self.size + parts[after[left]])
                     if ranks[left] is not None:
                         heapq.heappush(waiting, (ranks[left], left))
         return [part for part in parts if part is not None]

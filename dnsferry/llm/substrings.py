@@ -76,9 +76,9 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     as it is, even if its text is null.
     """
     rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(growing(spans), "doc_id", "left")
-    is_cut = F.col("spans").isNotNull()
-    text = _remainder(F.when(is_cut, F.col("row.text")), F.col("spans"), _whole_characters).cast("string")
-    rows = rows.withColumn("row", F.col("row").withField("text", F.when(is_cut, text).otherwise(F.col("row.text"))))
+    is_cut, original = F.col("spans").isNotNull(), F.col("row.text").cast("string")
+    text = _remainder(F.when(is_cut, original), F.col("spans"), _whole_characters).cast("string")
+    rows = rows.withColumn("row", F.col("row").withField("text", F.when(is_cut, text).otherwise(original)))
     return rows.select(F.inline(F.when(~is_cut | (F.col("row.text") != ""), F.array("row"))))
 
 
