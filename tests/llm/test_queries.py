@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -16,7 +17,7 @@ import corpus_pipeline
 from dnsferry.llm import queries
 from dnsferry.session import together
 from tests.llm import test_language_model, test_substrings
-from tests.llm.corpora import ODD_TEXTS, assert_matches_definition, corpus, numbered
+from tests.llm.corpora import ODD_TEXTS, assert_matches_definition, corpus, numbered, prose
 from tests.support import rows_of
 
 TABLES = ("documents", "labels", "embeddings")
@@ -93,6 +94,32 @@ def test_empty_tables_give_empty_results(spark, folder, tmp_path):
     assert together(spark, *(lambda query=query: query(spark, str(tmp_path)).count() for query in own)) == [0] * 11
 
 
+def test_texts_of_megabytes_are_read_to_their_end(spark, tokenizer, tmp_path):
+    long = f"{prose(Random(13), 200_000)} {'z' * 100_000}"
+    texts = {**numbered(ODD_TEXTS), 101: long, 102: f"{long} ending"}
+    docs = corpus(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("*", "doc_id & 1 AS quality", "doc_id & 1 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+
+    ids, size = tokenizer.encode(texts[102]).ids, len(long.encode())
+    expectations = {
+        queries.ngram_jaccard_components: "component_id = 101",
+        queries.bpe_round_trip: f"ids_sha256 = '{sha256(','.join(map(str, ids)).encode()).hexdigest()}'",
+        queries.fuzzy_line_dedup: "n_removed = 1 AND text = ''",
+        queries.hilbert_packing: f"start + length = {len(ids) + 1}",
+        queries.toxicity_scores: "score BETWEEN 0 AND 1",
+        queries.repeated_substrings: f"n_removed = {size} AND n_spans = 1",
+        queries.language_model_scores: "n_tokens = 200003 AND score < 0",
+        queries.exact_duplicate_groups: "kept AND group_size = 1",
+        queries.quality_scores: "score BETWEEN 0 AND 1",
+    }
+
+    def matches(query) -> int:
+        return query(spark, str(tmp_path)).where("doc_id = 102").where(expectations[query]).count()
+
+    assert together(spark, *(partial(matches, query) for query in expectations)) == [1] * len(expectations)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tokenizer, tmp_path):
     good = {row["doc_id"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist() if row["quality"] == 1}
     words, random = " ".join(texts[doc_id] for doc_id in sorted(good)).split(), Random(11)
@@ -114,7 +141,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tokenizer
 def test_stages_take_odd_rows_and_keep_their_columns(spark, folder):
     docs = corpus(spark, numbered(ODD_TEXTS))
     filters = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
-    for kept in together(spark, *(lambda stage=stage: stage(spark, docs, folder) for stage in filters)):
+    for kept in together(spark, *(partial(stage, spark, docs, folder) for stage in filters)):
         assert kept.dtypes == docs.dtypes
         ids = [doc_id for (doc_id,) in rows_of(kept, "doc_id")]
         assert len(ids) == len(set(ids) - {None})
