@@ -28,7 +28,7 @@ _SUM_SCHEMA = "doc_id long, trained boolean, n_bytes long, n_words long, n_known
 
 
 def score_documents(
-    docs: DataFrame, workspace: Workspace, training: Column, depth: int = 5, bundle_bytes: int = 1 << 25
+    docs: DataFrame, workspace: Workspace, training: Column, depth: int = 5, bundle_bytes: int = 1 << 24
 ) -> DataFrame:
     """Learn from the documents for which `training` is true, and score all documents, with A to Z in lower case.
 
