@@ -63,14 +63,18 @@ class SilenceStream(InboxStream):
 
     def _verdicts(self, heard: DataFrame) -> DataFrame:
         """The status of each device before this micro-batch and after each of its deliveries."""
-        known = heard.unionByName(self._status.read().drop("silent")).where(F.col("last_ts").isNotNull())
+        known = heard.unionByName(self._status.read(), allowMissingColumns=True).dropna(subset=[*ROUTE, "last_ts"])
         ends = F.explode(heard.agg(F.collect_set("judged_at")).scalar()).alias("judged_at")
         occasions = known.unionByName(known.select(*ROUTE).distinct().select(*ROUTE, ends), allowMissingColumns=True)
         so_far = Window.partitionBy(*ROUTE).orderBy("judged_at")
-        status = occasions.groupBy(*ROUTE, "judged_at").agg(F.max(F.max("last_ts")).over(so_far).alias("last_ts"))
+        status = occasions.groupBy(*ROUTE, "judged_at").agg(
+            F.max(F.max("last_ts")).over(so_far).alias("last_ts"), F.max("silent").alias("noted")
+        )
+        # The status that an earlier micro-batch left has been noted already, so it is no change.
+        before = F.coalesce("noted", F.lag("silent", default=False).over(so_far))
         return status.withColumn("silent", self._is_silent()).select(
-            "*",
-            (F.col("silent") != F.lag("silent", default=False).over(so_far)).alias("is_change"),
+            *known.columns,
+            (F.col("silent") != before).alias("is_change"),
             F.lead("judged_at").over(so_far).isNull().alias("is_last"),
         )
 

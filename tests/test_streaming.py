@@ -20,6 +20,7 @@ from dnsferry.streaming.base import BatchTable, InboxStream
 from dnsferry.streaming.bypass import BypassStream
 from dnsferry.streaming.delivery import DeliveryStream
 from dnsferry.streaming.first_seen import FirstCopyStream, NewDomainStream
+from dnsferry.streaming.silences import SilenceStream
 from dnsferry.streaming.windows import BurstStream, SessionStream
 from tests.support import (
     arrive,
@@ -114,6 +115,20 @@ def test_known_domains_are_remembered_without_reading_past_notices(spark, site,
     assert rows_of(stream.results(), "base_domain", "first_batch_hour") == [("a.test", at()), ("b.test", at(hours=1))]
 
 
+def test_silence_that_spans_micro_batches_is_one_alert_and_strangers_get_none(spark, site):
+    devices = spark.sql("SELECT 1L AS origin_id, 'acme' AS tenant_id, 'east' AS device_id")
+    stream = SilenceStream(spark, str(site.logs), str(site.folder / "stream"), devices)
+    arrive(site.logs, 0, lookup())
+    arrive(site.logs, 7, lookup(origin_id=404))
+    stream.catch_up()
+    assert rows_of(stream.results()) == [("acme", "east", at(hours=8), at(), None)]
+
+    arrive(site.logs, 8, lookup())
+    arrive(site.logs, 9, lookup(ts=at(hours=9)))
+    stream.catch_up()
+    assert rows_of(stream.results()) == [("acme", "east", at(hours=8), at(), at(hours=10))]
+
+
 def test_running_stream_takes_up_a_new_export(spark, site):
     stream = DeliveryStream(spark, site.config(log_format="text"), str(site.folder / "stream"))
     renamed = site.folder / "renamed.csv"
