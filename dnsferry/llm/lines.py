@@ -4,6 +4,9 @@ Each distinct normalised line gets a SimHash of its words (Charikar, 2002), whic
 pigeonhole principle, two hashes that differ in fewer bits than there are blocks agree in a whole block, and many
 that differ in more do as well. Lines that meet on a block are linked if their edit similarity is high enough, and
 of each connected group only the first occurrence stays.
+
+A line has so few words that changing one would flip bits in nearly every block. So a word votes in only some of the
+blocks, which a covering code chooses (after Pagh, "Locality-sensitive hashing without false negatives", 2016).
 """
 
 from __future__ import annotations
@@ -30,6 +33,14 @@ from dnsferry.storage.workspace import Workspace
 
 _SIGNS_AS_SPACES = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
 _BLOCK_LAYOUT = np.dtype([("key", "<i8"), ("id", "<i8")])
+# The simplex code of length 7: each kind of word votes in four of seven blocks, and any two kinds spare one block.
+_VOTING_KINDS = np.array([[(block & kind).bit_count() % 2 for kind in range(1, 8)] for block in range(1, 8)], bool)
+
+
+def votes_in(block: int, words: np.ndarray) -> np.ndarray:
+    """Whether each word, given as a 32-bit hash, votes in a block. Its kind is drawn anew for every seven blocks."""
+    draw, row = divmod(block, 7)
+    return _VOTING_KINDS[row].take((words * pow(7, draw, 1 << 31) & 0xFFFFFFFF) * 7 >> 32)
 
 
 @dataclass(frozen=True)
@@ -40,12 +51,17 @@ class LineMatching:
     number should exceed the number of distinct lines. A pair that has met is verified if its hashes differ in no more
     than the share `max_differing` of their bits. It is linked if one minus its Levenshtein distance per character of
     the longer line is `min_similarity` or more.
+
+    With seven blocks or more, replacing one word leaves the voters of some block as they were, so the two lines meet.
+    The exception is a block with fewer than `min_voters`. All words vote there, or a few common ones would bring
+    unrelated lines together; lines of up to about twice that many words therefore don't always meet.
     """
 
     blocks: int = 8
     block_bits: int = 32
     max_differing: float = 0.25
     min_similarity: float = 0.8
+    min_voters: int = 6
 
     def __post_init__(self) -> None:
         if self.blocks < 1 or self.block_bits not in range(8, 65, 8) or self.blocks * self.block_bits % 64:
@@ -58,20 +74,24 @@ class LineMatching:
         return self.blocks * self.block_bits // 64
 
     def simhashes(self, words: Words) -> np.ndarray:
-        """A row of 64-bit integers for each line that has words: the majority of its distinct words in every bit."""
+        """A row of 64-bit integers for each line that has words: in every bit, the majority of its block's voters."""
         distinct = counted(words.text, (words.hashes >> 32).view(np.int64))
         starts, sizes = runs(changes(distinct.text))
+        hashes = [mix(distinct.features + (number + 1 << 32)) for number in range(self.hash_words)]
         # Eight bits are counted at once, in the bytes of one integer, which hold up to 255 votes.
         line, nth = ragged(-(-sizes // 255))
         chunks, further = starts[line] + 255 * nth, nth > 0
-        majorities = np.empty((len(starts), self.hash_words, 8, 8), bool)
-        for number in range(self.hash_words):
-            hashes = mix(distinct.features + (number + 1 << 32))
-            sums = [np.add.reduceat(hashes >> shift & 0x0101010101010101, chunks) for shift in range(8)]
+        majorities = np.empty((len(starts), self.blocks, self.block_bits), bool)
+        for block, own_bytes in enumerate(np.arange(8 * self.hash_words).reshape(self.blocks, -1).tolist()):
+            is_voter = votes_in(block, distinct.features)
+            voters = np.add.reduceat(is_voter, starts, dtype=np.int32)
+            too_few = voters < self.min_voters
+            ballots = (is_voter | np.repeat(too_few, sizes)) * np.uint64(0x0101010101010101)
+            sums = [np.add.reduceat(hashes[byte // 8] >> byte % 8 & ballots, chunks) for byte in own_bytes]
             votes = np.stack(sums, axis=1).view(np.uint8)
             totals = votes[~further].astype(np.int32)
             np.add.at(totals, line[further], votes[further])
-            majorities[:, number] = (totals > (sizes // 2).astype(np.int32)[:, None]).reshape(-1, 8, 8)
+            majorities[:, block] = totals > np.where(too_few, sizes, voters).astype(np.int32)[:, None] // 2
         return np.packbits(majorities).view(np.int64).reshape(-1, self.hash_words)
 
     def block_keys(self, simhashes: np.ndarray) -> np.ndarray:

@@ -6,13 +6,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dnsferry.llm.arrays import mix
 from dnsferry.llm.blocks import ALPHANUMERIC, block_of
 from dnsferry.llm.edits import within_edits
-from dnsferry.llm.lines import LineMatching, without_repeated_lines
+from dnsferry.llm.lines import LineMatching, votes_in, without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, components, corpus, edited, numbered, prose
 from tests.support import rows_of
 
@@ -77,15 +78,27 @@ def test_simhash_is_the_majority_of_distinct_words():
     words = block_of(pa.array([line])).words(ALPHANUMERIC)
     hashes = mix(np.unique(words.hashes >> 32) + (1 << 32))
     majority = [2 * (hashes >> 8 * byte + shift & 1).sum() > 601 for shift in range(8) for byte in range(8)]
+    assert hash_bits([line], LineMatching(min_voters=601))[0, :64].tolist() == majority
+
+    voters = [hashes[votes_in(shift // 4, np.unique(words.hashes >> 32).view(np.int64))] for shift in range(8)]
+    majority = [(own >> 8 * byte + shift & 1).mean() > 0.5 for shift, own in enumerate(voters) for byte in range(8)]
     assert hash_bits([line], LineMatching())[0, :64].tolist() == majority
 
 
-def test_default_blocks_bring_most_near_copies_and_no_strangers_together():
+@given(st.lists(st.integers(0, 2**32 - 1), min_size=2, max_size=2), st.sampled_from([0, 7, 70]))
+def test_any_two_words_spare_one_of_seven_blocks(words, first_block):
+    votes = np.array([votes_in(first_block + block, np.array(words)) for block in range(7)])
+    assert votes.sum(axis=0).tolist() == [4, 4]
+    assert not votes.any(axis=1).all()
+
+
+@pytest.mark.parametrize(("words", "least_share"), [(15, 0.9), (25, 0.99), (60, 0.99)])
+def test_default_blocks_bring_most_near_copies_and_no_strangers_together(words, least_share):
     random, matching = Random(4), LineMatching()
-    lines = [prose(random, 60) for _ in range(500)]
+    lines = [prose(random, words) for _ in range(500)]
     keys = [
         matching.block_keys(matching.simhashes(block_of(pa.array(side)).words(ALPHANUMERIC)))
         for side in (lines, [edited(random, line, 1) for line in lines])
     ]
-    assert (keys[0] == keys[1]).any(axis=1).mean() > 0.6
+    assert (keys[0] == keys[1]).any(axis=1).mean() > least_share
     assert len(np.unique(keys[0])) == keys[0].size
