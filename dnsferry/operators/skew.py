@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Writing `by_folder` costs by the file rather than by the byte, so Spark shouldn't merge small partitions for it.
@@ -22,6 +22,20 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def salted_join(rows: DataFrame, summary: DataFrame, key: str, hot_keys: Sequence, spread_by: Column) -> DataFrame:
+    """An inner join for streams, where adaptive execution can't split a hot key.
+
+    The rows of `hot_keys` are dealt over the shuffle partitions by a hash of `spread_by`, and only their rows of
+    `summary` are copied. The result is that of a plain join, whichever keys are named.
+    """
+    if not hot_keys:
+        return rows.join(summary, key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(list(hot_keys)), partitions).otherwise(1)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).join(copies, [key, "_salt"]).drop("_salt")
+
+
 def by_folder(rows: DataFrame, folder: Sequence[str]) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files, without giving any task a large one."""
     return rows.hint("rebalance", *folder)

@@ -46,6 +46,16 @@ def read_lines(spark: SparkSession, inbox: str, line_end: str = "\n") -> DataFra
     return spark.read.schema(_TEXT_SCHEMA).text(inbox, lineSep=line_end).withColumnRenamed("value", "line")
 
 
+def busiest_origins(spark: SparkSession, inbox: str, count: int = 100) -> list[int]:
+    """The `count` origins with the most lookups in the latest Parquet delivery; none before the first."""
+    folder = Folder(spark, inbox)
+    if not (deliveries := folder.glob("batch_hour=*")):
+        return []
+    origins = spark.read.schema(LOG_SCHEMA).parquet(folder.path(max(deliveries, key=hour_of))).select("origin_id")
+    busiest = origins.dropna().groupBy("origin_id").count().orderBy(F.desc("count"), "origin_id")
+    return [row.origin_id for row in busiest.take(count)]
+
+
 def write_deliveries(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows with a `batch_hour` in the layout of an inbox, as 'parquet' or 'text'."""
     named = rows.withColumn("batch_hour", iso_instant(F.col("batch_hour")))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from dnsferry.functions.times import HOUR
 from dnsferry.functions.verdicts import is_blocked
 from dnsferry.operators.names import with_hosts
+from dnsferry.operators.skew import salted_join
+from dnsferry.sources.inbox import busiest_origins
 from dnsferry.sources.logs import LOG_SCHEMA, LOG_TYPES
 from dnsferry.streaming.base import BatchTable, InboxStream, is_timely, on_delivery_clock
 
@@ -58,7 +60,8 @@ class NewDomainStream(InboxStream):
     """Tells each tenant once about each base domain, describing the delivery that first brought it.
 
     A domain is never forgotten. The known ones are keyed state, of which a micro-batch touches only its own keys.
-    `tenants` is the result of `origin_tenants`.
+    `tenants` is the result of `origin_tenants`. In the join to it, the lookups of the origins that are busiest when the
+    stream starts are spread over many tasks.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, tenants: DataFrame):
@@ -71,8 +74,9 @@ class NewDomainStream(InboxStream):
 
     def _writer(self) -> DataStreamWriter:
         lookups = with_hosts(self._arrivals())
-        visits = lookups.select("origin_id", "base_domain", "batch_hour", is_blocked().alias("blocked"))
-        visits = visits.join(self._tenants, "origin_id")
+        visits = lookups.select("origin_id", "base_domain", "batch_hour", "ts", is_blocked().alias("blocked"))
+        gateways = busiest_origins(self.spark, self.inbox)
+        visits = salted_join(visits, self._tenants, "origin_id", gateways, F.struct("ts", "base_domain")).drop("ts")
         news = _stamped(visits).groupBy(*_NOTICE_KEY).agg(_is_new()).where("is_new")
         rows = visits.unionByName(news, allowMissingColumns=True)
         return rows.writeStream.outputMode("update").foreachBatch(self._announce)
