@@ -7,12 +7,15 @@ of each connected group only the first occurrence stays.
 
 A line has so few words that changing one would flip bits in nearly every block. So a word votes in only some of the
 blocks, which a covering code chooses (after Pagh, "Locality-sensitive hashing without false negatives", 2016).
+
+Blocks miss short lines and lines with several changed words. Those meet on bands of their character n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsferry.llm.arrays import changes, flat_lists, list_column, mix, offsets_of, ragged, runs
-from dnsferry.llm.blocks import ALPHANUMERIC, Words, block_of, text_blocks
+from dnsferry.llm.arrays import (
+    binary_column,
+    changes,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    mix,
+    offsets_of,
+    ragged,
+    runs,
+)
+from dnsferry.llm.blocks import ALPHANUMERIC, Block, Words, block_of, text_blocks
+from dnsferry.llm.characters import MOST_BANDS, SKETCH_BYTES, band_keys, sketches
 from dnsferry.llm.corpus import Scratch, growing, having_ids, valid_texts_of
 from dnsferry.llm.edits import within_edits
 from dnsferry.llm.exchange import records, shared_entries
@@ -33,6 +47,8 @@ from dnsferry.storage.workspace import Workspace
 
 _SIGNS_AS_SPACES = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
 _BLOCK_LAYOUT = np.dtype([("key", "<i8"), ("id", "<i8")])
+# Bands are exchanged in turns, which bounds the disk that their keys take.
+_BANDS_AT_ONCE = 8
 # The simplex code of length 7: each kind of word votes in four of seven blocks, and any two kinds spare one block.
 _VOTING_KINDS = np.array([[(block & kind).bit_count() % 2 for kind in range(1, 8)] for block in range(1, 8)], bool)
 
@@ -48,26 +64,30 @@ class LineMatching:
     """When two lines count as one.
 
     More `blocks` find more similar lines. Lines meet by chance in one of 2 ** `block_bits` cases per block, so that
-    number should exceed the number of distinct lines. A pair that has met is verified if its hashes differ in no more
-    than the share `max_differing` of their bits. It is linked if one minus its Levenshtein distance per character of
-    the longer line is `min_similarity` or more.
+    number should exceed the number of distinct lines. Every pair that has met is linked if one minus its Levenshtein
+    distance per character of the longer line is `min_similarity` or more.
 
     With seven blocks or more, replacing one word leaves the voters of some block as they were, so the two lines meet.
     The exception is a block with fewer than `min_voters`. All words vote there, or a few common ones would bring
-    unrelated lines together; lines of up to about twice that many words therefore don't always meet.
+    unrelated lines together; lines of up to about twice that many words therefore don't always meet on a block.
+
+    Lines also meet on each of `bands` with the fourth power of the Jaccard similarity of their character n-grams.
+    More bands help where edits are strewn over a whole line, so that few of its n-grams are left.
     """
 
     blocks: int = 8
     block_bits: int = 32
-    max_differing: float = 0.25
     min_similarity: float = 0.8
     min_voters: int = 6
+    bands: int = 96
 
     def __post_init__(self) -> None:
         if self.blocks < 1 or self.block_bits not in range(8, 65, 8) or self.blocks * self.block_bits % 64:
             raise ValueError("blocks must be 1 to 8 bytes wide and fill whole 64-bit words together")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
+        if not 1 <= self.bands <= MOST_BANDS:
+            raise ValueError(f"bands must be from 1 to {MOST_BANDS}")
 
     @property
     def hash_words(self) -> int:
@@ -105,9 +125,7 @@ class LineMatching:
 
     def may_link(self, one: Column, other: Column) -> Column:
         one, other = one["traits"], other["traits"]
-        differing = sum(F.bit_count(one["simhash"][n].bitwiseXOR(other["simhash"][n])) for n in range(self.hash_words))
-        close_in_length = F.abs(one["length"] - other["length"]) <= self.allowed_edits(one["length"], other["length"])
-        return close_in_length & (differing <= self.max_differing * 64 * self.hash_words)
+        return F.abs(one["length"] - other["length"]) <= self.allowed_edits(one["length"], other["length"])
 
 
 def repeated_lines(docs: DataFrame, workspace: Workspace, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -166,6 +184,13 @@ def _line_ids(words: Words) -> np.ndarray:
     return np.add.reduceat(placed, np.flatnonzero(changes(words.text))).view(np.int64)
 
 
+def _normalised(block: Block) -> list[str]:
+    """The words of each line that has any, with single spaces between them."""
+    spaced = block.translated(_SIGNS_AS_SPACES).tobytes()
+    lines = (spaced[start:end].split() for start, end in pairwise(block.offsets.tolist()))
+    return [b" ".join(words).decode() for words in lines if words]
+
+
 def _rows_of(matrix: np.ndarray) -> pa.ListArray:
     return list_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
@@ -174,47 +199,75 @@ def _occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_blocks(batches):
             lines, offsets = _split(rows)
-            words = block_of(pc.utf8_lower(lines)).words(ALPHANUMERIC)
+            block = block_of(pc.utf8_lower(lines))
+            words = block.words(ALPHANUMERIC)
             text, number = (values[words.counts > 0] for values in ragged(np.diff(offsets)))
             columns = {"line": number, "id": _line_ids(words), "simhash": _rows_of(matching.simhashes(words))}
+            sketched, own_offsets = sketches(_normalised(block), matching.min_similarity)
+            columns["sketches"] = binary_column(sketched.ravel(), own_offsets * SKETCH_BYTES)
             yield pa.record_batch({"doc_id": rows["doc_id"].take(text), **columns})
 
-    return texts.mapInArrow(describe, "doc_id long, line long, id long, simhash array<long>")
+    return texts.mapInArrow(describe, "doc_id long, line long, id long, simhash array<long>, sketches binary")
 
 
-def _similar_lines(
-    texts: DataFrame, occurrences: DataFrame, count: int, matching: LineMatching, scratch: Scratch
-) -> DataFrame:
-    """(id, component) for the distinct lines that meet another on a block. Only their texts are ever shuffled."""
+def _shared_keys(distinct: DataFrame, count: int, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """(key, id) for each block and band that one of the `distinct` lines has in common with another."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             keys = matching.block_keys(batch["simhash"].flatten().to_numpy().reshape(-1, matching.hash_words))
             yield records(_BLOCK_LAYOUT, keys.ravel(), np.repeat(batch["id"].to_numpy(), matching.blocks))
 
+    def bands(numbers: range, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch["sketches"])
+            ids = np.repeat(batch["id"].to_numpy(), np.diff(offsets) // SKETCH_BYTES * len(numbers))
+            yield records(_BLOCK_LAYOUT, band_keys(data.reshape(-1, SKETCH_BYTES), numbers).ravel(), ids)
+
+    turns, shared = [("simhash", blocks, matching.blocks)], []
+    for first in range(0, matching.bands, _BANDS_AT_ONCE):
+        numbers = range(first, min(first + _BANDS_AT_ONCE, matching.bands))
+        turns.append(("sketches", partial(bands, numbers), len(numbers)))
+    for column, entries_of, each in turns:
+        with Scratch(distinct.sparkSession) as exchange:
+            entries = shared_entries(distinct.select("id", column), entries_of, _BLOCK_LAYOUT, count * each, exchange)
+            shared.append(scratch.save(entries, "shared_keys"))
+    return reduce(DataFrame.union, shared)
+
+
+def _keys_by_line(shared: DataFrame) -> DataFrame:
+    """(id, keys). Near copies share most keys, so each is named after its lines: keys of the same lines become one."""
+    names = shared.groupBy("key").agg(F.bit_xor(F.xxhash64("id")).alias("name"))
+    named = skew_join(shared, growing(names), "key")
+    return named.groupBy("id").agg(F.sort_array(F.collect_set("name")).alias("keys"))
+
+
+def _similar_lines(
+    texts: DataFrame, occurrences: DataFrame, count: int, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """(id, component) for the distinct lines that meet another on a key. Only their texts are ever shuffled."""
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_blocks(batches):
             lines, offsets = _split(rows)
             block = block_of(pc.utf8_lower(lines.take(_listed_lines(rows["lines"], offsets))))
-            words, spaced = block.words(ALPHANUMERIC), block.translated(_SIGNS_AS_SPACES).tobytes()
-            values = [b" ".join(spaced[start:end].split()) for start, end in pairwise(block.offsets.tolist())]
-            simhashes = matching.simhashes(words)
-            hashes = {"simhash": _rows_of(simhashes), "keys": _rows_of(matching.block_keys(simhashes))}
-            yield pa.record_batch({"id": _line_ids(words), "value": pa.array(values, pa.string()), **hashes})
+            values = pa.array(_normalised(block), pa.string())
+            yield pa.record_batch({"id": _line_ids(block.words(ALPHANUMERIC)), "value": values})
 
     with Scratch(texts.sparkSession) as exchange:
-        distinct = exchange.save(occurrences.select("id", "simhash").distinct(), "distinct_lines")
-        met = shared_entries(distinct, blocks, _BLOCK_LAYOUT, count * matching.blocks, exchange).select("id").distinct()
-        wanted = skew_join(occurrences, growing(met), "id", "left_semi").groupBy("id")
-        wanted = wanted.agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
-        wanted = scratch.save(wanted.select("id", "copies", "first.*"), "wanted_lines")
+        distinct = exchange.save(occurrences.select("id", "simhash", "sketches").distinct(), "distinct_lines")
+        met = scratch.save(_keys_by_line(_shared_keys(distinct, count, matching, exchange)), "met_lines")
+    wanted = skew_join(occurrences, growing(met.select("id")), "id", "left_semi").groupBy("id")
+    wanted = wanted.agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
+    wanted = scratch.save(wanted.select("id", "copies", "first.*"), "wanted_lines")
     sources = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     sources = having_ids(texts, wanted, scratch).join(growing(sources), "doc_id")
-    schema = "id long, value string, simhash array<long>, keys array<long>"
-    lines = scratch.save(sources.mapInArrow(fetch, schema), "candidates")
+    lines = scratch.save(sources.mapInArrow(fetch, "id long, value string"), "candidates")
 
-    traits = F.struct(F.length("value").alias("length"), "simhash", "copies").alias("traits")
-    items = scratch.save(lines.join(wanted, "id").select("id", "keys", traits), "items")
+    traits = F.struct("length", "copies").alias("traits")
+    lengths = lines.select("id", F.length("value").alias("length"))
+    items = lengths.join(growing(wanted), "id").join(growing(met), "id")
+    items = scratch.save(items.select("id", "keys", traits), "items")
     similarity = Similarity(
         hub_order=lambda posting: -posting["traits"]["copies"],
         may_link=matching.may_link,

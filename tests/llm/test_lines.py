@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -31,19 +32,15 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def brute_force(texts: dict[int, str | None], matching: LineMatching) -> list[tuple]:
+def brute_force(texts: dict[int, str | None], matching: LineMatching = LineMatching()) -> list[tuple]:
     lines = {doc_id: (text or "").split("\n") for doc_id, text in sorted(texts.items())}
     normal = {line: " ".join(re.findall(r"(?:[a-z0-9]|[^\0-\x7f])+", line.lower())) for line in sum(lines.values(), [])}
     distinct = sorted(set(normal.values()) - {""})
-    bits = dict(zip(distinct, hash_bits(distinct, matching)))
 
     def are_linked(one: str, other: str) -> bool:
-        same = bits[one] == bits[other]
-        return (
-            same.reshape(matching.blocks, -1).all(axis=1).any()
-            and 1 - same.mean() <= matching.max_differing
-            and 1 - edit_distance(one, other) / max(len(one), len(other)) >= matching.min_similarity - 1e-9
-        )
+        allowed = max(len(one), len(other)) * (1 - matching.min_similarity) + 1e-9
+        at_least = max((Counter(one) - Counter(other)).total(), (Counter(other) - Counter(one)).total())
+        return at_least <= allowed and edit_distance(one, other) <= allowed
 
     group, seen, rows = components(distinct, (pair for pair in combinations(distinct, 2) if are_linked(*pair))), {}, []
     for doc_id, own in lines.items():
@@ -64,6 +61,31 @@ def test_result_equals_that_of_all_pairs(spark, workspace):
     assert rows_of(without_repeated_lines(corpus(spark, texts), workspace, matching)) == brute_force(texts, matching)
 
 
+def test_defaults_remove_what_edit_similarity_alone_would(spark, workspace):
+    random = Random(5)
+
+    def mistyped(line: str, edits: int) -> str:
+        places = random.sample(range(len(line)), edits)
+        return "".join(random.choice("0123456789é") if at in places else char for at, char in enumerate(line))
+
+    # These lines and their typing errors are made up for the test.
+    kinds = [
+        [(line := prose(random, random.randint(1, 7)), mistyped(line, 1)) for _ in range(70)],
+        [(line := prose(random, 30), edited(random, line, 3)) for _ in range(20)],
+        [(line := prose(random, 12), mistyped(line, 5)) for _ in range(30)],
+    ]
+    texts = {100 * kind + at: "\n".join(pair) for kind, pairs in enumerate(kinds) for at, pair in enumerate(pairs)}
+    found, expected = (
+        {(doc_id, line) for doc_id, _, removed, _ in rows for line in removed}
+        for rows in (rows_of(without_repeated_lines(corpus(spark, texts), workspace)), brute_force(texts))
+    )
+    assert found <= expected
+    for kind, pairs in enumerate(kinds):
+        own = {place for place in expected if place[0] // 100 == kind}
+        assert len(own) >= 0.8 * len(pairs)
+        assert len(own & found) >= 0.9 * len(own)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.lists(st.sampled_from(["a", "b", "😀", "ab" * 12]), max_size=9).map("".join)] * 2)))
 def test_edit_limits_are_exact(pairs):
