@@ -1,8 +1,8 @@
 """Learn which domains belong to one application or service from their being looked up together.
 
-A sitting is what one client looks up within a few minutes. Its domains are never paired with each other, since a
-scanner's sitting can hold millions. Candidates come from MinHash over all the sittings of each domain instead,
-and each candidate's shared sittings are then counted exactly.
+A sitting is what one client looks up within a few minutes. A scanner's sitting can hold millions of domains, so two
+are paired only where a bound on their evidence lets them be related. That loses no relative, and each candidate's
+shared sittings are then counted exactly.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.times import MINUTE, time_slot
 from dnsferry.operators.names import with_hosts
-from dnsferry.operators.skew import meetings, over_all_cores, skew_join
+from dnsferry.operators.skew import meetings, skew_join
 from dnsferry.reports.traffic import top_places
 from dnsferry.storage.workspace import Workspace
 
-# Two domains that share 2% of their sittings become candidates with probability 0.92, and at 5% with 0.998.
-_HASHES = 128
-
 
 def sittings(logs: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
     """The distinct (origin_id, sitting, base_domain), where a sitting is one client's `span` of seconds."""
@@ -45,30 +42,39 @@ def closest_relatives(visits: DataFrame, workspace: Workspace, places: int = 5,
     [all_encounters] = domains.agg(F.sum("encounters")).first()
     origins = F.col("origins")
 
-    def lift(one: str, other: str) -> Column:
-        return origins * F.lit(all_encounters) / (F.col(one) * F.col(other))
+    def lift(met: Column, one: str, other: str) -> Column:
+        return met * F.lit(all_encounters) / (F.col(one) * F.col(other))
 
-    def evidence(factor: Column) -> Column:
-        return F.when((origins > 1) & (factor > 1), 2 * origins * (F.log(factor) - 1 + 1 / factor))
+    def evidence(met: Column, factor: Column) -> Column:
+        return F.when((met > 1) & (factor > 1), 2 * met * (F.log(factor) - 1 + 1 / factor))
 
     # Any partner from a sitting has at least its company as encounters, which bounds the evidence that can come of it.
-    at_best = evidence(lift("encounters", "company"))
-    hopeful = visits.join(domains, "base_domain").where(at_best >= min_evidence)
-    pairs = _meeting_origins(workspace.save(_candidates(hopeful, workspace), "candidates"), visits)
-    pairs = pairs.withColumn("lift", lift("one.encounters", "other.encounters"))
-    pairs = pairs.withColumn("evidence", evidence(F.col("lift")))
+    at_best = evidence(origins, lift(origins, "encounters", "company"))
+    hopeful = workspace.save(visits.join(domains, "base_domain").where(at_best >= min_evidence), "hopeful")
+    # Evidence grows with the origins at which a pair met, and those are no more than either domain has.
+    fewer = F.least("one.origins", "other.origins")
+    may_relate = evidence(fewer, lift(fewer, "one.encounters", "other.encounters")) >= min_evidence
+    pairs = _meeting_origins(workspace.save(_candidates(hopeful, may_relate, workspace), "candidates"), hopeful)
+    pairs = pairs.withColumn("lift", lift(origins, "one.encounters", "other.encounters"))
+    pairs = pairs.withColumn("evidence", evidence(origins, F.col("lift")))
     both_ways = F.stack(F.lit(2), "one.base_domain", "other.base_domain", "other.base_domain", "one.base_domain")
     related = pairs.where(F.col("evidence") >= min_evidence)
     related = related.select(both_ways.alias("base_domain", "related_domain"), "origins", "lift", "evidence")
     return top_places(related, ["base_domain"], [F.desc("evidence"), F.asc("related_domain")], places)
 
 
-def _candidates(visits: DataFrame, workspace: Workspace) -> DataFrame:
-    """The pairs of domains that agree in a minimum hash of their sittings. `one` is the domain with fewer of them."""
-    domain = ["sittings", "base_domain", "encounters"]
-    seeded = over_all_cores(visits, "sitting").withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_HASHES))))
-    minima = seeded.groupBy(*domain, "seed").agg(F.min(F.xxhash64("sitting", "seed")).alias("minimum"))
-    return meetings(workspace.save(minima.drop("seed"), "minima"), ["minimum"]).select("one", "other").distinct()
+def _candidates(visits: DataFrame, may_relate: Column, workspace: Workspace) -> DataFrame:
+    """Pairs of domains, among them all that `may_relate` and met at two origins. `one` has the fewer sittings.
+
+    Origins are ranked by their most crowded sitting. The first origin that such a pair shares is the last of neither
+    domain, so each domain's last origin needn't be paired. That spares the sittings of a lone scanner.
+    """
+    ranks = visits.groupBy("origin_id").agg(F.max(F.struct("company", "origin_id")).alias("rank"))
+    ranked = skew_join(visits, ranks, "origin_id")
+    lasts = ranked.groupBy("base_domain").agg(F.max("rank").alias("last"))
+    leading = skew_join(ranked, lasts, "base_domain").where(F.col("rank") < F.col("last"))
+    members = workspace.save(leading.select("sitting", "sittings", "base_domain", "encounters", "origins"), "members")
+    return meetings(members, ["sitting"]).where(may_relate).select("one", "other").distinct()
 
 
 def _meeting_origins(candidates: DataFrame, visits: DataFrame) -> DataFrame:

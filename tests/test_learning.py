@@ -206,6 +206,17 @@ def test_domains_are_related_however_far_apart_they_are_in_a_sitting(spark, tmp_
     assert rows_of(relatives, "base_domain", "related_domain") == [*pairs, *(pair[::-1] for pair in pairs)]
 
 
+def test_rare_domains_keep_a_relative_that_is_far_more_popular(spark, workspace):
+    clients = spark.range(40_000).selectExpr("id AS origin_id", "id AS sitting")
+    first = "if(sitting < 10000, 'popular.test', 'other.test')"
+    second = "if(sitting < 400, 'rare' || sitting % 20, 'noise' || sitting) || '.test'"
+    visits = clients.withColumn("base_domain", F.expr(f"explode(array({first}, {second}))"))
+
+    rare = sorted(f"rare{number}.test" for number in range(20))
+    expected = [("popular.test", name, 20) for name in rare[:5]] + [(name, "popular.test", 20) for name in rare]
+    assert rows_of(related.closest_relatives(visits, workspace), "base_domain", "related_domain", "origins") == expected
+
+
 def test_scanners_that_sweep_the_same_long_list_relate_nothing(spark, workspace):
     sweeps = spark.range(60_000).selectExpr("id % 2 AS origin_id", "id % 2 AS sitting", "id div 2 AS base_domain")
     assert related.closest_relatives(sweeps, workspace).isEmpty()
