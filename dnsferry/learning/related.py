@@ -1,12 +1,14 @@
 """Learn which domains belong to one application or service from their being looked up together.
 
 A sitting is what one client looks up within a few minutes. A scanner's sitting can hold millions of domains, so two
-are paired only where a bound on their evidence lets them be related. That loses no relative, and each candidate's
-shared sittings are then counted exactly.
+are paired only where a bound on their evidence lets them be related. That loses no relative, and the origins at
+which a pair met are counted exactly, from those very meetings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from dnsferry.operators.skew import meetings, skew_join
 from dnsferry.reports.traffic import top_places
 from dnsferry.storage.workspace import Workspace
 
+# From this much company on, it pays to avoid pairing the domains of a sitting. No result depends on it.
+_CROWD = 100
+
 
 def sittings(logs: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
     """The distinct (origin_id, sitting, base_domain), where a sitting is one client's `span` of seconds."""
@@ -48,13 +53,13 @@ def closest_relatives(visits: DataFrame, workspace: Workspace, places: int = 5,
     def evidence(met: Column, factor: Column) -> Column:
         return F.when((met > 1) & (factor > 1), 2 * met * (F.log(factor) - 1 + 1 / factor))
 
+    def would_relate(met: Column) -> Column:
+        return evidence(met, lift(met, "one.encounters", "other.encounters")) >= min_evidence
+
     # Any partner from a sitting has at least its company as encounters, which bounds the evidence that can come of it.
     at_best = evidence(origins, lift(origins, "encounters", "company"))
     hopeful = workspace.save(visits.join(domains, "base_domain").where(at_best >= min_evidence), "hopeful")
-    # Evidence grows with the origins at which a pair met, and those are no more than either domain has.
-    fewer = F.least("one.origins", "other.origins")
-    may_relate = evidence(fewer, lift(fewer, "one.encounters", "other.encounters")) >= min_evidence
-    pairs = _meeting_origins(workspace.save(_candidates(hopeful, may_relate, workspace), "candidates"), hopeful)
+    pairs = _meeting_origins(hopeful, would_relate, workspace)
     pairs = pairs.withColumn("lift", lift(origins, "one.encounters", "other.encounters"))
     pairs = pairs.withColumn("evidence", evidence(origins, F.col("lift")))
     both_ways = F.stack(F.lit(2), "one.base_domain", "other.base_domain", "other.base_domain", "one.base_domain")
@@ -63,22 +68,31 @@ def closest_relatives(visits: DataFrame, workspace: Workspace, places: int = 5,
     return top_places(related, ["base_domain"], [F.desc("evidence"), F.asc("related_domain")], places)
 
 
-def _candidates(visits: DataFrame, may_relate: Column, workspace: Workspace) -> DataFrame:
-    """Pairs of domains, among them all that `may_relate` and met at two origins. `one` has the fewer sittings.
+def _meeting_origins(visits: DataFrame, would_relate: Callable[[Column], Column], workspace: Workspace) -> DataFrame:
+    """Pairs of domains with the `origins` at which they met, among them all that this number `would_relate`.
 
-    Origins are ranked by their most crowded sitting. The first origin that such a pair shares is the last of neither
-    domain, so each domain's last origin needn't be paired. That spares the sittings of a lone scanner.
+    Origins are ranked by their most crowded sitting. Of those in whose crowds a pair met, only the final one can be
+    the last of either domain. So the crowds of each domain's last origin aren't paired, which spares the sittings of a
+    lone scanner, and leaves at most one origin to look up for a pair. `one` has the fewer sittings.
     """
-    ranks = visits.groupBy("origin_id").agg(F.max(F.struct("company", "origin_id")).alias("rank"))
-    ranked = skew_join(visits, ranks, "origin_id")
-    lasts = ranked.groupBy("base_domain").agg(F.max("rank").alias("last"))
-    leading = skew_join(ranked, lasts, "base_domain").where(F.col("rank") < F.col("last"))
-    members = workspace.save(leading.select("sitting", "sittings", "base_domain", "encounters", "origins"), "members")
-    return meetings(members, ["sitting"]).where(may_relate).select("one", "other").distinct()
-
-
-def _meeting_origins(candidates: DataFrame, visits: DataFrame) -> DataFrame:
-    of_rarer = candidates.join(visits, F.col("one.base_domain") == F.col("base_domain"))
-    wanted = of_rarer.withColumn("base_domain", F.col("other.base_domain"))
-    shared = wanted.join(visits.select("sitting", "base_domain"), ["sitting", "base_domain"], "left_semi")
-    return shared.groupBy("one", "other").agg(F.count_distinct("origin_id").alias("origins"))
+    origin, is_crowd = F.col("origin_id"), F.col("company") >= _CROWD
+    crowds = visits.where(is_crowd)
+    ranks = crowds.groupBy("origin_id").agg(F.max(F.struct("company", "origin_id")).alias("rank"))
+    lasts = skew_join(crowds, ranks, "origin_id").groupBy("base_domain").agg(F.max("rank").alias("last"))
+    members = visits.join(workspace.save(lasts, "lasts"), "base_domain", "left")
+    members = members.where(~is_crowd | (origin != F.col("last.origin_id")))
+    members = members.select("sitting", "origin_id", "sittings", "base_domain", "encounters", "origins", "last")
+
+    # Evidence grows with the origins at which a pair met, and those are no more than either domain has.
+    met = meetings(members, ["sitting", "origin_id"]).where(would_relate(F.least("one.origins", "other.origins")))
+    both_in_crowds = F.col("one.last").isNotNull() & F.col("other.last").isNotNull()
+    spared = F.when(both_in_crowds, F.least("one.last", "other.last")["origin_id"])
+    pairs = met.select("one", "other", "origin_id").distinct().groupBy("one", "other")
+    pairs = pairs.agg(F.count("*").alias("origins"), F.bool_and(origin != spared).eqNullSafe(True).alias("is_open"))
+    pairs = workspace.save(pairs.where(would_relate(F.col("origins") + F.col("is_open").cast("int"))), "pairs")
+
+    unsure = pairs.where("is_open").select("one", "other", "one.base_domain", spared.alias("origin_id"))
+    wanted = unsure.join(crowds, ["base_domain", "origin_id"]).withColumn("base_domain", F.col("other.base_domain"))
+    shared = wanted.join(crowds.select("sitting", "base_domain"), ["sitting", "base_domain"], "left_semi")
+    further = shared.select("one", "other", F.lit(1).alias("origins")).distinct()
+    return pairs.drop("is_open").union(further).groupBy("one", "other").agg(F.sum("origins").alias("origins"))
