@@ -14,11 +14,13 @@ from dnsferry.functions.times import HOUR, MICROS, micros_between
 from dnsferry.functions.verdicts import is_threat
 from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators.names import with_hosts
-from dnsferry.operators.skew import over_all_cores
+from dnsferry.operators.skew import in_bounded_parts, over_all_cores
 from dnsferry.storage.files import Folder
 
 # Vowels, consonants and digits, and the symbol that stands for each in the shape of a name.
 _SHAPES = ("aeiou" + "bcdfghjklmnpqrstvwxyz" + "0123456789", "V" * 5 + "C" * 21 + "D" * 10)
+# About how many syllables a name has, by which tasks are sized.
+_SYLLABLES_PER_NAME = 32
 
 
 def letter_groups(text: Column, sizes: Sequence[int]) -> Column:
@@ -110,4 +112,5 @@ class CategoryModel:
     def _syllables(items: DataFrame) -> DataFrame:
         own_label = F.substring_index("item", ".", 1)
         syllables = F.array_distinct(letter_groups(own_label, (3, 4, 5)))
-        return over_all_cores(items, "item").select("item", F.explode(syllables).alias("token"))
+        names = in_bounded_parts(items, items.count() * _SYLLABLES_PER_NAME, "item")
+        return names.select("item", F.explode(syllables).alias("token"))

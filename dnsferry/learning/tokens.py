@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dnsferry.operators.skew import skew_join
+from dnsferry.operators.skew import in_bounded_parts, skew_join
 
 # A token that every item has. Its faint vote for the common labels decides where no other token is known.
 _EVERY_ITEM = ""
@@ -38,7 +38,8 @@ class TokenClassifier:
         """
         count = F.col("count")
         share = count / (F.sum(count).over(Window.partitionBy("token")) + caution)
-        pairs = skew_join(tokens, labels, "item").groupBy("token", "label").count()
+        # Spark takes exploded tokens to be as small as their items, and would broadcast them all without the hint.
+        pairs = skew_join(tokens, labels.hint("merge"), "item").groupBy("token", "label").count()
         votes = pairs.select("token", "label", (share**3).alias("weight"))
         prior = (_EVERY_ITEM_WEIGHT * count / labels.agg(F.count("*")).scalar()).alias("weight")
         priors = labels.groupBy("label").count().select(F.lit(_EVERY_ITEM).alias("token"), "label", prior)
@@ -46,9 +47,16 @@ class TokenClassifier:
 
     def predict(self, items: DataFrame, tokens: DataFrame) -> DataFrame:
         """Add `predicted` to unique `items`: the likeliest label, or null if the model has learned none."""
-        own_tokens = skew_join(tokens, items.select("item"), "item", "left_semi")
+        model = self._spark.read.parquet(self._path)
+        ballots = model.groupBy("token").agg(F.collect_list(F.struct("label", "weight")).alias("votes"))
+        ballots = ballots.select("token", F.col("votes.label").alias("labels"), F.col("votes.weight").alias("weights"))
+        own_tokens = skew_join(tokens, items.select("item").hint("merge"), "item", "left_semi")
         described = own_tokens.unionByName(items.select("item", F.lit(_EVERY_ITEM).alias("token")))
-        weights = described.join(self._spark.read.parquet(self._path), "token")
+        # A token's votes travel as one row, and are unpacked only in the task that adds up the item's scores.
+        cast = skew_join(described, ballots.hint("merge"), "token").drop("token")
+        cast = in_bounded_parts(cast, items.count() * model.where(F.col("token") == _EVERY_ITEM).count(), "item")
+        weights = cast.select("item", "weights", F.posexplode("labels").alias("at", "label"))
+        weights = weights.withColumn("weight", F.get("weights", "at"))
         # Rounding keeps the order of summation from deciding ties.
         scores = weights.groupBy("item", "label").agg(F.round(F.sum("weight"), 9).alias("score"))
         best = scores.groupBy("item").agg(F.max(F.struct("score", "label"))["label"].alias("predicted"))

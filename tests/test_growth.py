@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsferry.learning import related
+from dnsferry.learning.tokens import TokenClassifier
+from dnsferry.operators import skew
 from tests.support import rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -65,3 +67,18 @@ def test_relatives_are_those_of_all_pairs_whatever_counts_as_a_crowd(spark, work
     relatives = related.closest_relatives(visits, workspace, places=8, min_evidence=9)
     assert 0 < len(expected) < len(met)
     assert rows_of(relatives, "base_domain", "related_domain", "origins") == expected
+
+
+def test_votes_are_not_shuffled_one_by_one(spark, tmp_path):
+    labels = spark.range(201).selectExpr("id AS item", "id % 40 AS label")
+    tokens = labels.selectExpr("item", "explode(split('a b c d e f g h i', ' ')) AS token")
+    model = TokenClassifier(spark, str(tmp_path / "model"))
+    model.fit(labels, tokens)
+    with settings(spark, NO_BROADCAST):
+        predicted = model.predict(labels.select("item"), tokens)
+        assert 0 < most_rows(predicted) <= tokens.count() + labels.count()
+    assert rows_of(predicted) == [(item, 0) for item in range(201)]
+
+
+def test_parts_multiply_with_the_entries_that_they_must_hold(spark):
+    assert skew.in_bounded_parts(spark.range(9), 500_000_000, "id").rdd.getNumPartitions() == 1000
