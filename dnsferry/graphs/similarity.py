@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.digests import set_digest
 from dnsferry.operators.names import with_hosts
-from dnsferry.operators.skew import meetings, over_all_cores, skew_join
+from dnsferry.operators.skew import in_bounded_parts, meetings, over_all_cores, skew_join
 from dnsferry.storage.workspace import Workspace
 
 MIN_SIMILARITY = Fraction(3, 5)
@@ -24,6 +24,8 @@ _BITS_PER_HASH = 6
 # The share of all their hashes in which a pair must agree. One at the minimum similarity fails this once in 10,000.
 _MIN_AGREEMENT = 0.49
 _CLONES_PER_TASK = 1_000
+# The signature of a larger set is computed by many tasks.
+_HOSTS_IN_ONE_TASK = 10_000
 
 
 def similar_origins(logs: DataFrame, workspace: Workspace, min_hosts: int = 10) -> DataFrame:
@@ -32,7 +34,7 @@ def similar_origins(logs: DataFrame, workspace: Workspace, min_hosts: int = 10)
     Only origins with `min_hosts` hosts are compared.
     """
     visits = with_hosts(logs.where(F.col("origin_id").isNotNull())).select("origin_id", "host").distinct()
-    # Keeping an origin's hosts together lets signatures shrink before they are shuffled.
+    # Keeping an origin's hosts together lets their summaries shrink before they are shuffled.
     visits = workspace.save(visits.hint("rebalance", "origin_id").sortWithinPartitions("origin_id"), "visits")
     clones = workspace.save(_clone_groups(visits, min_hosts), "clones")
     models = clones.where(F.col("origin_id") == F.col("model"))
@@ -58,8 +60,15 @@ def _clone_groups(visits: DataFrame, min_hosts: int) -> DataFrame:
 
 def _signatures(hosts: DataFrame) -> DataFrame:
     """Each origin's `signature`: for every band an integer that holds the low bits of its minimum hashes."""
-    bands = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
-    hashed = hosts.select("origin_id", "size", F.xxhash64("host").alias("hash")).select("*", bands)
+    hashed = hosts.select("origin_id", "size", F.xxhash64("host").alias("hash"))
+    # An ordinary origin has fewer hosts than minima, so its hosts are shuffled. Of a gateway, the minima are.
+    is_ordinary = F.col("size") <= _HOSTS_IN_ONE_TASK
+    ordinary = in_bounded_parts(hashed.where(is_ordinary), hosts.count(), "origin_id")
+    return _min_hashed(ordinary).union(_min_hashed(hashed.where(~is_ordinary)))
+
+
+def _min_hashed(hashed: DataFrame) -> DataFrame:
+    hashed = hashed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))))
     minima = [F.min(F.xxhash64("hash", F.col("band") * _HASHES_PER_BAND + at)) for at in range(_HASHES_PER_BAND)]
     bits = sum(least.bitwiseAND(_hash_mask(at)) for at, least in enumerate(minima)).cast("int")
     by_band = hashed.groupBy("origin_id", "size", "band").agg(bits.alias("bits"))
@@ -75,26 +84,36 @@ def _candidates(hosts: DataFrame, workspace: Workspace) -> DataFrame:
     """The distinct pairs that share a band and whose sizes and signatures allow them to be similar.
 
     Popular hosts can give unrelated origins the same band. They must therefore also share one of their rarest hosts,
-    which every similar pair does. A pair is made on its first shared band only.
+    which every similar pair does. An origin has many such keys, so it meets others by its id alone, and signatures
+    are fetched once for each pair.
     """
     signatures = workspace.save(_signatures(hosts), "signatures")
-    bands = signatures.select("*", F.posexplode("signature").alias("band", "bits"))
-    shared = bands.groupBy("band", "bits").count().where(F.col("count") > 1)
-    rare = workspace.save(_rarest_hosts(hosts), "rare_hosts")
-    members = skew_join(bands, shared, ["band", "bits"], "left_semi").join(rare, "origin_id")
+    bands = signatures.select("origin_id", F.posexplode("signature").alias("band", "bits"))
+    bucket = F.shiftleft(F.col("band").cast("bigint"), _HASHES_PER_BAND * _BITS_PER_HASH) + F.col("bits")
+    buckets = _shared(bands.select("origin_id", bucket.alias("bucket")), "bucket")
+    rare = workspace.save(_rarest_hosts(hosts).withColumn("host", F.xxhash64("host")), "rare_hosts")
+    keys = buckets.join(rare.hint("merge"), "origin_id").select(F.xxhash64("bucket", "host").alias("key"), "origin_id")
+    pairs = meetings(workspace.save(keys, "keys"), ["key"]).select("one.origin_id", "other.origin_id")
+    pairs = pairs.toDF("a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(signatures.toDF(end, f"size_{end}", f"signature_{end}"), end)
 
     def count_agreeing(so_far: Column, difference: Column) -> Column:
         return so_far + sum((difference.bitwiseAND(_hash_mask(at)) == 0).cast("int") for at in range(_HASHES_PER_BAND))
 
-    smaller, larger = F.least("one.size", "other.size"), F.greatest("one.size", "other.size")
-    differences = F.zip_with("one.signature", "other.signature", lambda one, other: one.bitwiseXOR(other))
-    pairs = meetings(members, ["band", "bits", "host"]).where(
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    differences = F.zip_with("signature_a", "signature_b", lambda one, other: one.bitwiseXOR(other))
+    return pairs.where(
         (smaller * MIN_SIMILARITY.denominator >= larger * MIN_SIMILARITY.numerator)
-        & (F.array_position(differences, 0) == F.col("band") + 1)
+        & F.array_contains(differences, 0)
         & (F.aggregate(differences, F.lit(0), count_agreeing) >= _MIN_AGREEMENT * _BANDS * _HASHES_PER_BAND)
-    )
-    pairs = pairs.select("one.origin_id", "other.origin_id", "one.size", "other.size")
-    return pairs.toDF("a", "b", "size_a", "size_b").distinct()
+    ).select("a", "b", "size_a", "size_b")
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` another one has too."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    return skew_join(rows, repeated.hint("merge"), key, "left_semi")
 
 
 def _rarest_hosts(hosts: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dnsferry.graphs import similarity
 from dnsferry.learning import related
 from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators import skew
-from tests.support import rows_of, settings
+from tests.support import frame, lookup, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,3 +83,14 @@ def test_votes_are_not_shuffled_one_by_one(spark, tmp_path):
 
 def test_parts_multiply_with_the_entries_that_they_must_hold(spark):
     assert skew.in_bounded_parts(spark.range(9), 500_000_000, "id").rdd.getNumPartitions() == 1000
+
+
+def test_signatures_are_not_shuffled_with_each_band_and_host(spark, workspace, monkeypatch):
+    steps, save = [], workspace.save
+    monkeypatch.setattr(workspace, "save", lambda rows, purpose: steps.append(rows) or save(rows, purpose))
+    rows = [lookup(f"h{host}.f{origin // 2}.test", origin) for origin in range(40) for host in range(30 + origin % 2)]
+    with settings(spark, NO_BROADCAST):
+        pairs = similarity.similar_origins(frame(spark, "dns_logs", rows), workspace)
+        plans = "".join(map(executed_plan, steps))
+    assert rows_of(pairs) == [(origin, origin + 1, 30, 30 / 31) for origin in range(0, 40, 2)]
+    assert set(re.findall(r"ShuffleQueryStage .*sizeInBytes=[\d.]+ ([KMG]iB)", plans)) == {"KiB"}
