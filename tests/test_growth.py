@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dnsferry.graphs import similarity
 from dnsferry.learning import related
 from dnsferry.learning.tokens import TokenClassifier
-from dnsferry.operators import skew
+from dnsferry.operators import readback, skew
 from tests.support import frame, lookup, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,3 +94,14 @@ def test_signatures_are_not_shuffled_with_each_band_and_host(spark, workspace, m
         plans = "".join(map(executed_plan, steps))
     assert rows_of(pairs) == [(origin, origin + 1, 30, 30 / 31) for origin in range(0, 40, 2)]
     assert set(re.findall(r"ShuffleQueryStage .*sizeInBytes=[\d.]+ ([KMG]iB)", plans)) == {"KiB"}
+
+
+def test_only_files_with_continued_events_are_shuffled_for_parsing(spark):
+    start = "2024-03-07T01:00:00,1|desk,2,2,2,"
+    files = {"plain": [f"{start}a.test,53,0"] * 500 + [start], "continued": [f"{start}two", "lines.test,53,1"]}
+    rows = [("tenant", None, "day", "run", file, line) for file, lines in files.items() for line in lines]
+    schema = ", ".join(f"{name} string" for name in (*readback.FILE_COLUMNS, "line"))
+    records = readback.parse_records(spark.createDataFrame(rows, schema))
+    found = Counter(rows_of(records, "domain", "unreadable"))
+    assert found == {("a.test", None): 500, ("two\nlines.test", None): 1, (None, start): 1}
+    assert most_rows(records) == 2
