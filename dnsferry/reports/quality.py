@@ -15,7 +15,7 @@ from dnsferry.functions.verdicts import PROXY_BLOCKED_CATEGORY, is_blocked, is_p
 from dnsferry.operators.feeds import TEXT, TYPED
 from dnsferry.operators.origins import TYPES_BY_GRANULARITY
 from dnsferry.operators.routing import ROUTE, known_origins
-from dnsferry.operators.skew import skew_join
+from dnsferry.operators.skew import in_bounded_parts, skew_join
 from dnsferry.sources.logs import split_log_lines
 
 
@@ -142,7 +142,9 @@ def _sum_if(condition: Column, column: str) -> Column:
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Nearly all rows differ, so combining them before the shuffle would only hold each whole split in memory."""
+    parts = in_bounded_parts(rows, rows.count(), *rows.columns)
+    return parts.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def _graded(distinct_rows: DataFrame, log_format: str) -> DataFrame:

@@ -18,6 +18,7 @@ from dnsferry.graphs import similarity
 from dnsferry.learning import related
 from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators import readback, skew
+from dnsferry.reports import quality
 from tests.support import frame, lookup, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,3 +106,11 @@ def test_only_files_with_continued_events_are_shuffled_for_parsing(spark):
     found = Counter(rows_of(records, "domain", "unreadable"))
     assert found == {("a.test", None): 500, ("two\nlines.test", None): 1, (None, start): 1}
     assert most_rows(records) == 2
+
+
+def test_repeats_in_deliveries_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ENTRIES_PER_TASK", 2, raising=False)
+    logs = frame(spark, "dns_logs", [lookup(origin_id=origin % 100) for origin in range(262)])
+    grades = quality.delivery_grades(logs, frame(spark, "dns_log_lines", []))
+    assert re.search(r"hashpartitioning\(ts#.*, 131\)", executed_plan(grades))
+    assert rows_of(grades, "row_count", "repeated_rows") == [(262, 162)]
