@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dnsferry.functions.times import utc_day
 from dnsferry.operators.names import with_hosts
+from dnsferry.operators.skew import in_bounded_parts
 from dnsferry.storage.workspace import Workspace
 
 
@@ -38,17 +39,30 @@ def popularity(logs: DataFrame, workspace: Workspace) -> DataFrame:
 
     A client is an origin together with an address behind it.
     """
-    lookups = with_hosts(logs.where(F.col("origin_id").isNotNull()))
-    client_day = ["origin_id", "client_ip", "delivery_day"]
-    visits = lookups.withColumn("delivery_day", utc_day(F.col("batch_hour"))).select(*client_day, "host").distinct()
-    labels = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\."))))
-    ending = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("labels"))
-    names = visits.withColumn("labels", labels).select(*client_day, ending.alias("name")).distinct()
+    names = _names_of_clients(logs)
     ranked = _with_places(names.groupBy("delivery_day", "name").agg(F.count("*").alias("clients")), workspace)
     day_before = ranked.select(F.date_add("delivery_day", 1), "name", "place")
     return ranked.join(day_before.toDF("delivery_day", "name", "previous_place"), ["delivery_day", "name"], "left")
 
 
+def _names_of_clients(logs: DataFrame) -> DataFrame:
+    """One row per client, delivery day and name, made distinct in tasks of a bounded size.
+
+    All hosts under a name with a dot have one base domain, so one shuffle by that serves all such names. Only the
+    last labels take a second one.
+    """
+    client_day, count = ["origin_id", "client_ip", "delivery_day"], logs.count()
+    lookups = with_hosts(logs.where(F.col("origin_id").isNotNull()))
+    visits = lookups.withColumn("delivery_day", utc_day(F.col("batch_hour"))).select(*client_day, "base_domain", "host")
+    visits = in_bounded_parts(visits, count, *client_day, "base_domain")
+    labels = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\."))))
+    ending = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("labels"))
+    names = visits.withColumn("labels", labels).select(*client_day, "base_domain", ending.alias("name")).distinct()
+    names, has_dot = names.drop("base_domain"), F.col("name").contains(".")
+    last_labels = in_bounded_parts(names.where(~has_dot), count, *names.columns).distinct()
+    return names.where(has_dot).union(last_labels)
+
+
 def _with_places(names: DataFrame, workspace: Workspace) -> DataFrame:
     """Number a day's names in sorted ranges, each from the sizes of those before it, rather than all in one task."""
     order = [F.desc("clients"), F.asc("name")]

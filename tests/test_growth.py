@@ -18,7 +18,7 @@ from dnsferry.graphs import similarity
 from dnsferry.learning import related
 from dnsferry.learning.tokens import TokenClassifier
 from dnsferry.operators import readback, skew
-from dnsferry.reports import quality
+from dnsferry.reports import adoption, quality
 from tests.support import frame, lookup, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -114,3 +114,14 @@ def test_repeats_in_deliveries_are_found_in_tasks_of_bounded_size(spark, monkeyp
     grades = quality.delivery_grades(logs, frame(spark, "dns_log_lines", []))
     assert re.search(r"hashpartitioning\(ts#.*, 131\)", executed_plan(grades))
     assert rows_of(grades, "row_count", "repeated_rows") == [(262, 162)]
+
+
+def test_clients_of_names_are_found_in_tasks_of_bounded_size(spark, workspace, monkeypatch):
+    monkeypatch.setattr(skew, "_ENTRIES_PER_TASK", 2, raising=False)
+    steps, save = [], workspace.save
+    monkeypatch.setattr(workspace, "save", lambda rows, purpose: steps.append(rows) or save(rows, purpose))
+    rows = [lookup(host, origin) for origin in range(40) for host in ("a.b.c.test", "d.c.test", "e..test", "test")]
+    ranked = adoption.popularity(frame(spark, "dns_logs", rows), workspace)
+    names = [".test", "a.b.c.test", "b.c.test", "c.test", "d.c.test", "e..test", "test"]
+    assert rows_of(ranked, "name", "clients") == [(name, 40) for name in names]
+    assert set(re.findall(r"hashpartitioning\(origin_id#.*, (\d+)\)", executed_plan(steps[0]))) == {"80"}
