@@ -95,16 +95,23 @@ def lookup_fates(logs: DataFrame, identities: DataFrame, tenant_map: DataFrame)
 
 
 def origins_without_identity(logs: DataFrame, identities: DataFrame, next_identities: DataFrame) -> DataFrame:
-    """The origins that send lookups but aren't in the export, and whether the next export has them."""
-    senders = logs.where(F.col("origin_id").isNotNull()).groupBy("origin_id").agg(
-        F.count("*").alias("lookups"),
-        F.count_if(is_blocked()).alias("blocked_lookups"),
+    """The origins that send lookups but aren't in the export, and whether the next export has them.
+
+    Lookups and both exports are grouped together, so that no task holds a whole export.
+    """
+    sent = logs.where(F.col("origin_id").isNotNull()).select("origin_id", "ts", is_blocked().alias("blocked"))
+    mentions = sent.withColumn("sent", F.lit(True))
+    for name, export in (("current", identities), ("next", next_identities)):
+        mentions = mentions.unionByName(known_origins(export).withColumn(name, F.lit(True)), allowMissingColumns=True)
+    origins = mentions.groupBy("origin_id").agg(
+        F.count("sent").alias("lookups"),
+        F.count_if("blocked").alias("blocked_lookups"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        (F.count("next") > 0).alias("in_next_export"),
+        F.count("current").alias("identities"),
     )
-    upcoming = known_origins(next_identities).withColumn("in_next_export", F.lit(True))
-    unknown = senders.join(known_origins(identities), "origin_id", "left_anti")
-    return unknown.join(upcoming, "origin_id", "left").fillna({"in_next_export": False})
+    return origins.where((F.col("lookups") > 0) & (F.col("identities") == 0)).drop("identities")
 
 
 def delivery_grades(logs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -125,3 +125,14 @@ def test_clients_of_names_are_found_in_tasks_of_bounded_size(spark, workspace, m
     names = [".test", "a.b.c.test", "b.c.test", "c.test", "d.c.test", "e..test", "test"]
     assert rows_of(ranked, "name", "clients") == [(name, 40) for name in names]
     assert set(re.findall(r"hashpartitioning\(origin_id#.*, (\d+)\)", executed_plan(steps[0]))) == {"80"}
+
+
+def test_unmatched_origins_give_no_task_a_whole_export(spark):
+    logs = frame(spark, "dns_logs", [lookup(origin_id=origin) for origin in (1, 2, 2, 3, None)])
+    current, upcoming = (
+        spark.createDataFrame([(origin,) for origin in export], "origin_id string")
+        for export in (["01", "1", "4", None], [" 2", "2", "5", "x"])
+    )
+    unmatched = quality.origins_without_identity(logs, current, upcoming)
+    assert most_rows(unmatched, "Broadcast") == 0
+    assert rows_of(unmatched, "origin_id", "lookups", "in_next_export") == [(2, 2, True), (3, 1, False)]
