@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dnsferry.llm import edits as edit_limits
 from dnsferry.llm.arrays import mix
 from dnsferry.llm.blocks import ALPHANUMERIC, block_of
 from dnsferry.llm.edits import within_edits
@@ -95,6 +96,23 @@ def test_edit_limits_are_exact(pairs):
     assert not within_edits(ones, others, distances - 1).any()
 
 
+def test_edit_limits_are_exact_for_long_and_distant_texts():
+    random = Random(9)
+    texts = ["".join(random.choices("ab😀\0", k=random.randrange(260))) for _ in range(80)]
+    ones, others = texts[:40] + texts, texts[40:] + [text[len(text) // 3 :] + text[:20] for text in texts]
+    distances = np.array([edit_distance(*pair) for pair in zip(ones, others, strict=True)])
+    assert within_edits(ones, others, distances).all()
+    assert not within_edits(ones, others, distances - 1).any()
+
+
+def test_unrelated_lines_are_rejected_without_following_every_diagonal(monkeypatch):
+    random, followed, matching = Random(2), [], edit_limits._matching
+    monkeypatch.setattr(edit_limits, "_matching", lambda *given: followed.append(len(given[1])) or matching(*given))
+    one, other = (prose(random, 600)[:1500] for _ in range(2))
+    assert not within_edits([one], [other], np.array([300])).any()
+    assert 0 < sum(followed) < 300**2 / 20
+
+
 def test_simhash_is_the_majority_of_distinct_words():
     line = " ".join(f"w{number % 601}" for number in range(900))
     words = block_of(pa.array([line])).words(ALPHANUMERIC)
