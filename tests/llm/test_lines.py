@@ -107,6 +107,27 @@ def test_sketches_are_stored_only_while_they_are_needed(spark, workspace, monkey
     assert [stored_beside[purpose] for purpose in ("packets", "met_lines", "links")] == [1, 0, 0]
 
 
+def test_bands_are_stored_compactly_and_postings_go_before_texts_are_compared(spark, workspace, monkeypatch):
+    save, posting_files, stored_beside, packet_bytes = Scratch.save, [], [], []
+
+    def watched(scratch, frame, purpose):
+        if purpose == "links":
+            stored_beside.append(sum(file.exists() for file in posting_files))
+        table = save(scratch, frame, purpose)
+        if "posting" in table.columns:
+            posting_files.append(Path(urlparse(table.inputFiles()[0]).path))
+        if purpose == "packets":
+            packet_bytes.extend(len(row.entries) for row in table.collect())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    random, matching = Random(6), LineMatching(bands=8)
+    texts = numbered([line := prose(random, 40), edited(random, line, 1), prose(random, 40)])
+    assert rows_of(without_repeated_lines(corpus(spark, texts), workspace, matching)) == brute_force(texts, matching)
+    assert posting_files and set(stored_beside) == {0}
+    assert sum(packet_bytes) == len(texts) * (16 * matching.blocks + 8 * matching.bands)
+
+
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-9, 9)))
 def test_keys_are_ordered_even_if_only_their_low_bits_differ(keys):
     keys = np.array(keys, np.int64)
