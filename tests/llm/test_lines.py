@@ -16,9 +16,10 @@ from hypothesis import strategies as st
 from dnsferry.llm import edits as edit_limits
 from dnsferry.llm.arrays import hash_order, mix
 from dnsferry.llm.blocks import ALPHANUMERIC, block_of
-from dnsferry.llm.corpus import Scratch
-from dnsferry.llm.edits import within_edits
-from dnsferry.llm.lines import LineMatching, votes_in, without_repeated_lines
+from dnsferry.llm.corpus import Scratch, valid_texts_of
+from dnsferry.llm.crowds import crowd_links
+from dnsferry.llm.edits import ComparedTexts, within_edits
+from dnsferry.llm.lines import LineMatching, _occurrences, _similar_lines, votes_in, without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, components, corpus, edited, numbered, prose
 from tests.support import rows_of
 
@@ -128,6 +129,52 @@ def test_bands_are_stored_compactly_and_postings_go_before_texts_are_compared(sp
     assert sum(packet_bytes) == len(texts) * (16 * matching.blocks + 8 * matching.bands)
 
 
+def close_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    pairs = combinations(enumerate(lines), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if 5 * edit_distance(one, other) <= max(len(one), len(other))]
+
+
+def test_lines_that_quote_one_passage_are_linked_without_a_row_for_each_pair(spark, monkeypatch):
+    save, stored_rows = Scratch.save, []
+
+    def watched(scratch, frame, purpose):
+        table = save(scratch, frame, purpose)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    random, matching = Random(7), LineMatching()
+    lines = sorted({"as it is said " + "".join(random.choices("abcdefgh", k=9)) for _ in range(100)})
+    texts = valid_texts_of(corpus(spark, dict(enumerate(lines))))
+    with Scratch(spark) as scratch:
+        occurrences = scratch.save(_occurrences(texts, matching).select("doc_id", "line", "id"), "lines")
+        met = occurrences.selectExpr("id", "array(1L, 2L) AS keys")
+        labels = _similar_lines(texts, occurrences, met, matching, scratch)
+        line_of = dict(rows_of(occurrences, "id", "doc_id"))
+        found = [(line_of[member], line_of[name]) for member, name in rows_of(labels)]
+
+    expected = components(range(len(lines)), close_pairs(lines))
+    assert 10 < len(set(expected.values())) < len(lines) - 10
+    assert components(range(len(lines)), found) == expected
+    assert max(stored_rows) <= 2 * len(lines)
+
+
+def test_tiles_of_overlapping_crowds_lose_no_link(spark, workspace, monkeypatch):
+    monkeypatch.setattr("dnsferry.llm.crowds._TEXTS_PER_TILE", 8)
+    random = Random(8)
+    lines = ["".join(random.choices("abé", k=random.randint(6, 11))) for _ in range(200)]
+    keys = [random.sample(range(-3, 4), random.randint(1, 4)) for _ in lines]
+    sizes, names = Counter(sum(keys, [])), range(180)
+    members = [(key, sizes[key], at, at % len(names)) for at, own in enumerate(keys) for key in own]
+    crowds = spark.createDataFrame(members, "key long, size long, id long, component long")
+    texts = spark.createDataFrame(enumerate(lines), "id long, value string")
+
+    found = rows_of(crowd_links(crowds, texts, LineMatching().edit_limit, workspace))
+    expected = [(a % len(names), b % len(names)) for a, b in close_pairs(lines) if {*keys[a]} & {*keys[b]}]
+    assert len(expected) > 20
+    assert components(names, found) == components(names, expected)
+
+
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-9, 9)))
 def test_keys_are_ordered_even_if_only_their_low_bits_differ(keys):
     keys = np.array(keys, np.int64)
@@ -152,6 +199,18 @@ def test_edit_limits_are_exact_for_long_and_distant_texts():
     assert not within_edits(ones, others, distances - 1).any()
 
 
+@pytest.mark.parametrize("alphabet", ["\0", "ab😀\0", "".join(map(chr, range(0x4E00, 0x5000)))], ids=len)
+def test_edit_limits_are_exact_for_many_pairs_at_every_limit(alphabet):
+    random = Random(10)
+    texts = ["", *("".join(random.choices(alphabet, k=random.randrange(480))) for _ in range(15))]
+    texts += [text[len(text) // 3 :] + text[:20] for text in texts]
+    pairs = [(0, 0), *((at, at + 1) for at in range(8)), *((at, at + 16) for at in range(8, 16))]
+    distances = np.array([edit_distance(texts[one], texts[other]) for one, other in pairs])
+    pair, allowed = np.indices((len(pairs), 480)).reshape(2, -1)
+    found = ComparedTexts(texts).within_edits(*np.array(pairs)[pair].T, allowed)
+    assert found.tolist() == (distances[pair] <= allowed).tolist()
+
+
 def test_unrelated_lines_are_rejected_without_following_every_diagonal(monkeypatch):
     random, followed, matching = Random(2), [], edit_limits._matching
     monkeypatch.setattr(edit_limits, "_matching", lambda *given: followed.append(len(given[1])) or matching(*given))
