@@ -19,6 +19,7 @@ from dnsferry.llm.blocks import ALPHANUMERIC, block_of
 from dnsferry.llm.corpus import Scratch, valid_texts_of
 from dnsferry.llm.crowds import crowd_links
 from dnsferry.llm.edits import ComparedTexts, within_edits
+from dnsferry.llm.hubs import edit_components
 from dnsferry.llm.lines import LineMatching, _occurrences, _similar_lines, votes_in, without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, components, corpus, edited, numbered, prose
 from tests.support import rows_of
@@ -159,6 +160,47 @@ def test_lines_that_quote_one_passage_are_linked_without_a_row_for_each_pair(spa
     assert max(stored_rows) <= 2 * len(lines)
 
 
+def test_small_groups_of_unlike_lines_are_linked_without_a_row_for_each_pair(spark, monkeypatch):
+    save, stored_rows = Scratch.save, []
+
+    def watched(scratch, frame, purpose):
+        table = save(scratch, frame, purpose)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    random, matching = Random(11), LineMatching()
+    lines = sorted({"as it is said " + "".join(random.choices("abcdef", k=9)) for _ in range(90)})
+    texts = valid_texts_of(corpus(spark, dict(enumerate(lines))))
+    with Scratch(spark) as scratch:
+        occurrences = scratch.save(_occurrences(texts, matching).select("doc_id", "line", "id"), "lines")
+        met = occurrences.selectExpr("id", "array(doc_id div 30) AS keys")
+        labels = _similar_lines(texts, occurrences, met, matching, scratch)
+        line_of = dict(rows_of(occurrences, "id", "doc_id"))
+        found = [(line_of[member], line_of[name]) for member, name in rows_of(labels)]
+
+    expected = components(range(len(lines)), [(a, b) for a, b in close_pairs(lines) if a // 30 == b // 30])
+    assert 10 < len(set(expected.values())) < len(lines) - 10
+    assert components(range(len(lines)), found) == expected
+    assert max(stored_rows) <= len(lines)
+
+
+def test_keys_of_every_size_lose_no_link(spark, workspace):
+    random = Random(12)
+    lines = ["".join(random.choices("aé", k=random.randint(5, 14))) for _ in range(300)]
+    ids = [random.randrange(-(2**63), 2**63) for _ in lines]
+    groups = [set(random.sample(ids, size)) for size in [1, *[2] * 200, *[3] * 60, *[7] * 10, 32, 33, 40]]
+    keys = {own: [key for key, group in enumerate(groups) if own in group] for own in ids}
+    rows = [(own, line, len(line), random.randint(1, 3)) for own, line in zip(ids, lines, strict=True)]
+    texts = workspace.save(spark.createDataFrame(rows, "id long, value string, length int, copies long"), "texts")
+    keyed = spark.createDataFrame(keys.items(), "id long, keys array<long>")
+
+    found = rows_of(edit_components(texts, keyed, LineMatching(), workspace))
+    expected = [(ids[a], ids[b]) for a, b in close_pairs(lines) if {*keys[ids[a]]} & {*keys[ids[b]]}]
+    assert 20 < len(expected) < len(lines) / 2
+    assert components(ids, found) == components(ids, expected)
+
+
 def test_tiles_of_overlapping_crowds_lose_no_link(spark, workspace, monkeypatch):
     monkeypatch.setattr("dnsferry.llm.crowds._TEXTS_PER_TILE", 8)
     random = Random(8)
@@ -219,6 +261,22 @@ def test_unrelated_lines_are_rejected_without_following_every_diagonal(monkeypat
     assert 0 < sum(followed) < 300**2 / 20
 
 
+def test_near_copies_are_accepted_without_filling_an_edit_table(monkeypatch):
+    monkeypatch.setattr(edit_limits, "_within_band", lambda *_: pytest.fail("an edit table was filled"))
+    random = Random(13)
+    line = prose(random, 200)
+    copies = [edited(random, line, 5), prose(random, 12) + line, line[:300] + line[400:], line[:-90]]
+    texts, others = ComparedTexts([line, *copies]), np.arange(1, len(copies) + 1)
+    assert texts.within_edits(np.zeros_like(others), others, np.full(len(copies), len(line) // 5)).all()
+
+
+def test_texts_that_agree_only_in_the_low_bits_of_their_characters_are_far_apart():
+    line = prose(Random(14), 60)[:200]
+    texts, allowed = ComparedTexts([line, "".join(chr(ord(char) + 256) for char in line)]), np.arange(400)
+    found = texts.within_edits(np.zeros_like(allowed), np.ones_like(allowed), allowed)
+    assert found.tolist() == (allowed >= len(line)).tolist()
+
+
 def test_simhash_is_the_majority_of_distinct_words():
     line = " ".join(f"w{number % 601}" for number in range(900))
     words = block_of(pa.array([line])).words(ALPHANUMERIC)
